@@ -42,11 +42,11 @@ class RankFlow:
         tasks = max(2, task_count(session, link_count, FEWEST_LINKS_PER_TASK, MOST_LINKS_PER_TASK))
         session.conf.set("spark.sql.shuffle.partitions", str(tasks))
 
-        nodes = (
+        # Written, not checkpointed: Spark finds a cached plan that holds a checkpoint only once per query.
+        nodes = materialize(
             links.selectExpr("stack(2, node, weight, dst, 0L) AS (node, weight)")
             .groupBy("node")
             .agg(F.sum("weight").alias("out_weight"), F.count_if(F.col("weight") > 0).alias("out_links"))
-            .checkpoint()
         )
         self._hubs = _find_hubs(nodes, max(FEWEST_LINKS_PER_SLICE, link_count // (2 * tasks)))
         self._routes = self._lay_routes(links, nodes, reset).persist()
