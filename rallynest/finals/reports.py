@@ -126,12 +126,12 @@ def by_event(circuit: Graph) -> Graph:
 
 def event_champions(circuit: Graph) -> DataFrame:
     """Name the known player with the most points in each event, and say whether they also won its final."""
-    entries = (
-        circuit.edges.selectExpr("finals_id", "stack(2, src, points, match_type, dst, 0, NULL) AS (id, points, won)")
-        .groupBy("finals_id", "id")
-        .agg(F.sum("points").alias("total_points"), F.bool_or(F.col("won").eqNullSafe(FINAL)).alias("won_final"))
+    ends = circuit.edges.selectExpr("finals_id", "stack(2, src, points, match_type, dst, 0, NULL) AS (id, points, won)")
+    entries = ends.groupBy("finals_id", "id").agg(
+        F.sum("points").alias("total_points"), F.bool_or(F.col("won").eqNullSafe(FINAL)).alias("won_final")
     )
-    best = first_per_key(lookup(entries, circuit.vertices, ["id"]), ["finals_id"], [F.desc("total_points"), "id"])
+    known = lookup(entries, circuit.vertices, ["id"], like=ends)
+    best = first_per_key(known, ["finals_id"], [F.desc("total_points"), "id"])
     return best.select("finals_id", "id", "name", "total_points", "won_final")
 
 

@@ -62,8 +62,7 @@ def _outermost_clusters(levels: list[DataFrame]) -> DataFrame:
         parents = level.groupBy("member").agg(F.min("cluster").alias("cluster"))
         if resolved is not None:
             above = resolved.select(F.col("member").alias("cluster"), F.col("cluster").alias("outer"))
-            parents = lookup(parents, reusable(above), ["cluster"], "left").select(
-                "member", F.coalesce("outer", "cluster").alias("cluster")
-            )
+            climbed = lookup(parents, reusable(above), ["cluster"], "left", like=level)
+            parents = climbed.select("member", F.coalesce("outer", "cluster").alias("cluster"))
         resolved = parents
     return resolved

@@ -11,7 +11,7 @@ from rallynest.session import sibling_session, task_count
 from rallynest.sources.scratch import materialize
 
 FEWEST_LINKS_PER_TASK = 40_000
-MOST_LINKS_PER_TASK = 4_000_000
+MOST_LINKS_PER_TASK = 8_000_000
 FEWEST_LINKS_PER_SLICE = 10_000
 
 # Adaptive planning or a broadcast would move the links again in every step. The last three
@@ -26,12 +26,12 @@ LOOP_SETTINGS = {
 
 
 class RankFlow:
-    """Deltas flowing along ``src, dst, weight`` links, with one shuffle per step.
+    """Deltas flowing along ``src, dst, weight`` links.
 
-    The links are partitioned by sender once and stay where they are; only the pre-summed deltas move. A hub's links
-    are cut into slices, and its delta is copied to each. A block of steps runs as one job and ends in a reliable
-    checkpoint, so a lost executor costs at most that block. The loop has a session of its own, whose number of
-    partitions follows the size of the graph.
+    The links are partitioned by sender once and stay where they are. A step shuffles only the pre-summed deltas: once,
+    or twice if there are hubs, whose links are cut into slices that each need a copy of the delta. A block of steps
+    runs as one job and ends in a reliable checkpoint, so a lost executor costs at most that block. The loop has a
+    session of its own, whose number of partitions follows the size of the graph.
     """
 
     def __init__(self, links: DataFrame, reset: float):
@@ -49,7 +49,7 @@ class RankFlow:
             .agg(F.sum("weight").alias("out_weight"), F.count_if(F.col("weight") > 0).alias("out_links"))
         )
         self._hubs = _find_hubs(nodes, max(FEWEST_LINKS_PER_SLICE, link_count // (2 * tasks)))
-        self._routes = self._lay_routes(links, nodes, reset).persist()
+        self.routes = self._lay_routes(links, nodes, reset).persist()
         self._deltas = nodes.select("node", F.lit(reset).alias("delta"))
         self._gains = [nodes.select("node", F.lit(0.0).alias("gain")).limit(0)]
         self.largest_delta = reset if link_count else 0.0
@@ -59,22 +59,26 @@ class RankFlow:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._routes.unpersist()
+        self.routes.unpersist()
 
-    def advance(self, steps: int, threshold: float | None = None, boost: float = 1.0) -> None:
-        """Run a block of steps in which only deltas above ``threshold`` are passed on, or all if there is none.
+    def plan_block(self, steps: int, threshold: float | None = None) -> DataFrame:
+        """Declare the next steps, in which only deltas above ``threshold`` are passed on, or all if there is none.
 
-        A ``boost`` multiplies the change that the block makes to ranks and deltas. It cannot go with a threshold.
+        The result has the ``gain`` of each ``node`` over these steps, and its ``delta`` after them.
         """
         sends = F.lit(True) if threshold is None else F.col("delta") > threshold
         is_home = F.col("share") == 0
         message = F.col("delta") * F.col("share")
         travels, receiver = is_home | sends, F.col("dst").alias("node")
         totals = [F.sum(F.when(is_home, F.col("gain")).otherwise(message)).alias("gain"), F.sum(message).alias("delta")]
-
         state = self._deltas.where(sends).withColumn("gain", F.lit(0.0))
         for _ in range(steps):
-            state = self._deliver(state, self._routes).where(travels).groupBy(receiver).agg(*totals)
+            state = self._deliver(state, self.routes).where(travels).groupBy(receiver).agg(*totals)
+        return state
+
+    def advance(self, steps: int, threshold: float | None = None, boost: float = 1.0) -> None:
+        """Run a block of steps. A ``boost``, which cannot go with a threshold, multiplies the change they make."""
+        state = self.plan_block(steps, threshold)
         if boost != 1:
             state = state.join(self._deltas.withColumnRenamed("delta", "before"), "node").select(
                 "node",
@@ -82,7 +86,6 @@ class RankFlow:
                 (F.col("before") + boost * (F.col("delta") - F.col("before"))).alias("delta"),
             )
         state = state.checkpoint()
-
         self._gains.append(state.select("node", "gain"))
         self._deltas = state.select("node", "delta")
         self.largest_delta = state.agg(F.max(F.abs("delta"))).first()[0] or 0.0

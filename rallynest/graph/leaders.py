@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rallynest.graph.components import connected_components
 from rallynest.graph.model import Graph
-from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import top_k
 
 # Scores that agree to this many decimals are a tie; the rest is floating-point noise.
@@ -17,10 +16,13 @@ RANK_DECIMALS = 6
 
 
 def top_by_wins(edges: DataFrame, players: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
-    """Return the ``k`` known players with most ``wins``, overall or ``per`` group of edges, with their ``place``."""
+    """Return the ``k`` known players with most ``wins``, overall or ``per`` group of edges, with their ``place``.
+
+    Wins are counted first, so even the busiest player brings only one row per group to the join.
+    """
     wins = edges.groupBy(*per, F.col("src").alias("id")).agg(F.count("*").alias("wins"))
-    named = lookup(wins, players, ["id"]) if per else wins.join(players, "id")
-    return top_k(named, [F.desc("wins"), "id"], k, per).select(*per, "place", *players.columns, "wins")
+    best = top_k(wins.join(players, "id"), [F.desc("wins"), "id"], k, per)
+    return best.select(*per, "place", *players.columns, "wins")
 
 
 def top_by_pagerank(ranks: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rallynest.operators.joins import lookup
 from rallynest.sources.schemas import require_columns
 from rallynest.sources.scratch import materialize
-from rallynest.sources.store import store_all
+from rallynest.sources.store import StoredTable
 
 ENDS = ("src", "dst")
 
@@ -36,8 +36,9 @@ class Graph:
     @classmethod
     def spanned_by(cls, edges: DataFrame, players: DataFrame, scope: Sequence[str] = ()) -> Graph:
         """Build the graph of ``edges`` and only those ``players`` that they touch."""
-        touched = edges.select(*scope, F.explode(F.array(*ENDS)).alias("id")).distinct()
-        vertices = lookup(touched, players, ["id"]) if scope else players.join(touched, "id", "left_semi")
+        ends = edges.select(*scope, F.explode(F.array(*ENDS)).alias("id"))
+        touched = ends.distinct()
+        vertices = lookup(touched, players, ["id"], like=ends) if scope else players.join(touched, "id", "left_semi")
         return cls(vertices, edges, tuple(scope))
 
     def filter_edges(self, condition: Column) -> Graph:
@@ -48,16 +49,16 @@ class Graph:
         """Turn every edge round, so that it points from loser to winner."""
         return replace(self, edges=self.edges.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
 
-    def triplets(self, *attributes: str, how: str = "inner") -> DataFrame:
+    def triplets(self, *attributes: str, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
         """Return the edges with vertex attributes of both ends, as ``src_NAME`` and ``dst_NAME``.
 
-        Edges with an unknown end drop out, unless ``how`` is 'left'.
+        Edges with an unknown end drop out, unless ``how`` is 'left'. Streamed edges need ``like``, as in `lookup`.
         """
         rows = self.edges
         for end in ENDS:
             renamed = (F.col(name).alias(f"{end}_{name}") for name in attributes)
             side = self.vertices.select(*self.scope, F.col("id").alias(end), *renamed)
-            rows = lookup(rows, side, [*self.scope, end], how, like=self.edges)
+            rows = lookup(rows, side, [*self.scope, end], how, like=self.edges if like is None else like)
         return rows
 
     def records(self) -> DataFrame:
@@ -88,7 +89,9 @@ class Graph:
         ends = Graph(vertices, self.edges.select(*self.scope, *ENDS), self.scope).triplets("node")
         return vertices, ends.select(*self.scope, F.col("src_node").alias("src"), F.col("dst_node").alias("dst"))
 
-    def store(self, output_dir: str) -> Graph:
-        """Write the tables ``vertices`` and ``edges`` under a folder and return the graph as stored."""
-        tables = store_all(self.edges.sparkSession, output_dir, {"vertices": self.vertices, "edges": self.edges})
-        return replace(self, **tables)
+
+def store_subgraph(edges: DataFrame, players: DataFrame, output_dir: str) -> Graph:
+    """Store ``edges`` and, as ``vertices``, the players that they touch. Returns the graph as stored."""
+    spark = edges.sparkSession
+    graph = Graph.spanned_by(StoredTable(spark, f"{output_dir}/edges").replace(edges), players)
+    return replace(graph, vertices=StoredTable(spark, f"{output_dir}/vertices").replace(graph.vertices))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rallynest.functions.numbers import parse_money
 from rallynest.listings.cleaning import CATEGORIES, CUTOFF_SHARE, PARSERS, has_categories
 from rallynest.operators.quantiles import exact_quantile, value_counts
+from rallynest.session import literal_table
 
 
 def cast_audit(raw: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def cast_audit(raw: DataFrame) -> DataFrame:
         )
     )
     tallies = raw.select(F.inline(cells)).groupBy("column_name", "is_missing", "junk").count()
-    every_column = raw.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(PARSERS))).alias("column_name"))
+    every_column = literal_table(raw.sparkSession, [(name,) for name in PARSERS], "column_name string")
     return (
         tallies.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")

@@ -19,21 +19,21 @@ def lookup(
 ) -> DataFrame:
     """Give the rows of ``facts.join(table, on, how)`` without letting one key of ``facts`` fill one task.
 
-    ``how`` is inner, left, left_semi or left_anti. If either side is small, the join is left to Spark, which
-    broadcasts it. Otherwise each hot key, null included, is cut into slices, and only that key's rows of ``table``
-    are copied to every slice.
+    ``how`` is inner, left, left_semi or left_anti. A ``table`` that `is_small` is broadcast. Otherwise both sides are
+    shuffled: each hot key, null included, is cut into slices, and only that key's rows of ``table`` are copied to
+    every slice.
 
     ``like`` is a table with the keys of ``facts`` in similar proportions, used to find the hot ones. Pass it when
     ``facts`` is a stream or is costly to compute twice.
     """
     on = list(on)
     like = facts if like is None else like
-    if is_small(table) or is_small(like):
-        return facts.join(table, on, how)
+    if is_small(table):
+        return facts.join(F.broadcast(table), on, how)
 
     key_types = dict(facts.dtypes)
     key_hash = F.xxhash64(*(F.col(name).try_cast(key_types[name]) for name in on))
-    hot = _hot_keys(like, key_hash)
+    hot = None if is_small(like) else _hot_keys(like, key_hash)
     if hot is None:
         return facts.join(table, on, how)
 

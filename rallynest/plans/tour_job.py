@@ -33,7 +33,7 @@ def run_tour_job(
     tour = Tour(spark, inputs, by_season)
     whole = Graph(tour.players, tour.all_matches().select(*EDGE_COLUMNS))
     finals = reusable(tour.edition(focus.finals, focus.year))
-    stage = groups.group_stage(finals, tour.names)
+    stage = tour.subgraph(groups.group_stage(finals))
     major = tour.subgraph(majors.matches_by_major_name(tour, focus.year))
 
     parts = run_together(

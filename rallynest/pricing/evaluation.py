@@ -11,7 +11,14 @@ from rallynest.functions.metrics import mae, rmse
 from rallynest.listings.cleaning import CATEGORIES
 from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import top_k
-from rallynest.pricing.model import DEFAULT_SETTINGS, PriceModel, TreeSettings, modelling_rows, training_set
+from rallynest.pricing.model import (
+    DEFAULT_SETTINGS,
+    PriceModel,
+    TreeSettings,
+    fits_at_once,
+    modelling_rows,
+    training_set,
+)
 from rallynest.pricing.split import FOLDS, fold_number
 from rallynest.pricing.tuning import occupied_folds
 from rallynest.session import run_together
@@ -52,7 +59,8 @@ def feature_importances(clean: DataFrame, settings: TreeSettings = DEFAULT_SETTI
     """Train on clean listings and give each slot's share of the error that the trees' splits remove."""
     with training_set(modelling_rows(clean)) as prepared:
         shares = prepared.grow_trees(settings).featureImportances.toArray()
-    return prepared.space.describe().select("slot", "feature", "label", F.get(F.lit(shares), "slot").alias("importance"))
+    slots = prepared.space.describe()
+    return slots.select("slot", "feature", "label", F.get(F.lit(shares), "slot").alias("importance"))
 
 
 def score_out_of_fold(clean: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS, folds: int = FOLDS) -> DataFrame:
@@ -63,8 +71,8 @@ def score_out_of_fold(clean: DataFrame, settings: TreeSettings = DEFAULT_SETTING
         held_out = F.col("fold") == fold
         return PriceModel.fit(rows.where(~held_out), settings).score(rows.where(held_out))
 
-    parts = run_together(clean.sparkSession, (partial(score, fold) for fold in occupied_folds(rows)))
-    return reduce(DataFrame.unionByName, parts)
+    runs = (partial(score, fold) for fold in occupied_folds(rows))
+    return reduce(DataFrame.unionByName, run_together(clean.sparkSession, runs, fits_at_once(rows)))
 
 
 def underpriced(scored: DataFrame, k: int = 10) -> DataFrame:

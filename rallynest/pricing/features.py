@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rallynest.listings.cleaning import CATEGORIES
 from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import number_rows
-from rallynest.session import run_together
+from rallynest.session import literal_table, run_together
 
 NUMERIC_FEATURES = (
     "number_of_reviews",
@@ -151,19 +151,10 @@ class FeatureSpace:
 
     def describe(self) -> DataFrame:
         """Return ``slot, feature, label, mean, stddev`` for every slot."""
-        numeric = [
-            F.struct(
-                F.lit(slot).alias("slot"),
-                F.lit(number.feature).alias("feature"),
-                F.lit(number.mean).cast("double").alias("mean"),
-                F.lit(number.stddev).cast("double").alias("stddev"),
-            )
-            for slot, number in enumerate(self.numbers)
-        ]
-        labels = self.labels.table.select(
-            "slot", "feature", "label", self.labels.mean().alias("mean"), self.labels.stddev().alias("stddev")
-        )
-        return labels.unionByName(labels.sparkSession.tvf.inline(F.array(*numeric)), allowMissingColumns=True)
+        labels = self.labels.table.select("slot", "feature", "label", self.labels.mean(), self.labels.stddev())
+        numeric = [(slot, number.feature, None, number.mean, number.stddev) for slot, number in enumerate(self.numbers)]
+        schema = "slot int, feature string, label string, mean double, stddev double"
+        return literal_table(labels.sparkSession, numeric, schema).union(labels)
 
     def scaled_entries(self, listings: DataFrame) -> DataFrame:
         """Return the non-zero entries of converted listings' vectors as ``listing_id, slot, value``."""

@@ -16,12 +16,12 @@ from rallynest.pricing.features import NUMERIC_FEATURES, FeatureSpace
 from rallynest.pricing.split import SEED
 from rallynest.session import task_count
 from rallynest.sources.scratch import materialize, shared_folder
-from rallynest.sources.store import FINISHED, VersionedFolder
+from rallynest.sources.store import VersionedFolder
 
 MODEL_COLUMNS = ("listing_id", *CATEGORIES, "price", "log_price", *NUMERIC_FEATURES)
 
 # Every level of every tree is a Spark job, so small tables train fastest in few partitions.
-FEWEST_ROWS_PER_TASK = 20_000
+FEWEST_ROWS_PER_TASK = 15_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -46,6 +46,12 @@ def modelling_rows(clean: DataFrame) -> DataFrame:
     return materialize(clean.select(*MODEL_COLUMNS))
 
 
+def fits_at_once(rows: DataFrame) -> int:
+    """Say how many fits on these rows to overlap. If one fills the cluster, more would only crowd the cache."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return 1 if rows.count() >= cores * MOST_ROWS_PER_TASK else 4
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Training rows as cached vectors, with the feature preparation that was learned from them alone."""
@@ -108,9 +114,9 @@ class PriceModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model as a new version under ``path``. Until that is complete, `load` gives the one before."""
         folder = VersionedFolder(spark, path)
-        version = folder.next_version().name
-        self.pipeline.save(f"{path}/{version}")
-        folder.touch(f"{version}/{FINISHED}")
+        version = folder.next_version()
+        self.pipeline.save(f"{path}/{version.name}")
+        folder.finish(version)
 
     def score(self, listings: DataFrame) -> DataFrame:
         """Add the log-scale ``prediction`` and the ``predicted_price`` to converted listings, batch or stream.

@@ -54,15 +54,21 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_split(_clean_snapshot(spark, data_dir)).select("listing_id", "price", "is_test", "fold")
 
 
-def model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted values of one model with the default settings, trained on all clean listings."""
+def model_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The fitted values of a model with the default settings on all clean listings, saved to ``model_dir`` if given."""
     rows = modelling_rows(_clean_snapshot(spark, data_dir))
-    return PriceModel.fit(rows).score(rows).select("listing_id", "log_price", "prediction", "predicted_price")
-
-
-def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated error of the eight candidate settings, with the best one flagged."""
-    return tune(_clean_snapshot(spark, data_dir)).cv_report()
+    model = PriceModel.fit(rows)
+    if model_dir:
+        model.save(spark, model_dir)
+    return model.score(rows).select("listing_id", "log_price", "prediction", "predicted_price")
+
+
+def cv_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The cross-validated error of the eight candidates. The best is refitted, and saved to ``model_dir`` if given."""
+    tuned = tune(_clean_snapshot(spark, data_dir))
+    if model_dir:
+        tuned.model.save(spark, model_dir)
+    return tuned.cv_report()
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

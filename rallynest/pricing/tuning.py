@@ -18,9 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallynest.functions.metrics import mae, rmse
-from rallynest.pricing.model import PriceModel, TooFewListingsError, TreeSettings, modelling_rows, training_set
+from rallynest.pricing.model import (
+    PriceModel,
+    TooFewListingsError,
+    TreeSettings,
+    fits_at_once,
+    modelling_rows,
+    training_set,
+)
 from rallynest.pricing.split import assign_split
-from rallynest.session import run_together
+from rallynest.session import literal_table, run_together
 
 GRID = tuple(TreeSettings(*values) for values in product((30, 50), (5, 7), (0.05, 0.1)))
 
@@ -36,15 +43,17 @@ class TunedModel:
 
     def cv_report(self) -> DataFrame:
         """List each candidate's mean validation RMSE on the log scale, and flag the best."""
-        return self.rows.sparkSession.createDataFrame(
+        return literal_table(
+            self.rows.sparkSession,
             [(*astuple(settings), error, settings == self.best) for settings, error in self.cv_rmse.items()],
             "max_iter int, max_depth int, step_size double, cv_rmse double, is_best boolean",
         )
 
     def predictions(self) -> DataFrame:
         """Return every clean listing's price, with a ``predicted_price`` for the test rows only."""
-        held_out = F.when(F.col("is_test"), F.col("predicted_price"))
-        return self.model.score(self.rows).select("listing_id", "price", "is_test", held_out.alias("predicted_price"))
+        columns = ["listing_id", "price", "is_test"]
+        held_out = self.model.score(self.rows.where("is_test")).select(*columns, "predicted_price")
+        return held_out.unionByName(self.rows.where("NOT is_test").select(*columns), allowMissingColumns=True)
 
     def metrics(self) -> DataFrame:
         """Report in one row the best validation RMSE on the log scale, and the test errors in money."""
@@ -74,8 +83,9 @@ def tune(clean: DataFrame, grid: Sequence[TreeSettings] = GRID) -> TunedModel:
 
 def cross_validate(training: DataFrame, grid: Sequence[TreeSettings]) -> dict[TreeSettings, float]:
     """Return each candidate's log-scale RMSE, averaged over the held-out values of the column ``fold``."""
-    validations = (partial(_validate, training, fold, grid) for fold in occupied_folds(training))
-    errors = run_together(training.sparkSession, validations)
+    at_once = fits_at_once(training)
+    validations = (partial(_validate, training, fold, grid, at_once) for fold in occupied_folds(training))
+    errors = run_together(training.sparkSession, validations, at_once)
     return {settings: fmean(fold[settings] for fold in errors) for settings in grid}
 
 
@@ -87,7 +97,7 @@ def occupied_folds(rows: DataFrame) -> list[int]:
     return folds
 
 
-def _validate(training: DataFrame, fold: int, grid: Sequence[TreeSettings]) -> dict[TreeSettings, float]:
+def _validate(training: DataFrame, fold: int, grid: Sequence[TreeSettings], at_once: int) -> dict[TreeSettings, float]:
     """Score all candidates on one fold, with features and trees learned from the other folds."""
 
     def longest(settings: TreeSettings) -> TreeSettings:
@@ -100,5 +110,6 @@ def _validate(training: DataFrame, fold: int, grid: Sequence[TreeSettings]) -> d
             return prepared.grow_trees(settings).evaluateEachIteration(held_out, "squared")
 
         fits = sorted({longest(settings) for settings in grid})
-        curves = dict(zip(fits, run_together(training.sparkSession, (partial(squared_errors, fit) for fit in fits))))
+        runs = (partial(squared_errors, settings) for settings in fits)
+        curves = dict(zip(fits, run_together(training.sparkSession, runs, at_once)))
     return {settings: math.sqrt(curves[longest(settings)][settings.max_iter - 1]) for settings in grid}

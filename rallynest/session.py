@@ -1,4 +1,4 @@
-"""Sessions, task counts and concurrent actions."""
+"""Sessions, literal tables, task counts and concurrent actions."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -35,6 +38,13 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return sibling
 
 
+def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object] | tuple], schema: str) -> DataFrame:
+    """Put a few dictionaries or tuples into the plan itself, where their size is known and no Python task is needed."""
+    layout = StructType.fromDDL(schema)
+    rows = [row if isinstance(row, Mapping) else dict(zip(layout.names, row, strict=True)) for row in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(layout)), layout)
+
+
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Size a stage by its data: use all cores if each gets ``fewest_rows``, and never exceed ``most_rows``."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest_rows))

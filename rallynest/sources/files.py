@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -38,9 +39,15 @@ class Folder:
         """Return the bytes stored under a name in this folder."""
         return self._storage.getContentSummary(self._child(name)).getLength()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._storage.create(self._child(name), False).close()
+    def create_file(self, name: str, text: str = "") -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._storage.create(self._child(name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_file(self, name: str) -> str:
+        """Return the text of a small file."""
+        with closing(self._storage.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
 
     def move_in(self, source: str, name: str) -> None:
         """Move ``source`` into this folder under a name that is still free."""
@@ -48,6 +55,10 @@ class Folder:
         if self.has(name) or not self._storage.rename(self._as_path(source), self._child(name)):
             raise OSError(f"cannot move {source} to {self.path}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. This is only for folders that the caller has made itself in this run."""
+        self._storage.delete(self._child(name), True)
+
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed again when the application ends, and return its path."""
         if self.has(name) or not self._storage.mkdirs(self._child(name)):

@@ -1,12 +1,13 @@
 """Result tables that are never seen half written.
 
-A table is a folder of numbered versions, each an ordinary Parquet folder. A version counts once Spark has put its
-``_SUCCESS`` marker there, which is the last thing a write does. A stopped write is therefore invisible, nothing is
+A table is a folder of numbered versions, each an ordinary Parquet folder. A version counts once it has its
+``_SUCCESS`` marker, which is the last thing a write makes. A stopped write is therefore invisible, nothing is
 overwritten, and a reader in mid-query keeps its version. One writer at a time may use a table.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rallynest.session import run_together
-from rallynest.sources.files import Folder
+from rallynest.sources.files import Folder, escape_glob
 
 FINISHED = "_SUCCESS"
+SCHEMA_FILE = "_schema.json"
 VERSION_GLOB = "v" + "[0-9]" * 8 + "*"
 VERSION_NAME = re.compile(r"v(?P<number>\d+)(?P<added>-added)?(?:-batch(?P<batch>\d+))?")
 
@@ -59,6 +61,10 @@ class VersionedFolder(Folder):
         attempts = self.find(VERSION_GLOB)
         return Version(Version.parse(attempts[-1]).number + 1 if attempts else 1, added, batch)
 
+    def finish(self, version: Version) -> None:
+        """Make a completely written version count."""
+        self.create_file(f"{version.name}/{FINISHED}")
+
     def superseded(self) -> list[str]:
         """List the folders that no new reader will use, for a retention job to remove."""
         current = self.current()
@@ -68,7 +74,7 @@ class VersionedFolder(Folder):
 
 
 class StoredTable:
-    """A table that is replaced or added to in all-or-nothing steps."""
+    """A table that is replaced all at once or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -78,38 +84,32 @@ class StoredTable:
         """Tell whether any write has finished."""
         return bool(self.folder.current())
 
-    def holds_batch(self, batch: int) -> bool:
-        """Tell whether a stream batch, or a later one, is already stored."""
-        return any(version.batch is not None and version.batch >= batch for version in self.folder.current())
-
     def read(self) -> DataFrame:
         """Return the rows as of the last finished write."""
         return self._read(self.folder.current())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may be computed from the table itself."""
-        path = self._write(rows, self.folder.next_version(batch=batch), partition_by)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        return stored.select(*rows.columns) if partition_by else stored
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, self.folder.next_version(added=True, batch=batch))
+        version = self.folder.next_version()
+        self._write(rows, version, partition_by)
+        return self._read([version])
 
     def _read(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"no finished table at {self.folder.path}")
-        return self.spark.read.parquet(*(f"{self.folder.path}/{version.name}" for version in versions))
+        schema = StructType.fromJson(json.loads(self.folder.read_file(f"{versions[-1].name}/{SCHEMA_FILE}")))
+        return _read_folders(self.spark, [f"{self.folder.path}/{version.name}" for version in versions], schema)
 
-    def _write(self, rows: DataFrame, version: Version, partition_by: Sequence[str] = ()) -> str:
-        path = f"{self.folder.path}/{version.name}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
-        return path
+    def _write(self, rows: DataFrame, version: Version, partition_by: Sequence[str] = ()) -> None:
+        """Write a version with its schema, which the files of a partitioned or empty table would not fully tell."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(f"{self.folder.path}/{version.name}", partitionBy=list(partition_by) or None)
+        self.folder.create_file(f"{version.name}/{SCHEMA_FILE}", rows.schema.json())
+        self.folder.finish(version)
 
 
 class MergedTable(StoredTable):
-    """A table with one row per key, kept current without rewriting it for every change.
+    """A table with one row per key, kept current without rewriting it for every batch of changes.
 
     ``combine`` reduces the rows of each key to one and must not care how they were batched. Changes are stored as
     additions and combined on reading. The table is rewritten once they outweigh it or grow too many.
@@ -120,6 +120,7 @@ class MergedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path)
         self.combine = combine
+        self._own_versions: list[Version] = []
 
     def read(self) -> DataFrame:
         """Return one row per key, as of the last finished write."""
@@ -127,16 +128,24 @@ class MergedTable(StoredTable):
         rows = self._read(versions)
         return self.combine(rows) if len(versions) > 1 else rows
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge ``rows`` into the table."""
-        versions = self.folder.current()
-        sizes = [self.folder.size(version.name) for version in versions]
-        if not versions:
-            self.replace(self.combine(rows), batch=batch)
-        elif len(versions) > self.MOST_ADDITIONS or sum(sizes[1:]) > sizes[0]:
-            self.replace(self.combine(self._read(versions).unionByName(rows)), batch=batch)
-        else:
-            super().append(self.combine(rows), batch)
+    def holds_batch(self, batch: int) -> bool:
+        """Tell whether a numbered batch, or a later one, is already merged."""
+        return any(version.batch is not None and version.batch >= batch for version in self.folder.current())
+
+    def merge(self, changes: DataFrame, batch: int) -> None:
+        """Store a batch of changes together with its number."""
+        current = self.folder.current()
+        whole, *additions = [self.folder.size(version.name) for version in current] or [0]
+        added = sum(additions) < whole and len(additions) < self.MOST_ADDITIONS
+        rows = self._read(current).unionByName(changes) if current and not added else changes
+        version = self.folder.next_version(added, batch)
+        self._write(self.combine(rows), version)
+        self._own_versions.append(version)
+
+        # A long-running writer would pile up copies of the table. It removes the ones that it wrote itself,
+        # except the one it has just replaced, which a reader may still be using.
+        while current and not added and self._own_versions[0].number < current[0].number:
+            self.folder.remove(self._own_versions.pop(0).name)
 
 
 class YearlyTable:
@@ -155,9 +164,7 @@ class YearlyTable:
     def read(self, year: int | None = None) -> DataFrame:
         """Return all stored rows, or those of one year without touching the others."""
         folders = [folder for held, folder in self._newest().items() if year in (None, held)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*folders) if folders else self.spark.read.schema(self.schema).parquet()
-        return rows.select(*self.schema.names)
+        return _read_folders(self.spark, folders, self.schema, self.folder.path if folders else None)
 
     def replace(self, rows: DataFrame, years: Iterable[int] | None = None) -> None:
         """Replace the given years, by default all, in one pass over ``rows``. A year without rows is emptied."""
@@ -169,10 +176,10 @@ class YearlyTable:
         written = {self._year(name): f"{staging.path}/{name}" for name in staging.find(f"{self.column}=*")}
         for year in sorted({*written, *self.years()} if years is None else years):
             target = VersionedFolder(self.spark, f"{self.folder.path}/{self.column}={year}")
-            version = target.next_version().name
+            version = target.next_version()
             if year in written:
-                target.move_in(written[year], version)
-            target.touch(f"{version}/{FINISHED}")
+                target.move_in(written[year], version.name)
+            target.finish(version)
 
     def _newest(self) -> dict[int, str]:
         markers = self.folder.find(f"{self.column}=*/{VERSION_GLOB}/{FINISHED}")
@@ -196,3 +203,10 @@ def store_all(
         return StoredTable(spark, f"{output_dir}/{name}").replace(rows() if callable(rows) else rows)
 
     return dict(zip(tables, run_together(spark, (partial(store, name) for name in tables))))
+
+
+def _read_folders(
+    spark: SparkSession, folders: Iterable[str], schema: StructType, base_path: str | None = None
+) -> DataFrame:
+    reader = spark.read.option("basePath", base_path) if base_path else spark.read
+    return reader.schema(schema).parquet(*map(escape_glob, folders)).to(schema.toNullable())

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rallynest.session import literal_table
 from rallynest.sources.csv_files import read_csv
 from rallynest.sources.files import Folder
 from rallynest.sources.schemas import TableSpec, require_columns
@@ -42,7 +43,7 @@ def from_records(spark: SparkSession, records: Records, spec: TableSpec) -> Data
     for record in records:
         if isinstance(record, Mapping):
             require_columns(record, spec.required, f"record of {spec.name}")
-    return spark.createDataFrame(list(records), spec.ddl)
+    return literal_table(spark, records, spec.ddl)
 
 
 def locate(spark: SparkSession, data_dir: str | os.PathLike, spec: TableSpec) -> str:

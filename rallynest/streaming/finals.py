@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rallynest.finals.reports import with_pair
 from rallynest.sources.schemas import FINALS_MATCHES
 from rallynest.sources.store import MergedTable
-from rallynest.streaming.live import Feed, LiveTable, stateful_session, store_batches
+from rallynest.streaming.live import Feed, LiveTable, merge_batches
 
 
 def live_standings(spark: SparkSession, feed: Feed, players: DataFrame, output_dir: str) -> LiveTable:
@@ -28,7 +28,7 @@ def live_standings(spark: SparkSession, feed: Feed, players: DataFrame, output_d
     standings = MergedTable(spark, f"{output_dir}/rows", add_up)
     if not standings.exists():
         standings.replace(players.selectExpr("*", "0L AS wins", "0L AS total_points"))
-    return store_batches(feed.stream(spark, FINALS_MATCHES), standings, output_dir, earned)
+    return merge_batches(feed.stream(spark, FINALS_MATCHES), standings, output_dir, earned)
 
 
 def live_rematches(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
@@ -38,9 +38,9 @@ def live_rematches(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTabl
     it changed.
     """
     pair = ["player_a", "player_b"]
-    matches = with_pair(feed.stream(stateful_session(spark), FINALS_MATCHES))
+    matches = with_pair(feed.stream(spark, FINALS_MATCHES))
     counts = matches.groupBy(*pair).agg(F.count("*").alias("matches")).where("matches > 1")
     rematches = MergedTable(
         spark, f"{output_dir}/rows", lambda rows: rows.groupBy(*pair).agg(F.max("matches").alias("matches"))
     )
-    return store_batches(counts, rematches, output_dir)
+    return merge_batches(counts, rematches, output_dir)

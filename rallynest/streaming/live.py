@@ -8,17 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rallynest.session import sibling_session
 from rallynest.sources.csv_files import DIALECT
 from rallynest.sources.files import Folder, escape_glob
 from rallynest.sources.schemas import TableSpec
-from rallynest.sources.store import StoredTable
+from rallynest.sources.store import MergedTable
 from rallynest.sources.tables import is_csv, locate
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# State that is never dropped must not live on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore"
 DISK_BACKED_STATE = {
-    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -61,12 +61,13 @@ class Feed:
 class LiveTable:
     """A stream that is ready to start, and the way to ``read`` what it has stored."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived, stop, and return the table."""
-        query = self.writer.trigger(availableNow=True).start()
+        query = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -75,35 +76,45 @@ class LiveTable:
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep looking for new files until the returned query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
-
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """Return a session that keeps stream state on disk instead of on the heap, unless a store is already chosen."""
-    return spark if STATE_STORE_SETTING in spark.conf.getAll else sibling_session(spark, DISK_BACKED_STATE)
+    def _start(self, **trigger: object) -> StreamingQuery:
+        """Start with state on disk unless the session has chosen otherwise. A query keeps its starting settings."""
+        unset = DISK_BACKED_STATE.keys() - self.spark.conf.getAll.keys()
+        try:
+            for setting in unset:
+                self.spark.conf.set(setting, DISK_BACKED_STATE[setting])
+            return self.writer.trigger(**trigger).start()
+        finally:
+            for setting in unset:
+                self.spark.conf.unset(setting)
 
 
 def append_rows(rows: DataFrame, output_dir: str) -> LiveTable:
     """Append a stream to the Parquet folder ``rows``, through Spark's exactly-once file sink."""
-    path = f"{output_dir}/rows"
+    spark, path = rows.sparkSession, f"{output_dir}/rows"
     writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{output_dir}/checkpoint")
-    return LiveTable(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return LiveTable(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
-def store_batches(
-    rows: DataFrame, table: StoredTable, output_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+def merge_batches(
+    rows: DataFrame, table: MergedTable, output_dir: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> LiveTable:
-    """Add each batch of a stream to a table, after ``prepare``. Of an aggregate, a batch holds the changed rows.
+    """Merge each batch of a stream into a table, after ``prepare``. Of an aggregate, a batch holds the changed rows.
 
-    The table records the batch's number with its rows, so a batch that is replayed after a stop is not stored again.
+    The table records the batch's number with its rows, so a batch that is replayed after a stop is not merged again.
     """
+    spark = rows.sparkSession
 
-    def store(batch: DataFrame, number: int) -> None:
+    def merge(batch: DataFrame, number: int) -> None:
         if table.holds_batch(number):
             # The stream's own state only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(prepare(batch) if prepare else batch, number)
+            table.merge(prepare(batch), number)
+
+    def read() -> DataFrame:
+        return table.read() if table.exists() else table.combine(prepare(spark.createDataFrame([], rows.schema)))
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/checkpoint")
-    return LiveTable(writer.foreachBatch(store), table.read)
+    return LiveTable(spark, writer.foreachBatch(merge), read)

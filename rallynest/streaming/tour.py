@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rallynest.operators.ranking import first_per_key
 from rallynest.sources.schemas import MATCH_SCORES
-from rallynest.sources.store import MergedTable, StoredTable
-from rallynest.streaming.live import Feed, LiveTable, stateful_session, store_batches
+from rallynest.sources.store import MergedTable
+from rallynest.streaming.live import Feed, LiveTable, append_rows, merge_batches
 from rallynest.tour.results import with_names
 from rallynest.tour.tables import attach_editions, prepare_matches
 
@@ -17,15 +17,12 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 def live_edges(spark: SparkSession, feed: Feed, players: DataFrame, editions: DataFrame, output_dir: str) -> LiveTable:
     """Append every delivered result to the edge table, with its own edition and its players' names where known."""
-
-    def enrich(matches: DataFrame) -> DataFrame:
-        named = with_names(matches, players, how="left")
-        return attach_editions(named, editions, by_season=True, how="left", like=matches).select(
-            "match_id", "src", "dst", "winner", "loser", "tournament", "year", "tourn_ground", "round", "score"
-        )
-
-    edges = StoredTable(spark, f"{output_dir}/rows")
-    return store_batches(prepare_matches(feed.stream(spark, MATCH_SCORES)), edges, output_dir, enrich)
+    known = prepare_matches(feed.so_far(spark, MATCH_SCORES))
+    named = with_names(prepare_matches(feed.stream(spark, MATCH_SCORES)), players, how="left", like=known)
+    edges = attach_editions(named, editions, by_season=True, how="left", like=known).select(
+        "match_id", "src", "dst", "winner", "loser", "tournament", "year", "tourn_ground", "round", "score"
+    )
+    return append_rows(edges, output_dir)
 
 
 def live_results(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
@@ -33,7 +30,7 @@ def live_results(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
     results = MergedTable(
         spark, f"{output_dir}/rows", lambda rows: first_per_key(rows, ["match_id"], [F.desc("loaded_at")])
     )
-    return store_batches(feed.stream(spark, MATCH_SCORES), results, output_dir)
+    return merge_batches(feed.stream(spark, MATCH_SCORES), results, output_dir)
 
 
 def live_daily_counts(spark: SparkSession, feed: Feed, editions: DataFrame, output_dir: str) -> LiveTable:
@@ -44,7 +41,7 @@ def live_daily_counts(spark: SparkSession, feed: Feed, editions: DataFrame, outp
     ``dropDuplicates``, it folds the copies of a match before they are shuffled.
     """
     day = ["play_date", "tourn_ground"]
-    scores = feed.stream(stateful_session(spark), MATCH_SCORES).where(F.col("played_at").isNotNull())
+    scores = feed.stream(spark, MATCH_SCORES).where(F.col("played_at").isNotNull())
     placed = attach_editions(scores, editions, by_season=True, how="left", like=feed.so_far(spark, MATCH_SCORES))
     entries = placed.select(
         F.col("played_at").cast("date").alias("play_date"),
@@ -63,4 +60,4 @@ def live_daily_counts(spark: SparkSession, feed: Feed, editions: DataFrame, outp
         totals = (F.max(name).alias(name) for name in ("deliveries", "late_deliveries"))
         return rows.groupBy(*day).agg(F.sum("matches").alias("matches"), *totals)
 
-    return store_batches(state, MergedTable(spark, f"{output_dir}/rows", per_day), output_dir)
+    return merge_batches(state, MergedTable(spark, f"{output_dir}/rows", per_day), output_dir)

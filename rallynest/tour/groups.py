@@ -27,15 +27,14 @@ def round_labels(matches: DataFrame, pattern: str = GROUP_ROUNDS) -> DataFrame:
     return matches.select("round").distinct().withColumn("is_group", is_group_round(pattern))
 
 
-def group_stage(edition: DataFrame, players: DataFrame, pattern: str = GROUP_ROUNDS) -> Graph:
-    """Cut the group rounds out of one edition's matches. An edition without any is taken whole."""
-    return Graph.spanned_by(filter_or_all(reusable(edition), is_group_round(pattern)), players)
+def group_stage(edition: DataFrame, pattern: str = GROUP_ROUNDS) -> DataFrame:
+    """Keep the group rounds of one edition's matches. An edition without any is taken whole."""
+    return filter_or_all(edition, is_group_round(pattern))
 
 
 def all_group_stages(tour: Tour, pattern: str = GROUP_ROUNDS) -> Graph:
     """Return the `group_stage` of every edition, each as a graph of its own."""
-    matches = tour.matches_of(tour.editions).select(*EDITION, "src", "dst", is_group_round(pattern).alias("is_group"))
-    stages = filter_or_all(reusable(matches), F.col("is_group"), per=EDITION)
+    stages = filter_or_all(_marked_matches(tour, pattern), F.col("is_group"), per=EDITION)
     return Graph.spanned_by(reusable(stages), tour.players.select("id"), EDITION)
 
 
@@ -43,17 +42,12 @@ def group_stage_sizes(tour: Tour, pattern: str = GROUP_ROUNDS) -> DataFrame:
     """Count the known ``players`` and the ``matches`` in each edition's `group_stage`.
 
     Both are counted for the group rounds and for the whole edition, and the choice between the two is made last, so
-    that no match has to be joined to its edition's verdict.
+    that no match has to be joined to its edition's choice.
     """
-    matches = reusable(
-        tour.matches_of(tour.editions).select(*EDITION, "src", "dst", is_group_round(pattern).alias("is_group"))
-    )
-    entrants = (
-        matches.select(*EDITION, "is_group", F.explode(F.array("src", "dst")).alias("id"))
-        .groupBy(*EDITION, "id")
-        .agg(F.bool_or("is_group").alias("is_group"))
-    )
-    players = lookup(entrants, tour.players, ["id"], "left_semi")
+    matches = _marked_matches(tour, pattern)
+    ends = matches.select(*EDITION, "is_group", F.explode(F.array("src", "dst")).alias("id"))
+    entrants = ends.groupBy(*EDITION, "id").agg(F.bool_or("is_group").alias("is_group"))
+    players = lookup(entrants, tour.players, ["id"], "left_semi", like=ends)
     is_match, is_group = F.col("is_match"), F.col("is_group")
     has_groups = F.count_if(is_match & is_group) > 0
 
@@ -88,3 +82,9 @@ def edition_qualifiers(stages: Graph, k: int = 2) -> DataFrame:
     return top_of_each_group(group_records(stages), k, EDITION).select(
         *EDITION, "component", F.col("component_size").alias("group_size"), "place", "id", "wins"
     )
+
+
+def _marked_matches(tour: Tour, pattern: str) -> DataFrame:
+    """Reduce each match to its edition, its players and whether it was in a group round."""
+    matches = tour.matches_of(tour.editions)
+    return reusable(matches.select(*EDITION, "src", "dst", is_group_round(pattern).alias("is_group")))

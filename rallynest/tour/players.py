@@ -15,19 +15,26 @@ from rallynest.sources.store import YearlyTable
 
 # A sketch keeps 2 ** 14 hashes: exact up to that many players, and with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
+MERGE_BRANCHES = 512
 
 
 def estimate_field_sizes(matches: DataFrame, per: Sequence[str]) -> DataFrame:
     """Count the ``matches`` of each group and estimate its different ``players``, with or without a profile.
 
-    Only sketches of a fixed size are shuffled. Unlike a HyperLogLog sketch, a theta sketch gives the same estimate
-    however the rows are ordered, split or repeated.
+    Only sketches of a fixed size are shuffled, and they are merged in two stages so that no task receives one from
+    every input partition. Unlike a HyperLogLog sketch, a theta sketch gives the same estimate however the rows are
+    ordered, split or repeated.
     """
     ends = matches.select(*per, F.posexplode(F.array("src", "dst")).alias("end", "id"))
     # The sketch would skip an empty id, which is an id like any other, so it is given hashes.
     sketch = F.theta_sketch_agg(F.when(F.col("id").isNotNull(), F.xxhash64("id")), SKETCH_BITS)
-    return ends.groupBy(*per).agg(
-        F.count_if(F.col("end") == 0).alias("matches"), F.theta_sketch_estimate(sketch).alias("players")
+    merged = F.theta_union_agg("sketch", SKETCH_BITS)
+    return (
+        ends.withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
+        .groupBy(*per, "branch")
+        .agg(F.count_if(F.col("end") == 0).alias("matches"), sketch.alias("sketch"))
+        .groupBy(*per)
+        .agg(F.sum("matches").alias("matches"), F.theta_sketch_estimate(merged).alias("players"))
     )
 
 

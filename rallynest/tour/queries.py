@@ -5,14 +5,13 @@ A query that stores tables puts them under ``output_dir``, or in a scratch folde
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallynest.functions.numbers import zero_if_null
-from rallynest.graph import Graph, connected_components, converged_pagerank
+from rallynest.graph import Graph, connected_components, converged_pagerank, store_subgraph
 from rallynest.graph.leaders import group_records, top_by_wins
 from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS
-from rallynest.sources.scratch import reusable, scratch_folder
+from rallynest.sources.scratch import scratch_folder
 from rallynest.sources.store import StoredTable
 from rallynest.sources.tables import read_table
 from rallynest.tour import groups, intake, majors, players, results
@@ -42,11 +41,7 @@ def matches_by_season(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of players, and of matches as linked by id."""
-    tour = Tour(spark, data_dir)
-    per_tournament = intake.audit_edition_links(tour.matches, tour.editions)
-    return per_tournament.agg(zero_if_null(F.sum("edges_by_id")).alias("matches")).select(
-        _row_count(tour.players).alias("players"), "matches"
-    )
+    return Tour(spark, data_dir).size()
 
 
 def season_graph_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +87,9 @@ def group_stage_subgraph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, focus: Focus = DEFAULT_FOCUS
 ) -> DataFrame:
     """Store the vertices and edges of the tour finals' group stage, and return its players' records."""
-    return _records_with_size(_finals_stage(spark, data_dir, focus).store(output_dir or scratch_folder(spark)))
+    tour = Tour(spark, data_dir)
+    edges = groups.group_stage(tour.edition(focus.finals, focus.year))
+    return _records_with_size(store_subgraph(edges, tour.names, output_dir or scratch_folder(spark)))
 
 
 def group_detection(spark: SparkSession, data_dir: str, focus: Focus = DEFAULT_FOCUS) -> DataFrame:
@@ -125,8 +122,8 @@ def major_subgraph(
 ) -> DataFrame:
     """Store the vertices and edges of the tournaments with a major name, and return their players' records."""
     tour = Tour(spark, data_dir)
-    edges = reusable(majors.matches_by_major_name(tour, focus.year).select(*EDGE_COLUMNS))
-    return _records_with_size(Graph.spanned_by(edges, tour.names).store(output_dir or scratch_folder(spark)))
+    edges = majors.matches_by_major_name(tour, focus.year).select(*EDGE_COLUMNS)
+    return _records_with_size(store_subgraph(edges, tour.names, output_dir or scratch_folder(spark)))
 
 
 def major_top_wins(spark: SparkSession, data_dir: str, focus: Focus = DEFAULT_FOCUS) -> DataFrame:
@@ -188,13 +185,9 @@ def components_by_load(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _finals_stage(spark: SparkSession, data_dir: str, focus: Focus) -> Graph:
     tour = Tour(spark, data_dir)
-    return groups.group_stage(tour.edition(focus.finals, focus.year), tour.names)
-
-
-def _row_count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()
+    return tour.subgraph(groups.group_stage(tour.edition(focus.finals, focus.year)))
 
 
 def _records_with_size(graph: Graph) -> DataFrame:
-    sizes = {"graph_players": _row_count(graph.vertices), "graph_matches": _row_count(graph.edges)}
-    return graph.records().withColumns(sizes)
+    tables = {"graph_players": graph.vertices, "graph_matches": graph.edges}
+    return graph.records().withColumns({name: rows.agg(F.count("*")).scalar() for name, rows in tables.items()})

@@ -19,9 +19,9 @@ ARCHIVE_SCHEMA = (
 )
 
 
-def with_names(matches: DataFrame, players: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the names of ``winner`` and ``loser``. Matches with an unknown player drop out unless ``how`` is 'left'."""
-    named = Graph(players, matches).triplets("name", how=how)
+def with_names(matches: DataFrame, players: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+    """Add the names of ``winner`` and ``loser``. ``how`` and ``like`` are as in `Graph.triplets`."""
+    named = Graph(players, matches).triplets("name", how=how, like=like)
     return named.withColumnsRenamed({"src_name": "winner", "dst_name": "loser"})
 
 

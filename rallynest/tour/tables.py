@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rallynest.functions.numbers import zero_if_null
 from rallynest.functions.text import full_name, parse_date
 from rallynest.graph import Graph
 from rallynest.operators.joins import lookup
@@ -21,6 +22,7 @@ from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS, TOURNAMENT
 from rallynest.sources.scratch import reusable
 from rallynest.sources.tables import Inputs, read_table
 
+MOST_IDS_IN_A_FILTER = 100
 EDITION = ("tourn_id", "year")
 EDGE_COLUMNS = ("src", "dst", "tournament", "year", "round", "round_order", "score", "tourn_ground", "start_date")
 SEASON_EDGE_COLUMNS = (
@@ -141,5 +143,16 @@ class Tour:
 
     def edition(self, name: str, year: int) -> DataFrame:
         """The matches of the tournaments that had exactly this name in this year."""
-        named = self.editions.where((F.col("tournament") == name) & (F.col("year") == year))
-        return self.matches_of(reusable(named)).select(*EDGE_COLUMNS)
+        named = reusable(self.editions.where((F.col("tournament") == name) & (F.col("year") == year)))
+        # A name usually stands for very few ids. Spelled out, they let the scan skip the other tournaments.
+        ids = [row.tourn_id for row in named.select("tourn_id").take(MOST_IDS_IN_A_FILTER + 1)]
+        matches = self.matches.where(F.col("tourn_id").isin(ids)) if len(ids) <= MOST_IDS_IN_A_FILTER else self.matches
+        return attach_editions(matches, named, self.by_season).select(*EDGE_COLUMNS)
+
+    def size(self) -> DataFrame:
+        """Count the ``players`` and the rows of `all_matches`, the latter from counts per tournament."""
+        keys = ["tourn_id", "season"] if self.by_season else ["tourn_id"]
+        editions = self.editions.select("tourn_id", F.col("year").alias("season"))
+        linked = self.matches.groupBy(*keys).count().join(editions, keys, "left")
+        matches = linked.agg(zero_if_null(F.sum("count"))).scalar()
+        return self.players.agg(F.count("*").alias("players")).withColumn("matches", matches)

@@ -43,6 +43,12 @@ def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """Return the share of the rows that lie in the fullest partition."""
+    sizes = rows.rdd.glom().map(len).collect()
+    return max(sizes) / sum(sizes)
+
+
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
     """Compare two bags of rows. Doubles may differ by rounding; everything else must be equal."""
     actual, expected = (
