@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote. The possessive
 # quantifiers keep matching linear in time and flat on the stack, however long the line is.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+UNQUOTED = r'[^",]*+'
+FIELD = rf'(?:"{INSIDE_QUOTES}"|{UNQUOTED})'
+CONTENT_AFTER_COMMA = rf',"?+((?<="){INSIDE_QUOTES}|{UNQUOTED})"?+'
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line into its fields, quotes still on. Null if the line's quoting is broken."""
+    """Split a line into its fields, with inner quotes still doubled. Null if the line's quoting is broken."""
     well_formed = line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})")))
+    return F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CONTENT_AFTER_COMMA)))
 
 
 def field_value(field: Column) -> Column:
-    """Take the quotes off a field from `split_fields`. An empty field, quoted or not, is null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    """Give the text of a field from `split_fields`. An empty field, quoted or not, is null."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

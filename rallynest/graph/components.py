@@ -50,7 +50,7 @@ def _contract(links: DataFrame, rows_per_task: int) -> list[DataFrame]:
     while rows := level.count():
         levels.append(level)
         tasks = task_count(spark, rows, FEWEST_ROWS_PER_TASK, rows_per_task)
-        merge = partial(kernels.merge_overlapping_clusters, most_rows=2 * rows_per_task, seed=len(levels) // 2)
+        merge = partial(kernels.merge_overlapping_clusters, seed=len(levels) // 2)
         level = materialize(level.repartition(tasks, "member").mapInArrow(merge, MEMBERSHIP))
     return levels or [level]
 

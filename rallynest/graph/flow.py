@@ -52,7 +52,6 @@ class RankFlow:
         self.routes = self._lay_routes(links, nodes, reset).persist()
         self._deltas = nodes.select("node", F.lit(reset).alias("delta"))
         self._gains = [nodes.select("node", F.lit(0.0).alias("gain")).limit(0)]
-        self.largest_delta = reset if link_count else 0.0
         self.steps = 0
 
     def __enter__(self) -> RankFlow:
@@ -68,16 +67,16 @@ class RankFlow:
         """
         sends = F.lit(True) if threshold is None else F.col("delta") > threshold
         is_home = F.col("share") == 0
-        message = F.col("delta") * F.col("share")
         travels, receiver = is_home | sends, F.col("dst").alias("node")
-        totals = [F.sum(F.when(is_home, F.col("gain")).otherwise(message)).alias("gain"), F.sum(message).alias("delta")]
+        carried, received = F.sum(F.when(is_home, F.col("gain")).otherwise(0.0)), F.sum(F.col("delta") * F.col("share"))
+        totals = [(carried + received).alias("gain"), received.alias("delta")]
         state = self._deltas.where(sends).withColumn("gain", F.lit(0.0))
         for _ in range(steps):
             state = self._deliver(state, self.routes).where(travels).groupBy(receiver).agg(*totals)
         return state
 
-    def advance(self, steps: int, threshold: float | None = None, boost: float = 1.0) -> None:
-        """Run a block of steps. A ``boost``, which cannot go with a threshold, multiplies the change they make."""
+    def advance(self, steps: int, threshold: float | None = None, boost: float = 1.0) -> DataFrame:
+        """Run and return `plan_block`. A ``boost``, which cannot go with a threshold, multiplies the change it makes."""
         state = self.plan_block(steps, threshold)
         if boost != 1:
             state = state.join(self._deltas.withColumnRenamed("delta", "before"), "node").select(
@@ -88,8 +87,8 @@ class RankFlow:
         state = state.checkpoint()
         self._gains.append(state.select("node", "gain"))
         self._deltas = state.select("node", "delta")
-        self.largest_delta = state.agg(F.max(F.abs("delta"))).first()[0] or 0.0
         self.steps += steps
+        return state
 
     def gains(self) -> DataFrame:
         """Return what each ``node`` has gained over its starting rank, in the caller's session."""

@@ -16,21 +16,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def merge_linked_nodes(batches: Iterable[pa.RecordBatch], most_rows: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """Turn ``src, dst`` links into ``member, cluster`` rows, naming each linked set after one of its members."""
-    for src, dst in _chunks(batches, most_rows):
-        nodes, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
-        yield _clusters(nodes, ends[: len(src)], ends[len(src) :], seed)
+    """Turn ``src, dst`` links into ``member, cluster`` rows, naming each linked set after one of its members.
+
+    Links can be cut into chunks anywhere: a node that lies in two chunks ties their clusters together later.
+    """
+    for links in _chunks(batches, most_rows):
+        yield _clusters(*_number_ends(links), seed)
 
 
-def merge_overlapping_clusters(
-    batches: Iterable[pa.RecordBatch], most_rows: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """Merge the clusters of ``member, cluster`` rows that share a member. They become the members of the result."""
-    for member, cluster in _chunks(batches, most_rows):
-        order = np.argsort(member)
-        nodes, index = np.unique(cluster[order], return_inverse=True)
-        shared = np.flatnonzero(np.diff(member[order]) == 0)
-        yield _clusters(nodes, index[shared], index[shared + 1], seed)
+def merge_overlapping_clusters(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Merge the clusters of ``member, cluster`` rows that share a member. They become the members of the result.
+
+    All rows of a member must be seen together, so the caller bounds the size of the partition.
+    """
+    if batches := list(batches):
+        rows = pa.Table.from_batches(batches).sort_by("member")
+        nodes, position = np.unique(rows["cluster"].to_numpy(), return_inverse=True)
+        shared = np.flatnonzero(np.diff(rows["member"].to_numpy()) == 0)
+        yield _clusters(nodes, position[shared], position[shared + 1], seed)
 
 
 def spread_rank(links: pa.Table, reset: float, threshold: float, max_steps: int) -> pa.Table:
@@ -38,9 +41,7 @@ def spread_rank(links: pa.Table, reset: float, threshold: float, max_steps: int)
 
     Returns each node's ``gain`` over its starting rank, and its last ``delta``.
     """
-    ends = np.concatenate([links["src"].to_numpy(), links["dst"].to_numpy()])
-    nodes, index = np.unique(ends, return_inverse=True)
-    src, dst = np.split(index, 2)
+    nodes, src, dst = _number_ends(links)
     weight = links["weight"].to_numpy()
     share = (1 - reset) * weight / np.bincount(src, weight)[src]
     gain, delta = np.zeros(len(nodes)), np.full(len(nodes), reset)
@@ -53,17 +54,22 @@ def spread_rank(links: pa.Table, reset: float, threshold: float, max_steps: int)
     return pa.table({"node": nodes, "gain": gain, "delta": delta})
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[list[np.ndarray]]:
-    """Gather batches into columns of about ``most_rows`` rows, which bounds the task's memory."""
-    held, rows = [], 0
+def _chunks(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
+    """Regroup batches into tables of at most ``most_rows`` rows, which bounds the task's memory."""
+    held = None
     for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= most_rows:
-            yield [column.to_numpy() for column in pa.Table.from_batches(held).columns]
-            held, rows = [], 0
-    if rows:
-        yield [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+        held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        while held.num_rows > most_rows:
+            yield held[:most_rows]
+            held = held[most_rows:]
+    if held is not None:
+        yield held
+
+
+def _number_ends(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the different nodes of the links, and the position among them of each link's ``src`` and ``dst``."""
+    nodes, position = np.unique(np.concatenate([links["src"].to_numpy(), links["dst"].to_numpy()]), return_inverse=True)
+    return nodes, *np.split(position, 2)
 
 
 def _clusters(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, seed: int) -> pa.RecordBatch:

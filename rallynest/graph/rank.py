@@ -9,8 +9,9 @@ end the ranks of each graph are scaled to sum to its number of vertices.
 from __future__ import annotations
 
 import math
+from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallynest.functions.numbers import zero_if_null
@@ -31,8 +32,8 @@ MOST_LINKS_PER_BUNDLE = 500_000
 class NotConvergedError(RuntimeError):
     """PageRank had not settled within the allowed number of steps."""
 
-    def __init__(self, max_steps: int):
-        super().__init__(f"PageRank has not converged after {max_steps} steps")
+    def __init__(self, steps: int):
+        super().__init__(f"PageRank has not converged after {steps} steps")
 
 
 def pagerank(
@@ -64,27 +65,39 @@ def converged_pagerank(
 ) -> DataFrame:
     """Return every vertex with a ``pagerank`` that is within ``relative_error`` of the exact solution.
 
-    The exact ranks are what a delta of ``reset`` at every vertex adds up to. So once no delta exceeds the share s
-    of ``reset``, no rank is off by more than the share s of itself; scaling can at most double that.
-
     Most of the remaining delta soon just circulates and fades by ``1 - reset`` per step. Every second block of steps
     is therefore extrapolated as a geometric series (Haveliwala et al., "Computing PageRank using power
-    extrapolation", 2003), and what that gets wrong is carried on as a signed delta.
+    extrapolation", 2003), and what that gets wrong is carried on as a signed delta. The loop ends only when the
+    deltas prove the bound, and raises `NotConvergedError` if they do not within ``max_steps``.
     """
     _check_settings(relative_error, reset)
     vertices, links = _weighted_links(graph)
-    allowed = reset * relative_error / (2 + relative_error)
     fading = (1 - reset) ** STEPS_PER_CHECKPOINT
     # Extrapolation is sure to shrink the deltas only if a block lets them fade to under a third.
-    boosts = (1.0, 1 / (1 - fading) if fading < 1 / 3 else 1.0)
+    boosts = cycle([1 / (1 - fading) if fading < 1 / 3 else 1.0, 1.0])
     with RankFlow(links, reset) as flow:
-        while flow.largest_delta > allowed:
-            if flow.steps + STEPS_PER_CHECKPOINT > max_steps:
-                raise NotConvergedError(max_steps)
-            flow.advance(STEPS_PER_CHECKPOINT, boost=boosts[flow.steps // STEPS_PER_CHECKPOINT % 2])
+        block = flow.advance(STEPS_PER_CHECKPOINT)
+        limit = _harmless_delta(F.col("gain"), vertices.count(), relative_error, reset)
+        limits = block.select("node", limit.alias("limit"))
+        while not block.join(limits, "node").where(F.abs("delta") > F.col("limit")).isEmpty():
+            if flow.steps >= max_steps:
+                raise NotConvergedError(flow.steps)
+            block = flow.advance(STEPS_PER_CHECKPOINT, boost=next(boosts))
         return _scale(graph, vertices, flow.gains(), reset)
 
 
+def _harmless_delta(least_rank: Column, vertices: int, relative_error: float, reset: float) -> Column:
+    """Say how large a delta each vertex may keep if no rank is to be off by more than ``relative_error``.
+
+    Passed on for ever, a delta of ``reset`` at every vertex adds up to the exact ranks. A delta equal to those ranks
+    adds at most ``lifetime`` times as much, the number of steps in which all rank in the graph fades to nothing. So
+    a share of each may be left. The second part spares a hub from having to settle as finely as a leaf.
+    """
+    lifetime = 1 + math.ceil(math.log(reset**2 / max(vertices, 1), 1 - reset))
+    error_before_scaling = relative_error / (2 + relative_error)
+    return error_before_scaling / 2 * (reset + least_rank / lifetime)
+
+
 def _check_settings(accuracy: float, reset: float) -> None:
     if accuracy <= 0 or not 0 < reset < 1:
         raise ValueError("PageRank needs a positive tolerance and a reset probability between 0 and 1")
@@ -98,12 +111,14 @@ def _weighted_links(graph: Graph) -> tuple[DataFrame, DataFrame]:
 
 def _gains_above(links: DataFrame, threshold: float, reset: float, max_steps: int) -> DataFrame:
     """Pass on deltas above ``threshold`` across the cluster and return each node's ``gain``."""
+    largest = reset
     with RankFlow(links, reset) as flow:
-        while flow.largest_delta > threshold:
+        while largest > threshold:
             if flow.steps >= max_steps:
-                raise NotConvergedError(max_steps)
-            likely_left = math.ceil(math.log(threshold / flow.largest_delta, 1 - reset)) + 1
-            flow.advance(min(STEPS_PER_CHECKPOINT, likely_left, max_steps - flow.steps), threshold)
+                raise NotConvergedError(flow.steps)
+            likely_left = math.ceil(math.log(threshold / largest, 1 - reset)) + 1
+            block = flow.advance(min(STEPS_PER_CHECKPOINT, likely_left, max_steps - flow.steps), threshold)
+            largest = block.agg(zero_if_null(F.max("delta"))).first()[0]
         return flow.gains()
 
 

@@ -40,22 +40,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is ``accepted`` if it and its header are well quoted, have equally many fields, and its id is an integer.
     Any other line has null columns and keeps its text in ``rejected_line``.
     """
-    positions = (F.array_position("names", name).cast("int").alias(f"{name}_at") for name in LISTINGS.types)
-    layouts = reusable(_headers(lines).select("file_name", F.array_size("names").alias("width"), *positions))
-    records = lookup(_records(lines), layouts, ["file_name"], "left").withColumn("fields", split_fields(F.col("line")))
-    picked = records.selectExpr(
-        *LISTING_LINES.types,
-        "coalesce(array_size(fields) = width, false) AS complete",
-        *(f"get(fields, {name}_at - 1) AS {name}" for name in LISTINGS.types),
-    )
-    values = picked.withColumns({name: _typed(F.col(name), kind) for name, kind in LISTINGS.types.items()})
-    accepted = F.col("complete") & F.col("id").isNotNull()
-    return values.select(
-        "file_name",
-        "line_no",
-        accepted.alias("accepted"),
-        *(F.when(accepted, F.col(name)).alias(name) for name in LISTINGS.types),
-        F.when(~accepted, F.col("line")).alias("rejected_line"),
+    positions = F.transform(F.lit(list(LISTINGS.types)), lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = _headers(lines).select("file_name", F.array_size("names").alias("width"), positions.alias("positions"))
+    in_table_order = F.transform("positions", lambda position: field_value(F.get("fields", position)))
+    acceptable = (F.array_size("fields") == F.col("width")) & _typed_value("id").isNotNull()
+    return (
+        _split_records(lines, reusable(layouts))
+        .withColumn("values", in_table_order)
+        .withColumn("values", F.when(acceptable, F.col("values")))
+        .select(
+            "file_name",
+            "line_no",
+            F.col("values").isNotNull().alias("accepted"),
+            *(_typed_value(name).alias(name) for name in LISTINGS.types),
+            F.when(F.col("values").isNull(), F.col("line")).alias("rejected_line"),
+        )
     )
 
 
@@ -65,11 +64,12 @@ def infer_types(lines: DataFrame) -> DataFrame:
     Only well-quoted lines with as many fields as their header count. A column without values is a string.
     """
     headers = reusable(_headers(lines))
-    records = lookup(_records(lines), headers, ["file_name"]).withColumn("fields", split_fields(F.col("line")))
-    complete = F.array_size("fields") == F.array_size("names")
-    cells = records.select(F.inline(F.when(complete, F.arrays_zip("names", "fields"))).alias("column_name", "field"))
-    typed = cells.withColumn("value", field_value(F.col("field"))).select(
-        "column_name", _narrowest_type(F.col("value")).alias("type")
+    named_fields = F.when(F.array_size("fields") == F.array_size("names"), F.arrays_zip("names", "fields"))
+    typed = (
+        _split_records(lines, headers)
+        .select(F.inline(named_fields).alias("column_name", "field"))
+        .withColumn("whole", parse_integer(F.col("field")))
+        .select("column_name", _narrowest_type(F.col("field"), F.col("whole")).alias("type"))
     )
     names = headers.select(F.explode("names").alias("column_name"))
 
@@ -90,21 +90,24 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").select("file_name", names.alias("names"))
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no <> 1 AND line <> ''")
+def _split_records(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Return the non-empty lines after the headers with their ``fields`` and their file's row of ``per_file``."""
+    records = lookup(lines.where("line_no <> 1 AND line <> ''"), per_file, ["file_name"], "left")
+    return records.withColumn("fields", split_fields(F.col("line")))
 
 
-def _typed(field: Column, data_type: str) -> Column:
-    return field_value(field) if data_type == "string" else parse_integer(field_value(field), data_type)
+def _typed_value(name: str) -> Column:
+    text = F.get("values", list(LISTINGS.types).index(name))
+    return text if LISTINGS.types[name] == "string" else parse_integer(text, LISTINGS.types[name])
 
 
-def _narrowest_type(value: Column) -> Column:
-    """Return the position in `VALUE_TYPES` of the first type that holds the value, or null for no value."""
-    readings = [
-        parse_integer(value).try_cast("int"),
-        parse_integer(value),
-        parse_decimal(value, padded=False),
-        parse_date(value, separator="-"),
-        value,
+def _narrowest_type(field: Column, whole: Column) -> Column:
+    """Return the position in `VALUE_TYPES` of the first type that holds a field, or null if the field is empty."""
+    fits = [
+        whole.between(-(2**31), 2**31 - 1),
+        whole.isNotNull(),
+        parse_decimal(field, padded=False).isNotNull(),
+        parse_date(field, separator="-").isNotNull(),
+        field != "",
     ]
-    return F.coalesce(*(F.when(reading.isNotNull(), position) for position, reading in enumerate(readings)))
+    return F.coalesce(*(F.when(fit, position) for position, fit in enumerate(fits)))
