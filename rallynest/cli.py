@@ -1,4 +1,4 @@
-"""The command line: run the batch jobs, or look at a stored report."""
+"""Run the batch jobs, ingest dirty listing exports, or look at a stored report."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from rallynest.listings.ingest import ingest
 from rallynest.plans.run_all import JOBS, JobFailedError, run_jobs
 from rallynest.session import build_session
 from rallynest.sources.store import StoredTable
@@ -44,6 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--by-season", action="store_true", help="tie each match only to its own season's edition")
     run.set_defaults(command=_run)
 
+    exports = commands.add_parser("ingest", help="parse listing exports into a table and set broken lines aside")
+    exports.add_argument("exports", help="folder of CSV files, whose headers may differ")
+    exports.add_argument("output_dir", help="folder for the tables 'listings' and 'quarantine'; a job can read it")
+    exports.set_defaults(command=_ingest)
+
     show = commands.add_parser("show", help="print the first rows of a stored report")
     show.add_argument("report", help="the report's folder, such as OUTPUT/finals/total_points")
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -58,6 +64,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     run_jobs(spark, options.input_dir, options.output_dir, options.jobs, {"tour": tour}).show(truncate=False)
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    ingest(spark, options.exports, options.output_dir).groupBy("accepted").count().show()
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     report = StoredTable(spark, options.report).read()
     if options.order_by:

@@ -76,7 +76,7 @@ class RankFlow:
         return state
 
     def advance(self, steps: int, threshold: float | None = None, boost: float = 1.0) -> DataFrame:
-        """Run and return `plan_block`. A ``boost``, which cannot go with a threshold, multiplies the change it makes."""
+        """Run and return `plan_block`. A ``boost``, which cannot go with a threshold, multiplies its effect."""
         state = self.plan_block(steps, threshold)
         if boost != 1:
             state = state.join(self._deltas.withColumnRenamed("delta", "before"), "node").select(

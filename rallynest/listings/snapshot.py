@@ -11,13 +11,13 @@ from rallynest.sources.store import StoredTable
 def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace or add whole listings by ``id``, marking each in ``change_kind`` as 'updated' or 'inserted'.
 
-    An update that an earlier merge has already put in place changes nothing, not even the mark. A column that the
-    updates lack becomes null.
+    An update that an earlier merge has already put in place changes nothing, not even the mark. A column that only
+    one side has is null on the other.
     """
-    columns = [name for name in stored.columns if name != "change_kind"]
-    listing = F.struct(*columns)
-    old = stored.select("id", listing.alias("old"), "change_kind")
-    new = stored.limit(0).unionByName(updates, allowMissingColumns=True).select("id", listing.alias("new"))
+    layout = stored.drop("change_kind").unionByName(updates, allowMissingColumns=True).limit(0)
+    listing = F.struct(*layout.columns)
+    old = layout.unionByName(stored, allowMissingColumns=True).select("id", listing.alias("old"), "change_kind")
+    new = layout.unionByName(updates, allowMissingColumns=True).select("id", listing.alias("new"))
     already_applied = (F.col("change_kind") != "kept") & (F.col("new") == F.col("old"))
     change_kind = (
         F.when(F.col("old").isNull(), "inserted")

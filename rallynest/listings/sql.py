@@ -127,7 +127,7 @@ cells AS (
            count(*) OVER (PARTITION BY column_name, value) AS times
     FROM (UNPIVOT texts ON COLUMNS(*) INTO NAME column_name VALUE value)
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN column_name IN ('number_of_reviews', 'minimum_nights')
                    THEN try_cast(trunc(amount) AS INTEGER) IS NOT NULL ELSE amount IS NOT NULL END AS readable
     FROM cells
@@ -135,7 +135,7 @@ judged AS (
 SELECT column_name, (SELECT count(*) FROM listings) - count(value) AS missing,
        count(*) FILTER (WHERE readable) AS converted, count(*) FILTER (WHERE NOT readable) AS unreadable,
        first(value ORDER BY times DESC, value) FILTER (WHERE NOT readable) AS commonest_unreadable
-FROM (SELECT column_name FROM (DESCRIBE texts)) LEFT JOIN judged USING (column_name)
+FROM (SELECT column_name FROM (DESCRIBE texts)) LEFT JOIN checked USING (column_name)
 GROUP BY column_name
 """
 

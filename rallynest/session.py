@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,9 +34,13 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """Return a session on the same cluster with ``settings`` changed, leaving the caller's as it is."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            sibling.conf.set(key, value)
+            # A session can list cluster-wide settings that a later builder gave it, and those cannot be set.
+            with suppress(AnalysisException):
+                sibling.conf.set(key, value)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 

@@ -44,8 +44,8 @@ class Feed:
         return cls(path, file_format)
 
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """Read the files as a stream with the declared schema."""
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        """Read the files as a stream with the declared schema, even those that were written long before they came."""
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         return reader.load(self.path, self.format, spec.ddl, **self._options())
 
     def so_far(self, spark: SparkSession, spec: TableSpec) -> DataFrame:

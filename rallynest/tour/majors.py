@@ -5,8 +5,6 @@ A major can be told *by name*, which misses every major whose name does not give
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -10,7 +10,7 @@ from random import Random
 
 # The last two sort one way by code point and the other way in UTF-16.
 TEXTS = [None, "", " ", "Ana", " Ana ", "ana", 'say "hi", twice', "back\\slash\\", "two\nlines", "null", "Ａ", "😀"]
-TEXTS += ["carriage\rreturn", "both\r\nends\n", '"', '""', "#hash", "\ttab", "é", "é", "long " * 2_000]
+TEXTS += ["carriage\rreturn", "both\r\nends\n", '"', '""', "#hash", "\ttab", "e\u0301", "é", "long " * 2_000]
 
 NUMBERS = [None, "", " ", "NaN", "Infinity", "-inf", "1e999", "1,204", "0,45", "two", "1f", "0x10", "١٢", "\t3", "4\n"]
 NUMBERS += ["3.7", "-3.7", " 2 ", "+5", "5.", ".5", "1e2", "1E-1", "-0", "400", "101", "2147483647.9", "2147483648"]
@@ -119,7 +119,7 @@ def _listings(random: Random) -> dict[str, list]:
             "longitude": random.choice([None, "44.7 W"]),
         }
 
-    places = ["Harbour"] * 5 + ["harbour", "Harbour ", "", "__unknown", "it's", "é", "é", None]
+    places = ["Harbour"] * 5 + ["harbour", "Harbour ", "", "__unknown", "it's", "e\u0301", "é", None]
     tied = [{**listing(-number, [place]), "room_type": "", "price": "50"} for number, place in ((1, "😀"), (2, "Ａ"))]
     snapshot = [listing(number, places) for number in range(400)] + tied
     updates = [listing(number, [*places, "Newtown", "😀"]) for number in range(360, 480)] + snapshot[:3]

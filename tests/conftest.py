@@ -17,6 +17,7 @@ from tests.tables import ALL_TABLES, write_table
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

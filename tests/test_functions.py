@@ -67,7 +67,8 @@ def test_a_sentence_spells_out_what_is_missing(check):
 def test_text_searches(check):
     terms = {"City Masters": True, "Jubilee 1500": True, "Postmasters": False}
     check(lambda name: text.contains_any(name, ["Masters", "500"]), terms)
-    check(lambda label: text.matches_ignoring_case(label, "rr|k"), {"BaRRage": True, "\N{KELVIN SIGN}": False, None: False})
+    labels = {"BaRRage": True, "\N{KELVIN SIGN}": False, None: False}
+    check(lambda label: text.matches_ignoring_case(label, "rr|k"), labels)
 
 
 def test_split_fields_undoes_a_csv_writer(check):

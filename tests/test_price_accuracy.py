@@ -72,7 +72,8 @@ def test_fitted_values(results, clean):
 
 
 def test_batch_and_stream_price_every_update_alike_and_well(spark, medium_data, results, clean, clean_updates):
-    batch, stream = (results[query].set_index("listing_id") for query in (queries.batch_scoring, streams.priced_updates))
+    batch = results[queries.batch_scoring].set_index("listing_id")
+    stream = results[streams.priced_updates].set_index("listing_id")
     assert len(batch) == len(stream) == read_table(spark, medium_data, LISTING_UPDATES).count()
     assert np.allclose(batch.predicted_price, stream.predicted_price[batch.index], rtol=1e-9)
     errors = np.log(batch.predicted_price[clean_updates.listing_id].to_numpy()) - clean_updates.log_price

@@ -36,7 +36,7 @@ def awkward_clean(spark, awkward_data):
 
 def entries(transformed):
     vectors = transformed.select("listing_id", "features").collect()
-    return [(key, slot, float(value)) for key, vector in vectors for slot, value in enumerate(vector.toArray()) if value]
+    return [(key, slot, float(x)) for key, vector in vectors for slot, x in enumerate(vector.toArray()) if x]
 
 
 def with_other_prices(listings, chosen):

@@ -65,3 +65,10 @@ def test_the_command_line_names_a_failed_job(spark, tmp_path, monkeypatch, caplo
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     assert cli.main(["run", f"{tmp_path}/nowhere", f"{tmp_path}/out"]) == 1
     assert "stopped at job 'finals'" in caplog.text
+
+
+def test_the_command_line_ingests_exports(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    (tmp_path / "export.csv").write_text("id,price\n1,80\n")
+    assert cli.main(["ingest", f"{tmp_path}/export.csv", f"{tmp_path}/data"]) == 0
+    assert StoredTable(spark, f"{tmp_path}/data/listings").read().first().price == "80"

@@ -19,7 +19,7 @@ from tests.compare import assert_same_rows, rows_of
 def test_csv_round_trip_changes_nothing_but_empty_text(at_scale, tmp_path):
     spec = TableSpec("notes", {"first": "string", "moment": "timestamp_ntz", "n": "bigint", "last": "string"}, ())
     moments = [datetime(2021, 9, 26, 2, 30, 0, 1), datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999), None]
-    texts = [*TEXTS, "\r", "\n", "\r\n", ',"', '\\"', "\\N", "nul\0byte", "\0", "﻿mark", " ", "\x85"]
+    texts = [*TEXTS, "\r", "\n", "\r\n", ',"', '\\"', "\\N", "nul\0byte", "\0", "\ufeffmark", "\u2028", "\x85"]
     rows = [(text, moments[index % 4], -(2**63) + index, text) for index, text in enumerate(texts)] + [(None,) * 4]
     write_csv(at_scale.createDataFrame(rows, spec.ddl), f"{tmp_path}/notes", rows_per_file=3)
     expected = [(first or None, moment, n, last or None) for first, moment, n, last in rows]
@@ -27,7 +27,7 @@ def test_csv_round_trip_changes_nothing_but_empty_text(at_scale, tmp_path):
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "finals_players.csv").write_bytes('﻿name,seed no.,id\r\n"Lee, ""Ace""",1,7\r\nZoë,,8\r\n'.encode())
+    (tmp_path / "finals_players.csv").write_bytes('\ufeffname,seed no.,id\r\n"Lee, ""Ace""",1,7\r\nZoë,,8\r\n'.encode())
     players = read_table(spark, tmp_path, FINALS_PLAYERS)
     assert players.dtypes == [("name", "string"), ("seed no.", "string"), ("id", "bigint")]
     assert rows_of(players) == [('Lee, "Ace"', "1", 7), ("Zoë", None, 8)]
@@ -58,7 +58,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     splitting = sibling_session(spark, {"spark.sql.files.maxPartitionBytes": "700"})
-    found = [(path.split("/")[-1], number, line) for path, number, line in read_lines(splitting, str(tmp_path)).collect()]
+    found = [(path.split("/")[-1], *line) for path, *line in read_lines(splitting, str(tmp_path)).collect()]
     assert_same_rows(found, [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)])
 
 
@@ -98,6 +98,14 @@ def test_size_is_judged_by_inputs_and_an_unknown_size_is_not_small(spark, at_sca
     assert not is_small(at_scale.range(1))
 
 
+def test_a_sibling_session_inherits_settings_and_leaves_its_parent_alone(at_scale):
+    parent = sibling_session(at_scale, {})
+    parent._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    sibling = sibling_session(parent, {"spark.sql.shuffle.partitions": "77"})
+    assert sibling.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
+    assert sibling.conf.get("spark.sql.shuffle.partitions") == "77" != parent.conf.get("spark.sql.shuffle.partitions")
+
+
 def test_task_counts_follow_the_data(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [task_count(spark, rows, 10, 1_000) for rows in (0, 10, 500 * cores, 10**9)] == [1, 1, cores, 10**6]

@@ -1,6 +1,8 @@
 """Live tables under several batches, shuffled arrival, stops and replays."""
 
+import os
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -56,8 +58,10 @@ def feed(tmp_path):
 
 
 def deliver(feed, data_dir, spec, *parts):
+    """Put parts of a table into the feed. Each keeps a date of its own, a year apart, whenever it arrives."""
     for part in parts:
-        shutil.copy(f"{data_dir}/{spec.name}.parquet/{part}.parquet", feed.path)
+        written = datetime(2020 + part, 1, 1).timestamp()
+        os.utime(shutil.copy(f"{data_dir}/{spec.name}.parquet/{part}.parquet", feed.path), (written, written))
 
 
 def forget_last_batch(output_dir):

@@ -56,7 +56,8 @@ def test_linked_by_season_a_match_counts_once(spark, tmp_path):
     assert reports["matches"].count() == Tour(spark, SMALL_TOUR, by_season=True).size().first().matches == 6
     assert rows_of(reports["showcase_results"]) == [(2030, "Finals", 1, "C Lee", "A Lee", "6-4")]
     assert rows_of(reports["groups"].select("component", "id")) == [("a", "a"), ("a", "b"), ("c", "c"), ("c", "d")]
-    assert_same_rows(reports["qualifiers"].select("place", "id", "wins"), [(1, "a", 1), (2, "b", 0), (1, "d", 1), (2, "c", 0)])
+    qualifiers = [(1, "a", 1), (2, "b", 0), (1, "d", 1), (2, "c", 0)]
+    assert_same_rows(reports["qualifiers"].select("place", "id", "wins"), qualifiers)
     assert rows_of(reports["major_top_wins"]) == [(1, "c", "C Lee", 1)]
 
 
@@ -157,6 +158,11 @@ def test_a_large_field_is_estimated_closely_and_repeats_change_nothing(spark):
     assert once.players == twice.players == pytest.approx(200_000, rel=0.05)
 
 
+def test_null_ids_are_no_players_but_an_empty_id_is_one(spark):
+    matches = spark.createDataFrame([(1, None, None), (2, "", None)], "year int, src string, dst string")
+    assert_same_rows(players.estimate_field_sizes(matches, ["year"]), [(1, 1, 0), (2, 1, 1)])
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, small_data):
     plan = physical_plan(queries.tournament_rounds(spark, small_data), "formatted")
     assert "EqualTo(tourn_name,Velmorra Tour Finals), EqualTo(tourn_start_year,2020)" in plan
