@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rallynest.functions.numbers import zero_if_null
 from rallynest.functions.text import match_sentence
-from rallynest.graph import Graph, pagerank
-from rallynest.graph.leaders import group_records, top_by_pagerank, top_of_each_group
+from rallynest.graph import Graph, connected_components, pagerank
+from rallynest.graph.leaders import top_by_pagerank, top_of_each_group
 from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import first_per_key
 
@@ -138,7 +138,7 @@ def event_champions(circuit: Graph) -> DataFrame:
 def event_qualifiers(circuit: Graph, stages: Sequence[str] = GROUP_STAGES, k: int = 2) -> DataFrame:
     """Find each event's groups from who met whom in the group stages, and the ``k`` players who lead each."""
     groups = by_event(circuit.filter_edges(F.col("match_type").isin(*stages)))
-    leaders = top_of_each_group(group_records(groups), k, groups.scope)
+    leaders = top_of_each_group(connected_components(groups), k, groups.scope)
     return leaders.select("finals_id", "component", "place", "id", "name", "wins")
 
 

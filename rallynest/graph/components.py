@@ -43,9 +43,8 @@ def connected_components(graph: Graph, rows_per_task: int = 2_000_000) -> DataFr
 def _contract(links: DataFrame, rows_per_task: int) -> list[DataFrame]:
     """Return the ``member, cluster`` table of each level. The members of a level are clusters of the one before."""
     spark = links.sparkSession
-    pairs = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
     merge = partial(kernels.merge_linked_nodes, most_rows=rows_per_task, seed=0)
-    level = materialize(pairs.mapInArrow(merge, MEMBERSHIP))
+    level = materialize(links.select("src", "dst").mapInArrow(merge, MEMBERSHIP))
     levels = []
     while rows := level.count():
         levels.append(level)

@@ -11,7 +11,7 @@ from rallynest.session import sibling_session, task_count
 from rallynest.sources.scratch import materialize
 
 FEWEST_LINKS_PER_TASK = 40_000
-MOST_LINKS_PER_TASK = 8_000_000
+MOST_LINKS_PER_TASK = 4_000_000
 FEWEST_LINKS_PER_SLICE = 10_000
 
 # Adaptive planning or a broadcast would move the links again in every step. The last three
@@ -30,8 +30,8 @@ class RankFlow:
 
     The links are partitioned by sender once and stay where they are. A step shuffles only the pre-summed deltas: once,
     or twice if there are hubs, whose links are cut into slices that each need a copy of the delta. A block of steps
-    runs as one job and ends in a reliable checkpoint, so a lost executor costs at most that block. The loop has a
-    session of its own, whose number of partitions follows the size of the graph.
+    runs as one job and is written to shared storage, so a lost executor never sets the loop back further than that
+    block. The loop has a session of its own, whose number of partitions follows the size of the graph.
     """
 
     def __init__(self, links: DataFrame, reset: float):
@@ -42,7 +42,6 @@ class RankFlow:
         tasks = max(2, task_count(session, link_count, FEWEST_LINKS_PER_TASK, MOST_LINKS_PER_TASK))
         session.conf.set("spark.sql.shuffle.partitions", str(tasks))
 
-        # Written, not checkpointed: Spark finds a cached plan that holds a checkpoint only once per query.
         nodes = materialize(
             links.selectExpr("stack(2, node, weight, dst, 0L) AS (node, weight)")
             .groupBy("node")
@@ -84,7 +83,7 @@ class RankFlow:
                 (boost * F.col("gain")).alias("gain"),
                 (F.col("before") + boost * (F.col("delta") - F.col("before"))).alias("delta"),
             )
-        state = state.checkpoint()
+        state = materialize(state)
         self._gains.append(state.select("node", "gain"))
         self._deltas = state.select("node", "delta")
         self.steps += steps

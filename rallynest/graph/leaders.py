@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallynest.graph.components import connected_components
-from rallynest.graph.model import Graph
 from rallynest.operators.ranking import top_k
 
 # Scores that agree to this many decimals are a tie; the rest is floating-point noise.
@@ -30,11 +28,6 @@ def top_by_pagerank(ranks: DataFrame, k: int, per: Sequence[str] = ()) -> DataFr
     return top_k(ranks, [F.round("pagerank", RANK_DECIMALS).desc(), "id"], k, per)
 
 
-def group_records(graph: Graph) -> DataFrame:
-    """Return every vertex with its ``wins``, its ``losses`` and the connected group that it plays in."""
-    return connected_components(Graph(graph.records(), graph.edges, graph.scope))
-
-
 def top_of_each_group(members: DataFrame, k: int, scope: Sequence[str] = ()) -> DataFrame:
-    """Pick from `group_records` the ``k`` players with most wins in each group, even if they have none."""
+    """Return the ``k`` players with most ``wins`` in each ``component``, even with none, with their ``place``."""
     return top_k(members, [F.desc("wins"), "id"], k, per=[*scope, "component"])

@@ -14,6 +14,7 @@ from rallynest.sources.scratch import materialize
 from rallynest.sources.store import StoredTable
 
 ENDS = ("src", "dst")
+RECORD = ("wins", "losses")
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,11 @@ class Graph:
 
     @classmethod
     def spanned_by(cls, edges: DataFrame, players: DataFrame, scope: Sequence[str] = ()) -> Graph:
-        """Build the graph of ``edges`` and only those ``players`` that they touch."""
-        ends = edges.select(*scope, F.explode(F.array(*ENDS)).alias("id"))
-        touched = ends.distinct()
-        vertices = lookup(touched, players, ["id"], like=ends) if scope else players.join(touched, "id", "left_semi")
-        return cls(vertices, edges, tuple(scope))
+        """Build the graph of ``edges`` and the ``players`` they touch, each with their `records` in those edges."""
+        ends = _ends(edges, scope)
+        records = _count_results(ends, scope)
+        vertices = lookup(records, players, ["id"], like=ends) if scope else records.join(players, "id")
+        return cls(vertices.select(*scope, *players.columns, *RECORD), edges, tuple(scope))
 
     def filter_edges(self, condition: Column) -> Graph:
         """Keep the edges that meet ``condition``, and all vertices."""
@@ -63,12 +64,8 @@ class Graph:
 
     def records(self) -> DataFrame:
         """Return every vertex with its ``wins`` and ``losses``, whoever the opponent was."""
-        keys = [*self.scope, "id"]
-        ends = self.edges.select(*self.scope, F.posexplode(F.array(*ENDS)).alias("end", "id"))
-        counts = ends.groupBy(*keys).agg(
-            F.count_if(F.col("end") == 0).alias("wins"), F.count_if(F.col("end") == 1).alias("losses")
-        )
-        return self.vertices.join(counts, keys, "left").fillna(0, ["wins", "losses"])
+        records = _count_results(_ends(self.edges, self.scope), self.scope)
+        return self.vertices.drop(*RECORD).join(records, [*self.scope, "id"], "left").fillna(0, RECORD)
 
     def size(self) -> DataFrame:
         """Count the ``players`` and ``matches`` of each graph. Edges with an unknown end count too."""
@@ -81,13 +78,15 @@ class Graph:
         )
 
     def numbered(self) -> tuple[DataFrame, DataFrame]:
-        """Return the vertices with a 64-bit ``node`` number each, and the edges between known vertices as numbers.
+        """Return the vertices with a 64-bit ``node`` number each, and the links between those numbers.
 
-        Iterative algorithms then shuffle two longs per edge, whatever the ids and the scope are.
+        A link stands for all edges from one known vertex to another, and its ``weight`` counts them. Iterative
+        algorithms then work on plain longs, whatever the ids and the scope are.
         """
         vertices = materialize(self.vertices.withColumn("node", F.monotonically_increasing_id()))
-        ends = Graph(vertices, self.edges.select(*self.scope, *ENDS), self.scope).triplets("node")
-        return vertices, ends.select(*self.scope, F.col("src_node").alias("src"), F.col("dst_node").alias("dst"))
+        pairs = self.edges.groupBy(*self.scope, *ENDS).agg(F.count("*").alias("weight"))
+        links = Graph(vertices, pairs, self.scope).triplets("node", like=self.edges)
+        return vertices, links.select(*self.scope, *(F.col(f"{end}_node").alias(end) for end in ENDS), "weight")
 
 
 def store_subgraph(edges: DataFrame, players: DataFrame, output_dir: str) -> Graph:
@@ -95,3 +94,11 @@ def store_subgraph(edges: DataFrame, players: DataFrame, output_dir: str) -> Gra
     spark = edges.sparkSession
     graph = Graph.spanned_by(StoredTable(spark, f"{output_dir}/edges").replace(edges), players)
     return replace(graph, vertices=StoredTable(spark, f"{output_dir}/vertices").replace(graph.vertices))
+
+
+def _ends(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return edges.select(*scope, F.expr("stack(2, src, true, dst, false) AS (id, won)"))
+
+
+def _count_results(ends: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return ends.groupBy(*scope, "id").agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses"))

@@ -24,7 +24,7 @@ from rallynest.sources.scratch import materialize, reusable
 
 # Deltas meet the tolerance at 12 decimals, so that the order of a floating-point sum cannot tip the test.
 HALF_OF_LAST_DECIMAL = 0.5e-12
-STEPS_PER_CHECKPOINT = 12
+STEPS_PER_BLOCK = 12
 FEWEST_LINKS_PER_BUNDLE = 10_000
 MOST_LINKS_PER_BUNDLE = 500_000
 
@@ -47,7 +47,7 @@ def pagerank(
     """
     _check_settings(tolerance, reset)
     threshold = tolerance + HALF_OF_LAST_DECIMAL
-    vertices, links = _weighted_links(graph)
+    vertices, links = graph.numbered()
     if not graph.scope:
         return _scale(graph, vertices, _gains_above(links, threshold, reset, max_steps), reset)
 
@@ -71,18 +71,18 @@ def converged_pagerank(
     deltas prove the bound, and raises `NotConvergedError` if they do not within ``max_steps``.
     """
     _check_settings(relative_error, reset)
-    vertices, links = _weighted_links(graph)
-    fading = (1 - reset) ** STEPS_PER_CHECKPOINT
+    vertices, links = graph.numbered()
+    fading = (1 - reset) ** STEPS_PER_BLOCK
     # Extrapolation is sure to shrink the deltas only if a block lets them fade to under a third.
     boosts = cycle([1 / (1 - fading) if fading < 1 / 3 else 1.0, 1.0])
     with RankFlow(links, reset) as flow:
-        block = flow.advance(STEPS_PER_CHECKPOINT)
+        block = flow.advance(STEPS_PER_BLOCK)
         limit = _harmless_delta(F.col("gain"), vertices.count(), relative_error, reset)
         limits = block.select("node", limit.alias("limit"))
         while not block.join(limits, "node").where(F.abs("delta") > F.col("limit")).isEmpty():
             if flow.steps >= max_steps:
                 raise NotConvergedError(flow.steps)
-            block = flow.advance(STEPS_PER_CHECKPOINT, boost=next(boosts))
+            block = flow.advance(STEPS_PER_BLOCK, boost=next(boosts))
         return _scale(graph, vertices, flow.gains(), reset)
 
 
@@ -103,12 +103,6 @@ def _check_settings(accuracy: float, reset: float) -> None:
         raise ValueError("PageRank needs a positive tolerance and a reset probability between 0 and 1")
 
 
-def _weighted_links(graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """Number the vertices and fold repeated edges into one link with a ``weight``."""
-    vertices, edges = graph.numbered()
-    return vertices, edges.groupBy(*edges.columns).agg(F.count("*").alias("weight"))
-
-
 def _gains_above(links: DataFrame, threshold: float, reset: float, max_steps: int) -> DataFrame:
     """Pass on deltas above ``threshold`` across the cluster and return each node's ``gain``."""
     largest = reset
@@ -117,7 +111,7 @@ def _gains_above(links: DataFrame, threshold: float, reset: float, max_steps: in
             if flow.steps >= max_steps:
                 raise NotConvergedError(flow.steps)
             likely_left = math.ceil(math.log(threshold / largest, 1 - reset)) + 1
-            block = flow.advance(min(STEPS_PER_CHECKPOINT, likely_left, max_steps - flow.steps), threshold)
+            block = flow.advance(min(STEPS_PER_BLOCK, likely_left, max_steps - flow.steps), threshold)
             largest = block.agg(zero_if_null(F.max("delta"))).first()[0]
         return flow.gains()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +43,10 @@ def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame
     ranges = materialize(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    shifts = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-        .select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last_serial")).alias("_shift"))
-    )
-    # There is one shift per shuffle partition, whatever the size of the table.
-    return ranges.join(F.broadcast(shifts), "_range").select(
-        (F.col("_serial") + F.col("_shift")).alias(name), *rows.columns
-    )
+    # One row per shuffle partition is collected, whatever the size of the table.
+    sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
+    shifts, numbered = np.zeros(sizes[-1][0] + 1 if sizes else 1, np.int64), 0
+    for index, size, last_serial in sizes:
+        numbered += size
+        shifts[index] = numbered - last_serial
+    return ranges.select((F.col("_serial") + F.get(F.lit(shifts), "_range")).alias(name), *rows.columns)

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallynest.graph import Graph
-from rallynest.graph.leaders import group_records, top_by_wins
+from rallynest.graph import Graph, connected_components
+from rallynest.graph.leaders import top_by_wins
 from rallynest.session import run_together
 from rallynest.sources.scratch import reusable
 from rallynest.sources.store import store_all
@@ -41,12 +41,12 @@ def run_tour_job(
         [
             lambda: _store_tables(tour, whole, focus, output_dir),
             lambda: _store_group_reports(finals, stage, focus, output_dir),
-            lambda: _store_major_reports(major, output_dir),
+            lambda: _store_major_reports(tour, major, output_dir),
         ],
     )
     stored = {name: report for part in parts for name, report in part.items()}
     graphs = {"full": Graph(stored["players"], stored["matches"]), "group_stage": stage, "majors": major}
-    summary = reduce(DataFrame.unionByName, (_summarize(name, graph) for name, graph in graphs.items()))
+    summary = reduce(DataFrame.unionByName, (_summarize(tour, name, graph) for name, graph in graphs.items()))
     return stored | store_all(spark, output_dir, {"graph_summary": summary})
 
 
@@ -65,7 +65,7 @@ def _store_tables(tour: Tour, whole: Graph, focus: Focus, output_dir: str) -> Re
 
 
 def _store_group_reports(finals: DataFrame, stage: Graph, focus: Focus, output_dir: str) -> Reports:
-    members = reusable(group_records(stage))
+    members = reusable(connected_components(stage))
     stored = store_all(
         finals.sparkSession,
         output_dir,
@@ -80,20 +80,20 @@ def _store_group_reports(finals: DataFrame, stage: Graph, focus: Focus, output_d
     return stored
 
 
-def _store_major_reports(major: Graph, output_dir: str) -> Reports:
+def _store_major_reports(tour: Tour, major: Graph, output_dir: str) -> Reports:
     return store_all(
-        major.edges.sparkSession,
+        tour.spark,
         output_dir,
         {
-            "major_top_wins": top_by_wins(major.edges, major.vertices, 10),
+            "major_top_wins": top_by_wins(major.edges, tour.names, 10),
             "major_top_pagerank": lambda: majors.highest_pagerank(major),
         },
     )
 
 
-def _summarize(name: str, graph: Graph) -> DataFrame:
+def _summarize(tour: Tour, name: str, graph: Graph) -> DataFrame:
     """Give in one row a graph's size and its most frequent winner, who is null if no vertex won."""
-    leader = top_by_wins(graph.edges, graph.vertices, 1).select(F.struct("id", "name", "wins")).scalar()
+    leader = top_by_wins(graph.edges, tour.names, 1).select(F.struct("id", "name", "wins")).scalar()
     return (
         graph.size()
         .withColumn("leader", leader)

@@ -18,15 +18,9 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None) -> SparkSession:
     """Start a session for the command line. Library functions work with any session."""
-    builder = SparkSession.builder.appName("rallynest").config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("rallynest")
     return (builder.master(master) if master else builder).getOrCreate()
 
 

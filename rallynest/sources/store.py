@@ -133,7 +133,7 @@ class MergedTable(StoredTable):
         return any(version.batch is not None and version.batch >= batch for version in self.folder.current())
 
     def merge(self, changes: DataFrame, batch: int) -> None:
-        """Store a batch of changes together with its number."""
+        """Store a batch of changes, which have the table's columns, together with its number."""
         current = self.folder.current()
         whole, *additions = [self.folder.size(version.name) for version in current] or [0]
         added = sum(additions) < whole and len(additions) < self.MOST_ADDITIONS

@@ -37,16 +37,16 @@ class Feed:
     def of_table(cls, spark: SparkSession, data_dir: str, spec: TableSpec) -> Feed:
         """Follow the table that lies in ``data_dir`` under its usual name, be it a folder or a single file."""
         path = locate(spark, data_dir, spec)
-        file_format = "csv" if is_csv(spark, path) else "parquet"
-        if Folder(spark, path).is_file():
-            # A file stream takes a folder or a pattern, so the file is named by a pattern that matches only it.
-            path = f"{escape_glob(path[:-1])}[{path[-1]}]"
-        return cls(path, file_format)
+        return cls(path, "csv" if is_csv(spark, path) else "parquet")
 
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """Read the files as a stream with the declared schema, even those that were written long before they came."""
+        path = self.path
+        if Folder(spark, path).is_file():
+            # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
+            path = f"{escape_glob(path[:-1])}[{path[-1]}]"
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return reader.load(self.path, self.format, spec.ddl, **self._options())
+        return reader.load(path, self.format, spec.ddl, **self._options())
 
     def so_far(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """Read the files that have arrived until now as a table."""

@@ -60,4 +60,4 @@ def live_daily_counts(spark: SparkSession, feed: Feed, editions: DataFrame, outp
         totals = (F.max(name).alias(name) for name in ("deliveries", "late_deliveries"))
         return rows.groupBy(*day).agg(F.sum("matches").alias("matches"), *totals)
 
-    return merge_batches(state, MergedTable(spark, f"{output_dir}/rows", per_day), output_dir)
+    return merge_batches(state, MergedTable(spark, f"{output_dir}/rows", per_day), output_dir, prepare=per_day)

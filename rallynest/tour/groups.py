@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rallynest.functions.text import matches_ignoring_case
 from rallynest.graph import Graph, connected_components
-from rallynest.graph.leaders import group_records, top_of_each_group
+from rallynest.graph.leaders import top_of_each_group
 from rallynest.operators.filters import filter_or_all
 from rallynest.operators.joins import lookup
 from rallynest.sources.scratch import reusable
@@ -63,23 +63,18 @@ def group_stage_sizes(tour: Tour, pattern: str = GROUP_ROUNDS) -> DataFrame:
 
 
 def list_groups(members: DataFrame) -> DataFrame:
-    """List players with a ``component`` group by group."""
+    """List the `connected_components` of one edition's stage, which are its groups, one after the other."""
     return members.select("component", "id", "name").orderBy("component", "id")
 
 
-def detect_groups(stage: Graph) -> DataFrame:
-    """Find the groups of a stage as its connected sets of players."""
-    return list_groups(connected_components(stage))
-
-
 def qualifiers(members: DataFrame, k: int = 2) -> DataFrame:
-    """Pick from one edition's `group_records` the ``k`` players who go through from each group."""
+    """Pick from the `connected_components` of one edition's stage the ``k`` players who go through from each."""
     return top_of_each_group(members, k).select("component", "place", "id", F.col("name").alias("player_name"), "wins")
 
 
 def edition_qualifiers(stages: Graph, k: int = 2) -> DataFrame:
     """Detect the groups in `all_group_stages` and pick the ``k`` players who go through from each."""
-    return top_of_each_group(group_records(stages), k, EDITION).select(
+    return top_of_each_group(connected_components(stages), k, EDITION).select(
         *EDITION, "component", F.col("component_size").alias("group_size"), "place", "id", "wins"
     )
 

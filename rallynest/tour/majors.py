@@ -47,6 +47,5 @@ def highest_pagerank(graph: Graph, k: int = 10, tolerance: float = PAGERANK_TOLE
 
     Rank flows from winner to loser, and so finds those who lose to many. Reverse the graph to measure strength.
     """
-    attributes = [name for name in graph.vertices.columns if name not in graph.scope]
     best = top_by_pagerank(pagerank(graph, tolerance), k, graph.scope)
-    return best.select(*graph.scope, "place", *attributes, "pagerank")
+    return best.select(*graph.scope, "place", "id", "name", "pagerank")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallynest.graph import Graph, connected_components, converged_pagerank, store_subgraph
-from rallynest.graph.leaders import group_records, top_by_wins
+from rallynest.graph.leaders import top_by_wins
 from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS
 from rallynest.sources.scratch import scratch_folder
 from rallynest.sources.store import StoredTable
@@ -94,12 +94,12 @@ def group_stage_subgraph(
 
 def group_detection(spark: SparkSession, data_dir: str, focus: Focus = DEFAULT_FOCUS) -> DataFrame:
     """The groups of the tour finals, found as the connected sets of its group stage."""
-    return groups.detect_groups(_finals_stage(spark, data_dir, focus))
+    return groups.list_groups(_finals_groups(spark, data_dir, focus))
 
 
 def group_qualifiers(spark: SparkSession, data_dir: str, focus: Focus = DEFAULT_FOCUS) -> DataFrame:
     """The two players with most wins in each group of the tour finals."""
-    return groups.qualifiers(group_records(_finals_stage(spark, data_dir, focus)))
+    return groups.qualifiers(_finals_groups(spark, data_dir, focus))
 
 
 def edition_group_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +183,11 @@ def components_by_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return history.catch_up(Tour(spark, data_dir).graph())
 
 
-def _finals_stage(spark: SparkSession, data_dir: str, focus: Focus) -> Graph:
+def _finals_groups(spark: SparkSession, data_dir: str, focus: Focus) -> DataFrame:
     tour = Tour(spark, data_dir)
-    return tour.subgraph(groups.group_stage(tour.edition(focus.finals, focus.year)))
+    return connected_components(tour.subgraph(groups.group_stage(tour.edition(focus.finals, focus.year))))
 
 
 def _records_with_size(graph: Graph) -> DataFrame:
     tables = {"graph_players": graph.vertices, "graph_matches": graph.edges}
-    return graph.records().withColumns({name: rows.agg(F.count("*")).scalar() for name, rows in tables.items()})
+    return graph.vertices.withColumns({name: rows.agg(F.count("*")).scalar() for name, rows in tables.items()})

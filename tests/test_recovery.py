@@ -30,7 +30,7 @@ def with_loss_after(spark, step, losses):
     return step_then_lose
 
 
-def test_pagerank_goes_on_from_its_last_checkpoint(spark, monkeypatch):
+def test_pagerank_goes_on_from_its_last_block(spark, monkeypatch):
     losses, edges = [], untidy_edges(4, 30)
     monkeypatch.setattr(flow.RankFlow, "advance", with_loss_after(spark, flow.RankFlow.advance, losses))
     found = pagerank(graph_of(spark, range(30), edges), tolerance=0.01)

@@ -73,7 +73,9 @@ def forget_last_batch(output_dir):
 
 
 @pytest.mark.parametrize("build", LIVE_TABLES, ids=lambda build: build.__name__)
-def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_data, feed, tmp_path, build):
+def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_data, feed, tmp_path, monkeypatch, build):
+    # The first batch then creates a merged table, the second adds to it and the third rewrites it.
+    monkeypatch.setattr(MergedTable, "MOST_ADDITIONS", 1)
     spec, static_tables, statement = LIVE_TABLES[build]
 
     def catch_up():

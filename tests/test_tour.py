@@ -119,20 +119,23 @@ def test_a_subgraph_is_stored_with_its_edges(spark, small_data, tmp_path, query)
     assert stored == [sizes.graph_players, sizes.graph_matches]
 
 
-def test_the_archive_keeps_editions_in_order_and_refreshes_one_year(uncoalesced, awkward_data, tmp_path):
+@pytest.mark.parametrize("session_name", ["spark", "uncoalesced"])
+def test_the_archive_keeps_editions_in_order_and_refreshes_one_year(request, session_name, awkward_data, tmp_path):
+    session = request.getfixturevalue(session_name)
+
     def files(pattern):
         return {path: path.stat().st_mtime_ns for path in sorted(tmp_path.glob(f"{pattern}/*/*.parquet"))}
 
-    before = results.refresh_archive(Tour(uncoalesced, awkward_data), str(tmp_path))
+    before = results.refresh_archive(Tour(session, awkward_data), str(tmp_path))
     stored = [row for path in files("year=2020") for row in pq.ParquetFile(path).read().to_pylist()]
     editions = [[row["round_order"] or 0 for row in rows] for _, rows in groupby(stored, lambda row: row["tourn_id"])]
     assert len(editions) == len({row["tourn_id"] for row in stored}) > 3
     assert all(orders == sorted(orders) for orders in editions)
 
     untouched = files("year=202[024]")
-    inputs = {spec.name: read_table(uncoalesced, awkward_data, spec) for spec in intake.TOUR_TABLES}
+    inputs = {spec.name: read_table(session, awkward_data, spec) for spec in intake.TOUR_TABLES}
     inputs["match_scores"] = inputs["match_scores"].withColumn("match_score", F.lit("corrected"))
-    after = results.refresh_archive(Tour(uncoalesced, inputs), str(tmp_path), years=[2021])
+    after = results.refresh_archive(Tour(session, inputs), str(tmp_path), years=[2021])
     assert_same_rows(after, before.withColumn("score", F.expr("if(year = 2021, 'corrected', score)")))
     assert files("year=202[024]") == untouched
 
