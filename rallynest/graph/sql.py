@@ -5,33 +5,28 @@ Each fragment expects ``vertices(graph, id)`` and ``edges(graph, src, dst)`` in
 
 KNOWN_EDGES = """
 known_edges AS MATERIALIZED (
-    SELECT e.graph, e.src, e.dst
+    SELECT graph, src, dst
     FROM edges e
-    JOIN vertices s ON s.graph = e.graph AND s.id = e.src
-    JOIN vertices d ON d.graph = e.graph AND d.id = e.dst
+    SEMI JOIN vertices s ON s.graph = e.graph AND s.id = e.src
+    SEMI JOIN vertices d ON d.graph = e.graph AND d.id = e.dst
 )"""
 
 # Gives components(graph, id, component, component_size).
 COMPONENTS = f"""{KNOWN_EDGES},
 neighbours AS MATERIALIZED (SELECT graph, src, dst FROM known_edges UNION SELECT graph, dst, src FROM known_edges),
-spreading(graph, id, label, changed) AS (
-    SELECT graph, id, id, true FROM vertices
+labels(graph, id, label) USING KEY (graph, id) AS (
+    SELECT graph, id, id FROM vertices
     UNION ALL
-    SELECT graph, id, min(label), min(label) < min(label) FILTER (WHERE own)
+    SELECT offer.*
     FROM (
-        SELECT graph, id, label, true AS own FROM spreading
-        UNION ALL
-        SELECT n.graph, n.dst, s.label, false
-        FROM spreading s JOIN neighbours n ON n.graph = s.graph AND n.src = s.id
-        WHERE s.changed
-    )
-    WHERE (SELECT bool_or(changed) FROM spreading)
-    GROUP BY graph, id
+        SELECT n.graph, n.dst AS id, min(changed.label) AS label
+        FROM labels changed JOIN neighbours n ON n.graph = changed.graph AND n.src = changed.id
+        GROUP BY ALL
+    ) offer JOIN recurring.labels held USING (graph, id)
+    WHERE offer.label < held.label
 ),
 components AS (
-    SELECT graph, id, min(label) AS component, count(*) OVER (PARTITION BY graph, min(label)) AS component_size
-    FROM spreading
-    GROUP BY graph, id
+    SELECT graph, id, label AS component, count(*) OVER (PARTITION BY graph, label) AS component_size FROM labels
 )"""
 
 # Gives ranks(graph, id, pagerank), and also expects settings(tolerance).

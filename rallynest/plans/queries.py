@@ -24,6 +24,11 @@ def tour_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return run_tour_job(spark, data_dir, output_dir or scratch_folder(spark))["graph_summary"]
 
 
+def tour_analysis_by_season(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like `tour_analysis`, with each match counted once and only for the edition of its own season."""
+    return run_tour_job(spark, data_dir, output_dir or scratch_folder(spark), by_season=True)["graph_summary"]
+
+
 def price_estimation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the pricing job and return every clean listing, with an estimate for those held out."""
     return run_pricing_job(spark, data_dir, output_dir or scratch_folder(spark))["predictions"]

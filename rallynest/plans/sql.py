@@ -13,13 +13,8 @@ SELECT id, name, total_points,
 FROM ({TOTAL_POINTS}) JOIN ranks USING (id)
 """
 
-GRAPH_SUMMARY = f"""
-WITH {TOUR},
-edges AS (
-    SELECT 'full' AS graph, src, dst FROM by_id
-    UNION ALL SELECT 'group_stage', src, dst FROM finals_stage
-    UNION ALL SELECT 'majors', src, dst FROM by_major_name
-), {SPANNED},
+# Expects edges(graph, src, dst) for the three graphs.
+SIZES_AND_LEADERS = f"""{SPANNED},
 leaders AS (
     SELECT * FROM vertices WHERE wins > 0 QUALIFY row_number() OVER (PARTITION BY graph ORDER BY wins DESC, id) = 1
 )
@@ -31,6 +26,23 @@ SELECT g.graph,
 FROM (VALUES ('full'), ('group_stage'), ('majors')) g(graph) LEFT JOIN leaders USING (graph)
 """
 
+GRAPH_SUMMARY = f"""
+WITH {TOUR},
+edges AS (
+    SELECT 'full' AS graph, src, dst FROM by_id
+    UNION ALL SELECT 'group_stage', src, dst FROM finals_stage
+    UNION ALL SELECT 'majors', src, dst FROM by_major_name
+), {SIZES_AND_LEADERS}"""
+
+GRAPH_SUMMARY_BY_SEASON = f"""
+WITH {TOUR},
+edges AS (
+    SELECT 'full' AS graph, src, dst FROM by_season
+    UNION ALL
+    SELECT 'group_stage', src, dst FROM finals WHERE season = 2020 QUALIFY is_group OR NOT bool_or(is_group) OVER ()
+    UNION ALL SELECT 'majors', src, dst FROM by_major_name WHERE season = 2020 AND year = 2020
+), {SIZES_AND_LEADERS}"""
+
 JOB_RECEIPTS = f"""
 WITH {TOUR}, {CLEANING}
 SELECT 'finals' AS job, 1 AS run_order, count(*) + (SELECT count(*) FROM finals_matches) AS input_rows,

@@ -21,7 +21,7 @@ from rallynest.pricing.model import (
 )
 from rallynest.pricing.split import FOLDS, fold_number
 from rallynest.pricing.tuning import occupied_folds
-from rallynest.session import run_together
+from rallynest.session import literal_table, run_together
 from rallynest.sources.scratch import reusable
 
 
@@ -59,8 +59,10 @@ def feature_importances(clean: DataFrame, settings: TreeSettings = DEFAULT_SETTI
     """Train on clean listings and give each slot's share of the error that the trees' splits remove."""
     with training_set(modelling_rows(clean)) as prepared:
         shares = prepared.grow_trees(settings).featureImportances.toArray()
-    slots = prepared.space.describe()
-    return slots.select("slot", "feature", "label", F.get(F.lit(shares), "slot").alias("importance"))
+    slots = [(slot, feature, None) for slot, feature in enumerate(NUMERIC_FEATURES)]
+    slots += [(row.slot, row.feature, row.label) for row in prepared.space.model_labels]
+    rows = [(*slot, share) for slot, share in zip(slots, shares, strict=True)]
+    return literal_table(clean.sparkSession, rows, "slot int, feature string, label string, importance double")
 
 
 def score_out_of_fold(clean: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS, folds: int = FOLDS) -> DataFrame:

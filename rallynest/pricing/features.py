@@ -6,14 +6,16 @@ type, commonest first. Every slot is divided by its standard deviation but not c
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rallynest.listings.cleaning import CATEGORIES
@@ -21,6 +23,8 @@ from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import number_rows
 from rallynest.session import literal_table, run_together
 
+log = logging.getLogger(__name__)
+
 NUMERIC_FEATURES = (
     "number_of_reviews",
     "reviews_per_month",
@@ -31,8 +35,8 @@ NUMERIC_FEATURES = (
     "longitude",
 )
 
-# A model carries all its labels to every task, and its trees keep a histogram for each.
-MOST_MODEL_LABELS = 100_000
+# Per category. A model carries its labels to every task, and training keeps a number per row for each of them.
+MOST_MODEL_LABELS = 2_000
 
 
 @dataclass(frozen=True)
@@ -168,16 +172,24 @@ class FeatureSpace:
         entries = F.array(*numeric, *(f"{feature}_entry" for feature in CATEGORIES))
         return coded.select("listing_id", F.inline(entries)).where("value <> 0")
 
+    @cached_property
+    def model_labels(self) -> list[Row]:
+        """The ``slot, feature, label, stddev`` of the labels that a model tells apart, in slot order.
+
+        Normally these are all labels. If a category has more than `MOST_MODEL_LABELS`, its rarest ones are treated
+        like unseen ones; their listings are still trained on and priced, from their other features.
+        """
+        if max(self.labels.sizes.values()) > MOST_MODEL_LABELS:
+            log.warning("the model tells apart only the %d commonest of %s", MOST_MODEL_LABELS, self.labels.sizes)
+        common = self.labels.table.where(F.col("code") < MOST_MODEL_LABELS)
+        return sorted(common.select("slot", "feature", "label", self.labels.stddev().alias("stddev")).collect())
+
     def transformer(self, training: DataFrame) -> PipelineModel:
         """Build the same vectors as a column ``features``, from stock MLlib stages that can be saved with a model.
 
         Nothing more is learned here; ``training`` only lends its schema.
         """
-        if sum(self.labels.sizes.values()) > MOST_MODEL_LABELS:
-            raise ValueError(f"too many labels to give each a slot in a model: {self.labels.sizes}")
-        slots = self.labels.table.select("slot", "feature", "label", self.labels.stddev().alias("stddev"))
-        labels = sorted(slots.collect())
-
+        labels = self.model_labels
         # MLlib names its slots after the labels and rejects an empty name, so every label gets a prefix.
         prepared = [f"coalesce({slot.feature}, {slot.fill or 0}D) AS {slot.feature}_filled" for slot in self.numbers]
         prepared += [f"'=' || {feature} AS {feature}_label" for feature in CATEGORIES]

@@ -83,7 +83,7 @@ def training_set(training: DataFrame) -> Iterator[TrainingSet]:
     # Boosting pairs rows with their errors by position. A partition that is computed again after its
     # executor was lost must therefore come back in the same order, which also makes training repeatable.
     tasks = task_count(spark, space.labels.rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    in_order = training.repartition(tasks, "listing_id").sortWithinPartitions("listing_id")
+    in_order = training.repartition(tasks, "listing_id").sortWithinPartitions(*MODEL_COLUMNS)
     vectors = preparation.transform(in_order).select("features", "log_price").persist()
     try:
         yield TrainingSet(space, preparation, vectors)

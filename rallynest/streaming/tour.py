@@ -1,4 +1,7 @@
-"""Live tables over the tour's result feed, in which rows come late, twice, or again with corrections."""
+"""Live tables over the tour's result feed, in which rows come late, twice, or again with corrections.
+
+Where players or editions are too many to broadcast, the hot ones are found from the files that are there at the start.
+"""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS
 from rallynest.sources.scratch import scratch_folder
 from rallynest.sources.store import StoredTable
 from rallynest.sources.tables import read_table
-from rallynest.tour import groups, intake, majors, players, results
+from rallynest.tour import backtest, groups, intake, majors, players, results
 from rallynest.tour.tables import DEFAULT_FOCUS, EDGE_COLUMNS, SEASON_EDGE_COLUMNS, Focus, Tour
 
 
@@ -172,6 +172,11 @@ def player_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return converged_pagerank(Tour(spark, data_dir).graph("name").reverse())
 
 
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often last season's wins, and last season's PageRank, pick the winner of this season's matches."""
+    return backtest.backtest_rankings(Tour(spark, data_dir).graph())
+
+
 def components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's connected set on the tour, and its size."""
     return connected_components(Tour(spark, data_dir).graph())

@@ -197,6 +197,24 @@ FROM this_year FULL JOIN last_year USING (graph, id)
 WHERE graph IN (SELECT graph FROM edges) AND graph - 1 IN (SELECT graph FROM edges)
 """
 
+# The edges are reversed here, so a vertex's losses are the player's wins.
+RANKING_BACKTEST = f"""
+WITH RECURSIVE {TOUR},
+edges AS (SELECT season::BIGINT AS graph, dst AS src, src AS dst FROM matches WHERE season IS NOT NULL), {SPANNED},
+settings AS (SELECT 0.01::DOUBLE AS tolerance), {PAGERANK},
+scores AS (
+    SELECT graph + 1 AS tried_in, id, 'wins' AS ranking, losses::DOUBLE AS strength FROM vertices
+    UNION ALL SELECT graph + 1, id, 'pagerank', round(pagerank, 6) FROM ranks
+)
+SELECT season, w.ranking, count(*) AS matches, count(*) FILTER (WHERE w.strength > l.strength) AS hits,
+       count(*) FILTER (WHERE w.strength = l.strength) AS ties, avg((sign(w.strength - l.strength) + 1) / 2) AS hit_rate
+FROM matches
+JOIN scores w ON w.tried_in = season AND w.id = src
+JOIN scores l ON l.tried_in = season AND l.id = dst AND l.ranking = w.ranking
+WHERE src <> dst
+GROUP BY ALL
+"""
+
 TOUR_COMPONENTS = f"""
 WITH RECURSIVE {TOUR}, vertices AS (SELECT 0 AS graph, id FROM players),
 edges AS (SELECT 0 AS graph, src, dst FROM matches), {COMPONENTS}

@@ -77,10 +77,15 @@ def test_a_single_listing_has_no_spread(clean):
     assert space.scaled_entries(only).isEmpty()
 
 
-def test_labels_are_counted_before_a_model_takes_them_in(clean, monkeypatch):
-    monkeypatch.setattr(features, "MOST_MODEL_LABELS", 5)
-    with pytest.raises(ValueError, match="too many labels"):
-        PriceModel.fit(clean, QUICK)
+def test_a_model_with_too_many_labels_treats_the_rarest_as_unseen(clean, monkeypatch, caplog):
+    monkeypatch.setattr(features, "MOST_MODEL_LABELS", 3)
+    space = FeatureSpace.learn(clean)
+    vectors = space.transformer(clean).transform(clean).select("neighbourhood", "features").collect()
+    commonest = {row.label for row in space.labels.table.where("feature = 'neighbourhood' AND code < 3").collect()}
+    assert len(vectors) == clean.count() and "only the 3 commonest" in caplog.text
+    for neighbourhood, vector in vectors:
+        assert len(vector) == 7 + 3 + 3
+        assert vector.toArray()[7:10].any() == (neighbourhood in commonest)
 
 
 def test_the_split_has_the_right_shares_everywhere(spark, medium_data):

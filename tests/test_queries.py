@@ -58,6 +58,7 @@ STATEMENTS = {
     tour.player_turnover: tour_sql.PLAYER_TURNOVER,
     tour.components: tour_sql.TOUR_COMPONENTS,
     tour.components_by_load: tour_sql.COMPONENTS_BY_LOAD,
+    tour.ranking_backtest: tour_sql.RANKING_BACKTEST,
     listings.csv_ingest: listings_sql.CSV_INGEST,
     listings.csv_types: listings_sql.CSV_TYPES,
     listings.column_profile: listings_sql.COLUMN_PROFILE,
@@ -81,6 +82,7 @@ STATEMENTS = {
     streams.clean_updates: streams_sql.CLEAN_UPDATES,
     jobs.finals_analysis: jobs_sql.PLAYER_SUMMARY,
     jobs.tour_analysis: jobs_sql.GRAPH_SUMMARY,
+    jobs.tour_analysis_by_season: jobs_sql.GRAPH_SUMMARY_BY_SEASON,
 }
 
 
