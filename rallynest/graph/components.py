@@ -40,6 +40,20 @@ def connected_components(graph: Graph, rows_per_task: int = 2_000_000) -> DataFr
     return lookup(members, labels, ["cluster"]).drop("cluster", "node")
 
 
+def extend_components(earlier: DataFrame, graph: Graph) -> DataFrame:
+    """Update ``id, component`` from an earlier run with the edges of ``graph``, which may also have new vertices.
+
+    Each earlier component stands in for all its members, so only the edges that bridge two of them are contracted.
+    """
+    ids = graph.vertices.select("id")
+    before = reusable(ids.join(earlier, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
+    ends = Graph(before, graph.edges).triplets("component").selectExpr("src_component AS src", "dst_component AS dst")
+    merged = connected_components(Graph.spanned_by(materialize(ends.where("src <> dst").distinct()), ids))
+    renamed = reusable(merged.selectExpr("id AS component", "component AS merged"))
+    after = lookup(before, renamed, ["component"], "left")
+    return after.select("id", F.coalesce("merged", "component").alias("component"))
+
+
 def _contract(links: DataFrame, rows_per_task: int) -> list[DataFrame]:
     """Return the ``member, cluster`` table of each level. The members of a level are clusters of the one before."""
     spark = links.sparkSession

@@ -9,6 +9,7 @@ end the ranks of each graph are scaled to sum to its number of vertices.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
@@ -53,11 +54,17 @@ def pagerank(
 
     links = materialize(links)
     large_graphs = materialize(links.groupBy(*graph.scope).count().where(F.col("count") > small_graph_links))
-    gains = _gains_in_tasks(lookup(links, large_graphs, graph.scope, "left_anti"), graph, threshold, reset, max_steps)
-    if not large_graphs.isEmpty():
-        large = lookup(links, large_graphs, graph.scope, "left_semi")
-        gains = gains.unionByName(_gains_above(large, threshold, reset, max_steps))
-    return _scale(graph, vertices, gains, reset)
+    large_links = large_graphs.agg(zero_if_null(F.sum("count"))).first()[0]
+    small_links = links.count() - large_links
+    gains = []
+    if large_links:
+        gains.append(_gains_above(lookup(links, large_graphs, graph.scope, "left_semi"), threshold, reset, max_steps))
+    if small_links or not large_links:
+        bundles = task_count(links.sparkSession, small_links, FEWEST_LINKS_PER_BUNDLE, MOST_LINKS_PER_BUNDLE)
+        small = lookup(links, large_graphs, graph.scope, "left_anti")
+        bundled = small.select(F.pmod(F.xxhash64(*graph.scope), F.lit(bundles)).alias("bundle"), "src", "dst", "weight")
+        gains.append(_gains_in_tasks(bundled, threshold, reset, max_steps))
+    return _scale(graph, vertices, reduce(DataFrame.unionByName, gains), reset)
 
 
 def converged_pagerank(
@@ -116,13 +123,10 @@ def _gains_above(links: DataFrame, threshold: float, reset: float, max_steps: in
         return flow.gains()
 
 
-def _gains_in_tasks(links: DataFrame, graph: Graph, threshold: float, reset: float, max_steps: int) -> DataFrame:
-    """Deal whole small graphs into bundles of bounded size and solve each bundle in one go."""
-    bundles = task_count(links.sparkSession, links.count(), FEWEST_LINKS_PER_BUNDLE, MOST_LINKS_PER_BUNDLE)
+def _gains_in_tasks(links: DataFrame, threshold: float, reset: float, max_steps: int) -> DataFrame:
+    """Solve each ``bundle`` of whole small graphs in one go and return each node's ``gain``."""
     solved = materialize(
-        links.select(F.pmod(F.xxhash64(*graph.scope), F.lit(bundles)).alias("bundle"), "src", "dst", "weight")
-        .groupBy("bundle")
-        .applyInArrow(
+        links.groupBy("bundle").applyInArrow(
             lambda bundle: kernels.spread_rank(bundle, reset, threshold, max_steps),
             "node bigint, gain double, delta double",
         )

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rallynest.plans.finals_job import run_finals_job
 from rallynest.plans.pricing_job import run_pricing_job
 from rallynest.plans.tour_job import run_tour_job
+from rallynest.session import literal_table
 from rallynest.sources import schemas
 from rallynest.sources.store import StoredTable
 from rallynest.sources.tables import Inputs, read_table
@@ -59,28 +59,25 @@ def run_jobs(
     if not jobs or set(jobs) - set(JOBS):
         raise ValueError(f"choose jobs from {', '.join(JOBS)}, not {sorted(jobs)}")
     receipts = []
-    for order, (name, job) in enumerate(JOBS.items(), start=1):
-        if name not in jobs:
-            continue
+    for name in (name for name in JOBS if name in jobs):
         receipt = StoredTable(spark, f"{output_dir}/{name}/receipt")
         if receipt.exists():
             log.info("job '%s' is already finished", name)
         else:
             log.info("running job '%s'", name)
             try:
-                reports = job.run(spark, inputs, f"{output_dir}/{name}", **(options or {}).get(name, {}))
-                input_rows = sum(read_table(spark, inputs, spec).count() for spec in job.reads)
-                receipt.replace(_receipt(name, order, input_rows, reports[job.main_report]))
+                receipt.replace(_run_job(spark, name, inputs, f"{output_dir}/{name}", (options or {}).get(name, {})))
             except Exception as error:
                 raise JobFailedError(name, error) from error
         receipts.append(receipt.read())
     return reduce(DataFrame.unionByName, receipts)
 
 
-def _receipt(name: str, order: int, input_rows: int, main_report: DataFrame) -> DataFrame:
-    return main_report.agg(
-        F.lit(name).alias("job"),
-        F.lit(order).alias("run_order"),
-        F.lit(input_rows).cast("bigint").alias("input_rows"),
-        F.count("*").alias("output_rows"),
-    )
+def _run_job(spark: SparkSession, name: str, inputs: Inputs, folder: str, options: Mapping[str, object]) -> DataFrame:
+    """Run one job and return its receipt."""
+    job = JOBS[name]
+    tables = {spec.name: read_table(spark, inputs, spec) for spec in job.reads}
+    reports = job.run(spark, tables, folder, **options)
+    input_rows = sum(table.count() for table in tables.values())
+    receipt = (name, list(JOBS).index(name) + 1, input_rows, reports[job.main_report].count())
+    return literal_table(spark, [receipt], "job string, run_order int, input_rows bigint, output_rows bigint")

@@ -11,6 +11,7 @@ from rallynest.functions.metrics import mae, rmse
 from rallynest.listings.cleaning import CATEGORIES
 from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import top_k
+from rallynest.pricing.features import NUMERIC_FEATURES
 from rallynest.pricing.model import (
     DEFAULT_SETTINGS,
     PriceModel,

@@ -11,6 +11,7 @@ from rallynest.session import literal_table
 from rallynest.sources.csv_files import read_csv
 from rallynest.sources.files import Folder
 from rallynest.sources.schemas import TableSpec, require_columns
+from rallynest.sources.scratch import reusable
 from rallynest.sources.store import StoredTable
 
 Records = Sequence[Mapping[str, object] | tuple]
@@ -65,7 +66,8 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 
 def _read_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     if is_csv(spark, path):
-        return read_csv(spark, path, spec)
+        # CSV has to be parsed whole on every pass, so a large table is turned into Parquet first.
+        return reusable(read_csv(spark, path, spec))
     if not path.endswith(".parquet") and (stored := StoredTable(spark, path)).exists():
         return stored.read()
     return spark.read.parquet(path)

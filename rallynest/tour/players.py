@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallynest.graph import Graph, connected_components
+from rallynest.graph import Graph, connected_components, extend_components
 from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import number_rows
 from rallynest.sources.scratch import reusable
@@ -80,10 +80,7 @@ class ComponentHistory:
             if year not in stored:
                 raise ValueError(f"load {year} comes too late: load {stored[-1]} is already applied")
             return
-        links = load.edges.select("src", "dst")
-        if stored:
-            links = links.unionByName(self.table.read(stored[-1]).selectExpr("id AS src", "component AS dst"))
-        merged = connected_components(Graph(load.vertices.select("id"), links))
+        merged = extend_components(self.table.read(stored[-1]), load) if stored else connected_components(load)
         self.table.replace(merged.withColumn("load_year", F.lit(year)), [year])
 
     def catch_up(self, graph: Graph) -> DataFrame:

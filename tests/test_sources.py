@@ -34,6 +34,12 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert rows_of(players.select("id")) == [(7,), (8,)]
 
 
+def test_a_large_csv_table_is_parsed_only_once(at_scale, tmp_path):
+    (tmp_path / "finals_players.csv").write_text("id,name\n1,Ana\n")
+    players = read_table(at_scale, tmp_path, FINALS_PLAYERS)
+    assert rows_of(players) == [(1, "Ana")] and all(path.endswith(".parquet") for path in players.inputFiles())
+
+
 def test_csv_types_are_inferred_without_a_declaration(spark, tmp_path):
     (tmp_path / "any.csv").write_text('n,x,prize\n1,0.5,"$1,000"\n')
     assert read_csv(spark, f"{tmp_path}/any.csv").dtypes == [("n", "int"), ("x", "double"), ("prize", "string")]
