@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rallynest.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The scratch tables that this process has written, by folder name, each with the folder it lies in.
+_tables: dict[str, Folder] = {}
+# The names of those written during the innermost call of a function that `frees_scratch`.
+_made_in_call: ContextVar[list[str] | None] = ContextVar("made_in_call", default=None)
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure that ``checkpoint()`` can be used.
 
-    Only a session on a single machine may fall back to a temporary folder.
+    Only a session on a single machine may fall back to a temporary folder, which lasts until the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="rallynest-")
+        folder = Folder(spark, tempfile.gettempdir()).make_temporary(_new_name())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -30,23 +44,58 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create an empty folder on shared storage that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"rallynest-{uuid.uuid4().hex}")
+    return Folder(spark, shared_folder(spark)).make_temporary(_new_name())
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back, in session ``reader`` if given.
 
-    This cuts the lineage, fixes generated values and shows the planner the table's true size.
+    This cuts the lineage, fixes generated values and shows the planner the table's true size. The table lasts until
+    `release` or `frees_scratch` removes it, or else until the application ends.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    spark, name = rows.sparkSession, _new_name()
+    folder = Folder(spark, shared_folder(spark))
+    path = f"{folder.make_temporary(name)}/rows"
+    _tables[name] = folder
+    if (made := _made_in_call.get()) is not None:
+        made.append(name)
+    with _dropping_shuffle_files(spark):
+        rows.write.parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Other files are never touched."""
+    for table in tables:
+        for name in _tables_read_by(table):
+            _tables.pop(name).remove(name)
+
+
+def frees_scratch[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function remove the scratch tables that it wrote, except those that its result reads."""
+
+    @functools.wraps(build)
+    def tidily(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        made, needed = [], set()
+        token = _made_in_call.set(made)
+        try:
+            result = build(*args, **kwargs)
+            needed = _tables_read_by(result)
+            return result
+        finally:
+            _made_in_call.reset(token)
+            for name in (_tables.keys() & made) - needed:
+                _tables.pop(name).remove(name)
+            if (outer := _made_in_call.get()) is not None:
+                outer.extend(needed.intersection(made))
+
+    return tidily
 
 
 def input_bytes(rows: DataFrame) -> int:
     """Return the stored size of everything that ``rows`` is computed from. An unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    inputs = _items(rows._jdf.queryExecution().analyzed().collectLeaves())
+    return sum(int(str(source.stats().sizeInBytes())) for source in inputs)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -57,3 +106,40 @@ def is_small(rows: DataFrame) -> bool:
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare a result for repeated use: `materialize` it, unless computing it again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def _new_name() -> str:
+    return f"rallynest-{uuid.uuid4().hex}"
+
+
+def _tables_read_by(rows: DataFrame) -> set[str]:
+    """Name the scratch tables among the inputs of ``rows`` and of its subqueries."""
+    plan = rows._jdf.queryExecution().analyzed()
+    sources = [source for part in [plan, *_items(plan.subqueriesAll())] for source in _items(part.collectLeaves())]
+    relations = [source.relation() for source in sources if source.nodeName() == "LogicalRelation"]
+    files = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
+    paths = [relation.location().rootPaths().mkString("/") for relation in files]
+    return {name for path in paths for name in path.split("/") if name in _tables}
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a write's shuffle files as soon as it ends, unless the user has decided that matter."""
+    with _writers_lock:
+        managed = spark in _writers or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if managed:
+            _writers[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if managed:
+            with _writers_lock:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
