@@ -53,7 +53,7 @@ class Graph:
     def triplets(self, *attributes: str, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
         """Return the edges with vertex attributes of both ends, as ``src_NAME`` and ``dst_NAME``.
 
-        Edges with an unknown end drop out, unless ``how`` is 'left'. Streamed edges need ``like``, as in `lookup`.
+        Edges with an unknown end drop out, unless ``how`` is 'left'. ``like`` is as in `lookup`.
         """
         rows = self.edges
         for end in ENDS:

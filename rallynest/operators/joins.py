@@ -12,19 +12,34 @@ from rallynest.sources.scratch import input_bytes, is_small
 # How much input is counted, per shuffle partition, to find the hot keys, and the least share that is.
 PROBE_BYTES_PER_PARTITION = 1 << 20
 LEAST_PROBE_SHARE = 1e-4
+SALT = "_salt"
+
+
+def salted(rows: DataFrame) -> DataFrame:
+    """Number rows as they are read from files, so that `lookup` can slice a hot key even within one partition.
+
+    The rows must not have been shuffled yet: only then does a retried task give them the same numbers again.
+    """
+    return rows.withColumn(SALT, F.monotonically_increasing_id())
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Give the rows of ``facts.join(table, on, how)`` without letting one key of ``facts`` fill one task.
 
     ``how`` is inner, left, left_semi or left_anti. A ``table`` that `is_small` is broadcast. Otherwise both sides are
     shuffled: each hot key, null included, is cut into slices, and only that key's rows of ``table`` are copied to
-    every slice.
+    every slice. Rows are dealt to slices by their partition, or one by one if they are `salted`.
 
     ``like`` is a table with the keys of ``facts`` in similar proportions, used to find the hot ones. Pass it when
-    ``facts`` is a stream or is costly to compute twice.
+    ``facts`` is costly to compute twice. If a stored table already has the ``count`` of each key, pass that as
+    ``counts`` instead, and nothing has to be counted.
     """
     on = list(on)
     like = facts if like is None else like
@@ -33,7 +48,10 @@ def lookup(
 
     key_types = dict(facts.dtypes)
     key_hash = F.xxhash64(*(F.col(name).try_cast(key_types[name]) for name in on))
-    hot = None if is_small(like) else _hot_keys(like, key_hash)
+    if counts is not None:
+        hot = _hot_keys(counts.select(key_hash.alias("_key_hash"), "count"))
+    else:
+        hot = None if is_small(like) else _hot_keys(_sampled_counts(like, key_hash))
     if hot is None:
         return facts.join(table, on, how)
 
@@ -41,26 +59,33 @@ def lookup(
         marked = rows.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
         return marked.withColumn("_slice", slice_number).drop("_key_hash", "_slices")
 
-    # Slicing by partition spreads even identical rows, and a retried task slices its rows the same way again.
+    # Either way even identical rows are spread, and a retried task slices its rows as it did before.
+    origin = F.xxhash64(SALT) if SALT in facts.columns else F.spark_partition_id()
     slices = F.coalesce("_slices", F.lit(1))
-    spread = sliced(facts, F.spark_partition_id() % slices)
+    spread = sliced(facts, F.pmod(origin, slices).cast("int"))
     copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread.join(copied, [*on, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+def _shuffle_partitions(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
+def _sampled_counts(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """Count keys in a sample. Estimates are enough: they decide where rows meet, never which rows do."""
+    share = _shuffle_partitions(rows) * PROBE_BYTES_PER_PARTITION / max(1, input_bytes(rows))
+    sample = rows.select(key_hash.alias("_key_hash")).sample(min(1.0, max(LEAST_PROBE_SHARE, share)), seed=0)
+    return sample.groupBy("_key_hash").count()
+
+
+def _hot_keys(counts: DataFrame) -> DataFrame | None:
     """Find the keys that would more than fill an average shuffle partition, and how many slices each needs.
 
-    There are fewer such keys than partitions, which bounds what is collected and broadcast. The counts are
-    estimates: they decide where rows meet, never which rows do.
+    There are fewer such keys than partitions, which bounds what is collected and broadcast.
     """
-    spark = rows.sparkSession
-    partitions = int(
-        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        or spark.conf.get("spark.sql.shuffle.partitions")
-    )
-    share = min(1.0, max(LEAST_PROBE_SHARE, partitions * PROBE_BYTES_PER_PARTITION / max(1, input_bytes(rows))))
-    counts = rows.select(key_hash.alias("_key_hash")).sample(share, seed=0).groupBy("_key_hash").count()
+    spark, partitions = counts.sparkSession, _shuffle_partitions(counts)
     partitions_filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
     hot = (
         counts.where(partitions_filled > 1)

@@ -71,16 +71,16 @@ def release(*tables: DataFrame) -> None:
             _tables.pop(name).remove(name)
 
 
-def frees_scratch[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+def frees_scratch[**P, R: DataFrame | None](build: Callable[P, R]) -> Callable[P, R]:
     """Make a function remove the scratch tables that it wrote, except those that its result reads."""
 
     @functools.wraps(build)
-    def tidily(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+    def tidily(*args: P.args, **kwargs: P.kwargs) -> R:
         made, needed = [], set()
         token = _made_in_call.set(made)
         try:
             result = build(*args, **kwargs)
-            needed = _tables_read_by(result)
+            needed = set() if result is None else _tables_read_by(result)
             return result
         finally:
             _made_in_call.reset(token)

@@ -59,6 +59,13 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
         assert got == wanted or _close(got, wanted), f"{got} instead of {wanted}"
 
 
+def assert_reads_all_that_is_left(result: DataFrame, scratch: Path) -> None:
+    """Check that a result can still be computed, and that it reads every table that is left in a scratch folder."""
+    assert result.count()
+    read = " ".join(result.inputFiles())
+    assert [table.name for table in scratch.iterdir() if table.name not in read] == []
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     columns, rows = run_sql(statement, data_dir)
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"

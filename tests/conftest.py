@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rallynest.session import sibling_session
+from rallynest.sources.scratch import shared_folder
 from tests import awkward
 from tests.tables import ALL_TABLES, write_table
 
@@ -51,14 +52,31 @@ def uncoalesced(at_scale: SparkSession) -> SparkSession:
     return sibling_session(at_scale, settings)
 
 
+@pytest.fixture
+def own_scratch(at_scale: SparkSession, tmp_path: Path) -> SparkSession:
+    """Like `at_scale`, with its intermediate tables in the test's own folder."""
+    session = sibling_session(at_scale, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    shared_folder(at_scale)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    return session
+
+
+def sample_tables(size: str) -> str:
+    """Return the folder of one size of the sample tables, or fail with a message that says what is needed."""
+    parent = os.environ.get("TEST_DATA_DIR")
+    if not parent or not Path(parent, size).is_dir():
+        pytest.fail(f"set TEST_DATA_DIR to a folder that holds the sample tables {size}", pytrace=False)
+    return str(Path(parent, size))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

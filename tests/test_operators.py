@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rallynest.operators.filters import filter_or_all
-from rallynest.operators.joins import lookup
+from rallynest.operators.joins import lookup, salted
 from rallynest.operators.profiling import census, profile
 from rallynest.operators.quantiles import exact_quantile, value_counts
 from rallynest.operators.ranking import number_rows, sort_rows, top_k
@@ -36,6 +36,13 @@ def test_lookup_spreads_hot_and_null_keys(uncoalesced):
     assert largest_share(lookup(facts, table, ["key"], "left")) < 0.2
 
 
+def test_lookup_spreads_salted_copies_that_lie_in_one_partition(uncoalesced):
+    facts, table = skewed_facts(uncoalesced).coalesce(1), uncoalesced.range(500).selectExpr("id AS key")
+    joined = lookup(salted(facts), table, ["key"], "left").select("key", "fact")
+    assert largest_share(joined) < 0.2
+    assert_same_rows(joined, facts)
+
+
 def test_lookup_broadcasts_a_small_table_without_reading_the_facts(spark):
     joined = lookup(spark.range(10**12).selectExpr("id % 9 AS key"), spark.range(9).toDF("key"), ["key"])
     assert "BroadcastHashJoin" in physical_plan(joined) and "hashpartitioning" not in physical_plan(joined)
