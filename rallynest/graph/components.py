@@ -7,7 +7,7 @@ the graph, so even long chains take a logarithmic number of levels (compare Bög
 connected component analysis", ICDE 2020).
 
 A level costs one shuffle and no join. A task mentions each member once, so a hub with a third of all edges sends no
-more rows to the next level than there are tasks.
+more rows to the next level than there are tasks. A level that would not fill a tenth of one task is the last.
 """
 
 from __future__ import annotations
@@ -18,28 +18,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallynest.graph import kernels
-from rallynest.graph.model import Graph
+from rallynest.graph.model import ENDS, Graph
 from rallynest.operators.joins import lookup
 from rallynest.session import task_count
-from rallynest.sources.scratch import materialize, reusable
+from rallynest.sources.scratch import frees_scratch, materialize, reusable
 
 MEMBERSHIP = "member bigint, cluster bigint"
 FEWEST_ROWS_PER_TASK = 20_000
+MOST_ROWS_PER_BUNDLE = 500_000
 
 
-def connected_components(graph: Graph, rows_per_task: int = 2_000_000) -> DataFrame:
+@frees_scratch
+def connected_components(graph: Graph, rows_per_task: int = 2_000_000, small_graph_rows: int = 100_000) -> DataFrame:
     """Return every vertex with its ``component``, the smallest id it is linked to, and the ``component_size``.
 
     Direction is ignored, an edge with an unknown end links nobody, and a vertex without links stands alone.
-    ``rows_per_task`` bounds the memory of a task and has no effect on the result.
+
+    Among scoped graphs, those with at most ``small_graph_rows`` vertices and edges are bundled and solved inside
+    tasks, after a single shuffle. That and ``rows_per_task`` bound the memory of a task and do not affect the result.
     """
-    vertices, links = graph.numbered()
-    clusters = _outermost_clusters(_contract(links, rows_per_task)).withColumnRenamed("member", "node")
-    members = reusable(vertices.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")))
-    labels = members.groupBy("cluster").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
-    return lookup(members, labels, ["cluster"]).drop("cluster", "node")
+    if not graph.scope:
+        return _by_contraction(graph, rows_per_task)
+
+    vertices, edges = reusable(graph.vertices), graph.edges.select(*graph.scope, *ENDS)
+    sizes = materialize(vertices.select(*graph.scope).union(edges.select(*graph.scope)).groupBy(*graph.scope).count())
+    is_large = F.col("count") > small_graph_rows
+    large_graphs, small_rows = sizes.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("count")))).first()
+    if not large_graphs:
+        return _in_tasks(Graph(vertices, edges, graph.scope), small_rows or 0)
 
+    large = materialize(sizes.where(is_large).select(*graph.scope))
 
+    def part(how: str) -> Graph:
+        return Graph(lookup(vertices, large, graph.scope, how), lookup(edges, large, graph.scope, how), graph.scope)
+
+    solved = _by_contraction(part("left_semi"), rows_per_task)
+    if small_rows:
+        solved = solved.unionByName(_in_tasks(part("left_anti"), small_rows))
+    return solved.select(*vertices.columns, "component", "component_size")
+
+
+@frees_scratch
 def extend_components(earlier: DataFrame, graph: Graph) -> DataFrame:
     """Update ``id, component`` from an earlier run with the edges of ``graph``, which may also have new vertices.
 
@@ -54,28 +73,58 @@ def extend_components(earlier: DataFrame, graph: Graph) -> DataFrame:
     return after.select("id", F.coalesce("merged", "component").alias("component"))
 
 
+@frees_scratch
+def linked_sets(links: DataFrame, rows_per_task: int = 2_000_000) -> DataFrame:
+    """Return ``member, cluster`` for every number that ``src, dst`` links join. A cluster is named after a member."""
+    return _outermost_clusters(_contract(links, rows_per_task))
+
+
+def _in_tasks(graph: Graph, rows: int) -> DataFrame:
+    """Deal whole small graphs into bundles, and solve each bundle in one go."""
+    scope = graph.scope
+    bundles = task_count(graph.vertices.sparkSession, rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_BUNDLE)
+    types = dict(graph.vertices.dtypes)
+    types |= dict.fromkeys(ENDS, types["id"])
+    edges = graph.edges.select(*(F.col(name).try_cast(types[name]).alias(name) for name in (*scope, *ENDS)))
+    bundle = F.pmod(F.xxhash64(*scope), F.lit(bundles))
+    vertices, edges = (table.withColumn("_bundle", bundle) for table in (graph.vertices, edges))
+    layout = vertices.withColumns({"component": F.col("id"), "component_size": F.lit(1).cast("bigint")}).schema
+    paired = vertices.groupBy("_bundle").cogroup(edges.groupBy("_bundle"))
+    solved = paired.applyInArrow(lambda own, links: kernels.label_components(own, links, scope), layout.toNullable())
+    return solved.drop("_bundle")
+
+
+@frees_scratch
+def _by_contraction(graph: Graph, rows_per_task: int) -> DataFrame:
+    vertices, links = graph.numbered()
+    clusters = linked_sets(links, rows_per_task).withColumnRenamed("member", "node")
+    members = materialize(vertices.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")))
+    labels = members.groupBy("cluster").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
+    return lookup(members, labels, ["cluster"]).drop("cluster", "node")
+
+
 def _contract(links: DataFrame, rows_per_task: int) -> list[DataFrame]:
-    """Return the ``member, cluster`` table of each level. The members of a level are clusters of the one before."""
-    spark = links.sparkSession
-    merge = partial(kernels.merge_linked_nodes, most_rows=rows_per_task, seed=0)
-    level = materialize(links.select("src", "dst").mapInArrow(merge, MEMBERSHIP))
+    """Return the ``member, cluster`` table of each level. The members of a level are clusters of the one before.
+
+    In the last level, each member has only one cluster.
+    """
+    merge_links = partial(kernels.merge_linked_nodes, most_rows=rows_per_task, seed=0)
+    level = materialize(links.select("src", "dst").mapInArrow(merge_links, MEMBERSHIP))
     levels = []
-    while rows := level.count():
+    while (rows := level.count()) > rows_per_task // 10:
         levels.append(level)
-        tasks = task_count(spark, rows, FEWEST_ROWS_PER_TASK, rows_per_task)
+        tasks = task_count(links.sparkSession, rows, FEWEST_ROWS_PER_TASK, rows_per_task)
         merge = partial(kernels.merge_overlapping_clusters, seed=len(levels) // 2)
         level = materialize(level.repartition(tasks, "member").mapInArrow(merge, MEMBERSHIP))
-    return levels or [level]
+    return [*levels, materialize(level.toDF("src", "dst").coalesce(1).mapInArrow(merge_links, MEMBERSHIP))]
 
 
 def _outermost_clusters(levels: list[DataFrame]) -> DataFrame:
     """Follow each member of the first level up to the last cluster that holds it, starting with the small levels."""
-    resolved = None
-    for level in reversed(levels):
+    *lower, resolved = levels
+    for level in reversed(lower):
         parents = level.groupBy("member").agg(F.min("cluster").alias("cluster"))
-        if resolved is not None:
-            above = resolved.select(F.col("member").alias("cluster"), F.col("cluster").alias("outer"))
-            climbed = lookup(parents, reusable(above), ["cluster"], "left", like=level)
-            parents = climbed.select("member", F.coalesce("outer", "cluster").alias("cluster"))
-        resolved = parents
+        above = resolved.select(F.col("member").alias("cluster"), F.col("cluster").alias("outer"))
+        climbed = lookup(parents, reusable(above), ["cluster"], "left", like=level)
+        resolved = climbed.select("member", F.coalesce("outer", "cluster").alias("cluster"))
     return resolved

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallynest.session import sibling_session, task_count
-from rallynest.sources.scratch import materialize
+from rallynest.sources.scratch import materialize, release
 
 FEWEST_LINKS_PER_TASK = 40_000
 MOST_LINKS_PER_TASK = 4_000_000
@@ -31,7 +29,8 @@ class RankFlow:
     The links are partitioned by sender once and stay where they are. A step shuffles only the pre-summed deltas: once,
     or twice if there are hubs, whose links are cut into slices that each need a copy of the delta. A block of steps
     runs as one job and is written to shared storage, so a lost executor never sets the loop back further than that
-    block. The loop has a session of its own, whose number of partitions follows the size of the graph.
+    block. It carries the running totals, so the block before it is removed. The loop has a session of its own, whose
+    number of partitions follows the size of the graph.
     """
 
     def __init__(self, links: DataFrame, reset: float):
@@ -50,7 +49,7 @@ class RankFlow:
         self._hubs = _find_hubs(nodes, max(FEWEST_LINKS_PER_SLICE, link_count // (2 * tasks)))
         self.routes = self._lay_routes(links, nodes, reset).persist()
         self._deltas = nodes.select("node", F.lit(reset).alias("delta"))
-        self._gains = [nodes.select("node", F.lit(0.0).alias("gain")).limit(0)]
+        self._totals: DataFrame | None = None
         self.steps = 0
 
     def __enter__(self) -> RankFlow:
@@ -75,7 +74,10 @@ class RankFlow:
         return state
 
     def advance(self, steps: int, threshold: float | None = None, boost: float = 1.0) -> DataFrame:
-        """Run and return `plan_block`. A ``boost``, which cannot go with a threshold, multiplies its effect."""
+        """Run `plan_block` and return each node's ``gain`` so far and its ``delta``, readable until the next call.
+
+        A ``boost``, which cannot go with a threshold, multiplies the block's effect.
+        """
         state = self.plan_block(steps, threshold)
         if boost != 1:
             state = state.join(self._deltas.withColumnRenamed("delta", "before"), "node").select(
@@ -83,16 +85,20 @@ class RankFlow:
                 (boost * F.col("gain")).alias("gain"),
                 (F.col("before") + boost * (F.col("delta") - F.col("before"))).alias("delta"),
             )
-        state = materialize(state)
-        self._gains.append(state.select("node", "gain"))
-        self._deltas = state.select("node", "delta")
+        if (earlier := self._totals) is None:
+            self._totals = materialize(state)
+        else:
+            both = state.unionByName(earlier.withColumn("delta", F.lit(0.0))).groupBy("node")
+            self._totals = materialize(both.agg(F.sum("gain").alias("gain"), F.sum("delta").alias("delta")))
+            release(earlier)
+        self._deltas = self._totals.select("node", "delta")
         self.steps += steps
-        return state
+        return self._totals
 
     def gains(self) -> DataFrame:
         """Return what each ``node`` has gained over its starting rank, in the caller's session."""
-        blocks = reduce(DataFrame.unionByName, self._gains)
-        return materialize(blocks.groupBy("node").agg(F.sum("gain").alias("gain")), reader=self._caller)
+        totals = self._deltas.withColumn("gain", F.lit(0.0)) if self._totals is None else self._totals
+        return materialize(totals.select("node", "gain"), reader=self._caller)
 
     def _lay_routes(self, links: DataFrame, nodes: DataFrame, reset: float) -> DataFrame:
         """Give each link its ``share`` of the sender's delta.

@@ -6,7 +6,7 @@ The module imports nothing from the library and is pickled by value, so executor
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,18 @@ def merge_overlapping_clusters(batches: Iterable[pa.RecordBatch], seed: int) ->
         yield _clusters(nodes, position[shared], position[shared + 1], seed)
 
 
+def label_components(vertices: pa.Table, edges: pa.Table, scope: Sequence[str]) -> pa.Table:
+    """Add ``component`` and ``component_size`` to the vertices of whole small graphs, told apart by ``scope``."""
+    keys = [*scope, "id"]
+    vertices = vertices.sort_by([(key, "ascending") for key in keys])
+    for end in ("src", "dst"):
+        places = vertices.select(keys).append_column(f"{end}_place", [np.arange(len(vertices))])
+        edges = edges.join(places, [*scope, end], keys, "inner", use_threads=False)
+    root = _roots(len(vertices), edges["src_place"].to_numpy(), edges["dst_place"].to_numpy())
+    labelled = vertices.append_column("component", vertices["id"].take(root))
+    return labelled.append_column("component_size", [np.bincount(root)[root]])
+
+
 def spread_rank(links: pa.Table, reset: float, threshold: float, max_steps: int) -> pa.Table:
     """Run PageRank on the ``src, dst, weight`` links of whole small graphs.
 
@@ -79,16 +91,21 @@ def _clusters(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, seed: int)
     """
     by_lot = np.argsort(_lots(nodes, seed))
     position = np.argsort(by_lot)
-    nodes, left, right = nodes[by_lot], position[left], position[right]
-    root = np.arange(len(nodes))
+    nodes, root = nodes[by_lot], _roots(len(nodes), position[left], position[right])
+    joined = np.bincount(root)[root] > 1
+    return pa.record_batch({"member": nodes[joined], "cluster": nodes[root[joined]]})
+
+
+def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return for each of ``size`` positions the smallest one that it is linked to."""
+    root = np.arange(size)
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(above := root[root], root):
             root = above
         left, right = root[left], root[right]
-    joined = np.bincount(root)[root] > 1
-    return pa.record_batch({"member": nodes[joined], "cluster": nodes[root[joined]]})
+    return root
 
 
 def _lots(nodes: np.ndarray, seed: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from rallynest.graph.flow import RankFlow
 from rallynest.graph.model import Graph
 from rallynest.operators.joins import lookup
 from rallynest.session import task_count
-from rallynest.sources.scratch import materialize, reusable
+from rallynest.sources.scratch import frees_scratch, materialize, reusable
 
 # Deltas meet the tolerance at 12 decimals, so that the order of a floating-point sum cannot tip the test.
 HALF_OF_LAST_DECIMAL = 0.5e-12
@@ -37,6 +37,7 @@ class NotConvergedError(RuntimeError):
         super().__init__(f"PageRank has not converged after {steps} steps")
 
 
+@frees_scratch
 def pagerank(
     graph: Graph, tolerance: float, reset: float = 0.15, max_steps: int = 600, small_graph_links: int = 2_000
 ) -> DataFrame:
@@ -67,6 +68,7 @@ def pagerank(
     return _scale(graph, vertices, reduce(DataFrame.unionByName, gains), reset)
 
 
+@frees_scratch
 def converged_pagerank(
     graph: Graph, relative_error: float = 0.001, reset: float = 0.15, max_steps: int = 600
 ) -> DataFrame:
@@ -85,7 +87,7 @@ def converged_pagerank(
     with RankFlow(links, reset) as flow:
         block = flow.advance(STEPS_PER_BLOCK)
         limit = _harmless_delta(F.col("gain"), vertices.count(), relative_error, reset)
-        limits = block.select("node", limit.alias("limit"))
+        limits = materialize(block.select("node", limit.alias("limit")))
         while not block.join(limits, "node").where(F.abs("delta") > F.col("limit")).isEmpty():
             if flow.steps >= max_steps:
                 raise NotConvergedError(flow.steps)
@@ -110,6 +112,7 @@ def _check_settings(accuracy: float, reset: float) -> None:
         raise ValueError("PageRank needs a positive tolerance and a reset probability between 0 and 1")
 
 
+@frees_scratch
 def _gains_above(links: DataFrame, threshold: float, reset: float, max_steps: int) -> DataFrame:
     """Pass on deltas above ``threshold`` across the cluster and return each node's ``gain``."""
     largest = reset

@@ -33,8 +33,15 @@ def group_stage(edition: DataFrame, pattern: str = GROUP_ROUNDS) -> DataFrame:
 
 
 def all_group_stages(tour: Tour, pattern: str = GROUP_ROUNDS) -> Graph:
-    """Return the `group_stage` of every edition, each as a graph of its own."""
-    stages = filter_or_all(_marked_matches(tour, pattern), F.col("is_group"), per=EDITION)
+    """Return the `group_stage` of every edition, each as a graph of its own.
+
+    Each edition is told beforehand whether it has group rounds, so that a match is joined only once.
+    """
+    keys = ["tourn_id", F.col("season").alias("year")] if tour.by_season else ["tourn_id"]
+    grouped = tour.matches.where(is_group_round(pattern)).select(*keys).distinct()
+    editions = tour.editions.select(*EDITION).join(grouped.selectExpr("*", "1 AS mark"), grouped.columns, "left")
+    matches = tour.matches_of(reusable(editions)).where(is_group_round(pattern) | F.col("mark").isNull())
+    stages = matches.select(*EDITION, "src", "dst")
     return Graph.spanned_by(reusable(stages), tour.players.select("id"), EDITION)
 
 
