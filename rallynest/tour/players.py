@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rallynest.graph import Graph, connected_components, extend_components
 from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import number_rows
-from rallynest.sources.scratch import reusable
+from rallynest.sources.scratch import frees_scratch, reusable
 from rallynest.sources.store import YearlyTable
 
 # A sketch keeps 2 ** 14 hashes: exact up to that many players, and with a standard error of 0.8% beyond.
@@ -70,6 +70,7 @@ class ComponentHistory:
     def __init__(self, spark: SparkSession, path: str):
         self.table = YearlyTable(spark, path, "load_year", "load_year int, id string, component string")
 
+    @frees_scratch
     def apply_load(self, year: int, load: Graph) -> None:
         """Merge one load into the newest stored sets and store the result under its year.
 
@@ -84,9 +85,12 @@ class ComponentHistory:
         self.table.replace(merged.withColumn("load_year", F.lit(year)), [year])
 
     def catch_up(self, graph: Graph) -> DataFrame:
-        """Apply each calendar year of ``loaded_at`` after the last finished one, and return the whole history."""
-        finished = self.table.years()
-        pending = graph.edges.where(F.col("loaded_at") >= _new_year(finished[-1] + 1)) if finished else graph.edges
+        """Apply each calendar year of ``loaded_at`` from the newest stored one on, and return the whole history.
+
+        That year is applied again because more of it may have arrived since it was stored.
+        """
+        stored = self.table.years()
+        pending = graph.edges.where(F.col("loaded_at") >= _new_year(stored[-1])) if stored else graph.edges
         for (year,) in sorted(pending.select(F.year("loaded_at")).distinct().dropna().collect()):
             in_year = (F.col("loaded_at") >= _new_year(year)) & (F.col("loaded_at") < _new_year(year + 1))
             self.apply_load(year, graph.filter_edges(in_year))

@@ -1,17 +1,20 @@
 """The tour job, its stored tables and its incremental parts. All players and tournaments are made up."""
 
+from datetime import datetime
 from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rallynest.graph import Graph
 from rallynest.plans.tour_job import run_tour_job
+from rallynest.session import literal_table
 from rallynest.sources.csv_files import write_csv
 from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS, MissingColumnsError
 from rallynest.sources.store import StoredTable
 from rallynest.sources.tables import read_table
-from rallynest.tour import intake, majors, players, queries, results, sql, tables
+from rallynest.tour import backtest, intake, majors, players, queries, results, sql, tables
 from rallynest.tour.tables import Focus, Tour
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
@@ -153,6 +156,27 @@ def test_components_resume_from_the_stored_sets_without_the_earlier_matches(spar
         history.apply_load(2019, graph)
 
 
+def test_a_run_in_mid_year_loses_none_of_that_years_later_links(spark, tmp_path):
+    loads = [("a", "b", datetime(2020, 3, 1)), ("b", "c", datetime(2020, 9, 1)), ("d", "e", datetime(2021, 2, 1))]
+    ids = literal_table(spark, zip("abcde"), "id string")
+    history = players.ComponentHistory(spark, str(tmp_path))
+    for arrived in (loads[:1], loads):
+        matches = literal_table(spark, arrived, "src string, dst string, loaded_at timestamp_ntz")
+        found = history.catch_up(Graph(ids, matches))
+    expected = {2020: "aaade", 2021: "aaadd"}
+    assert_same_rows(found, [(year, *pair) for year, labels in expected.items() for pair in zip("abcde", labels)])
+
+
+def test_the_backtest_scores_a_season_worked_out_by_hand(spark):
+    # By wins, a (2) leads b (1) and the tied c and d. By PageRank b leads a, having beaten them.
+    earlier = [(2030, "a", "c"), (2030, "a", "d"), (2030, "b", "a")]
+    # Both pick a over c, only PageRank picks b over a, and c against d is a tie. The last two do not count.
+    later = [(2031, *ends) for ends in ("ac", "ba", "ba", "cd", "aa", "ea")]
+    matches = literal_table(spark, earlier + later, "season int, src string, dst string")
+    found = backtest.backtest_rankings(Graph(literal_table(spark, zip("abcde"), "id string"), matches))
+    assert_same_rows(found, [(2031, "wins", 4, 1, 1, 0.375), (2031, "pagerank", 4, 3, 1, 0.875)])
+
+
 def test_a_large_field_is_estimated_closely_and_repeats_change_nothing(spark):
     matches = spark.range(150_000).selectExpr("1 AS year", "string(id) AS src", "string(id + 50000) AS dst")
     once = players.estimate_field_sizes(matches, ["year"]).first()
