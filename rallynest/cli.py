@@ -43,6 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--finals", default=DEFAULT_FOCUS.finals, help="tournament whose groups are detected")
     run.add_argument("--showcase", default=DEFAULT_FOCUS.showcase, help="tournament whose results are listed")
     run.add_argument("--by-season", action="store_true", help="tie each match only to its own season's edition")
+    run.add_argument(
+        "--one-record-per-line",
+        dest="multiline",
+        action="store_false",
+        help="no CSV value holds a line break, so several tasks may share a large file",
+    )
     run.set_defaults(command=_run)
 
     exports = commands.add_parser("ingest", help="parse listing exports into a table and set broken lines aside")
@@ -56,12 +62,17 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--order-by", nargs="+", metavar="COLUMN", help="columns to sort by first")
     show.add_argument("--descending", action="store_true", help="sort from high to low")
     show.set_defaults(command=_show)
+
+    old = commands.add_parser("superseded", help="list the old versions of reports, which may be deleted")
+    old.add_argument("reports", nargs="+", help="the reports' folders, such as OUTPUT/finals/*")
+    old.set_defaults(command=_list_superseded)
     return parser
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     tour = {"focus": Focus(options.year, options.finals, options.showcase), "by_season": options.by_season}
-    run_jobs(spark, options.input_dir, options.output_dir, options.jobs, {"tour": tour}).show(truncate=False)
+    receipts = run_jobs(spark, options.input_dir, options.output_dir, options.jobs, {"tour": tour}, options.multiline)
+    receipts.show(truncate=False)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,3 +84,9 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.order_by:
         report = report.orderBy(*options.order_by, ascending=not options.descending)
     report.show(options.rows, truncate=False)
+
+
+def _list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for report in options.reports:
+        for version in StoredTable(spark, report).folder.superseded():
+            print(version)

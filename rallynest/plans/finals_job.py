@@ -12,10 +12,15 @@ from rallynest.sources.store import store_all
 from rallynest.sources.tables import Inputs, read_table
 
 
-def run_finals_job(spark: SparkSession, inputs: Inputs, output_dir: str) -> dict[str, DataFrame]:
-    """Store all reports on ``finals_players`` and ``finals_matches``, and return them by name."""
-    players = read_table(spark, inputs, FINALS_PLAYERS).select("id", "name")
-    circuit = Graph(players, read_table(spark, inputs, FINALS_MATCHES))
+def run_finals_job(
+    spark: SparkSession, inputs: Inputs, output_dir: str, multiline: bool = True
+) -> dict[str, DataFrame]:
+    """Store all reports on ``finals_players`` and ``finals_matches``, and return them by name.
+
+    Clear ``multiline`` if every CSV record is one line, so that several tasks can share a file.
+    """
+    players = read_table(spark, inputs, FINALS_PLAYERS, multiline).select("id", "name")
+    circuit = Graph(players, read_table(spark, inputs, FINALS_MATCHES, multiline))
     stored = store_all(
         spark,
         output_dir,

@@ -19,13 +19,14 @@ log = logging.getLogger(__name__)
 
 
 def run_pricing_job(
-    spark: SparkSession, inputs: Inputs, output_dir: str, grid: Sequence[TreeSettings] = GRID
+    spark: SparkSession, inputs: Inputs, output_dir: str, grid: Sequence[TreeSettings] = GRID, multiline: bool = True
 ) -> dict[str, DataFrame]:
     """Profile and clean ``listings``, tune a price model and test it. Stores all reports and returns them by name.
 
-    The tuned model is saved beside them under ``model``.
+    The tuned model is saved beside them under ``model``. Clear ``multiline`` if every CSV record is one line, so that
+    several tasks can share a file.
     """
-    raw = read_table(spark, inputs, LISTINGS)
+    raw = read_table(spark, inputs, LISTINGS, multiline)
     stored = store_all(spark, output_dir, {"profile": profile(raw), "price_cutoff": cleaning.cutoff_report(raw)})
     report = stored["price_cutoff"].first()
     log.info("price cutoff %s keeps %d listings", report["price_cutoff"], report["kept_rows"])

@@ -50,11 +50,13 @@ def run_jobs(
     output_dir: str,
     jobs: Collection[str] = tuple(JOBS),
     options: Mapping[str, Mapping[str, object]] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Run the chosen jobs, each into its own folder, and return ``job, run_order, input_rows, output_rows``.
 
     An output folder belongs to one run. A job's last write is its ``receipt``, and a job that has one is skipped, so
     calling this again with the same folder finishes a stopped run. ``options`` holds further arguments by job name.
+    Clear ``multiline`` if every CSV record is one line, so that several tasks can share a file.
     """
     if not jobs or set(jobs) - set(JOBS):
         raise ValueError(f"choose jobs from {', '.join(JOBS)}, not {sorted(jobs)}")
@@ -66,17 +68,19 @@ def run_jobs(
         else:
             log.info("running job '%s'", name)
             try:
-                receipt.replace(_run_job(spark, name, inputs, f"{output_dir}/{name}", (options or {}).get(name, {})))
+                tables = {spec.name: read_table(spark, inputs, spec, multiline) for spec in JOBS[name].reads}
+                receipt.replace(_run_job(spark, name, tables, f"{output_dir}/{name}", (options or {}).get(name, {})))
             except Exception as error:
                 raise JobFailedError(name, error) from error
         receipts.append(receipt.read())
     return reduce(DataFrame.unionByName, receipts)
 
 
-def _run_job(spark: SparkSession, name: str, inputs: Inputs, folder: str, options: Mapping[str, object]) -> DataFrame:
+def _run_job(
+    spark: SparkSession, name: str, tables: Mapping[str, DataFrame], folder: str, options: Mapping[str, object]
+) -> DataFrame:
     """Run one job and return its receipt."""
     job = JOBS[name]
-    tables = {spec.name: read_table(spark, inputs, spec) for spec in job.reads}
     reports = job.run(spark, tables, folder, **options)
     input_rows = sum(table.count() for table in tables.values())
     receipt = (name, list(JOBS).index(name) + 1, input_rows, reports[job.main_report].count())

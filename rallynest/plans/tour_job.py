@@ -23,14 +23,19 @@ Reports = dict[str, DataFrame]
 
 
 def run_tour_job(
-    spark: SparkSession, inputs: Inputs, output_dir: str, focus: Focus = DEFAULT_FOCUS, by_season: bool = False
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str,
+    focus: Focus = DEFAULT_FOCUS,
+    by_season: bool = False,
+    multiline: bool = True,
 ) -> Reports:
     """Store all reports on ``player_overviews``, ``tournaments`` and ``match_scores``, and return them by name.
 
     Matches are linked to editions by id unless ``by_season`` is set. A tournament or year without matches gives
-    empty reports.
+    empty reports. Clear ``multiline`` if every CSV record is one line, so that several tasks can share a file.
     """
-    tour = Tour(spark, inputs, by_season)
+    tour = Tour(spark, inputs, by_season, multiline)
     whole = Graph(tour.players, tour.all_matches().select(*EDGE_COLUMNS))
     finals = reusable(tour.edition(focus.finals, focus.year))
     stage = tour.subgraph(groups.group_stage(finals))

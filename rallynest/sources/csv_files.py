@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rallynest.sources.files import escape_glob, first_lines
 from rallynest.sources.schemas import TableSpec, require_columns
 from rallynest.sources.scratch import materialize
 
@@ -28,20 +33,35 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 2_000_000) -> Non
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, spec: TableSpec | None = None, multiline: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of files with one layout, by the names in the header.
+def read_csv(
+    spark: SparkSession, path: str | list[str], spec: TableSpec | None = None, multiline: bool = True
+) -> DataFrame:
+    """Read CSV files or folders by the names in each file's header. A column that a file lacks is null in its rows.
 
-    With ``spec``, columns get their declared types, and a missing required column, a file with another header or
-    a malformed record is an error. Without it, types are inferred in an extra pass. Pass ``multiline=False`` if no
-    value holds a line break: Spark can then split large files between tasks.
+    With ``spec``, columns get their declared types, and a missing required column or a malformed record is an error.
+    Without it, types are inferred in an extra pass. Because a value may hold a line break, each file is read by one
+    task. Pass ``multiline=False`` if every record is one line: Spark then splits large files between tasks.
     """
     reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False)
-    if spec is None:
-        return reader.csv(path, inferSchema=True)
-    header = reader.csv(path).columns
-    require_columns(header, spec.required, f"header of {path}")
-    schema = ", ".join(f"`{name.replace('`', '``')}` {spec.types.get(name, 'string')}" for name in header)
-    return reader.csv(path, schema=schema, mode="FAILFAST")
+
+    def read_alike(header: tuple[str, ...], files: list[str]) -> DataFrame:
+        paths = files if len(groups) > 1 else path
+        if spec is None:
+            return reader.csv(paths, inferSchema=True)
+        require_columns(header, spec.required, f"header of {files[0]}")
+        return reader.csv(paths, schema=spec.layout(header), mode="FAILFAST")
+
+    groups = files_by_header(spark, path) or {(): [str(path)]}
+    parts = (read_alike(header, files) for header, files in groups.items())
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Group the files that are not empty by their column names, as paths that Spark's readers take literally."""
+    groups = defaultdict(list)
+    for file, line in first_lines(spark, sorted(spark.read.text(path).inputFiles())).items():
+        groups[tuple(next(csv.reader([line.removeprefix("\ufeff")])))].append(escape_glob(file))
+    return groups
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

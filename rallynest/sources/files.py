@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+FILES_AT_ONCE = 32
+
 
 class Folder:
     """The few file-system calls the library needs, made with the session's own credentials."""
@@ -70,6 +74,23 @@ class Folder:
         return self._as_path(self._location, name)
 
 
+def first_lines(spark: SparkSession, uris: Sequence[str]) -> dict[str, str]:
+    """Return the first line that is not blank, by path, of each of these plain or compressed files that has one."""
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+    as_uri, as_path, as_text, as_lines = java.net.URI, hadoop.fs.Path, java.io.InputStreamReader, java.io.BufferedReader
+
+    def first_line(uri: str) -> tuple[str, str | None]:
+        path = as_path(as_uri(uri))
+        codec, stream = codecs.getCodec(path), path.getFileSystem(settings).open(path)
+        with closing(as_lines(as_text(codec.createInputStream(stream) if codec else stream, "UTF-8"))) as lines:
+            return path.toString(), next(filter(str.strip, iter(lines.readLine, None)), None)
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return {path: line for path, line in pool.map(first_line, uris) if line}
+
+
 def escape_glob(path: str) -> str:
     """Make a path match only itself when it is used in a glob pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)

@@ -34,6 +34,15 @@ class TableSpec:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
+    def layout(self, columns: Iterable[str]) -> str:
+        """The schema of a file with these columns. Those that are not declared are text."""
+        return ", ".join(f"`{name.replace('`', '``')}` {self.types.get(name, 'string')}" for name in columns)
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Select exactly the declared columns, with nulls for those that are absent."""
+        absent = {name: F.lit(None).cast(kind) for name, kind in self.types.items() if name not in rows.columns}
+        return rows.withColumns(absent).select(*self.types)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check the required columns and give declared columns their types. Other columns pass through."""
         found = dict(rows.dtypes)

@@ -21,21 +21,21 @@ Source = DataFrame | str | os.PathLike | Records
 Inputs = str | os.PathLike | Mapping[str, Source]
 
 
-def read_table(spark: SparkSession, inputs: Inputs, spec: TableSpec) -> DataFrame:
-    """Open one of a job's input tables, checked and typed."""
+def read_table(spark: SparkSession, inputs: Inputs, spec: TableSpec, multiline: bool = True) -> DataFrame:
+    """Open one of a job's input tables, checked and typed. ``multiline`` is as in `read_csv`."""
     if not isinstance(inputs, Mapping):
-        return load(spark, locate(spark, inputs, spec), spec)
+        return load(spark, locate(spark, inputs, spec), spec, multiline)
     if spec.name not in inputs:
         raise ValueError(f"no source is given for {spec.name}")
-    return load(spark, inputs[spec.name], spec)
+    return load(spark, inputs[spec.name], spec, multiline)
 
 
-def load(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
+def load(spark: SparkSession, source: Source, spec: TableSpec, multiline: bool = True) -> DataFrame:
     """Open a DataFrame, literal records, or a path to Parquet, to CSV with headers or to a `StoredTable`."""
     if isinstance(source, DataFrame):
         return spec.conform(source)
     if isinstance(source, str | os.PathLike):
-        return spec.conform(_read_path(spark, os.fspath(source), spec))
+        return spec.conform(_read_path(spark, os.fspath(source), spec, multiline))
     return from_records(spark, source, spec)
 
 
@@ -64,10 +64,10 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith((".csv", ".csv.gz")) or Folder(spark, path).has_match("*.{csv,csv.gz}")
 
 
-def _read_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def _read_path(spark: SparkSession, path: str, spec: TableSpec, multiline: bool) -> DataFrame:
     if is_csv(spark, path):
         # CSV has to be parsed whole on every pass, so a large table is turned into Parquet first.
-        return reusable(read_csv(spark, path, spec))
+        return reusable(read_csv(spark, path, spec, multiline))
     if not path.endswith(".parquet") and (stored := StoredTable(spark, path)).exists():
         return stored.read()
     return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from rallynest.functions.numbers import zero_if_null
 from rallynest.operators.joins import lookup
 from rallynest.operators.profiling import census
 from rallynest.sources.csv_files import read_csv
-from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS, TOURNAMENTS, require_columns
+from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS, TOURNAMENTS, TableSpec, require_columns
 from rallynest.sources.scratch import reusable
 from rallynest.sources.store import store_all
 from rallynest.sources.tables import locate
@@ -20,15 +20,13 @@ from rallynest.sources.tables import locate
 TOUR_TABLES = (PLAYER_OVERVIEWS, TOURNAMENTS, MATCH_SCORES)
 
 
-def load_csv_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+def load_csv_files(spark: SparkSession, csv_dir: str, output_dir: str, multiline: bool = True) -> DataFrame:
     """Load the tour's three CSV files or folders into typed tables, and return the `census` of what was stored.
 
-    All three headers are checked for every declared column before anything is written.
+    All three headers are checked for every declared column before anything is written. ``multiline`` is as in
+    `read_csv`.
     """
-    tables = {}
-    for spec in TOUR_TABLES:
-        complete = replace(spec, required=tuple(spec.types))
-        tables[spec.name] = read_csv(spark, locate(spark, csv_dir, spec), complete).select(*spec.types)
+    tables = {spec.name: _read_whole(spark, locate(spark, csv_dir, spec), spec, multiline) for spec in TOUR_TABLES}
     stored = store_all(spark, output_dir, tables)
     reports = (census(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in stored.items())
     return reduce(DataFrame.unionByName, reports)
@@ -77,3 +75,8 @@ def audit_edition_links(matches: DataFrame, editions: DataFrame) -> DataFrame:
         )
         .where("match_rows > 0")
     )
+
+
+def _read_whole(spark: SparkSession, path: str, spec: TableSpec, multiline: bool) -> DataFrame:
+    """Read CSV whose header must have every declared column."""
+    return read_csv(spark, path, replace(spec, required=tuple(spec.types)), multiline).select(*spec.types)

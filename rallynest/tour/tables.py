@@ -99,16 +99,20 @@ DEFAULT_FOCUS = Focus()
 
 @dataclass(frozen=True)
 class Tour:
-    """A tour's three tables, each opened on first use, and the way its matches are linked to editions."""
+    """A tour's three tables, each opened on first use, and the way its matches are linked to editions.
+
+    Clear ``multiline`` if every record of its CSV files is one line, so that several tasks can share a file.
+    """
 
     spark: SparkSession
     inputs: Inputs
     by_season: bool = False
+    multiline: bool = True
 
     @cached_property
     def players(self) -> DataFrame:
         """One row per player profile."""
-        return prepare_players(read_table(self.spark, self.inputs, PLAYER_OVERVIEWS))
+        return prepare_players(read_table(self.spark, self.inputs, PLAYER_OVERVIEWS, self.multiline))
 
     @cached_property
     def names(self) -> DataFrame:
@@ -118,12 +122,12 @@ class Tour:
     @cached_property
     def editions(self) -> DataFrame:
         """One row per tournament and year, played or not."""
-        return prepare_editions(read_table(self.spark, self.inputs, TOURNAMENTS))
+        return prepare_editions(read_table(self.spark, self.inputs, TOURNAMENTS, self.multiline))
 
     @cached_property
     def matches(self) -> DataFrame:
         """One row per delivered result, repeats and corrections included."""
-        return prepare_matches(read_table(self.spark, self.inputs, MATCH_SCORES))
+        return prepare_matches(read_table(self.spark, self.inputs, MATCH_SCORES, self.multiline))
 
     def graph(self, *attributes: str) -> Graph:
         """All players, with the given attributes, and each match once, without the calendar."""

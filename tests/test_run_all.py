@@ -1,5 +1,6 @@
 """Running several jobs, stopping, and finishing later."""
 
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -8,6 +9,9 @@ from rallynest import cli
 from rallynest.plans import queries, run_all, sql
 from rallynest.plans.run_all import JobFailedError, run_jobs
 from rallynest.pricing.model import TreeSettings
+from rallynest.sources import tables
+from rallynest.sources.csv_files import read_csv, write_csv
+from rallynest.sources.schemas import LISTINGS
 from rallynest.sources.store import StoredTable
 from rallynest.tour.tables import Focus
 from tests.compare import assert_matches_sql
@@ -61,6 +65,34 @@ def test_the_command_line_runs_a_chosen_job_and_shows_a_report(spark, small_data
     assert "704" in shown and "703" not in shown
 
 
+def test_the_pricing_job_reads_exports_with_and_without_the_optional_column(spark, small_data, tmp_path):
+    listings = tables.read_table(spark, small_data, LISTINGS)
+    write_csv(listings.where("id % 3 = 0").drop("neighbourhood_group"), f"{tmp_path}/more")
+    write_csv(listings.where("id % 3 <> 0"), f"{tmp_path}/listings")
+    shutil.copytree(tmp_path / "more", tmp_path / "listings", dirs_exist_ok=True)
+    options = {"pricing": {"grid": [TreeSettings(max_iter=1, max_depth=1)]}}
+    receipt = run_jobs(spark, str(tmp_path), f"{tmp_path}/out", ["pricing"], options)
+    assert_matches_sql(receipt, f"FROM ({sql.JOB_RECEIPTS}) WHERE job = 'pricing'", small_data)
+
+
+@pytest.mark.parametrize("job", run_all.JOBS)
+def test_jobs_and_the_command_line_can_ask_for_shared_reading_of_csv(spark, tmp_path, monkeypatch, job):
+    asked = []
+
+    def note_and_read(spark, path, spec, multiline):
+        asked.append(multiline)
+        return read_csv(spark, path, spec, multiline)
+
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(tables, "read_csv", note_and_read)
+    for spec in run_all.JOBS[job].reads:
+        (tmp_path / f"{spec.name}.csv").write_text("unknown column\n")
+    assert cli.main(["run", str(tmp_path), f"{tmp_path}/out", "--jobs", job, "--one-record-per-line"]) == 1
+    with pytest.raises(ValueError, match="found unknown column"):
+        run_all.JOBS[job].run(spark, str(tmp_path), f"{tmp_path}/out", multiline=False)
+    assert asked == [False, False]
+
+
 def test_the_command_line_names_a_failed_job(spark, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     assert cli.main(["run", f"{tmp_path}/nowhere", f"{tmp_path}/out"]) == 1

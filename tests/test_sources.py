@@ -1,5 +1,6 @@
 """Reading CSV, records and stored tables, and where intermediate tables go."""
 
+import gzip
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from rallynest.session import run_together, sibling_session, task_count
 from rallynest.sources.csv_files import read_csv, read_lines, write_csv
 from rallynest.sources.schemas import FINALS_PLAYERS, MissingColumnsError, TableSpec
-from rallynest.sources.scratch import is_small, materialize, shared_folder
+from rallynest.sources.scratch import frees_scratch, is_small, materialize, release, shared_folder
 from rallynest.sources.store import StoredTable
 from rallynest.sources.tables import load, read_table
 from tests.awkward import TEXTS
@@ -51,14 +52,34 @@ def test_a_header_without_a_needed_column_is_an_error(spark, tmp_path):
         load(spark, tmp_path / "players.csv", FINALS_PLAYERS)
 
 
-@pytest.mark.parametrize("second_file", ["name,id\n2,3\n", "id,name\nseven,Bo\n", "id,name\n2,Bo,extra\n"])
-def test_another_header_or_a_malformed_record_is_never_read_silently(spark, tmp_path, second_file):
+@pytest.mark.parametrize("second_file", ["id,name\nseven,Bo\n", "id,name\n2,Bo,extra\n"])
+def test_a_malformed_record_is_never_read_silently(spark, tmp_path, second_file):
     (tmp_path / "a.csv").write_text("id,name\n1,Anastasia of the long name\n")
     (tmp_path / "b.csv").write_text(second_file)
     with pytest.raises(Py4JJavaError, match="b.csv"):
         load(spark, tmp_path, FINALS_PLAYERS).collect()
 
 
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,name,country\n1,"Ana\nMaria",ESP\n')
+    (tmp_path / "b [new] 100%.csv").write_text("name,id\n2,3\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"id,name\n4,Bo\n"))
+    (tmp_path / "empty.csv").touch()
+    players = load(spark, tmp_path, FINALS_PLAYERS).select(*FINALS_PLAYERS.types)
+    assert_same_rows(players, [(1, "Ana\nMaria", "ESP"), (3, "2", None), (4, "Bo", None)])
+    (tmp_path / "d.csv").write_text("name\nCy\n")
+    with pytest.raises(MissingColumnsError, match="d.csv: missing id"):
+        load(spark, tmp_path, FINALS_PLAYERS)
+
+
+def test_several_tasks_share_a_file_with_one_record_per_line(spark, tmp_path):
+    (tmp_path / "finals_players.csv").write_text("id,name\n" + "".join(f'{n},"Lee, ""{n}"""\n' for n in range(900)))
+    splitting = sibling_session(spark, {"spark.sql.files.maxPartitionBytes": "700"})
+    whole, shared = (read_table(splitting, tmp_path, FINALS_PLAYERS, multiline) for multiline in (True, False))
+    assert whole.rdd.getNumPartitions() == 1 and shared.rdd.getNumPartitions() > 20
+    assert_same_rows(shared, [(n, f'Lee, "{n}"') for n in range(900)])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"long.csv": [f"line {number}" * (number % 4) for number in range(900)], "short.csv": ["only"]}
     for name, lines in files.items():
@@ -91,6 +112,28 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert stored.count() == 3 and all(str(tmp_path) in path for path in stored.inputFiles())
 
 
+def test_a_function_frees_only_those_of_its_own_tables_that_its_result_does_not_read(own_scratch, tmp_path):
+    given = materialize(own_scratch.range(3))
+
+    @frees_scratch
+    def build(fail):
+        (doubled,) = run_together(own_scratch, [lambda: materialize(given.selectExpr("2 * id AS id"))])
+        total = materialize(doubled.selectExpr("sum(id) AS total"))
+        assert not fail
+        return given.withColumn("total", total.scalar())
+
+    with pytest.raises(AssertionError):
+        build(fail=True)
+    assert_same_rows(build(fail=False), [(0, 6), (1, 6), (2, 6)])
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_releasing_never_removes_a_table_that_is_not_scratch(own_scratch, tmp_path):
+    own_scratch.range(3).write.parquet(f"{tmp_path}/precious")
+    release(own_scratch.read.parquet(f"{tmp_path}/precious"), materialize(own_scratch.range(3)))
+    assert [path.name for path in tmp_path.iterdir()] == ["precious"]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
