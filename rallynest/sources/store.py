@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from uuid import uuid4
 
@@ -18,48 +18,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rallynest.operators.ranking import first_per_key
 from rallynest.session import run_together
 from rallynest.sources.files import Folder, escape_glob
 
 FINISHED = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
+MERGE_FILE = "_merge.json"
 VERSION_GLOB = "v" + "[0-9]" * 8 + "*"
-VERSION_NAME = re.compile(r"v(?P<number>\d+)(?P<added>-added)?(?:-batch(?P<batch>\d+))?")
+VERSION_NAME = re.compile(r"v(?P<number>\d+)(?:-after(?P<after>\d+))?(?:-batch(?P<batch>\d+))?")
+
+
+class ForeignStreamError(RuntimeError):
+    """A stream tried to go on with a table that another stream, or the same one with another checkpoint, has filled."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write: the whole table, or rows ``added`` to it. ``batch`` is the stream batch that made it."""
+    """One write: the whole table, or all that was added ``after`` an earlier version.
+
+    ``batch`` is the stream batch that made it.
+    """
 
     number: int
-    added: bool = False
+    after: int | None = None
     batch: int | None = None
 
     @classmethod
     def parse(cls, name: str) -> Version:
-        """Read a folder name such as ``v00000003-added-batch2``."""
-        parts = VERSION_NAME.match(name)
-        return cls(int(parts["number"]), bool(parts["added"]), parts["batch"] and int(parts["batch"]))
+        """Read a folder name such as ``v00000003-after1-batch2``."""
+        if not (parts := VERSION_NAME.fullmatch(name.partition("/")[0])):
+            raise ValueError(f"{name} is not the name of a table version")
+        return cls(*(part and int(part) for part in parts.groups()))
 
     @property
     def name(self) -> str:
         """The name of the version's folder."""
-        return f"v{self.number:08d}" + "-added" * self.added + ("" if self.batch is None else f"-batch{self.batch}")
+        marks = {"after": self.after, "batch": self.batch}
+        return f"v{self.number:08d}" + "".join(f"-{mark}{value}" for mark, value in marks.items() if value is not None)
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows with equal ``keys`` become one, however they were batched. Without keys, all rows stay.
+
+    Either the row that is ``latest`` in that column stays, or the columns in ``sums`` and ``maxima`` are aggregated.
+    """
+
+    keys: Sequence[str] = ()
+    sums: Sequence[str] = ()
+    maxima: Sequence[str] = ()
+    latest: str | None = None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Reduce the rows of each key to one."""
+        if not self.keys:
+            return rows
+        if self.latest:
+            return first_per_key(rows, self.keys, [F.desc(self.latest)])
+        totals = [F.sum(name).alias(name) for name in self.sums] + [F.max(name).alias(name) for name in self.maxima]
+        return rows.groupBy(*self.keys).agg(*totals)
 
 
 class VersionedFolder(Folder):
     """A folder of numbered versions, of which only the finished ones count."""
 
     def current(self) -> list[Version]:
-        """List the newest whole version and the additions since, oldest first."""
-        finished = [Version.parse(name) for name in self.find(f"{VERSION_GLOB}/{FINISHED}")]
-        start = max((version.number for version in finished if not version.added), default=0)
-        return [version for version in finished if version.number >= start]
+        """List the newest version and those that it adds to, oldest first."""
+        current = []
+        for version in map(Version.parse, self.find(f"{VERSION_GLOB}/{FINISHED}")):
+            current = [*(older for older in current if older.number <= (version.after or 0)), version]
+        return current
 
-    def next_version(self, added: bool = False, batch: int | None = None) -> Version:
+    def next_version(self, after: int | None = None, batch: int | None = None) -> Version:
         """Number a new version after all earlier attempts, finished or not."""
         attempts = self.find(VERSION_GLOB)
-        return Version(Version.parse(attempts[-1]).number + 1 if attempts else 1, added, batch)
+        return Version(Version.parse(attempts[-1]).number + 1 if attempts else 1, after, batch)
 
     def finish(self, version: Version) -> None:
         """Make a completely written version count."""
@@ -85,15 +119,21 @@ class StoredTable:
         return bool(self.folder.current())
 
     def read(self) -> DataFrame:
-        """Return the rows as of the last finished write."""
-        return self._read(self.folder.current())
+        """Return the rows as of the last finished write. Additions are merged by the rule stored with them."""
+        versions = self.folder.current()
+        rows = self._read(versions)
+        return MergeRule(**self._merge_note(versions[-1])["rule"]).apply(rows) if len(versions) > 1 else rows
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may be computed from the table itself."""
         version = self.folder.next_version()
         self._write(rows, version, partition_by)
+        self.folder.finish(version)
         return self._read([version])
 
+    def _merge_note(self, version: Version) -> dict:
+        return json.loads(self.folder.read_file(f"{version.name}/{MERGE_FILE}"))
+
     def _read(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"no finished table at {self.folder.path}")
@@ -105,47 +145,59 @@ class StoredTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(f"{self.folder.path}/{version.name}", partitionBy=list(partition_by) or None)
         self.folder.create_file(f"{version.name}/{SCHEMA_FILE}", rows.schema.json())
-        self.folder.finish(version)
 
 
 class MergedTable(StoredTable):
-    """A table with one row per key, kept current without rewriting it for every batch of changes.
+    """A table that one stream keeps current without rewriting it for every batch of changes.
 
-    ``combine`` reduces the rows of each key to one and must not care how they were batched. Changes are stored as
-    additions and combined on reading. The table is rewritten once they outweigh it or grow too many.
+    Changes are stored as additions and merged on reading. When there are too many, the smaller ones are folded into
+    one. The table is rewritten only once the additions outweigh it, so a row is copied a logarithmic number of times.
     """
 
-    MOST_ADDITIONS = 50
+    MOST_ADDITIONS = 20
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, rule: MergeRule):
         super().__init__(spark, path)
-        self.combine = combine
-        self._own_versions: list[Version] = []
-
-    def read(self) -> DataFrame:
-        """Return one row per key, as of the last finished write."""
-        versions = self.folder.current()
-        rows = self._read(versions)
-        return self.combine(rows) if len(versions) > 1 else rows
-
-    def holds_batch(self, batch: int) -> bool:
-        """Tell whether a numbered batch, or a later one, is already merged."""
-        return any(version.batch is not None and version.batch >= batch for version in self.folder.current())
-
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        """Store a batch of changes, which have the table's columns, together with its number."""
+        self.rule = rule
+        self._own_versions: set[Version] = set()
+
+    def holds_batch(self, stream: str, batch: int) -> bool:
+        """Tell whether a batch, or a later one, is already merged. Only the id of the first ``stream`` is accepted."""
+        newest = self.folder.current()[-1:]
+        if not newest or newest[0].batch is None:
+            return False
+        if (owner := self._merge_note(newest[0])["stream"]) != stream:
+            raise ForeignStreamError(
+                f"{self.folder.path} holds the batches of stream {owner}, not of {stream}; "
+                "restore that stream's checkpoint or choose a new output folder"
+            )
+        return newest[0].batch >= batch
+
+    def merge(self, changes: DataFrame, stream: str, batch: int) -> None:
+        """Store a batch of changes, which have the table's columns, together with its stream's id and its number."""
         current = self.folder.current()
-        whole, *additions = [self.folder.size(version.name) for version in current] or [0]
-        added = sum(additions) < whole and len(additions) < self.MOST_ADDITIONS
-        rows = self._read(current).unionByName(changes) if current and not added else changes
-        version = self.folder.next_version(added, batch)
-        self._write(self.combine(rows), version)
-        self._own_versions.append(version)
+        kept = current[: self._versions_to_keep([self.folder.size(version.name) for version in current])]
+        folded = current[len(kept) :]
+        version = self.folder.next_version(kept[-1].number if kept else None, batch)
+        self._write(self.rule.apply(self._read(folded).unionByName(changes) if folded else changes), version)
+        note = {"rule": asdict(self.rule), "stream": stream}
+        self.folder.create_file(f"{version.name}/{MERGE_FILE}", json.dumps(note))
+        self.folder.finish(version)
 
         # A long-running writer would pile up copies of the table. It removes the ones that it wrote itself,
-        # except the one it has just replaced, which a reader may still be using.
-        while current and not added and self._own_versions[0].number < current[0].number:
-            self.folder.remove(self._own_versions.pop(0).name)
+        # except those it has just replaced, which a reader may still be using.
+        for old in self._own_versions - set(current) if folded else ():
+            self.folder.remove(old.name)
+            self._own_versions.remove(old)
+        self._own_versions.add(version)
+
+    def _versions_to_keep(self, sizes: Sequence[int]) -> int:
+        """Count the oldest versions, of these sizes, that the next write leaves as they are."""
+        if not sizes or sum(sizes[1:]) >= sizes[0]:
+            return 0
+        if len(sizes) <= self.MOST_ADDITIONS:
+            return len(sizes)
+        return next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 1)
 
 
 class YearlyTable:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rallynest.finals.reports import with_pair
 from rallynest.sources.schemas import FINALS_MATCHES
-from rallynest.sources.store import MergedTable
-from rallynest.streaming.live import Feed, LiveTable, merge_batches
+from rallynest.sources.store import MergeRule
+from rallynest.streaming.live import Feed, LiveTable, merge_batches, merge_feed, stored_rows
 
 
 def live_standings(spark: SparkSession, feed: Feed, players: DataFrame, output_dir: str) -> LiveTable:
@@ -17,18 +17,16 @@ def live_standings(spark: SparkSession, feed: Feed, players: DataFrame, output_d
     All players start at zero and each batch adds its own totals, so the stored table is the only state.
     """
     players = players.select("id", "name")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id", "name").agg(F.sum("wins").alias("wins"), F.sum("total_points").alias("total_points"))
+    add_up = MergeRule(["id", "name"], sums=["wins", "total_points"])
 
     def earned(matches: DataFrame) -> DataFrame:
         totals = matches.groupBy(F.col("src").alias("id"))
         return players.join(totals.agg(F.count("*").alias("wins"), F.sum("points").alias("total_points")), "id")
 
-    standings = MergedTable(spark, f"{output_dir}/rows", add_up)
+    standings = stored_rows(spark, output_dir, add_up)
     if not standings.exists():
         standings.replace(players.selectExpr("*", "0L AS wins", "0L AS total_points"))
-    return merge_batches(feed.stream(spark, FINALS_MATCHES), standings, output_dir, earned)
+    return merge_feed(spark, feed, FINALS_MATCHES, output_dir, add_up, earned)
 
 
 def live_rematches(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
@@ -40,7 +38,4 @@ def live_rematches(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTabl
     pair = ["player_a", "player_b"]
     matches = with_pair(feed.stream(spark, FINALS_MATCHES))
     counts = matches.groupBy(*pair).agg(F.count("*").alias("matches")).where("matches > 1")
-    rematches = MergedTable(
-        spark, f"{output_dir}/rows", lambda rows: rows.groupBy(*pair).agg(F.max("matches").alias("matches"))
-    )
-    return merge_batches(counts, rematches, output_dir)
+    return merge_batches(counts, output_dir, MergeRule(pair, maxima=["matches"]))

@@ -9,18 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rallynest.listings import cleaning
+from rallynest.operators.joins import salted
 from rallynest.pricing.model import DEFAULT_SETTINGS, MODEL_COLUMNS, PriceModel, TreeSettings, modelling_rows
 from rallynest.sources.schemas import LISTING_UPDATES
 from rallynest.sources.store import StoredTable, VersionedFolder
-from rallynest.streaming.live import Feed, LiveTable, append_rows
+from rallynest.streaming.live import Feed, LiveTable, merge_feed
 
 
 def live_clean_listings(spark: SparkSession, feed: Feed, snapshot: DataFrame, output_dir: str) -> LiveTable:
     """Append the updates that pass cleaning with the price cutoff of the raw ``snapshot``."""
     report = StoredTable(spark, f"{output_dir}/price_cutoff")
     learned = report.read() if report.exists() else report.replace(cleaning.cutoff_report(snapshot))
-    clean = cleaning.clean(feed.stream(spark, LISTING_UPDATES), learned.first()["price_cutoff"])
-    return append_rows(clean.select(*MODEL_COLUMNS), output_dir)
+    cutoff = learned.first()["price_cutoff"]
+
+    def clean(updates: DataFrame) -> DataFrame:
+        return cleaning.clean(updates, cutoff).select(*MODEL_COLUMNS)
+
+    return merge_feed(spark, feed, LISTING_UPDATES, output_dir, prepare=clean)
 
 
 def live_prices(
@@ -33,5 +38,9 @@ def live_prices(
     model_dir = f"{output_dir}/model"
     if not VersionedFolder(spark, model_dir).current():
         PriceModel.fit(modelling_rows(cleaning.clean_snapshot(snapshot)), settings).save(spark, model_dir)
-    scored = PriceModel.load(spark, model_dir).score(cleaning.convert(feed.stream(spark, LISTING_UPDATES)))
-    return append_rows(scored.select("listing_id", "predicted_price"), output_dir)
+    model = PriceModel.load(spark, model_dir)
+
+    def priced(updates: DataFrame) -> DataFrame:
+        return model.score(cleaning.convert(salted(updates))).select("listing_id", "predicted_price")
+
+    return merge_feed(spark, feed, LISTING_UPDATES, output_dir, prepare=priced)

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rallynest.sources.csv_files import DIALECT
+from rallynest.session import literal_table
+from rallynest.sources.csv_files import DIALECT, files_by_header, read_csv
 from rallynest.sources.files import Folder, escape_glob
-from rallynest.sources.schemas import TableSpec
-from rallynest.sources.store import MergedTable
+from rallynest.sources.schemas import TableSpec, require_columns
+from rallynest.sources.scratch import frees_scratch
+from rallynest.sources.store import MergedTable, MergeRule
 from rallynest.sources.tables import is_csv, locate
 
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+BATCH_PROPERTY = "streaming.sql.batchId"
+
 # State that is never dropped must not live on the heap.
 STATE_STORE = "spark.sql.streaming.stateStore"
 DISK_BACKED_STATE = {
@@ -26,35 +35,46 @@ DISK_BACKED_STATE = {
 class Feed:
     """A folder into which complete Parquet files, or CSV files with headers, are moved as they arrive.
 
-    ``files_per_batch`` bounds how much of a backlog is taken in one batch.
+    ``files_per_batch`` bounds how much of a backlog is taken in one batch. Clear ``multiline`` if every CSV record is
+    one line, so that several tasks can share a file. `merge_feed` reads each CSV file by its own header. A `stream`
+    of rows needs the same header in all files: the ``columns``, or by default all declared ones.
     """
 
     path: str
     format: str = "parquet"
     files_per_batch: int = 10_000
+    multiline: bool = True
+    columns: tuple[str, ...] = ()
 
     @classmethod
     def of_table(cls, spark: SparkSession, data_dir: str, spec: TableSpec) -> Feed:
         """Follow the table that lies in ``data_dir`` under its usual name, be it a folder or a single file."""
         path = locate(spark, data_dir, spec)
-        return cls(path, "csv" if is_csv(spark, path) else "parquet")
+        if not is_csv(spark, path):
+            return cls(path)
+        return cls(path, "csv", columns=next(iter(files_by_header(spark, path)), ()))
 
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """Read the files as a stream with the declared schema, even those that were written long before they came."""
+        """Read the rows as a stream with the declared schema. An optional column that the files lack is null."""
+        if self.format != "csv":
+            return self._open(spark, self.format, spec.ddl)
+        header = self.columns or spec.types
+        require_columns(header, spec.required, f"columns of the feed {self.path}")
+        strict = {"multiLine": self.multiline, "enforceSchema": False, "mode": "FAILFAST"}
+        return spec.complete(self._open(spark, "csv", spec.layout(header), **DIALECT, **strict))
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """Read as a stream only the ``path`` of each file that is not empty."""
+        return self._open(spark, "binaryFile", FILE_LISTING).where("length > 0").select("path")
+
+    def _open(self, spark: SparkSession, source: str, schema: str, **options: object) -> DataFrame:
+        """Follow all files, even those that were written long before they came."""
         path = self.path
         if Folder(spark, path).is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
             path = f"{escape_glob(path[:-1])}[{path[-1]}]"
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return reader.load(path, self.format, spec.ddl, **self._options())
-
-    def so_far(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """Read the files that have arrived until now as a table."""
-        return spark.read.load(self.path, self.format, spec.ddl, **self._options())
-
-    def _options(self) -> dict[str, str]:
-        strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-        return DIALECT | strict if self.format == "csv" else {}
+        return reader.load(path, source, schema, **options)
 
 
 @dataclass(frozen=True)
@@ -90,31 +110,68 @@ class LiveTable:
                 self.spark.conf.unset(setting)
 
 
-def append_rows(rows: DataFrame, output_dir: str) -> LiveTable:
-    """Append a stream to the Parquet folder ``rows``, through Spark's exactly-once file sink."""
-    spark, path = rows.sparkSession, f"{output_dir}/rows"
-    writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{output_dir}/checkpoint")
-    return LiveTable(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+def stored_rows(spark: SparkSession, output_dir: str, rule: MergeRule) -> MergedTable:
+    """Open the table in which a live table keeps its rows."""
+    return MergedTable(spark, f"{output_dir}/rows", rule)
+
+
+def merge_feed(
+    spark: SparkSession,
+    feed: Feed,
+    spec: TableSpec,
+    output_dir: str,
+    rule: MergeRule = MergeRule(),
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> LiveTable:
+    """Merge the rows of each batch of files into a table, after ``prepare``. The default rule appends them.
+
+    A batch is an ordinary table to ``prepare``, whose joins can therefore find that batch's own hot keys.
+    """
+    if feed.format != "csv":
+        return merge_batches(feed.stream(spark, spec), output_dir, rule, lambda rows, _: prepare(rows))
+
+    def prepare_files(files: DataFrame, _: int) -> DataFrame:
+        paths = [escape_glob(file.path) for file in files.collect()]
+        rows = read_csv(spark, paths, spec, feed.multiline) if paths else literal_table(spark, [], spec.ddl)
+        return prepare(spec.complete(rows))
+
+    return merge_batches(feed.arrivals(spark), output_dir, rule, prepare_files)
 
 
 def merge_batches(
-    rows: DataFrame, table: MergedTable, output_dir: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows: DataFrame,
+    output_dir: str,
+    rule: MergeRule,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, number: rows,
 ) -> LiveTable:
     """Merge each batch of a stream into a table, after ``prepare``. Of an aggregate, a batch holds the changed rows.
 
-    The table records the batch's number with its rows, so a batch that is replayed after a stop is not merged again.
+    The table records the stream's id and the batch's number with the rows. A batch that is replayed after a stop is
+    therefore not merged again, and a stream with a new checkpoint, whose numbers start afresh, is refused.
     """
-    spark = rows.sparkSession
+    spark, checkpoint = rows.sparkSession, f"{output_dir}/checkpoint"
+    table = stored_rows(spark, output_dir, rule)
 
+    @frees_scratch
     def merge(batch: DataFrame, number: int) -> None:
-        if table.holds_batch(number):
+        stream = json.loads(Folder(spark, checkpoint).read_file("metadata"))["id"]
+        if table.holds_batch(stream, number):
             # The stream's own state only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.merge(prepare(batch), number)
+            table.merge(prepare(batch, number), stream, number)
 
     def read() -> DataFrame:
-        return table.read() if table.exists() else table.combine(prepare(spark.createDataFrame([], rows.schema)))
+        return table.read() if table.exists() else rule.apply(prepare(spark.createDataFrame([], rows.schema), 0))
 
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/checkpoint")
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return LiveTable(spark, writer.foreachBatch(merge), read)
+
+
+def batch_number() -> Column:
+    """The number of the batch in which a stream reads a row, which is the same again when the batch is replayed."""
+
+    def number(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty(BATCH_PROPERTY)), len(rows))
+
+    return F.arrow_udf(number, "bigint")(F.lit(True))

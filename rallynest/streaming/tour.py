@@ -1,6 +1,6 @@
 """Live tables over the tour's result feed, in which rows come late, twice, or again with corrections.
 
-Where players or editions are too many to broadcast, the hot ones are found from the files that are there at the start.
+Where players or editions are too many to broadcast, the hot ones are found anew in every batch.
 """
 
 from __future__ import annotations
@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallynest.operators.ranking import first_per_key
+from rallynest.operators.joins import salted
 from rallynest.sources.schemas import MATCH_SCORES
-from rallynest.sources.store import MergedTable
-from rallynest.streaming.live import Feed, LiveTable, append_rows, merge_batches
+from rallynest.sources.scratch import is_small, materialize
+from rallynest.sources.store import MergeRule
+from rallynest.streaming.live import Feed, LiveTable, batch_number, merge_batches, merge_feed
 from rallynest.tour.results import with_names
 from rallynest.tour.tables import attach_editions, prepare_matches
 
@@ -20,47 +21,49 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 def live_edges(spark: SparkSession, feed: Feed, players: DataFrame, editions: DataFrame, output_dir: str) -> LiveTable:
     """Append every delivered result to the edge table, with its own edition and its players' names where known."""
-    known = prepare_matches(feed.so_far(spark, MATCH_SCORES))
-    named = with_names(prepare_matches(feed.stream(spark, MATCH_SCORES)), players, how="left", like=known)
-    edges = attach_editions(named, editions, by_season=True, how="left", like=known).select(
-        "match_id", "src", "dst", "winner", "loser", "tournament", "year", "tourn_ground", "round", "score"
-    )
-    return append_rows(edges, output_dir)
+
+    def edges(scores: DataFrame) -> DataFrame:
+        matches = salted(prepare_matches(scores))
+        named = with_names(matches, players, how="left")
+        return attach_editions(named, editions, by_season=True, how="left", like=matches).select(
+            "match_id", "src", "dst", "winner", "loser", "tournament", "year", "tourn_ground", "round", "score"
+        )
+
+    return merge_feed(spark, feed, MATCH_SCORES, output_dir, prepare=edges)
 
 
 def live_results(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
     """Keep one row per match: the one loaded last, in whatever order the rows arrive."""
-    results = MergedTable(
-        spark, f"{output_dir}/rows", lambda rows: first_per_key(rows, ["match_id"], [F.desc("loaded_at")])
-    )
-    return merge_batches(feed.stream(spark, MATCH_SCORES), results, output_dir)
+    return merge_feed(spark, feed, MATCH_SCORES, output_dir, MergeRule(["match_id"], latest="loaded_at"))
 
 
 def live_daily_counts(spark: SparkSession, feed: Feed, editions: DataFrame, output_dir: str) -> LiveTable:
     """Count different ``matches``, ``deliveries`` and ``late_deliveries`` per day of play and surface.
 
-    No row is too late, so there is no watermark. The state has an entry for each day, with its running totals, and
-    one for each match, which tells whether the match is new in this batch. Being an aggregate, unlike
-    ``dropDuplicates``, it folds the copies of a match before they are shuffled.
+    No row is too late, so there is no watermark. For each match and day, the state holds the editions and batches in
+    which it was sighted; the match counts for a surface in the first batch that puts it there. Being an aggregate,
+    unlike ``dropDuplicates``, the state folds the copies of a match before they are shuffled.
     """
-    day = ["play_date", "tourn_ground"]
+    day, tallies = ["play_date", "tourn_ground"], ["deliveries", "late_deliveries"]
     scores = feed.stream(spark, MATCH_SCORES).where(F.col("played_at").isNotNull())
-    placed = attach_editions(scores, editions, by_season=True, how="left", like=feed.so_far(spark, MATCH_SCORES))
-    entries = placed.select(
-        F.col("played_at").cast("date").alias("play_date"),
-        "tourn_ground",
-        F.explode(F.array("match_id", F.lit(None))).alias("match_id"),
-        F.expr(f"loaded_at > played_at + {LATE_AFTER}").alias("is_late"),
-        F.current_timestamp().alias("batch_time"),
-    )
-    state = entries.groupBy(*day, "match_id").agg(
-        (F.col("match_id").isNotNull() & (F.min("batch_time") == F.max("batch_time"))).cast("bigint").alias("matches"),
-        F.count("*").alias("deliveries"),
-        F.count_if("is_late").alias("late_deliveries"),
+    scores = scores.withColumn("play_date", F.col("played_at").cast("date"))
+    state = scores.withColumn("batch", batch_number()).groupBy("play_date", "match_id")
+    sightings = state.agg(F.collect_set(F.struct("tourn_id", "season", "batch")).alias("sightings"))
+    is_late = F.expr(f"loaded_at > played_at + {LATE_AFTER}").eqNullSafe(True).alias("is_late")
+    entries = sightings.select("play_date", "match_id", F.inline("sightings")).unionByName(
+        scores.select("play_date", "tourn_id", "season", is_late), allowMissingColumns=True
     )
 
-    def per_day(rows: DataFrame) -> DataFrame:
-        totals = (F.max(name).alias(name) for name in ("deliveries", "late_deliveries"))
-        return rows.groupBy(*day).agg(F.sum("matches").alias("matches"), *totals)
+    def counts(batch: DataFrame, number: int) -> DataFrame:
+        # Finding hot keys reads the batch a second time, and the state must be updated only once.
+        batch = batch if is_small(editions) else salted(materialize(batch))
+        is_new = F.col("match_id").isNotNull() & (F.min("batch") == number)
+        return (
+            attach_editions(batch, editions, by_season=True, how="left")
+            .groupBy(*day, "match_id")
+            .agg(is_new.cast("bigint"), F.count("is_late"), F.count_if("is_late"))
+            .toDF(*day, "match_id", "matches", *tallies)
+            .drop("match_id")
+        )
 
-    return merge_batches(state, MergedTable(spark, f"{output_dir}/rows", per_day), output_dir, prepare=per_day)
+    return merge_batches(entries, output_dir, MergeRule(day, sums=["matches", *tallies]), counts)

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from rallynest.listings import cleaning
 from rallynest.pricing.model import PriceModel, TreeSettings
+from rallynest.sources.csv_files import write_csv
 from rallynest.sources.schemas import FINALS_MATCHES, FINALS_PLAYERS, LISTING_UPDATES, LISTINGS, MATCH_SCORES
 from rallynest.sources.store import MergedTable
 from rallynest.sources.tables import read_table
 from rallynest.streaming import finals, listings, sql, tour
 from rallynest.streaming.live import Feed
 from rallynest.tour.tables import Tour
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, largest_share
+from tests.tables import write_table
 
 
 def no_tables(spark, data_dir):
@@ -73,8 +76,10 @@ def forget_last_batch(output_dir):
 
 
 @pytest.mark.parametrize("build", LIVE_TABLES, ids=lambda build: build.__name__)
-def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_data, feed, tmp_path, monkeypatch, build):
-    # The first batch then creates a merged table, the second adds to it and the third rewrites it.
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_a_resumed_stream_loses_and_repeats_nothing(request, session, awkward_data, feed, tmp_path, monkeypatch, build):
+    spark = request.getfixturevalue(session)
+    # The first batch then creates a merged table, the second adds to it and the third folds or rewrites it.
     monkeypatch.setattr(MergedTable, "MOST_ADDITIONS", 1)
     spec, static_tables, statement = LIVE_TABLES[build]
 
@@ -95,7 +100,7 @@ def test_a_batch_whose_write_failed_is_stored_on_the_next_start(spark, awkward_d
     def catch_up():
         return tour.live_daily_counts(spark, feed, *editions(spark, awkward_data), f"{tmp_path}/out").catch_up()
 
-    def fail_after_computing(table, rows, batch):
+    def fail_after_computing(table, rows, stream, batch):
         rows.collect()
         raise OSError("stopped on purpose")
 
@@ -108,6 +113,68 @@ def test_a_batch_whose_write_failed_is_stored_on_the_next_start(spark, awkward_d
     assert_matches_sql(catch_up(), sql.DAILY_COUNTS, awkward_data)
 
 
+def test_a_new_checkpoint_over_an_old_table_is_refused(spark, awkward_data, feed, tmp_path):
+    deliver(feed, awkward_data, MATCH_SCORES, 0)
+    tour.live_results(spark, feed, f"{tmp_path}/out").catch_up()
+    shutil.copytree(tmp_path / "out/rows", tmp_path / "without_checkpoint/rows")
+    deliver(feed, awkward_data, MATCH_SCORES, 1)
+    with pytest.raises(StreamingQueryException, match="restore that stream's checkpoint"):
+        tour.live_results(spark, feed, f"{tmp_path}/without_checkpoint").catch_up()
+
+
+def test_a_key_that_turns_hot_after_the_start_is_split(uncoalesced, awkward_data, feed, tmp_path, monkeypatch):
+    shares, merge = [], MergedTable.merge
+
+    def measure_then_merge(table, rows, stream, batch):
+        shares.append(largest_share(rows))
+        merge(table, rows, stream, batch)
+
+    def open_edges():
+        return tour.live_edges(uncoalesced, feed, *players_and_editions(uncoalesced, awkward_data), f"{tmp_path}/out")
+
+    monkeypatch.setattr(MergedTable, "merge", measure_then_merge)
+    keys = [number if number % 3 else 0 for number in range(6_000)]
+    rows = [dict(match_id=key, tourn_id=key, season=2020, winner_id=str(key), loser_id=str(-key)) for key in keys]
+    query = open_edges().follow("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path / "burst.parquet", MATCH_SCORES, rows)
+        (tmp_path / "burst.parquet").rename(f"{feed.path}/burst.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    forget_last_batch(tmp_path / "out")
+    assert_same_rows(open_edges().catch_up().select("match_id"), [(key,) for key in keys])
+    assert len(shares) == 1 and shares[0] < 0.2
+
+
+def test_a_match_counts_once_for_each_surface_that_corrections_put_it_on(spark, feed, tmp_path):
+    grounds = [(1, 2020, "Clay"), (2, 2020, "Clay"), (3, 2020, "Hard")]
+    calendar = spark.createDataFrame(grounds, "tourn_id bigint, year int, tourn_ground string")
+    noon = datetime(2020, 5, 1, 12)
+    for part, tourn_ids in enumerate([[1, 1], [2], [3, 1]]):
+        rows = [dict(match_id=7, tourn_id=key, season=2020, played_at=noon, loaded_at=noon) for key in tourn_ids]
+        write_table(Path(feed.path, f"{part}.parquet"), MATCH_SCORES, rows)
+    counts = tour.live_daily_counts(spark, feed, calendar, f"{tmp_path}/out").catch_up()
+    assert_same_rows(counts, [(noon.date(), "Clay", 1, 4, 0), (noon.date(), "Hard", 1, 1, 0)])
+
+
+def test_listing_files_may_come_with_and_without_the_optional_column(spark, small_data, tmp_path):
+    updates = read_table(spark, small_data, LISTING_UPDATES)
+    write_csv(updates.where("id % 2 = 0"), f"{tmp_path}/feed/with")
+    write_csv(updates.where("id % 2 <> 0").drop("neighbourhood_group"), f"{tmp_path}/feed/without")
+    feed = Feed(f"{tmp_path}/feed/*", "csv")
+    cleaned = listings.live_clean_listings(spark, feed, *snapshot(spark, small_data), f"{tmp_path}/out").catch_up()
+    assert_matches_sql(cleaned, sql.CLEAN_UPDATES, small_data)
+
+
+def test_a_stateful_stream_follows_csv_files_with_the_declared_columns(spark, tmp_path):
+    (tmp_path / "finals_matches.csv").write_text("dst,src,points,match_type\n1,2,1,G1\n2,1,11,F\n")
+    feed = replace(Feed.of_table(spark, str(tmp_path), FINALS_MATCHES), multiline=False)
+    assert feed.columns == ("dst", "src", "points", "match_type")
+    assert_same_rows(finals.live_rematches(spark, feed, f"{tmp_path}/out").catch_up(), [(1, 2, 2)])
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_data, feed, tmp_path):
     before = spark.conf.getAll
     deliver(feed, awkward_data, FINALS_MATCHES, 0)
