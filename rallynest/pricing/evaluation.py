@@ -11,15 +11,7 @@ from rallynest.functions.metrics import mae, rmse
 from rallynest.listings.cleaning import CATEGORIES
 from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import top_k
-from rallynest.pricing.features import NUMERIC_FEATURES
-from rallynest.pricing.model import (
-    DEFAULT_SETTINGS,
-    PriceModel,
-    TreeSettings,
-    fits_at_once,
-    modelling_rows,
-    training_set,
-)
+from rallynest.pricing.model import DEFAULT_SETTINGS, PriceModel, TreeSettings, fits_at_once, modelling_rows
 from rallynest.pricing.split import FOLDS, fold_number
 from rallynest.pricing.tuning import occupied_folds
 from rallynest.session import literal_table, run_together
@@ -58,12 +50,11 @@ def errors_by_segment(scored: DataFrame) -> DataFrame:
 
 def feature_importances(clean: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train on clean listings and give each slot's share of the error that the trees' splits remove."""
-    with training_set(modelling_rows(clean)) as prepared:
-        shares = prepared.grow_trees(settings).featureImportances.toArray()
-    slots = [(slot, feature, None) for slot, feature in enumerate(NUMERIC_FEATURES)]
-    slots += [(row.slot, row.feature, row.label) for row in prepared.space.model_labels]
-    rows = [(*slot, share) for slot, share in zip(slots, shares, strict=True)]
-    return literal_table(clean.sparkSession, rows, "slot int, feature string, label string, importance double")
+    model = PriceModel.fit(modelling_rows(clean), settings)
+    used = model.trees.featureImportances
+    shares = literal_table(clean.sparkSession, zip(used.indices, used.values), "slot int, importance double")
+    slots = model.space.describe().select("slot", "feature", "label")
+    return slots.join(shares, "slot", "left").fillna(0.0, ["importance"])
 
 
 def score_out_of_fold(clean: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS, folds: int = FOLDS) -> DataFrame:

@@ -6,24 +6,22 @@ type, commonest first. Every slot is divided by its standard deviation but not c
 
 from __future__ import annotations
 
-import logging
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rallynest.listings.cleaning import CATEGORIES
 from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import number_rows
 from rallynest.session import literal_table, run_together
-
-log = logging.getLogger(__name__)
+from rallynest.sources.files import Folder, escape_glob
 
 NUMERIC_FEATURES = (
     "number_of_reviews",
@@ -35,8 +33,7 @@ NUMERIC_FEATURES = (
     "longitude",
 )
 
-# Per category. A model carries its labels to every task, and training keeps a number per row for each of them.
-MOST_MODEL_LABELS = 2_000
+SUMMARY_FILE = "summary.json"
 
 
 @dataclass(frozen=True)
@@ -153,6 +150,19 @@ class FeatureSpace:
         steps = [lambda: learn_numbers(training), lambda: LabelCodes.learn(training)]
         return cls(*run_together(training.sparkSession, steps))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureSpace:
+        """Open what `save` wrote."""
+        summary = json.loads(Folder(spark, path).read_file(SUMMARY_FILE))
+        labels = LabelCodes(spark.read.parquet(f"{escape_glob(path)}/labels"), summary["sizes"], summary["rows"])
+        return cls([NumericSlot(**slot) for slot in summary["numbers"]], labels)
+
+    def save(self, path: str) -> None:
+        """Write a new folder with the labels as a table and the few other values as JSON."""
+        self.labels.table.write.parquet(f"{path}/labels")
+        summary = {"numbers": list(map(asdict, self.numbers)), "sizes": self.labels.sizes, "rows": self.labels.rows}
+        Folder(self.labels.table.sparkSession, path).create_file(SUMMARY_FILE, json.dumps(summary))
+
     def describe(self) -> DataFrame:
         """Return ``slot, feature, label, mean, stddev`` for every slot."""
         labels = self.labels.table.select("slot", "feature", "label", self.labels.mean(), self.labels.stddev())
@@ -162,48 +172,28 @@ class FeatureSpace:
 
     def scaled_entries(self, listings: DataFrame) -> DataFrame:
         """Return the non-zero entries of converted listings' vectors as ``listing_id, slot, value``."""
+        coded, entries = self._entries(listings)
+        return coded.select("listing_id", F.inline(entries)).where("value <> 0")
+
+    def vectors(self, listings: DataFrame) -> DataFrame:
+        """Add the `scaled_entries` of converted listings as one sparse MLlib vector each, ``features``."""
+        coded, entries = self._entries(listings)
+        filled = F.filter(entries, lambda entry: entry["value"] != 0)
+        size = len(self.numbers) + sum(self.labels.sizes.values())
+        fields = {"type": F.lit(0), "size": F.lit(size), "indices": filled["slot"], "values": filled["value"]}
+        sparse = F.struct(*(field.alias(name) for name, field in fields.items())).alias("features")
+        # SQL has no cast to a vector, but its JSON reader builds one, without a round trip through Python.
+        parsed = F.from_json(F.to_json(F.struct(sparse)), StructType().add("features", VectorUDT()))
+        return coded.select(*listings.columns, parsed["features"].alias("features"))
+
+    def _entries(self, listings: DataFrame) -> tuple[DataFrame, Column]:
+        """Join the labels' entries to listings, and return them with an array of all ``slot, value`` in slot order."""
 
         def entry(slot: Column, value: Column) -> Column:
             return F.struct(slot.alias("slot"), value.alias("value"))
 
         label_entry = entry(F.col("slot"), F.try_divide(F.lit(1.0), self.labels.stddev()))
-        coded = self.labels.attach(fill_gaps(listings, self.numbers), label_entry, "entry")
-        numeric = (entry(F.lit(slot), F.col(number.feature) * number.scale) for slot, number in enumerate(self.numbers))
+        scaled = (F.coalesce(number.feature, F.lit(number.fill)) * number.scale for number in self.numbers)
+        numeric = (entry(F.lit(slot), value) for slot, value in enumerate(scaled))
         entries = F.array(*numeric, *(f"{feature}_entry" for feature in CATEGORIES))
-        return coded.select("listing_id", F.inline(entries)).where("value <> 0")
-
-    @cached_property
-    def model_labels(self) -> list[Row]:
-        """The ``slot, feature, label, stddev`` of the labels that a model tells apart, in slot order.
-
-        Normally these are all labels. If a category has more than `MOST_MODEL_LABELS`, its rarest ones are treated
-        like unseen ones; their listings are still trained on and priced, from their other features.
-        """
-        if max(self.labels.sizes.values()) > MOST_MODEL_LABELS:
-            log.warning("the model tells apart only the %d commonest of %s", MOST_MODEL_LABELS, self.labels.sizes)
-        common = self.labels.table.where(F.col("code") < MOST_MODEL_LABELS)
-        return sorted(common.select("slot", "feature", "label", self.labels.stddev().alias("stddev")).collect())
-
-    def transformer(self, training: DataFrame) -> PipelineModel:
-        """Build the same vectors as a column ``features``, from stock MLlib stages that can be saved with a model.
-
-        Nothing more is learned here; ``training`` only lends its schema.
-        """
-        labels = self.model_labels
-        # MLlib names its slots after the labels and rejects an empty name, so every label gets a prefix.
-        prepared = [f"coalesce({slot.feature}, {slot.fill or 0}D) AS {slot.feature}_filled" for slot in self.numbers]
-        prepared += [f"'=' || {feature} AS {feature}_label" for feature in CATEGORIES]
-        stages = [SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__")]
-        for feature in CATEGORIES:
-            known = [f"={row.label}" for row in labels if row.feature == feature]
-            stages += [
-                StringIndexerModel.from_labels(known, f"{feature}_label", f"{feature}_idx", handleInvalid="keep"),
-                OneHotEncoder(inputCol=f"{feature}_idx", outputCol=f"{feature}_vec", dropLast=True),
-            ]
-        parts = [f"{feature}_filled" for feature in NUMERIC_FEATURES] + [f"{feature}_vec" for feature in CATEGORIES]
-        scales = [slot.scale for slot in self.numbers] + [1 / row.stddev if row.stddev else 0.0 for row in labels]
-        stages += [
-            VectorAssembler(inputCols=parts, outputCol="unscaled"),
-            ElementwiseProduct(inputCol="unscaled", outputCol="features", scalingVec=scales),
-        ]
-        return Pipeline(stages=stages).fit(training)
+        return self.labels.attach(listings, label_entry, "entry"), entries

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from rallynest.listings.cleaning import CATEGORIES
 from rallynest.pricing.features import NUMERIC_FEATURES, FeatureSpace
 from rallynest.pricing.split import SEED
-from rallynest.session import task_count
 from rallynest.sources.scratch import materialize, shared_folder
 from rallynest.sources.store import VersionedFolder
 
 MODEL_COLUMNS = ("listing_id", *CATEGORIES, "price", "log_price", *NUMERIC_FEATURES)
 
-# Every level of every tree is a Spark job, so small tables train fastest in few partitions.
-FEWEST_ROWS_PER_TASK = 15_000
+FEWEST_ROWS_PER_TASK = 3_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -52,12 +50,19 @@ def fits_at_once(rows: DataFrame) -> int:
     return 1 if rows.count() >= cores * MOST_ROWS_PER_TASK else 4
 
 
+def training_tasks(rows: int) -> int:
+    """Choose the number of partitions from the rows alone: MLlib samples its split points partition by partition.
+
+    Every level of every tree is a Spark job, so the number grows only as a square root until tasks are full.
+    """
+    return max(math.isqrt(rows // FEWEST_ROWS_PER_TASK), math.ceil(rows / MOST_ROWS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Training rows as cached vectors, with the feature preparation that was learned from them alone."""
 
     space: FeatureSpace
-    preparation: PipelineModel
     vectors: DataFrame
 
     def grow_trees(self, settings: TreeSettings, seed: int = SEED) -> GBTRegressionModel:
@@ -79,29 +84,28 @@ def training_set(training: DataFrame) -> Iterator[TrainingSet]:
     space = FeatureSpace.learn(training)
     if not space.labels.rows:
         raise TooFewListingsError("there are no clean listings to train on")
-    preparation = space.transformer(training)
     # Boosting pairs rows with their errors by position. A partition that is computed again after its
     # executor was lost must therefore come back in the same order, which also makes training repeatable.
-    tasks = task_count(spark, space.labels.rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    in_order = training.repartition(tasks, "listing_id").sortWithinPartitions(*MODEL_COLUMNS)
-    vectors = preparation.transform(in_order).select("features", "log_price").persist()
+    dealt = space.vectors(training).repartition(training_tasks(space.labels.rows), "listing_id")
+    vectors = dealt.sortWithinPartitions(*MODEL_COLUMNS).select("features", "log_price").persist()
     try:
-        yield TrainingSet(space, preparation, vectors)
+        yield TrainingSet(space, vectors)
     finally:
         vectors.unpersist()
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Category codes, fill values, scales and trees, held as one ordinary MLlib pipeline."""
+    """Category codes, fill values and scales, and the trees that were grown on them. Every label has its slot."""
 
-    pipeline: PipelineModel
+    space: FeatureSpace
+    trees: GBTRegressionModel
 
     @classmethod
     def fit(cls, training: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> PriceModel:
         """Learn features and trees from clean listings."""
         with training_set(training) as prepared:
-            return cls(PipelineModel([*prepared.preparation.stages, prepared.grow_trees(settings)]))
+            return cls(prepared.space, prepared.grow_trees(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceModel:
@@ -109,19 +113,21 @@ class PriceModel:
         versions = VersionedFolder(spark, path).current()
         if not versions:
             raise FileNotFoundError(f"no finished model at {path}")
-        return cls(PipelineModel.load(f"{path}/{versions[-1].name}"))
+        saved = f"{path}/{versions[-1].name}"
+        return cls(FeatureSpace.load(spark, f"{saved}/features"), GBTRegressionModel.load(f"{saved}/trees"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model as a new version under ``path``. Until that is complete, `load` gives the one before."""
         folder = VersionedFolder(spark, path)
         version = folder.next_version()
-        self.pipeline.save(f"{path}/{version.name}")
+        self.space.save(f"{path}/{version.name}/features")
+        self.trees.save(f"{path}/{version.name}/trees")
         folder.finish(version)
 
     def score(self, listings: DataFrame) -> DataFrame:
-        """Add the log-scale ``prediction`` and the ``predicted_price`` to converted listings, batch or stream.
+        """Add the log-scale ``prediction`` and the ``predicted_price`` to converted listings.
 
         Gaps and unseen labels are fine, and a listing's own price is never looked at.
         """
-        scored = self.pipeline.transform(listings)
+        scored = self.trees.transform(self.space.vectors(listings))
         return scored.select(*listings.columns, "prediction", F.exp("prediction").alias("predicted_price"))

@@ -104,7 +104,7 @@ def _validate(training: DataFrame, fold: int, grid: Sequence[TreeSettings], at_o
         return max(other for other in grid if replace(other, max_iter=settings.max_iter) == settings)
 
     with training_set(training.where(F.col("fold") != fold)) as prepared:
-        held_out = prepared.preparation.transform(training.where(F.col("fold") == fold))
+        held_out = prepared.space.vectors(training.where(F.col("fold") == fold))
 
         def squared_errors(settings: TreeSettings) -> list[float]:
             return prepared.grow_trees(settings).evaluateEachIteration(held_out, "squared")

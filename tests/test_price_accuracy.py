@@ -60,7 +60,7 @@ def report(spark, medium_data, tmp_path_factory):
         patch.setattr(queries, "tune", tuned_before)
         patch.setattr(pricing_job, "tune", tuned_before)
         jobs.price_estimation(spark, medium_data, str(folder))
-        assert PriceModel.load(spark, f"{folder}/model").pipeline.stages[-1].getNumTrees == tuned.best.max_iter
+        assert PriceModel.load(spark, f"{folder}/model").trees.getNumTrees == tuned.best.max_iter
         yield lambda name: StoredTable(spark, f"{folder}/{name}").read()
 
 

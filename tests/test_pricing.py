@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from rallynest.listings import cleaning
 from rallynest.listings.cleaning import CATEGORIES
-from rallynest.pricing import evaluation, features, queries, tuning
+from rallynest.pricing import evaluation, queries, tuning
 from rallynest.pricing.features import NUMERIC_FEATURES, FeatureSpace, learn_numbers
-from rallynest.pricing.model import PriceModel, TooFewListingsError, TreeSettings, modelling_rows
+from rallynest.pricing.model import PriceModel, TooFewListingsError, TreeSettings, modelling_rows, training_tasks
 from rallynest.pricing.split import assign_split, fold_number
+from rallynest.session import sibling_session
 from rallynest.sources.schemas import LISTING_UPDATES, LISTINGS
 from rallynest.sources.tables import read_table
+from rallynest.streaming.listings import live_prices
+from rallynest.streaming.live import Feed
 from tests.compare import assert_same_rows
 
 QUICK = TreeSettings(max_iter=3, max_depth=3, step_size=0.3)
@@ -39,6 +43,13 @@ def entries(transformed):
     return [(key, slot, float(x)) for key, vector in vectors for slot, x in enumerate(vector.toArray()) if x]
 
 
+def made_up_listings(session, rows, partitions, **columns):
+    """Raw listings that are all alike, but for the given SQL expressions of their ``id``."""
+    alike = dict.fromkeys(LISTINGS.types, "1") | {"id": "id"} | columns
+    typed = (f"CAST({value} AS {LISTINGS.types[name]}) AS {name}" for name, value in alike.items())
+    return session.range(rows, numPartitions=partitions).selectExpr(*typed)
+
+
 def with_other_prices(listings, chosen):
     return listings.withColumn("log_price", F.when(chosen, 0.5).otherwise(F.col("log_price")))
 
@@ -55,14 +66,13 @@ def test_vectors_equal_those_of_mllibs_own_estimators(spark, small_data, clean):
         ]
     ).fit(clean)
     updates = cleaning.convert(read_table(spark, small_data, LISTING_UPDATES))
-    learned = FeatureSpace.learn(clean).transformer(clean)
-    assert_same_rows(entries(learned.transform(updates)), entries(stock.transform(updates)))
+    assert_same_rows(entries(FeatureSpace.learn(clean).vectors(updates)), entries(stock.transform(updates)))
 
 
 def test_the_model_and_the_reports_see_the_same_vectors(spark, awkward_data, awkward_clean):
     space = FeatureSpace.learn(awkward_clean)
     updates = cleaning.convert(read_table(spark, awkward_data, LISTING_UPDATES))
-    assert_same_rows(space.scaled_entries(updates), entries(space.transformer(awkward_clean).transform(updates)))
+    assert_same_rows(space.scaled_entries(updates), entries(space.vectors(updates)))
 
 
 def test_filling_a_constant_feature_does_not_make_it_vary(spark):
@@ -77,15 +87,30 @@ def test_a_single_listing_has_no_spread(clean):
     assert space.scaled_entries(only).isEmpty()
 
 
-def test_a_model_with_too_many_labels_treats_the_rarest_as_unseen(clean, monkeypatch, caplog):
-    monkeypatch.setattr(features, "MOST_MODEL_LABELS", 3)
-    space = FeatureSpace.learn(clean)
-    vectors = space.transformer(clean).transform(clean).select("neighbourhood", "features").collect()
-    commonest = {row.label for row in space.labels.table.where("feature = 'neighbourhood' AND code < 3").collect()}
-    assert len(vectors) == clean.count() and "only the 3 commonest" in caplog.text
-    for neighbourhood, vector in vectors:
-        assert len(vector) == 7 + 3 + 3
-        assert vector.toArray()[7:10].any() == (neighbourhood in commonest)
+def test_a_model_keeps_thousands_of_labels_when_saved_and_in_a_stream(spark, at_scale, tmp_path):
+    # Only the neighbourhood with the last code is dear, so no model that lacks it can tell.
+    raw = made_up_listings(spark, 2_100, 3, neighbourhood="10000 + id", price="if(id = 2099, 900, 50)")
+    raw.write.parquet(f"{tmp_path}/feed")
+    rows = modelling_rows(cleaning.clean(raw, cutoff=1_000))
+    PriceModel.fit(rows, TreeSettings(max_iter=1, max_depth=1)).save(spark, f"{tmp_path}/out/model")
+
+    loaded = PriceModel.load(spark, f"{tmp_path}/out/model")
+    assert loaded.trees.numFeatures == 7 + 2_100 + 1
+    assert_same_rows(entries(loaded.space.vectors(rows)), FeatureSpace.learn(rows).scaled_entries(rows))
+    streamed = live_prices(at_scale, Feed(f"{tmp_path}/feed"), raw, f"{tmp_path}/out").catch_up()
+    assert_same_rows(streamed, rows.select("listing_id", "price"))
+
+
+def test_the_model_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def prices(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = sibling_session(spark, {"spark.sql.shuffle.partitions": str(cores)})
+        raw = made_up_listings(session, 40_000, cores, latitude="hash(id) / 1e9", price="100 + hash(id) DIV 30000000")
+        rows = modelling_rows(cleaning.clean(raw, cutoff=1_000))
+        return PriceModel.fit(rows, QUICK).score(rows).select("listing_id", "predicted_price")
+
+    assert training_tasks(40_000) > 2
+    assert_same_rows(prices(cores=2), prices(cores=11))
 
 
 def test_the_split_has_the_right_shares_everywhere(spark, medium_data):
