@@ -114,10 +114,10 @@ def _entity_counts(texts: pa.Array, terms: Terms, names: list[str], reach: int)
     entity = np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in names], np.uint64).view(np.int64)
     rows, row = np.unique(terms.mention_rows, return_inverse=True)
     shingles = Words(texts.take(rows)).shingles(SOURCE_SHINGLE_WORDS)
-    source = shingles.tokens[shingles.bounds[:-1]].view(np.int64)
     mention, term = terms.near_mentions(reach)
+    source = shingles.tokens[shingles.bounds[row[mention]]].view(np.int64)
     alone = pa.table({"row": row, "entity": entity, "docs": np.ones_like(row)})
-    pairs = alone.take(mention).append_column("term", [term]).append_column("source", [source[row[mention]]])
+    pairs = alone.take(mention).append_column("term", [term]).append_column("source", [source])
     return [
         table.group_by(table.column_names, use_threads=False).aggregate([]).drop_columns("row")
         for table in (alone, pairs)
