@@ -8,9 +8,10 @@ A bucket can hold a third of the corpus, so its pairs are never listed:
 1. every member is compared with two pivots, which settles small buckets and crowds of near copies;
 2. where several classes remain, members that share too few shingles with any other class are ruled out, which
    settles crowds that only have a passage in common;
-3. the few members still outside a bucket's largest class are compared with all the rest, in blocks of bounded size.
+3. the few members still outside the largest class are compared with all the rest, in blocks of bounded size.
 
-None of the steps can lose a link within a bucket.
+A crowd fills a bucket in every band, so the last two steps take the buckets around one central pivot as a single
+circle. None of the steps can lose a link within a bucket.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallynest.graph import Graph, connected_components
+from rallynest.graph.components import linked_sets
 from rallynest.llm.arrays import bounds_of, lists
 from rallynest.llm.bag_minhash import band_keys, signatures
-from rallynest.llm.documents import annotate, text_key
+from rallynest.llm.documents import annotate, text_key, whole_text
 from rallynest.llm.overlaps import LINKS, link_block, similar_pairs, token_sets
 from rallynest.llm.words import Words
 from rallynest.operators.joins import lookup
@@ -34,6 +35,8 @@ from rallynest.sources.scratch import frees_scratch, materialize
 
 # Bounds that rule pairs out are loosened by this factor, so that rounding never rules out a pair at the threshold.
 SLACK = 1 - 1e-9
+# The time for a pair of blocks grows with the rows of one times the shingles of the other.
+MOST_BLOCK_ROWS = 2_000
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     like any other, and a class of such rows alone has a null id. Other columns are not returned.
     """
     signed = _sign(docs, similarity)
-    return lookup(signed, _classes(docs, signed, similarity), ["key"]).select("doc_id", "class_id", "class_size")
+    classes = _classes(docs, signed, similarity)
+    return lookup(signed, classes, ["key"], counts=classes).select("doc_id", "class_id", "class_size")
 
 
 @frees_scratch
@@ -92,127 +96,148 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 @frees_scratch
 def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return each different text's ``key``, ``class_id`` and ``class_size``, and ``is_kept`` for one per class."""
-    texts = signed.groupBy("key", "weight", "buckets").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
-    nodes = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
-    members = _shared_buckets(nodes)
-    suspects = nodes.join(members.select("id").distinct(), "id").select("key", "id")
-    their_texts = docs.select(text_key().alias("key"), "text").dropDuplicates(["key"]).join(suspects, "key")
-    shingle = partial(token_sets, shingle_words=similarity.shingle_words)
-    sets = materialize(annotate(their_texts, shingle, "tokens array<bigint>").select("id", "tokens"))
-
-    links = _pivot_links(members, sets, similarity.threshold)
-    components = _components(sets, links)
-    contested = _contested(members.where("id <> lightest AND id <> central").join(components, "id"))
-    if not contested.isEmpty():
-        contested = _contested(_within_reach(contested, sets, similarity.threshold))
-    if not contested.isEmpty():
-        components = _components(sets, links.union(materialize(_block_links(contested, sets, similarity))))
-
+    """Return each different text's ``key``, ``count``, ``class_id`` and ``class_size``; one per class ``is_kept``."""
+    different = signed.groupBy("key", "weight", "buckets").agg(F.min("doc_id").alias("doc_id"), _count())
+    nodes = materialize(different.withColumn("id", F.monotonically_increasing_id()))
+    component = F.coalesce("component", "id").alias("component")
     classed = materialize(
-        nodes.join(components, "id", "left").select("key", "doc_id", "rows", F.coalesce("component", "id").alias("id"))
+        nodes.join(_components(docs, nodes, similarity), "id", "left").select("key", "doc_id", "count", component)
     )
-    classes = classed.groupBy("id").agg(
-        F.min("doc_id").alias("class_id"),
-        F.sum("rows").alias("class_size"),
-        F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"].alias("kept_key"),
+    classes = materialize(
+        classed.groupBy("component").agg(
+            F.min("doc_id").alias("class_id"),
+            F.sum("count").alias("class_size"),
+            F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"].alias("kept_key"),
+            _count(),
+        )
     )
-    is_kept = (F.col("key") == F.col("kept_key")).alias("is_kept")
-    return materialize(lookup(classed, classes, ["id"]).select("key", "class_id", "class_size", is_kept))
+    named = lookup(classed, classes.drop("count"), ["component"], counts=classes)
+    return materialize(named.selectExpr("key", "count", "class_id", "class_size", "key = kept_key AS is_kept"))
 
 
 @frees_scratch
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """List the members of all buckets that have several, each with its bucket's two pivots and their weights.
-
-    The ``lightest`` member is the nearest to all others if they only add to a common passage. The most ``central``
-    one, whose buckets are the fullest, is the nearest if they are edits of one original.
-    """
-    entries = nodes.where("weight > 0").select("id", "weight", F.explode("buckets").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    company = F.sum("count").over(Window.partitionBy("id")).alias("company")
-    members = materialize(lookup(entries, shared, ["bucket"]).select("bucket", "id", "weight", company))
-    pivots = members.groupBy("bucket").agg(
-        F.min(F.struct("weight", "id")).alias("by_weight"),
-        F.min(F.struct(-F.col("company"), "weight", "id")).alias("by_company"),
-    )
-    named = pivots.selectExpr(
-        "bucket",
-        "by_weight.id AS lightest",
-        "by_weight.weight AS lightest_weight",
-        "by_company.id AS central",
-        "by_company.weight AS central_weight",
-    )
-    return materialize(lookup(members.drop("company"), named, ["bucket"]))
+def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return the ``component`` of every node that has a link."""
+    pairs = _pivot_pairs(nodes)
+    suspects = nodes.join(pairs, "id", "left_semi").select("key", "id")
+    different = docs.select(text_key().alias("key"), whole_text().alias("text")).dropDuplicates(["key"])
+    texts = materialize(different.join(suspects, "key").select("id", "text"))
+
+    links = _pivot_links(pairs, texts, similarity)
+    components = linked_sets(links).toDF("id", "component")
+    circled = pairs.where("in_circle").join(components, "id", "left")
+    members = _contested(circled.selectExpr("pivot AS circle", "id", "weight", "coalesce(component, id) AS component"))
+    if members.isEmpty():
+        return components
+    unsettled = _with_blocks(_within_reach(members, texts, similarity), similarity.block_shingles)
+    if unsettled.isEmpty():
+        return components
+    return linked_sets(links.union(_block_links(unsettled, texts, similarity))).toDF("id", "component")
 
 
 @frees_scratch
-def _pivot_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Link members to the pivots of their buckets, where the exact similarity is high enough."""
-    pivots = "stack(2, lightest, lightest_weight, central, central_weight) AS (dst, dst_weight)"
-    like_weights = F.least("weight", "dst_weight") >= SLACK * threshold * F.greatest("weight", "dst_weight")
-    proposed = members.selectExpr("id AS src", "weight", pivots).where("src <> dst").where(like_weights)
-    pairs = materialize(proposed.select("src", "dst").distinct())
-    compared = Graph(sets, pairs).triplets("tokens")
-    return materialize(compared.mapInArrow(partial(similar_pairs, threshold=threshold), LINKS))
+def _pivot_pairs(nodes: DataFrame) -> DataFrame:
+    """Pair each node that shares a bucket with the two pivots of all such buckets, once with each ``pivot``.
+
+    The lightest member is the nearest to all others if they only add to a common passage. The most central one, whose
+    buckets are the fullest, is the nearest if they are edits of one original. A node is ``in_circle`` of the latter
+    if it still has to be compared with other members.
+    """
+    entries = nodes.where("weight > 0").select("id", "weight", F.explode("buckets").alias("bucket"))
+    lightest = F.struct(F.min_by("id", "weight").alias("id"), F.min("weight").alias("weight")).alias("lightest")
+    buckets = materialize(entries.groupBy("bucket").agg(_count(), lightest).where("count > 1"))
+    company = F.sum("count").over(Window.partitionBy("id"))
+    members = materialize(lookup(entries, buckets, ["bucket"], counts=buckets).withColumn("company", company))
+    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "weight", "id")).alias("central"))
+    pivots = """
+        stack(2, lightest.id, lightest.weight, false,
+                 central.id, central.weight, count > 2 AND id NOT IN (lightest.id, central.id))
+        AS (pivot, pivot_weight, in_circle)
+    """
+    paired = lookup(members, centres, ["bucket"], counts=buckets).selectExpr("id", "weight", pivots)
+    once = paired.groupBy("id", "weight", "pivot", "pivot_weight").agg(F.bool_or("in_circle").alias("in_circle"))
+    return materialize(once)
 
 
-@frees_scratch
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    return materialize(connected_components(Graph(sets.select("id"), links)).select("id", "component"))
+def _pivot_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link nodes to their pivots where the exact similarity is high enough."""
+    balance = F.least("weight", "pivot_weight") / F.greatest("weight", "pivot_weight")
+    possible = pairs.where("id <> pivot").where(balance >= similarity.threshold).selectExpr("id AS src", "pivot AS dst")
+    with_own = possible.join(texts.toDF("src", "src_text"), "src")
+    with_both = lookup(with_own, texts.toDF("dst", "dst_text"), ["dst"], like=possible)
+    verify = partial(similar_pairs, shingle_words=similarity.shingle_words, threshold=similarity.threshold)
+    return materialize(with_both.mapInArrow(verify, LINKS))
 
 
 @frees_scratch
 def _contested(members: DataFrame) -> DataFrame:
-    """Keep the members of those buckets that hold more than one component."""
-    members = materialize(members.select("bucket", "id", "weight", "component"))
-    return materialize(lookup(members, _in_several_components(members, "bucket"), ["bucket"], "left_semi"))
+    """Keep the members of those circles that hold more than one component."""
+    return materialize(_shared_by_components(materialize(members), "circle"))
 
 
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed").select(key)
+def _shared_by_components(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key`` occurs in more than one component."""
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    shared = materialize(rows.groupBy(key).agg(is_shared, _count()).where("is_shared"))
+    return lookup(rows, shared, [key], "left_semi", counts=shared)
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Drop the members that cannot be similar to any member of another component in their bucket.
+@frees_scratch
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members that cannot be similar to any member of another component in their circle.
 
     Similarity t needs an overlap of at least t times either weight, and t / (1 + t) times their sum. A node's overlap
     with another component is at most the number of its tokens that occur in any other component at all.
     """
-    nodes = members.select("id", "component").distinct()
-    tokens = materialize(sets.join(nodes, "id")).select("id", "component", F.explode("tokens").alias("token"))
-    common = lookup(tokens, materialize(_in_several_components(tokens, "token")), ["token"], "left_semi")
-    bounded = members.join(common.groupBy("id").agg(F.count("*").alias("overlap")), "id")
-    viable = materialize(bounded.where(F.col("overlap") >= SLACK * threshold * F.col("weight")))
-    partners = viable.groupBy("bucket").agg(F.min("weight").alias("partner_weight"))
+    threshold, shingle = similarity.threshold, partial(token_sets, shingle_words=similarity.shingle_words)
+    sets = annotate(texts.join(members.select("id", "component").distinct(), "id"), shingle, "tokens array<bigint>")
+    tokens = materialize(sets.drop("text")).select("id", "component", F.explode("tokens").alias("token"))
+    overlaps = _shared_by_components(tokens, "token").groupBy("id").agg(F.count("*").alias("overlap"))
+    viable = materialize(members.join(overlaps, "id").where(F.col("overlap") >= SLACK * threshold * F.col("weight")))
+    partners = materialize(viable.groupBy("circle").agg(F.min("weight").alias("partner_weight"), _count()))
     needed = SLACK * threshold / (1 + threshold) * (F.col("weight") + F.col("partner_weight"))
-    return lookup(viable, partners, ["bucket"]).where(F.col("overlap") >= needed)
+    reaching = lookup(viable, partners, ["circle"], counts=partners).where(F.col("overlap") >= needed)
+    return materialize(reaching.select(*members.columns))
 
 
-def _block_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare, block by block, the members outside each bucket's heaviest component with all its members."""
+@frees_scratch
+def _with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Keep the members of circles with several components, and add the ``heaviest`` and the numbers of blocks."""
+
+    def blocks(weight: Column, rows: Column) -> Column:
+        return F.greatest(F.ceil(weight / block_shingles), F.ceil(rows / MOST_BLOCK_ROWS))
+
+    parts = members.groupBy("circle", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
+    weight, rows, heaviest = F.sum("weight"), F.sum("rows"), F.max(F.struct("weight", "rows", "component"))
+    layouts = parts.groupBy("circle").agg(
+        rows.alias("count"),
+        heaviest["component"].alias("heaviest"),
+        blocks(weight, rows).alias("target_blocks"),
+        blocks(weight - heaviest["weight"], rows - heaviest["rows"]).alias("probe_blocks"),
+    )
+    layouts = materialize(layouts.where("probe_blocks > 0"))
+    return materialize(lookup(members, layouts, ["circle"], counts=layouts))
 
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / similarity.block_shingles)
 
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row into one block of its own side, and pair it with every block of the other."""
-        return rows.select(
-            "bucket",
-            "component",
-            "tokens",
-            F.lit(own == "probe").alias("is_probe"),
-            F.pmod(F.xxhash64("id"), f"{own}_blocks").alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
-        )
+def _block_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare, block by block, the members outside each circle's heaviest component with all its members.
 
-    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    layout = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
-        blocks(F.sum("weight")).alias("target_blocks"),
-        blocks(F.sum("weight") - F.max("weight")).alias("probe_blocks"),
-    )
-    placed = materialize(lookup(members, layout, ["bucket"])).join(sets, "id")
-    probes = deal(placed.where("component <> heaviest"), "probe", "target")
-    dealt = probes.unionByName(deal(placed, "target", "probe")).groupBy("bucket", "probe_block", "target_block")
-    return dealt.applyInArrow(lambda block: link_block(block, similarity.threshold), LINKS)
+    A member is a target in one block, which meets every block of probes, and the other way round if it is a probe.
+    """
+    roles = F.when(F.col("component") == F.col("heaviest"), F.lit([False])).otherwise(F.lit([False, True]))
+    placed = members.join(texts, "id").withColumn("is_probe", F.explode(roles))
+    dealt = placed.selectExpr("*", "explode(sequence(0, if(is_probe, target_blocks, probe_blocks) - 1)) AS other")
+    blocks = dealt.selectExpr(
+        "circle",
+        "if(is_probe, pmod(xxhash64(id), probe_blocks), other) AS probe_block",
+        "if(is_probe, other, pmod(xxhash64(id), target_blocks)) AS target_block",
+        "is_probe",
+        "component",
+        "text",
+    ).groupBy("circle", "probe_block", "target_block")
+    words, threshold = similarity.shingle_words, similarity.threshold
+    return materialize(blocks.applyInArrow(lambda block: link_block(block, words, threshold), LINKS))
+
+
+def _count() -> Column:
+    return F.count("*").alias("count")

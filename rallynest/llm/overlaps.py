@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from rallynest.llm.arrays import GOLDEN, bounds_of, expand, lists
+from rallynest.llm.arrays import GOLDEN, bounded_slices, bounds_of, expand, lists
 from rallynest.llm.words import Words
 
 LINKS = "src bigint, dst bigint"
@@ -25,23 +25,26 @@ def token_sets(texts: pa.Array, shingle_words: int) -> dict:
     return {"tokens": lists(tokens.view(np.int64), bounds_of(bags.counts)[bags.bounds])}
 
 
-def similar_pairs(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs ``src, dst`` whose ``src_tokens`` and ``dst_tokens`` are similar enough."""
+def similar_pairs(batches: Iterable[pa.RecordBatch], shingle_words: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs ``src, dst`` whose ``src_text`` and ``dst_text`` are similar enough."""
+
+    def is_similar(left: pa.ListScalar, right: pa.ListScalar) -> bool:
+        both = np.sort(np.concatenate([left.values.to_numpy(), right.values.to_numpy()]))
+        shared = np.count_nonzero(both[1:] == both[:-1])
+        return shared / (len(both) - shared) >= threshold
+
     for batch in batches:
-        similar = np.zeros(batch.num_rows, bool)
-        for row, pair in enumerate(zip(batch["src_tokens"], batch["dst_tokens"])):
-            both = np.sort(np.concatenate([side.values.to_numpy() for side in pair]))
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            similar[row] = shared / (len(both) - shared) >= threshold
-        yield batch.select(["src", "dst"]).filter(similar)
+        for rows in bounded_slices(batch["src_text"]):
+            sides = (token_sets(batch[side][rows], shingle_words)["tokens"] for side in ("src_text", "dst_text"))
+            yield batch[rows].select(["src", "dst"]).filter(list(map(is_similar, *sides)))
 
 
-def link_block(block: pa.Table, threshold: float) -> pa.Table:
-    """Compare each row that ``is_probe`` with the other rows of a block, and link the components that they join.
+def link_block(block: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
+    """Compare each ``text`` that ``is_probe`` with the others of a block, and link the components that they join.
 
     Only links that join something new are returned, so there are fewer than there are components.
     """
-    sets = block["tokens"].combine_chunks()
+    sets = token_sets(block["text"].combine_chunks(), shingle_words)["tokens"]
     tokens = sets.flatten().dictionary_encode()
     numbers, sizes = tokens.indices.to_numpy(), sets.value_lengths().to_numpy()
     bounds, is_probe = bounds_of(sizes), block["is_probe"].to_numpy()
