@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,8 @@ MOST_REMEMBERED_BYTES = 64 << 20
 
 # Bytes with which no kind of white space begins in UTF-8.
 VISIBLE_LEADS = {*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {0xE1, 0xE2, 0xE3}
+# Where a text may be cut, given two consecutive bytes.
+BEFORE_BOTH, BETWEEN = 1, 2
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048, end_id: int = 1) -> DataFrame:
@@ -48,7 +51,7 @@ class Encoder:
 
     def __init__(self, definition: str, window: int, end_id: int):
         self.definition, self.window, self.end_id = definition, window, end_id
-        self.begins_word = _safe_word_leads(json.loads(definition))
+        self.cuts_by_pair = _safe_cuts(json.loads(definition))
         self.tokenizer = None
         self._forget()
 
@@ -69,9 +72,11 @@ class Encoder:
     def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the borders between texts."""
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        allowed = self.cuts_by_pair.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[spaces[self.begins_word[data[spaces + 1]]]] = True
+        is_cut[:-2] = allowed & BEFORE_BOTH > 0
+        is_cut[1:-1] |= allowed & BETWEEN > 0
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
         ids, borders = flat_bytes(self._recall(words.dictionary).take(words.indices))
@@ -99,17 +104,23 @@ class Encoder:
         return binaries(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)))
 
 
-def _safe_word_leads(definition: dict) -> np.ndarray:
-    """Mark the bytes that, after a space, begin a word which the tokenizer encodes regardless of what came before.
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """Tell for each two bytes where a text may be cut so that its parts give the same ids as the whole.
 
-    A byte-level tokenizer starts afresh at a space before a visible character. Of other kinds nothing is assumed, so
-    they get whole texts.
+    A byte-level tokenizer starts afresh at the last white space before a visible character, again at that character
+    unless the white space is a plain space, and at punctuation after a letter. Added tokens are never cut.
+    Of other kinds of tokenizer nothing is assumed, so they get whole texts.
     """
-    splitter = definition["pre_tokenizer"] or {}
-    added = definition["added_tokens"]
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    spellings = [token["content"].encode() for token in added]
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    plain_added = all(" " not in token["content"] and not token["rstrip"] for token in added)
-    safe = np.zeros(256, bool)
-    if byte_level and plain_added and not definition["normalizer"] and not definition["model"].get("dropout"):
-        safe[list(VISIBLE_LEADS - {token["content"].encode()[0] for token in added})] = True
-    return safe
+    rewrites = splitter.get("add_prefix_space") or definition["normalizer"] or definition["model"].get("dropout")
+    looks_around = any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+    cuts = np.zeros((256, 256), np.uint8)
+    if byte_level and not rewrites and not looks_around and all(text.split() == [text] for text in spellings):
+        visible = list(VISIBLE_LEADS - {text[0] for text in spellings})
+        cuts[ord(" "), visible] = BEFORE_BOTH
+        cuts[ord("\n"), visible] = BEFORE_BOTH | BETWEEN
+        marks = set(string.punctuation.encode()).difference(*spellings)
+        cuts[np.ix_(list(string.ascii_letters.encode()), list(marks))] = BETWEEN
+    return cuts
