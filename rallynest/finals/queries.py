@@ -11,8 +11,8 @@ from rallynest.sources.tables import read_table
 
 
 def read_circuit(spark: SparkSession, data_dir: str) -> Graph:
-    """Open all players and matches of the circuit as one graph."""
-    return Graph(read_table(spark, data_dir, FINALS_PLAYERS).select("id", "name"), all_matches(spark, data_dir))
+    """Open all players and matches of the circuit as one graph. A ``country`` that is not given is null."""
+    return Graph(FINALS_PLAYERS.complete(read_table(spark, data_dir, FINALS_PLAYERS)), all_matches(spark, data_dir))
 
 
 def all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.champion(total_points(spark, data_dir))
 
 
+def country_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries by their players' points, each with its record, its titles and its best player."""
+    return reports.country_standings(read_circuit(spark, data_dir))
+
+
 def repeat_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs in which one player beat the other more than once."""
     return reports.repeat_pairings(all_matches(spark, data_dir))

@@ -16,7 +16,7 @@ from rallynest.functions.text import match_sentence
 from rallynest.graph import Graph, connected_components, pagerank
 from rallynest.graph.leaders import top_by_pagerank, top_of_each_group
 from rallynest.operators.joins import lookup
-from rallynest.operators.ranking import first_per_key
+from rallynest.operators.ranking import first_per_key, number_rows
 
 GROUP_STAGES = ("G1", "G2")
 FINAL = "F"
@@ -68,6 +68,31 @@ def champion(totals: DataFrame) -> DataFrame:
     return totals.orderBy(F.desc("total_points"), "id").limit(1)
 
 
+def country_standings(circuit: Graph) -> DataFrame:
+    """Rank each ``country`` of the vertices by its players' points, with their record, titles and best player.
+
+    Null is a country too, and comes last on a tie. A win or loss of an unknown player counts for no country.
+    """
+    ends = circuit.edges.selectExpr("stack(2, src, true, dst, false) AS (id, won)", "points", "match_type")
+    won = F.col("won")
+    tallies = {
+        "wins": F.count_if(won),
+        "losses": F.count_if(~won),
+        "total_points": F.sum(F.when(won, F.col("points"))),
+        "titles": F.count_if(won & (F.col("match_type") == FINAL)),
+    }
+    records = ends.groupBy("id").agg(*(tally.alias(name) for name, tally in tallies.items()))
+    players = circuit.vertices.select("id", "name", "country").join(records, "id", "left").fillna(0, list(tallies))
+    countries = players.groupBy("country").agg(
+        F.count("*").alias("players"),
+        *(F.sum(name).alias(name) for name in tallies),
+        F.min(F.struct(-F.col("total_points"), "id", "name")).alias("leader"),
+    )
+    return number_rows(countries, [F.desc("total_points"), F.asc_nulls_last("country")]).selectExpr(
+        "country", "int(place) AS place", "players", *tallies, "leader.id AS leader_id", "leader.name AS leader_name"
+    )
+
+
 def repeat_pairings(matches: DataFrame) -> DataFrame:
     """Find the pairs in which ``src`` beat ``dst`` more than once. See `head_to_head` for meetings either way."""
     return matches.groupBy("src", "dst").agg(F.count("*").alias("matches")).where("matches > 1")

@@ -34,6 +34,22 @@ ORDER BY total_points DESC, id
 
 CHAMPION = f"{TOTAL_POINTS} LIMIT 1"
 
+COUNTRY_STANDINGS = """
+WITH records AS (
+    SELECT *, (SELECT count(*) FROM finals_matches WHERE src = id) AS won,
+           (SELECT count(*) FROM finals_matches WHERE dst = id) AS lost,
+           (SELECT coalesce(sum(points), 0) FROM finals_matches WHERE src = id) AS earned,
+           (SELECT count(*) FROM finals_matches WHERE src = id AND match_type = 'F') AS finals_won
+    FROM finals_players
+)
+SELECT country, row_number() OVER (ORDER BY sum(earned) DESC, country NULLS LAST)::INTEGER AS place,
+       count(*) AS players, sum(won)::BIGINT AS wins, sum(lost)::BIGINT AS losses,
+       sum(earned)::BIGINT AS total_points, sum(finals_won)::BIGINT AS titles,
+       first(id ORDER BY earned DESC, id) AS leader_id, first(name ORDER BY earned DESC, id) AS leader_name
+FROM records
+GROUP BY country
+"""
+
 REPEAT_PAIRINGS = "SELECT src, dst, count(*) AS matches FROM finals_matches GROUP BY ALL HAVING count(*) > 1"
 
 HEAD_TO_HEAD = """

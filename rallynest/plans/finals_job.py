@@ -19,7 +19,7 @@ def run_finals_job(
 
     Clear ``multiline`` if every CSV record is one line, so that several tasks can share a file.
     """
-    players = read_table(spark, inputs, FINALS_PLAYERS, multiline).select("id", "name")
+    players = FINALS_PLAYERS.complete(read_table(spark, inputs, FINALS_PLAYERS, multiline))
     circuit = Graph(players, read_table(spark, inputs, FINALS_MATCHES, multiline))
     stored = store_all(
         spark,
@@ -31,6 +31,7 @@ def run_finals_job(
             "group_standings": reports.group_standings(circuit),
             "stage_winners": lambda: reports.stage_winners(circuit),
             "total_points": reports.total_points(circuit),
+            "country_standings": lambda: reports.country_standings(circuit),
             "repeat_pairings": reports.repeat_pairings(circuit.edges),
             "win_loss_sets": reports.win_loss_sets(circuit),
         },
@@ -39,9 +40,9 @@ def run_finals_job(
     champion = reports.champion(stored["total_points"])
     summary = (
         stored["total_points"]
-        .join(circuit.records().drop("name"), "id")
+        .join(circuit.records().drop("name", "country"), "id")
         .withColumn("is_champion", F.col("id") == champion.select("id").scalar())
-        .join(stored["strength"].drop("name"), "id")
+        .join(stored["strength"].drop("name", "country"), "id")
     )
     derived = {"champion": champion, "strongest_players": reports.strongest_players(stored["strength"])}
     return stored | store_all(spark, output_dir, {**derived, "player_summary": summary})
