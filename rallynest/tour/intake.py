@@ -14,7 +14,7 @@ from rallynest.operators.profiling import census
 from rallynest.sources.csv_files import read_csv
 from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS, TOURNAMENTS, TableSpec, require_columns
 from rallynest.sources.scratch import reusable
-from rallynest.sources.store import store_all
+from rallynest.sources.store import StoredTable, store_all
 from rallynest.sources.tables import locate
 
 TOUR_TABLES = (PLAYER_OVERVIEWS, TOURNAMENTS, MATCH_SCORES)
@@ -32,6 +32,14 @@ def load_csv_files(spark: SparkSession, csv_dir: str, output_dir: str, multiline
     return reduce(DataFrame.unionByName, reports)
 
 
+def import_results(spark: SparkSession, export: str, output_dir: str) -> DataFrame:
+    """Replace a typed table with a CSV export of match results that has one record per line, and return it.
+
+    However large a file is, many tasks share it. A header that lacks a declared column is an error.
+    """
+    return StoredTable(spark, output_dir).replace(_read_whole(spark, export, MATCH_SCORES, multiline=False))
+
+
 def check_ends(scores: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``winner_state`` and ``loser_state`` to raw results: 'ok', 'missing' for a null id, or 'unknown'."""
     require_columns(scores.columns, ["winner_id", "loser_id"], MATCH_SCORES.name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rallynest.graph import Graph, connected_components, converged_pagerank, store_subgraph
 from rallynest.graph.leaders import top_by_wins
-from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS
+from rallynest.sources.schemas import MATCH_SCORES, PLAYER_OVERVIEWS, TOURNAMENTS
 from rallynest.sources.scratch import scratch_folder
 from rallynest.sources.store import StoredTable
 from rallynest.sources.tables import read_table
@@ -73,6 +73,11 @@ def tournament_results(spark: SparkSession, data_dir: str, focus: Focus = DEFAUL
     return results.tournament_results(Tour(spark, data_dir), focus.showcase, focus.year)
 
 
+def title_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edition's champion by the corrected results, checked against the title holder in the calendar."""
+    return results.audit_titles(read_table(spark, data_dir, MATCH_SCORES), read_table(spark, data_dir, TOURNAMENTS))
+
+
 def results_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the named results of every edition, one folder per season, and return the archive."""
     return results.refresh_archive(Tour(spark, data_dir), output_dir or scratch_folder(spark))

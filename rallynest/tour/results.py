@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallynest.graph import Graph
-from rallynest.operators.ranking import sort_rows
+from rallynest.operators.ranking import first_per_key, sort_rows
+from rallynest.sources.schemas import MATCH_SCORES, TOURNAMENTS, require_columns
 from rallynest.sources.scratch import reusable
 from rallynest.sources.store import YearlyTable
 from rallynest.tour.tables import Tour, attach_editions
 
+FINAL_ROUND = "Finals"
 ARCHIVE_SCHEMA = (
     "tourn_id bigint, year int, tournament string, match_id bigint, round string, round_order int, "
     "winner string, loser string, score string"
@@ -38,6 +40,35 @@ def tournament_results(tour: Tour, name: str, year: int) -> DataFrame:
     return sort_rows(named.select("year", "round", "round_order", "winner", "loser", "score"), ["round_order"])
 
 
+def audit_titles(scores: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Name each edition's champion from the raw results, and give the ``status`` of the calendar's title holder.
+
+    A match counts as it was last corrected. With one winner of the edition's 'Finals', the calendar is 'confirmed',
+    'contradicted' or silent ('results_only'). Several winners are 'ambiguous'; none leaves 'calendar_only' or
+    'no_title'.
+    """
+    require_columns(scores.columns, ["match_id", "season", "loaded_at"], MATCH_SCORES.name)
+    require_columns(calendar.columns, ["winner_id"], TOURNAMENTS.name)
+    finals = first_per_key(scores, ["match_id"], [F.desc("loaded_at")]).where(F.col("tourn_round") == FINAL_ROUND)
+    winners = finals.groupBy("tourn_id", F.col("season").alias("year")).agg(
+        F.count("*").alias("finals"), F.min("winner_id").alias("first"), F.max("winner_id").alias("last")
+    )
+    editions = calendar.selectExpr(
+        "tourn_id", "tourn_start_year AS year", "tourn_name AS tournament", "winner_id AS calendar_winner_id"
+    )
+    printed, winner = F.col("calendar_winner_id"), F.when(F.col("first") == F.col("last"), F.col("first"))
+    status = (
+        F.when(F.col("first") != F.col("last"), "ambiguous")
+        .when(winner == printed, "confirmed")
+        .when(winner != printed, "contradicted")
+        .when(winner.isNotNull(), "results_only")
+        .when(printed.isNotNull(), "calendar_only")
+        .otherwise("no_title")
+    )
+    audited = editions.join(winners, ["tourn_id", "year"], "left").fillna(0, ["finals"])
+    return audited.select(*editions.columns, "finals", winner.alias("result_winner_id"), status.alias("status"))
+
+
 def results_archive(spark: SparkSession, path: str) -> YearlyTable:
     """Open the archive of named results, which is read and refreshed one season at a time."""
     return YearlyTable(spark, path, "year", ARCHIVE_SCHEMA)

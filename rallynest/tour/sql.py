@@ -100,6 +100,23 @@ WHERE tournament = 'Quillmark Open' AND year = 2020
 ORDER BY round_order NULLS FIRST
 """
 
+TITLE_AUDIT = """
+WITH corrected AS (SELECT DISTINCT ON (match_id) * FROM match_scores ORDER BY loaded_at DESC),
+titles AS (
+    SELECT t.tourn_id, tourn_start_year AS year, tourn_name AS tournament, t.winner_id AS calendar_winner_id,
+           count(match_id) AS finals, count(DISTINCT m.winner_id) AS winners, any_value(m.winner_id) AS winner
+    FROM tournaments t
+    LEFT JOIN corrected m ON m.tourn_id = t.tourn_id AND season = tourn_start_year AND tourn_round = 'Finals'
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (winners, winner), if(winners = 1, winner, NULL) AS result_winner_id,
+       CASE WHEN winners > 1 THEN 'ambiguous'
+            WHEN calendar_winner_id IS NULL THEN if(winners = 1, 'results_only', 'no_title')
+            WHEN winners = 0 THEN 'calendar_only'
+            ELSE if(winner = calendar_winner_id, 'confirmed', 'contradicted') END AS status
+FROM titles
+"""
+
 RESULTS_ARCHIVE = f"""
 WITH {TOUR}
 SELECT tourn_id, year, tournament, match_id, round, round_order, w.name AS winner, l.name AS loser, score

@@ -23,6 +23,7 @@ STATEMENTS = {
     finals.stage_winners: finals_sql.STAGE_WINNERS,
     finals.total_points: finals_sql.TOTAL_POINTS,
     finals.champion: finals_sql.CHAMPION,
+    finals.country_standings: finals_sql.COUNTRY_STANDINGS,
     finals.repeat_pairings: finals_sql.REPEAT_PAIRINGS,
     finals.head_to_head: finals_sql.HEAD_TO_HEAD,
     finals.win_loss_sets: finals_sql.WIN_LOSS_SETS,
@@ -40,6 +41,7 @@ STATEMENTS = {
     tour.join_audit: tour_sql.JOIN_AUDIT,
     tour.season_tournaments: tour_sql.SEASON_TOURNAMENTS,
     tour.tournament_results: tour_sql.TOURNAMENT_RESULTS,
+    tour.title_audit: tour_sql.TITLE_AUDIT,
     tour.results_archive: tour_sql.RESULTS_ARCHIVE,
     tour.tournament_rounds: tour_sql.TOURNAMENT_ROUNDS,
     tour.group_stage_subgraph: tour_sql.GROUP_STAGE_SUBGRAPH,
