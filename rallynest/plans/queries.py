@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rallynest.plans.finals_job import run_finals_job
 from rallynest.plans.pricing_job import run_pricing_job
+from rallynest.plans.refresh_job import run_refresh_job
 from rallynest.plans.run_all import run_jobs
 from rallynest.plans.tour_job import run_tour_job
 from rallynest.sources.scratch import scratch_folder
@@ -34,6 +35,11 @@ def price_estimation(spark: SparkSession, data_dir: str, output_dir: str | None
     return run_pricing_job(spark, data_dir, output_dir or scratch_folder(spark))["predictions"]
 
 
+def price_model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the refresh job and return the test errors of the previous and the refreshed model, and which is live."""
+    return run_refresh_job(spark, data_dir, output_dir or scratch_folder(spark))["comparison"]
+
+
 def all_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run or finish all three jobs and return how many rows each read and wrote."""
     return run_jobs(spark, data_dir, output_dir or scratch_folder(spark))
