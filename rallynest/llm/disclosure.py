@@ -22,8 +22,6 @@ SANITISED = "spans array<struct<kind: string, start: int, end: int>>, sanitised_
 
 STEM_CHARACTERS = 3
 SOURCE_SHINGLE_WORDS = 5
-# The length of a UTF-8 character by its first byte.
-CHARACTER_BYTES = np.searchsorted([0x00, 0xC0, 0xE0, 0xF0], np.arange(256), "right")
 
 
 class Terms:
@@ -40,12 +38,8 @@ class Terms:
 
         self.mention_places, self.bounds = np.searchsorted(outside, first), np.searchsorted(outside, words.bounds)
         self.rows, self.starts, self.ends = words.rows[outside], words.starts[outside], words.ends[outside]
-        self.stem_ends = self.starts
-        for _ in range(STEM_CHARACTERS):
-            size = CHARACTER_BYTES.take(words.folded.take(self.stem_ends, mode="clip"))
-            self.stem_ends = np.minimum(self.stem_ends + size, self.ends)
-        stems = ~hash_spans(words.folded, self.starts, self.stem_ends)
-        self.hashes = np.column_stack([hash_spans(words.folded, self.starts, self.ends), stems]).view(np.int64)
+        stems, shortens = words.stems(STEM_CHARACTERS)
+        self.hashes, self.shortens = np.column_stack([words.hashes(), stems])[outside].view(np.int64), shortens[outside]
 
     def per_text(self) -> Bags:
         """Return the different terms of each text."""
@@ -102,7 +96,7 @@ class Sanitiser:
             found = np.flatnonzero(reveals[:, 0])
             rows = terms.rows[found]
             starts, ends = terms.words.to_code_points(rows, terms.starts[found], terms.ends[found]).tolist()
-            has_safe_stem = ~reveals[found, 1] & (terms.stem_ends[found] < terms.ends[found])
+            has_safe_stem = ~reveals[found, 1] & terms.shortens[found]
             for row, start, end, safe in zip(rows, starts, ends, has_safe_stem):
                 stem = strings[row][start : start + STEM_CHARACTERS]
                 edits[row][Span("term", start, end)] = f"{stem}…" if safe else "[TERM]"

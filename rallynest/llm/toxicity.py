@@ -1,4 +1,7 @@
-"""Toxicity as a severity grade, learned by ordinal regression from the words that a text contains."""
+"""Toxicity as a severity grade, learned by ordinal regression from the terms that a text contains.
+
+A term is a word or its stem, through which other forms of a word share its evidence.
+"""
 
 from __future__ import annotations
 
@@ -9,25 +12,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rallynest.llm.arrays import list_rows, lists, rows_of
+from rallynest.llm.arrays import Bags, list_rows, lists, rows_of
 from rallynest.llm.documents import annotate, labelled_sample
 from rallynest.llm.ordinal import fit, grade_probabilities
 from rallynest.llm.words import Words
 
+STEM_CHARACTERS = 4
+
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Hashed ``words`` with one weight each, and the ordered ``thresholds`` between consecutive ``grades``."""
+    """Hashed ``terms`` with one weight each, and the ordered ``thresholds`` between consecutive ``grades``."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
 
     def predict(self, texts: pa.Array) -> dict:
         """Return the columns of `grade_severity` for some texts."""
-        bags = Words(texts).vocabularies()
-        known = pc.index_in(bags.tokens.view(np.int64), pa.array(self.words)).fill_null(-1).to_numpy()
+        bags = _terms(texts)
+        known = pc.index_in(bags.tokens.view(np.int64), pa.array(self.terms)).fill_null(-1).to_numpy()
         scores = np.bincount(rows_of(bags.bounds), np.append(self.weights, 0)[known], len(texts))
         chances = grade_probabilities(scores, self.thresholds)
         return {
@@ -38,36 +43,42 @@ class SeverityModel:
 
 
 def fit_severity(
-    docs: DataFrame, labels: DataFrame, grade: str = "severity", most_examples: int = 10_000, sparsity: float = 0.9
+    docs: DataFrame, labels: DataFrame, grade: str = "severity", most_examples: int = 10_000, sparsity: float = 0.5
 ) -> SeverityModel:
     """Learn the integer column ``grade`` of ``labels``, in which higher is worse, from the documents of its ``doc_id``.
 
-    ``most_examples`` bounds the labelled documents whose sets of words are collected for fitting, and with them the
-    model. A higher ``sparsity`` keeps fewer words. Null ids and grades are skipped, and a repeated id counts once
+    ``most_examples`` bounds the labelled documents whose sets of terms are collected for fitting, and with them the
+    model. A higher ``sparsity`` keeps fewer terms. Null ids and grades are skipped, and a repeated id counts once
     with its worst grade. With only one grade the model always predicts it; with no labels it predicts 0.
     """
-    sample = annotate(labelled_sample(docs, labels, grade, most_examples), _word_sets, "words array<bigint>")
-    examples = sample.select("doc_id", "label", "words").toArrow().sort_by("doc_id")
+    sample = annotate(labelled_sample(docs, labels, grade, most_examples), _term_sets, "terms array<bigint>")
+    examples = sample.select("doc_id", "label", "terms").toArrow().sort_by("doc_id")
     grades, ranks = np.unique(examples["label"].to_numpy().astype(np.int32), return_inverse=True)
     if len(grades) < 2:
         only_grade = grades if len(grades) else np.zeros(1, np.int32)
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), only_grade)
-    word_sets = examples["words"].combine_chunks()
-    words = word_sets.flatten().dictionary_encode()
-    chosen, weights, thresholds = fit(list_rows(word_sets), words.indices.to_numpy(), ranks, sparsity)
-    return SeverityModel(words.dictionary.to_numpy()[chosen], weights, thresholds, grades)
+    term_sets = examples["terms"].combine_chunks()
+    terms = term_sets.flatten().dictionary_encode()
+    chosen, weights, thresholds = fit(list_rows(term_sets), terms.indices.to_numpy(), ranks, sparsity)
+    return SeverityModel(terms.dictionary.to_numpy()[chosen], weights, thresholds, grades)
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add ``expected_severity``, the median ``grade`` and the ``grade_probabilities``, lowest grade first.
 
-    Whole texts are read, and a word counts once however often it occurs, so that length does not dilute an insult.
-    A null or empty text scores like one without any weighted word. Every row is kept, with its other columns unless
+    Whole texts are read, and a term counts once however often it occurs, so that length does not dilute an insult.
+    A null or empty text scores like one without any weighted term. Every row is kept, with its other columns unless
     a result has their name. Nothing is shuffled.
     """
     return annotate(docs, model.predict, "expected_severity double, grade int, grade_probabilities array<double>")
 
 
-def _word_sets(texts: pa.Array) -> dict:
-    bags = Words(texts).vocabularies()
-    return {"words": lists(bags.tokens.view(np.int64), bags.bounds)}
+def _terms(texts: pa.Array) -> Bags:
+    words = Words(texts)
+    stems, _ = words.stems(STEM_CHARACTERS)
+    return Bags.of(np.column_stack([words.hashes(), stems]).ravel(), 2 * words.bounds)
+
+
+def _term_sets(texts: pa.Array) -> dict:
+    bags = _terms(texts)
+    return {"terms": lists(bags.tokens.view(np.int64), bags.bounds)}

@@ -12,6 +12,8 @@ from rallynest.llm.arrays import GOLDEN, Bags, flat_bytes, hash_spans, mix, rows
 
 SPACE = ord(" ")
 FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
+# The length of a UTF-8 character by its first byte.
+CHARACTER_BYTES = np.searchsorted([0x00, 0xC0, 0xE0, 0xF0], np.arange(256), "right")
 
 
 class Words:
@@ -37,6 +39,13 @@ class Words:
         """Hash each word to 64 bits."""
         return hash_spans(self.folded, self.starts, self.ends)
 
+    def stems(self, characters: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash the first ``characters`` of each word, unlike any whole word, and tell whether the word is longer."""
+        ends = self.starts
+        for _ in range(characters):
+            ends = np.minimum(ends + CHARACTER_BYTES.take(self.folded.take(ends, mode="clip")), self.ends)
+        return ~hash_spans(self.folded, self.starts, ends), ends < self.ends
+
     def vocabularies(self) -> Bags:
         """Count each text's hashed words."""
         return Bags.of(self.hashes(), self.bounds)

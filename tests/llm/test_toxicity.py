@@ -53,6 +53,13 @@ def test_an_insult_at_the_end_of_a_very_long_text_counts_and_odd_texts_are_harml
     assert by_id(graded, "grade") == [5] + [0] * (1 + len(ODD_TEXTS))
 
 
+def test_a_form_of_an_insult_that_was_never_labelled_is_known_by_its_stem(spark):
+    texts = [f"{prose(seed, 30)} {f'grüm{seed}' * (seed % 2)}" for seed in range(62)]
+    labels = literal_table(spark, [(seed, seed % 2) for seed in range(60)], GRADES)
+    docs = documents(spark, texts)
+    assert by_id(grade_severity(docs, fit_severity(docs, labels)), "grade")[60:] == [0, 1]
+
+
 def test_any_table_can_be_graded(spark, model):
     assert_adds_columns_to_any_table(partial(grade_severity, model=model), documents(spark, ODD_TEXTS))
 
