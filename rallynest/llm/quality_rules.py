@@ -88,9 +88,10 @@ def calibrate(
 
     If those are a random sample, then with probability ``confidence`` no stratum loses more than ``most_rejected`` of
     its good documents, those with a ``label`` above 0, to all its rules together. Of the cutoffs that guarantee this,
-    each rule takes the one with the fewest errors on the holdout, halfway to the next score seen. A rule that would do
-    no good, or for which the stratum has too few good labels, gets no row. The result also has ``good_labels`` in the
-    stratum, and the ``good_rejected`` and ``bad_rejected`` of the holdout.
+    each rule takes the one with the fewest errors on the holdout, halfway to the next score seen. It earns nothing for
+    bad documents that an earlier rule rejects anyway. A rule that would do no good, or for which the stratum has too
+    few good labels, gets no row. The result also has ``good_labels`` in the stratum, and the holdout's
+    ``good_rejected`` and further ``bad_rejected`` by the rule.
 
     Null is a stratum like any other. Null ids and labels are skipped. An id that is repeated counts once in a
     stratum, with its best label and its worst scores.
@@ -103,31 +104,13 @@ def calibrate(
         .groupBy("doc_id", F.struct(F.col(stratum).alias("stratum")).alias("key"))
         .agg(F.array(*(F.max(_level(rule)) for rule in RULES)).alias("levels"))
     )
-    histogram = materialize(
-        scores.join(known, "doc_id")
-        .select("key", "is_good", F.posexplode("levels").alias("rule", "level"))
-        .groupBy("key", "rule", "level")
-        .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
-    )
-    strata = histogram.where("rule = 0 AND good > 0").groupBy("key").agg(F.sum("good").alias("good_labels"))
-    allowed = allowances(strata, most_rejected, (1 - confidence) / max(strata.count(), 1))
+    holdout = materialize(scores.join(known, "doc_id").drop("doc_id"))
+    strata = holdout.where("is_good").groupBy("key").agg(F.count("*").alias("good_labels"))
+    allowed = materialize(allowances(strata, most_rejected, (1 - confidence) / max(strata.count(), 1)))
 
-    worst_first = Window.partitionBy("key", "rule").orderBy(F.desc("level"))
-    worse = worst_first.rowsBetween(Window.unboundedPreceding, -1)
-    candidates = histogram.join(allowed, "key").withColumns(
-        {
-            "good_rejected": F.sum("good").over(worse),
-            "bad_rejected": F.sum("bad").over(worse),
-            "cutoff": F.floor((F.col("level") + F.lag("level").over(worst_first)) / 2) / LEVELS,
-        }
-    )
-    share = F.ceil((F.col("allowance") - F.col("rule")) / len(RULES))
-    gain = F.col("bad_rejected") - F.col("good_rejected")
-    best = F.max(F.struct(gain, "cutoff", "good_rejected", "bad_rejected")).alias("best")
-    chosen = candidates.where((F.col("good_rejected") < share) & (gain > 0)).groupBy("key", "rule", "good_labels")
-    name = F.get(F.array(*map(F.lit, RULES)), "rule").alias("rule")
-    columns = ["key.stratum", name, "best.cutoff", "good_labels", "best.good_rejected", "best.bad_rejected"]
-    return materialize(chosen.agg(best).select(*columns))
+    marked = attach(holdout, F.col("key"), _limits(_best_cutoffs(holdout, allowed, F.lit(True))), "limits")
+    breaches = (F.when(F.col("levels")[number] > F.col("limits")[rule], number) for number, rule in enumerate(RULES))
+    return _best_cutoffs(marked, allowed, F.col("rule") <= F.coalesce(*breaches, F.col("rule")))
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -137,12 +120,11 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang")
     every score in a stratum without cutoffs. Every row is returned, with its other columns unless a result has their
     name.
     """
-    limits = (F.max(F.when(F.col("rule") == rule, F.round(F.col("cutoff") * LEVELS))).alias(rule) for rule in RULES)
-    by_stratum = cutoffs.groupBy(F.struct("stratum").alias("key")).agg(*limits)
     name = unused_name(measured)
     failed = F.array_compact(F.array(*(F.when(_level(rule) > F.col(name)[rule], rule) for rule in RULES)))
     verdict = {"failed_rules": failed, "kept": ~F.col("base_failed") & (F.size(failed) == 0)}
-    return attach(measured, F.struct(F.col(stratum).alias("stratum")), by_stratum, name).withColumns(verdict).drop(name)
+    key = F.struct(F.col(stratum).alias("stratum"))
+    return attach(measured, key, _limits(cutoffs), name).withColumns(verdict).drop(name)
 
 
 def allowances(strata: DataFrame, rate: float, error: float) -> DataFrame:
@@ -166,6 +148,37 @@ def allowances(strata: DataFrame, rate: float, error: float) -> DataFrame:
     )
 
 
+def _best_cutoffs(holdout: DataFrame, allowed: DataFrame, earns: Column) -> DataFrame:
+    """Choose each rule's best cutoff within its share of the allowance. A bad document counts where it ``earns``."""
+    histogram = (
+        holdout.select("*", F.posexplode("levels").alias("rule", "level"))
+        .groupBy("key", "rule", "level")
+        .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good") & earns).alias("bad"))
+    )
+    worst_first = Window.partitionBy("key", "rule").orderBy(F.desc("level"))
+    worse = worst_first.rowsBetween(Window.unboundedPreceding, -1)
+    candidates = histogram.join(allowed, "key").withColumns(
+        {
+            "good_rejected": F.sum("good").over(worse),
+            "bad_rejected": F.sum("bad").over(worse),
+            "cutoff": F.floor((F.col("level") + F.lag("level").over(worst_first)) / 2) / LEVELS,
+        }
+    )
+    share = F.ceil((F.col("allowance") - F.col("rule")) / len(RULES))
+    gain = F.col("bad_rejected") - F.col("good_rejected")
+    best = F.max(F.struct(gain, "cutoff", "good_rejected", "bad_rejected")).alias("best")
+    chosen = candidates.where((F.col("good_rejected") < share) & (gain > 0)).groupBy("key", "rule", "good_labels")
+    name = F.get(F.array(*map(F.lit, RULES)), "rule").alias("rule")
+    columns = ["key.stratum", name, "best.cutoff", "good_labels", "best.good_rejected", "best.bad_rejected"]
+    return materialize(chosen.agg(best).select(*columns))
+
+
+def _limits(cutoffs: DataFrame) -> DataFrame:
+    """Turn cutoffs into one row for each stratum's ``key``, with the highest level that passes each rule."""
+    limits = (F.max(F.when(F.col("rule") == rule, F.round(F.col("cutoff") * LEVELS))).alias(rule) for rule in RULES)
+    return cutoffs.groupBy(F.struct("stratum").alias("key")).agg(*limits)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once, however often and in whatever loop ``use`` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -78,6 +78,13 @@ def test_each_stratum_gets_the_cutoff_that_its_own_labels_can_vouch_for(at_scale
     assert verdicts == [(True, []), (False, ["symbols"]), (True, []), (False, ["symbols"]), (True, []), (True, [])]
 
 
+def test_a_rule_earns_nothing_for_what_an_earlier_one_rejects(spark):
+    table = holdout(spark, [("en", 0, 1)] * 500 + [("en", 600, 0)] * 20 + [("en", 0, 0)] * 3)
+    for shouting, rules in [("n_symbols > 0", {"symbols": 20}), ("quality = 0", {"symbols": 20, "capitals": 3})]:
+        measured = table.withColumn("n_capitals", F.expr(f"if({shouting} OR doc_id = 0, 900, 0)"))
+        assert dict(calibrate(measured, table).select("rule", "bad_rejected").collect()) == rules
+
+
 def test_any_table_can_be_judged_even_without_labels(spark):
     def judge(docs):
         measured = measure(docs)
