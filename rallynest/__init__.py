@@ -1,3 +1,3 @@
-"""Match-graph analytics and rental price modelling on Apache Spark."""
+"""Match-graph analytics, rental price modelling and training-corpus preparation on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
