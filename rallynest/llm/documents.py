@@ -80,13 +80,13 @@ def annotate(
     return with_fields(docs, F.arrow_udf(run, layout).asNondeterministic()(arguments))
 
 
-def attach(docs: DataFrame, key: Column, table: DataFrame, name: str, like: DataFrame | None = None) -> DataFrame:
+def attach(docs: DataFrame, key: Column, table: DataFrame, name: str, **hints: DataFrame) -> DataFrame:
     """Add, as the struct ``name``, the row of ``table`` with each document's ``key``; its fields are null if none.
 
-    Hot keys are split as in `lookup`, which finds them in the ``key`` column of ``like`` if given.
+    Hot keys are split as in `lookup`, to which ``hints`` can pass tables with a ``key`` as ``like`` or ``counts``.
     """
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    found = lookup(keyed, table, ["key"], "left", like)
+    found = lookup(keyed, table, ["key"], "left", **hints)
     return found.select("row.*", F.struct(*table.drop("key").columns).alias(name))
 
 

@@ -51,7 +51,7 @@ def judge_quality(
 
     A document without a host has only the corpus to go by, and one without a path only its host. A text that is null
     or has no words scores 0. Every row is kept and counted, with its other columns unless a result has their name.
-    Texts are scored twice, so that only sums by site are stored.
+    Texts are scored twice, so that only sums by site are stored, and are never shuffled unless the caller keeps them.
     """
     site = F.struct(host.alias("host"), path.alias("path"))
     scored = score_texts(docs.select(site.alias("key"), "text"), model)
@@ -75,7 +75,8 @@ def judge_quality(
         "quality_score": quality,
         "keep": quality >= least_quality,
     }
-    return score_texts(attach(docs, site, sites, name), model).withColumns(results).drop(name)
+    placed = attach(score_texts(docs, model), site, sites, name, counts=paths.withColumnRenamed("docs", "count"))
+    return placed.withColumns(results).drop(name)
 
 
 def drop_poor(docs: DataFrame, model: QualityModel, host: Column, path: Column, **options) -> DataFrame:
