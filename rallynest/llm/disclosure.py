@@ -22,6 +22,7 @@ SANITISED = "spans array<struct<kind: string, start: int, end: int>>, sanitised_
 
 STEM_CHARACTERS = 3
 SOURCE_SHINGLE_WORDS = 5
+TERMS_PER_SUM = 2_000_000
 
 
 class Terms:
@@ -53,21 +54,21 @@ class Terms:
 
 
 def count_terms(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``text`` into `COUNTS`, with the counts of single terms summed over each batch."""
-    layout = pa.schema([(name, pa.int64()) for name in ("entity", "term", "source", "docs")])
-    for batch in batches:
-        tables, seen = [layout.empty_table(), pa.table({"docs": [batch.num_rows]})], [np.zeros(0, np.int64)]
-        for rows in bounded_slices(batch["text"]):
-            texts = batch["text"][rows]
-            strings = texts.to_pylist()
-            identifiers = [find_identifiers(text) for text in strings]
-            terms = Terms(texts, identifiers)
-            seen.append(terms.per_text().tokens)
-            if names := [canonical(text, span) for text, spans in zip(strings, identifiers) for span in spans]:
-                tables += _entity_counts(texts, terms, names, reach)
-        term, docs = np.unique(np.concatenate(seen), return_counts=True)
-        counts = pa.concat_tables([*tables, pa.table({"term": term, "docs": docs})], promote_options="default")
-        yield from counts.combine_chunks().to_batches(max_chunksize=1 << 16)
+    """Turn batches of ``text`` into `COUNTS`. Those of single terms are summed over a bounded stretch of texts."""
+    tables, seen = [], []
+    for texts in (batch["text"][rows] for batch in batches for rows in bounded_slices(batch["text"])):
+        strings = texts.to_pylist()
+        identifiers = [find_identifiers(text) for text in strings]
+        terms = Terms(texts, identifiers)
+        seen.append(terms.per_text().tokens)
+        tables.append(pa.table({"docs": [len(texts)]}))
+        if names := [canonical(text, span) for text, spans in zip(strings, identifiers) for span in spans]:
+            tables += _entity_counts(texts, terms, names, reach)
+        if sum(map(len, seen + tables)) >= TERMS_PER_SUM:
+            yield from _summed(tables, seen)
+            tables, seen = [], []
+    if seen:
+        yield from _summed(tables, seen)
 
 
 def term_sets(texts: pa.Array, everywhere: bool) -> dict:
@@ -103,6 +104,14 @@ class Sanitiser:
         return {"spans": [list(spans) for spans in edits], "sanitised_text": list(map(_rewrite, strings, edits))}
 
 
+def _summed(tables: list[pa.Table], seen: list[np.ndarray]) -> list[pa.RecordBatch]:
+    """Put partial counts, and the number of times that each term was ``seen``, into the layout of `COUNTS`."""
+    layout = pa.schema([(name, pa.int64()) for name in ("entity", "term", "source", "docs")]).empty_table()
+    term, docs = np.unique(np.concatenate(seen), return_counts=True)
+    counts = pa.concat_tables([layout, *tables, pa.table({"term": term, "docs": docs})], promote_options="default")
+    return counts.to_batches(max_chunksize=1 << 16)
+
+
 def _entity_counts(texts: pa.Array, terms: Terms, names: list[str], reach: int) -> list[pa.Table]:
     """Count each entity, and each term near it, once per text. Near copies mostly agree in their ``source``."""
     entity = np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in names], np.uint64).view(np.int64)

@@ -19,6 +19,8 @@ from rallynest.llm.arrays import SLICE_BYTES, bounded_slices
 from rallynest.operators.joins import lookup
 
 KEY_BYTES = 16
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 # Takes a slice of texts and the same slice of any further inputs, and returns an array or list for each result.
 Kernel = Callable[..., Mapping[str, object]]
@@ -65,6 +67,7 @@ def annotate(
 
     ``text`` is `whole_text` by default. Each task has its own copy of ``kernel``, which may build and keep state.
     """
+    _keep_batches_small(docs)
     arguments = F.struct(whole_text() if text is None else text, *inputs)
     layout = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(layout))
@@ -80,6 +83,12 @@ def annotate(
     return with_fields(docs, F.arrow_udf(run, layout).asNondeterministic()(arguments))
 
 
+def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """Like ``mapInArrow``, for rows that hold whole texts."""
+    _keep_batches_small(rows)
+    return rows.mapInArrow(work, schema)
+
+
 def attach(docs: DataFrame, key: Column, table: DataFrame, name: str, **hints: DataFrame) -> DataFrame:
     """Add, as the struct ``name``, the row of ``table`` with each document's ``key``; its fields are null if none.
 
@@ -100,3 +109,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most_exampl
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+
+
+def _keep_batches_small(rows: DataFrame) -> None:
+    """Limit the session's Arrow batches unless it has chosen a size. Both the JVM and Python hold several at once."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)

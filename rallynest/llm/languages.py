@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallynest.llm.arrays import Bags, bounded_slices, bounds_of, changes, rows_of
-from rallynest.llm.documents import annotate, whole_text
+from rallynest.llm.documents import annotate, map_batches, whole_text
 
 UNDETERMINED = "und"
 SLICE_BYTES = 1 << 18
@@ -65,12 +65,13 @@ class Profiler:
         return (np.bincount(rows, weights, len(texts))[:, None] - 2 * ones).astype(np.int64)
 
     def sum_by_language(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Bundle each batch of ``lang, text`` into one vector per language."""
+        """Bundle a task's ``lang, text`` rows into one vector per language."""
+        sums = defaultdict(int)
         for batch in batches:
-            sums = defaultdict(int)
             for rows in bounded_slices(batch["text"], SLICE_BYTES, SLICE_ROWS):
                 for language, vector in zip(batch["lang"][rows].to_pylist(), self.profiles(batch["text"][rows])):
                     sums[language] += vector
+        if sums:
             yield pa.record_batch({"lang": list(sums), "vector": list(sums.values())})
 
     def _spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +136,7 @@ def fit_languages(docs: DataFrame, profiler: Profiler = Profiler(), most_languag
     examples = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     if (found := examples.select("lang").distinct().count()) > most_languages:
         raise ValueError(f"found {found} languages, more than most_languages={most_languages}")
-    parts = examples.mapInArrow(profiler.sum_by_language, "lang string, vector array<bigint>")
+    parts = map_batches(examples, profiler.sum_by_language, "lang string, vector array<bigint>")
     entries = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     table = entries.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
     sums = table["value"].to_numpy().reshape(-1, profiler.dimensions)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rallynest.graph.components import linked_sets
 from rallynest.llm.arrays import bounds_of, lists
 from rallynest.llm.bag_minhash import band_keys, signatures
-from rallynest.llm.documents import annotate, text_key, whole_text
+from rallynest.llm.documents import annotate, map_batches, text_key, whole_text
 from rallynest.llm.overlaps import LINKS, link_block, similar_pairs, token_sets
 from rallynest.llm.words import Words
 from rallynest.operators.joins import lookup
@@ -166,7 +166,7 @@ def _pivot_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     with_own = possible.join(texts.toDF("src", "src_text"), "src")
     with_both = lookup(with_own, texts.toDF("dst", "dst_text"), ["dst"], like=possible)
     verify = partial(similar_pairs, shingle_words=similarity.shingle_words, threshold=similarity.threshold)
-    return materialize(with_both.mapInArrow(verify, LINKS))
+    return materialize(map_batches(with_both, verify, LINKS))
 
 
 @frees_scratch

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rallynest.llm import shards
 from rallynest.llm.arrays import binaries, bounds_of, flat_bytes, list_rows, lists, merge_spans, rows_of, structs
-from rallynest.llm.documents import annotate, attach, text_bytes, text_key, unused_name
+from rallynest.llm.documents import annotate, attach, map_batches, text_bytes, text_key, unused_name
 from rallynest.operators.joins import lookup
 from rallynest.sources.scratch import frees_scratch, materialize, release
 
@@ -44,7 +44,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, shard_bytes: int = 1 << 1
     if window < shards.SHORTEST_WINDOW:
         raise ValueError(f"window must be at least {shards.SHORTEST_WINDOW} bytes, not {window}")
     texts = docs.select(text_key().alias("key"), text_bytes().alias("bytes"))
-    locations = materialize(texts.mapInArrow(partial(shards.locate_passages, window=window), shards.LOCATIONS))
+    locations = materialize(map_batches(texts, partial(shards.locate_passages, window=window), shards.LOCATIONS))
     keys = materialize(locations.where("start = 0").select("key"))
     suspects = _suspect_passages(locations.where("sightings > 0"), shard_bytes)
     release(locations)
@@ -71,13 +71,13 @@ def _suspect_passages(locations: DataFrame, shard_bytes: int) -> DataFrame:
 def _repeated_spans(suspects: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Return the ``spans`` of each text that repeat, in no order and possibly overlapping."""
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), "shards"))
-    passages = suspects.mapInArrow(shards.cut_passages, shards.PASSAGES).withColumn("group", group)
+    passages = map_batches(suspects, shards.cut_passages, shards.PASSAGES).withColumn("group", group)
     search = partial(shards.search_shards, window=window, shard_bytes=shard_bytes)
-    findings = materialize(_sorted_by(passages, "group").mapInArrow(search, shards.FINDINGS))
+    findings = materialize(map_batches(_sorted_by(passages, "group"), search, shards.FINDINGS))
 
     within = findings.where(F.col("key").isNotNull()).select("key", "start", "end")
     runs = findings.where(F.col("cell").isNotNull()).select("cell", "run")
-    across = _sorted_by(runs, "cell").mapInArrow(partial(shards.merge_shards, window=window), shards.SPANS)
+    across = map_batches(_sorted_by(runs, "cell"), partial(shards.merge_shards, window=window), shards.SPANS)
     return materialize(within.union(across).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 

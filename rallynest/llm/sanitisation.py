@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallynest.llm.disclosure import COUNTS, SANITISED, Sanitiser, count_terms, term_sets
-from rallynest.llm.documents import annotate, attach, text_key, unused_name, whole_text
+from rallynest.llm.documents import annotate, attach, map_batches, text_key, unused_name, whole_text
 from rallynest.operators.joins import lookup
 from rallynest.sources.scratch import frees_scratch, materialize
 
@@ -28,7 +28,7 @@ def disclosures(docs: DataFrame, reach: int = 12, least_sources: int = 3) -> Dat
     beside once. Terms without such a pair are left out.
     """
     texts = docs.select(whole_text().alias("text"))
-    counts = materialize(texts.mapInArrow(partial(count_terms, reach=reach), COUNTS))
+    counts = materialize(map_batches(texts, partial(count_terms, reach=reach), COUNTS))
     has_entity, has_term = F.col("entity").isNotNull(), F.col("term").isNotNull()
     all_docs = counts.where(~has_entity & ~has_term).agg(F.sum("docs")).scalar()
     entities = counts.where(has_entity & ~has_term).groupBy("entity").agg(F.sum("docs").alias("with_entity"))

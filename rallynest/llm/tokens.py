@@ -21,7 +21,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECES = "doc_tokens bigint, pieces array<struct<start: bigint, length: bigint, ids: binary>>"
 ID_TYPE = np.dtype("<u4")
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 BYTES_PER_CALL = 1 << 13
 MOST_REMEMBERED_BYTES = 64 << 20
 
@@ -86,12 +86,17 @@ class Encoder:
         """Return the ids of different words, encoding and remembering those not met before."""
         if self.known_words.nbytes + self.known_ids.nbytes > MOST_REMEMBERED_BYTES:
             self._forget()
-        place = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
+        # The few words of a slice are hashed, and the many known ones only looked up among them.
+        wanted_as = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
+        place = np.full(len(words), -1)
+        place[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = words.filter(place < 0)
         place[place < 0] = len(self.known_words) + np.arange(len(new))
         encoded = (self._encode(new[part]) for part in bounded_slices(new, BYTES_PER_CALL))
         self.known_ids = pa.concat_arrays([self.known_ids, *encoded])
         self.known_words = pa.concat_arrays([self.known_words, new])
+        # Each slice leaves buffers of a new size behind, which the pool would keep but could not use again.
+        pa.default_memory_pool().release_unused()
         return self.known_ids.take(place)
 
     def _encode(self, words: pa.Array) -> pa.Array:
