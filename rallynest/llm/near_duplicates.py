@@ -35,7 +35,9 @@ from rallynest.sources.scratch import frees_scratch, materialize
 
 # Bounds that rule pairs out are loosened by this factor, so that rounding never rules out a pair at the threshold.
 SLACK = 1 - 1e-9
-# The time for a pair of blocks grows with the rows of one times the shingles of the other.
+# The time for a pair of blocks grows with the rows of one times the shingles of the other. Between these bounds, a
+# block has as many rows as there are probes: smaller ones would mostly add copies of the probes.
+FEWEST_BLOCK_ROWS = 50
 MOST_BLOCK_ROWS = 2_000
 
 
@@ -203,12 +205,13 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
 @frees_scratch
 def _with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """Keep the members of circles with several components, and add the ``heaviest`` and the numbers of blocks."""
+    parts = members.groupBy("circle", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
+    weight, rows, heaviest = F.sum("weight"), F.sum("rows"), F.max(F.struct("weight", "rows", "component"))
+    block_rows = F.least(F.greatest(rows - heaviest["rows"], F.lit(FEWEST_BLOCK_ROWS)), F.lit(MOST_BLOCK_ROWS))
 
     def blocks(weight: Column, rows: Column) -> Column:
-        return F.greatest(F.ceil(weight / block_shingles), F.ceil(rows / MOST_BLOCK_ROWS))
+        return F.greatest(F.ceil(weight / block_shingles), F.ceil(rows / block_rows))
 
-    parts = members.groupBy("circle", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
-    weight, rows, heaviest = F.sum("weight"), F.sum("rows"), F.max(F.struct("weight", "rows", "component"))
     layouts = parts.groupBy("circle").agg(
         rows.alias("count"),
         heaviest["component"].alias("heaviest"),
