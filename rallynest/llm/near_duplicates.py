@@ -6,12 +6,13 @@ of a bucket are linked if their exact similarity is high enough. A class is a co
 A bucket can hold a third of the corpus, so its pairs are never listed:
 
 1. every member is compared with two pivots, which settles small buckets and crowds of near copies;
-2. where several classes remain, members that share too few shingles with any other class are ruled out, which
-   settles crowds that only have a passage in common;
-3. the few members still outside the largest class are compared with all the rest, in blocks of bounded size.
+2. where several classes remain, members are regrouped by the rarest shingles that they share with another class. That
+   rules out those who only have a passage in common, and parts those at the fringe of a crowd from its core;
+3. the few members still outside a group's largest class are compared with the rest, in blocks of bounded size: first
+   with a random part of it, where most find a link, and with all of it only if they do not.
 
-A crowd fills a bucket in every band, so the last two steps take the buckets around one central pivot as a single
-circle. None of the steps can lose a link within a bucket.
+A crowd fills many buckets alike, so those around one node are taken together as a circle. None of the steps can lose
+a link within a bucket.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ SLACK = 1 - 1e-9
 # block has as many rows as there are probes: smaller ones would mostly add copies of the probes.
 FEWEST_BLOCK_ROWS = 50
 MOST_BLOCK_ROWS = 2_000
+# A large circle is searched in parts of this size first, and then in parts so many times larger each round.
+FIRST_PART_ROWS = 4_000
+PART_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -101,10 +105,7 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> Data
     """Return each different text's ``key``, ``count``, ``class_id`` and ``class_size``; one per class ``is_kept``."""
     different = signed.groupBy("key", "weight", "buckets").agg(F.min("doc_id").alias("doc_id"), _count())
     nodes = materialize(different.withColumn("id", F.monotonically_increasing_id()))
-    component = F.coalesce("component", "id").alias("component")
-    classed = materialize(
-        nodes.join(_components(docs, nodes, similarity), "id", "left").select("key", "doc_id", "count", component)
-    )
+    classed = materialize(_labelled(nodes.drop("buckets"), _components(docs, nodes, similarity)))
     classes = materialize(
         classed.groupBy("component").agg(
             F.min("doc_id").alias("class_id"),
@@ -127,14 +128,28 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
     links = _pivot_links(pairs, texts, similarity)
     components = linked_sets(links).toDF("id", "component")
-    circled = pairs.where("in_circle").join(components, "id", "left")
-    members = _contested(circled.selectExpr("pivot AS circle", "id", "weight", "coalesce(component, id) AS component"))
+    members = _contested(_labelled(pairs.where("in_circle").selectExpr("pivot AS circle", "id", "weight"), components))
     if members.isEmpty():
         return components
-    unsettled = _with_blocks(_within_reach(members, texts, similarity), similarity.block_shingles)
-    if unsettled.isEmpty():
-        return components
-    return linked_sets(links.union(_block_links(unsettled, texts, similarity))).toDF("id", "component")
+
+    members = going = _regrouped(members, texts, similarity)
+    largest, part_rows = members.agg(F.max("count")).first()[0] or 0, 0
+    while part_rows < largest:
+        part_rows = max(FIRST_PART_ROWS, PART_GROWTH * part_rows)
+        part = F.pmod(F.xxhash64("id", F.lit(part_rows)), F.ceil(F.col("count") / part_rows))
+        parts = going.select(F.xxhash64("circle", part).alias("circle"), "id", "weight", "component")
+        unsettled = _with_blocks(parts, similarity.block_shingles)
+        if not unsettled.isEmpty():
+            links = links.union(_block_links(unsettled, texts, similarity))
+            components = linked_sets(links).toDF("id", "component")
+        going = _labelled(members.where(F.col("count") > part_rows), components)
+    return components
+
+
+def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Give each node its current ``component``. One without links is its own."""
+    joined = nodes.drop("component").join(components, "id", "left")
+    return joined.withColumn("component", F.coalesce("component", "id"))
 
 
 @frees_scratch
@@ -174,32 +189,43 @@ def _pivot_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
 @frees_scratch
 def _contested(members: DataFrame) -> DataFrame:
     """Keep the members of those circles that hold more than one component."""
-    return materialize(_shared_by_components(materialize(members), "circle"))
+    return materialize(_shared_by_components(materialize(members), "circle").select(*members.columns))
 
 
 def _shared_by_components(rows: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` occurs in more than one component."""
+    """Keep the rows whose ``key`` is in several components, and add its ``count`` of rows and their ``first`` id."""
     is_shared = (F.min("component") < F.max("component")).alias("is_shared")
-    shared = materialize(rows.groupBy(key).agg(is_shared, _count()).where("is_shared"))
-    return lookup(rows, shared, [key], "left_semi", counts=shared)
+    keys = rows.groupBy(key).agg(is_shared, _count(), F.min("id").alias("first"))
+    shared = materialize(keys.where("is_shared").drop("is_shared"))
+    return lookup(rows, shared, [key], counts=shared)
 
 
 @frees_scratch
-def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the members that cannot be similar to any member of another component in their circle.
+def _regrouped(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Form new circles, of roughly ``count`` nodes, that still hold every similar pair from different components.
 
-    Similarity t needs an overlap of at least t times either weight, and t / (1 + t) times their sum. A node's overlap
-    with another component is at most the number of its tokens that occur in any other component at all.
+    Similarity t needs an overlap of at least t times either weight, and t / (1 + t) times their sum. If a node needs
+    an overlap of n, then the rarest token that it has in common with a partner is not among its n - 1 commonest. It
+    is enough to meet the nodes that have one of its other tokens, and most nodes share none of those.
     """
     threshold, shingle = similarity.threshold, partial(token_sets, shingle_words=similarity.shingle_words)
-    sets = annotate(texts.join(members.select("id", "component").distinct(), "id"), shingle, "tokens array<bigint>")
-    tokens = materialize(sets.drop("text")).select("id", "component", F.explode("tokens").alias("token"))
-    overlaps = _shared_by_components(tokens, "token").groupBy("id").agg(F.count("*").alias("overlap"))
-    viable = materialize(members.join(overlaps, "id").where(F.col("overlap") >= SLACK * threshold * F.col("weight")))
-    partners = materialize(viable.groupBy("circle").agg(F.min("weight").alias("partner_weight"), _count()))
-    needed = SLACK * threshold / (1 + threshold) * (F.col("weight") + F.col("partner_weight"))
-    reaching = lookup(viable, partners, ["circle"], counts=partners).where(F.col("overlap") >= needed)
-    return materialize(reaching.select(*members.columns))
+    node, weight = ["id", "weight", "component"], F.col("weight")
+    sets = annotate(texts.join(members.select(*node).distinct(), "id"), shingle, "tokens array<bigint>")
+    tokens = materialize(sets.drop("text")).select(*node, F.explode("tokens").alias("token"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
+    shared = _shared_by_components(tokens, "token").groupBy(*node).agg(rarest_first)
+    viable = materialize(shared.where(F.size("tokens") >= SLACK * threshold * weight))
+
+    circled = members.join(viable, "id", "left_semi")
+    circles = materialize(circled.groupBy("circle").agg(F.min("weight").alias("lightest"), _count()))
+    partners = lookup(circled, circles, ["circle"], counts=circles).groupBy("id").agg(F.min("lightest").alias("least"))
+    needed = F.ceil(SLACK * threshold * F.greatest(weight, (weight + F.col("least")) / (1 + threshold)))
+    rare = F.slice("tokens", 1, F.greatest(F.size("tokens") - needed + 1, F.lit(0)).cast("int"))
+    meetings = materialize(viable.join(partners, "id").select(*node, F.explode(rare).alias("token")))
+
+    rough_count = F.pow(2, F.ceil(F.log2("count"))).cast("bigint")
+    circle = [F.xxhash64("first", rough_count).alias("circle"), rough_count.alias("count")]
+    return materialize(_shared_by_components(meetings, "token").select(*node, *circle).distinct())
 
 
 @frees_scratch

@@ -67,12 +67,14 @@ def test_classes_follow_chains_weights_and_the_exact_threshold(own_scratch, tmp_
     assert_reads_all_that_is_left(found, tmp_path)
 
 
-def test_links_that_no_pivot_sees_are_found_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("first_part_rows", [3, 100])
+def test_links_that_no_pivot_sees_are_found_in_blocks(spark, monkeypatch, first_part_rows):
     def one_bucket(docs, similarity):
         return sign(docs, similarity).selectExpr("doc_id", "key", "weight", "array(0L) AS buckets")
 
     sign, random, base = near_duplicates._sign, Random(2), prose("base", 124)
     monkeypatch.setattr(near_duplicates, "_sign", one_bucket)
+    monkeypatch.setattr(near_duplicates, "FIRST_PART_ROWS", first_part_rows)
     texts = [edited(base, *random.sample(range(5, 116, 10), 4)) for _ in range(24)] + list(map(prose, range(5)))
     assert 8 < len(set(brute_force.duplicate_classes(texts))) < 22
     assert_classes_equal_brute_force(duplicate_classes(documents(spark, texts), Similarity(block_shingles=200)), texts)
