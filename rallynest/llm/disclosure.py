@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from rallynest.llm.arrays import Bags, bounded_slices, expand, hash_spans, lists
+from rallynest.llm.arrays import Bags, bounded_slices, expand, lists
 from rallynest.llm.identifiers import Span, canonical, find_identifiers
 from rallynest.llm.words import Words
 

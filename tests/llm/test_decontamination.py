@@ -20,7 +20,8 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(at_scale, automato
     random = Random(3)
 
     def babble(words):
-        return "".join(random.choice(["a", "A", "ab", "é", "É"]) + random.choice([" ", ", ", "\n"]) for _ in range(words))
+        chosen = random.choices(["a", "A", "ab", "é", "É"], k=words)
+        return "".join(word + random.choice([" ", ", ", "\n"]) for word in chosen)
 
     items = [(number, babble(size)) for number, size in enumerate([8, 8, 6, 4, 3, 3], start=7)]
     items += [(10, items[0][1]), items[1], (None, "same AGAIN"), (1, None), (2, "?!")]

@@ -63,7 +63,8 @@ def test_classes_follow_chains_weights_and_the_exact_threshold(own_scratch, tmp_
     texts += [long, edited(long, *range(0, 3_000)), edited(long[:200_000], 5) + prose("tail", 30_000)]
     found = duplicate_classes(documents(own_scratch, texts))
     assert_classes_equal_brute_force(found, texts)
-    assert by_id(found, "class_id")[:5] == [0, 0, 0, 0, 4] and by_id(found, "class_id")[6:13] == [6, 6, 8, 9, 10, 10, 12]
+    assert by_id(found, "class_id")[:5] == [0, 0, 0, 0, 4]
+    assert by_id(found, "class_id")[6:13] == [6, 6, 8, 9, 10, 10, 12]
     assert_reads_all_that_is_left(found, tmp_path)
 
 

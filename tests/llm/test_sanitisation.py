@@ -18,7 +18,8 @@ from tests.llm.corpus import ODD_TEXTS, assert_adds_columns_to_any_table, by_id,
 FRAGMENTS = [*"@.+-_ (éa0٣", "a@b.c", "255", "256", "1.2.3", "0007.", "4111 1111 1111 1111", "+1 (555) 010", "12345678"]
 
 # The owner of the address is a Quorvane from Marlowick. Other words begin like the town, but none like the name.
-LETTERS = [f"{prose(seed, 20)} Quorvane of Marlowick, at Q.V@example.org, says {prose(-seed, 20)}" for seed in range(6)]
+SENDER = "Quorvane of Marlowick, at Q.V@example.org"
+LETTERS = [f"{prose(seed, 20)} {SENDER}, says {prose(-seed, 20)}" for seed in range(6)]
 BYSTANDERS = [f"{prose(seed, 300)} Market of stalls at noon, says one" for seed in range(100, 160)]
 CORPUS = [*LETTERS, "Only Quorvane knows", *BYSTANDERS]
 
@@ -49,7 +50,7 @@ def test_the_disclosed_share_is_pointwise_mutual_information_over_information_co
 def test_revealing_terms_are_generalised_or_removed(at_scale, everywhere, most_broadcast_terms):
     found = sanitise(documents(at_scale, CORPUS), everywhere=everywhere, most_broadcast_terms=most_broadcast_terms)
     spans, texts = zip(*by_id(found, "spans", "sanitised_text"))
-    masked = [text.replace("Quorvane of Marlowick, at Q.V@example.org", "[TERM] of Mar…, at [EMAIL]") for text in LETTERS]
+    masked = [text.replace(SENDER, "[TERM] of Mar…, at [EMAIL]") for text in LETTERS]
     assert list(texts) == [*masked, "Only [TERM] knows" if everywhere else "Only Quorvane knows", *BYSTANDERS]
     located = [(kind, LETTERS[0][start:end]) for kind, start, end in spans[0]]
     assert located == [("email", "Q.V@example.org"), ("term", "Quorvane"), ("term", "Marlowick")]

@@ -22,7 +22,7 @@ def linked(session, rows):
 
 
 def test_quote_levels_and_attributions_are_taken_out_of_a_message():
-    message = parse_message("Hi,\r\nOn Monday, Ana wrote:\r\n\r\n > Bo wrote:\r\n>> Tea?\r\n> > > Why\r\n> Yes\r\n2 > 1")
+    message = parse_message("Hi,\r\nToday, Ana wrote:\r\n\r\n > Bo wrote:\r\n>> Tea?\r\n> > > Why\r\n> Yes\r\n2 > 1")
     assert (message.body, message.quote_depth) == ("Hi,\n2 > 1", 3)
     assert sorted((level, size) for level, _, size in message.passages) == [(0, 2), (0, 3), (1, 3), (2, 3), (3, 3)]
     assert parse_message("She wrote:\r\n  nothing\n").body == "She wrote:\r\n  nothing\n"

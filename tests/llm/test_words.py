@@ -18,7 +18,8 @@ TEXTS = st.lists(st.text("abAB1 ._\0éÉ😀", max_size=40), min_size=1, max_siz
 def test_words_map_back_to_their_place_in_the_original(texts):
     words = Words(pa.array(["skipped", *texts])[1:])
     starts, ends = words.to_code_points(words.rows, words.starts, words.ends)
-    found = [(row, texts[row][start:end].encode().lower().decode()) for row, start, end in zip(words.rows, starts, ends)]
+    lowered = [text.encode().lower().decode() for text in texts]
+    found = [(row, lowered[row][start:end]) for row, start, end in zip(words.rows, starts, ends)]
     assert found == [(row, word) for row, text in enumerate(texts) for word in brute_force.words(text)]
     assert words.to_bytes(words.rows, ends).tolist() == [words.ends.tolist()]
     pairs = {(word, hashed) for (_, word), hashed in zip(found, words.hashes())}
