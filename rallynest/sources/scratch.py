@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +59,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     _tables[name] = folder
     if (made := _made_in_call.get()) is not None:
         made.append(name)
-    with _dropping_shuffle_files(spark):
+    with nullcontext() if made is None else _dropping_shuffle_files(spark):
         rows.write.parquet(path)
     return (reader or spark).read.schema(rows.schema).parquet(path)
 
@@ -72,7 +72,10 @@ def release(*tables: DataFrame) -> None:
 
 
 def frees_scratch[**P, R: DataFrame | None](build: Callable[P, R]) -> Callable[P, R]:
-    """Make a function remove the scratch tables that it wrote, except those that its result reads."""
+    """Make a function remove the scratch tables that it wrote, except those that its result reads.
+
+    The shuffle files behind each of those tables go as soon as it is written.
+    """
 
     @functools.wraps(build)
     def tidily(*args: P.args, **kwargs: P.kwargs) -> R:
