@@ -40,7 +40,7 @@ def connected_components(graph: Graph, rows_per_task: int = 2_000_000, small_gra
     if not graph.scope:
         return _by_contraction(graph, rows_per_task)
 
-    vertices, edges = reusable(graph.vertices), graph.edges.select(*graph.scope, *ENDS)
+    vertices, edges = materialize(graph.vertices), graph.edges.select(*graph.scope, *ENDS)
     sizes = materialize(vertices.select(*graph.scope).union(edges.select(*graph.scope)).groupBy(*graph.scope).count())
     is_large = F.col("count") > small_graph_rows
     large_graphs, small_rows = sizes.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("count")))).first()

@@ -16,7 +16,7 @@ from rallynest.session import literal_table
 from rallynest.sources.csv_files import DIALECT, files_by_header, read_csv
 from rallynest.sources.files import Folder, escape_glob
 from rallynest.sources.schemas import TableSpec, require_columns
-from rallynest.sources.scratch import frees_scratch
+from rallynest.sources.scratch import frees_scratch, reusable
 from rallynest.sources.store import MergedTable, MergeRule
 from rallynest.sources.tables import is_csv, locate
 
@@ -133,7 +133,7 @@ def merge_feed(
     def prepare_files(files: DataFrame, _: int) -> DataFrame:
         paths = [escape_glob(file.path) for file in files.collect()]
         rows = read_csv(spark, paths, spec, feed.multiline) if paths else literal_table(spark, [], spec.ddl)
-        return prepare(spec.complete(rows))
+        return prepare(reusable(spec.complete(rows)))
 
     return merge_batches(feed.arrivals(spark), output_dir, rule, prepare_files)
 
