@@ -53,10 +53,11 @@ def fit_quality(
     """Learn the column ``label`` of ``labels``, above 0 for good, from the documents of its ``doc_id``.
 
     ``most_examples`` bounds the labelled documents whose measures, a dozen numbers each, are collected for fitting.
-    Null ids and labels are skipped, and a repeated id counts once with its best label. Without labels nothing
-    speaks against any text, and every one with words scores 1.
+    Null ids and labels and null or empty texts are skipped, and a repeated id counts once with its best label.
+    Without labels nothing speaks against any text, and every one with words scores 1.
     """
-    sample = annotate(labelled_sample(docs, labels, label, most_examples), _measure_texts, "measures array<double>")
+    labelled = labelled_sample(docs, labels, label, most_examples).where("text <> ''")
+    sample = annotate(labelled, _measure_texts, "measures array<double>")
     examples = sample.select("doc_id", "label", "measures").toArrow().sort_by("doc_id")
     if not examples.num_rows:
         return QualityModel(np.zeros((1, 1)), np.array([np.inf]), 0.5)
