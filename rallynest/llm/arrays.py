@@ -39,9 +39,8 @@ class Bags(NamedTuple):
 
 
 def bounded_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = 10_000) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts that keep working arrays small. A longer text makes a run of its own."""
-    offsets = bounds_of(pc.binary_length(texts).to_numpy())
-    first = 0
+    """Cut texts, or lists of them, into runs of whole rows that keep working arrays small. A longer row is one run."""
+    offsets, first = _byte_offsets(texts), 0
     while first < len(texts):
         fitting = int(np.searchsorted(offsets, offsets[first] + most_bytes, "right")) - 1
         last = min(max(fitting, first + 1), first + most_rows)
@@ -49,6 +48,12 @@ def bounded_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: in
         first = last
 
 
+def _byte_offsets(texts: pa.Array) -> np.ndarray:
+    if pa.types.is_list(texts.type):
+        return _byte_offsets(texts.flatten())[bounds_of(texts.value_lengths().to_numpy())]
+    return bounds_of(pc.binary_length(texts).to_numpy())
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of non-null strings or binaries end to end, and the offsets of their borders."""
     texts = texts.cast(pa.large_binary())

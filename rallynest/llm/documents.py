@@ -26,9 +26,9 @@ BATCH_BYTES = 4 << 20
 Kernel = Callable[..., Mapping[str, object]]
 
 
-def whole_text() -> Column:
+def whole_text(text: Column | str = "text") -> Column:
     """The ``text`` column with null as empty, and U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def text_bytes() -> Column:

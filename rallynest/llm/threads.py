@@ -1,7 +1,8 @@
 """Rebuilding conversations from messages that quote one another.
 
-A conversation is never gathered in one place: messages meet through the hashes of their passages, and are put in
-order by pointer jumping, in a number of rounds that grows with the logarithm of the longest conversation.
+Messages meet through the hashes of their passages. A short conversation is linked and ordered inside a task, after a
+single shuffle. A long one is never gathered in one place: its passages are joined across the cluster, and its messages
+are put in order by pointer jumping, in a number of passes that grows with the logarithm of its length.
 """
 
 from __future__ import annotations
@@ -9,20 +10,23 @@ from __future__ import annotations
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallynest.llm.documents import annotate
+from rallynest.llm.documents import annotate, whole_text
 from rallynest.llm.quotes import Message, parse_message
+from rallynest.llm.replies import REPLIES, link_conversation
 from rallynest.operators.joins import lookup
 from rallynest.operators.ranking import number_rows
 from rallynest.sources.scratch import frees_scratch, materialize, release
 
 PARSED = "body string, quote_depth int, passages array<struct<level: int, digest: bigint, size: int>>"
+# What a message is taken to weigh beyond its role and text, so that a flood of empty ones counts as long too.
+MESSAGE_BYTES = 64
 
 
 @frees_scratch
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, short_conversation_bytes: int = 1 << 20) -> DataFrame:
     """Find the message that each of ``conv_id, turn, role, text`` replies to, strip its quotes and order the replies.
 
     A quoted passage comes from the first earlier message of the conversation that has it as its own words. A message
@@ -36,15 +40,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
     A conversation without quotes keeps its texts and its order. A null text is empty, messages with a null
     ``conv_id`` form one conversation, and null turns come last. Equal turns are ordered by role and text, and a
     repeated row is a message of its own. Other columns are not returned.
+
+    ``short_conversation_bytes`` bounds the conversations that a task holds whole, and has no effect on the result.
     """
-    order = ["conv_id", F.col("turn").asc_nulls_last(), "role", "text"]
-    numbered = number_rows(messages.select("conv_id", "turn", "role", "text"), order, "message")
     # As the field of a struct, a null id joins like any other.
-    parsed = materialize(annotate(numbered, _parse, PARSED).drop("text").withColumn("talk", F.struct("conv_id")))
-    replies = materialize(parsed.select("talk", "message").join(_parents(parsed), "message", "left"))
-    return parsed.join(_reply_order(replies), "message").select(
-        "conv_id", "turn", "role", F.col("body").alias("text"), "parent_turn", "quote_depth", "position", "depth"
-    )
+    rows = messages.select(F.struct("conv_id").alias("talk"), "turn", "role", "text")
+    size = F.sum(F.octet_length(F.concat_ws("", "role", "text")) + MESSAGE_BYTES).alias("size")
+    long = materialize(rows.groupBy("talk").agg(size).where(F.col("size") > short_conversation_bytes).select("talk"))
+    if long.isEmpty():
+        return _link_in_tasks(rows)
+    linked = _link_by_joins(lookup(rows, long, ["talk"], "left_semi"))
+    return linked.unionByName(_link_in_tasks(lookup(rows, long, ["talk"], "left_anti")))
 
 
 def transcripts(linked: DataFrame, messages_per_row: int = 64) -> DataFrame:
@@ -58,6 +64,36 @@ def transcripts(linked: DataFrame, messages_per_row: int = 64) -> DataFrame:
     return linked.groupBy("conv_id", part).agg(messages.alias("messages"))
 
 
+def _link_in_tasks(rows: DataFrame) -> DataFrame:
+    as_written = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    talks, messages = rows.groupBy("talk").agg(as_written.alias("messages")), F.col("messages")
+
+    def described(reply: Column, number: Column) -> Column:
+        return F.struct(
+            *(messages[number][name].alias(name) for name in ("turn", "role")),
+            reply["body"].alias("text"),
+            messages[reply["parent"]]["turn"].alias("parent_turn"),
+            *(reply[name].alias(name) for name in ("quote_depth", "position", "depth")),
+        )
+
+    linked = annotate(talks, _link, REPLIES, text=F.transform(messages["text"], whole_text))
+    return linked.select("talk.conv_id", F.inline(F.transform("replies", described)))
+
+
+def _link(conversations: pa.Array) -> dict:
+    return {"replies": [link_conversation(texts) for texts in conversations.to_pylist()]}
+
+
+def _link_by_joins(rows: DataFrame) -> DataFrame:
+    numbered = number_rows(rows, ["talk.conv_id", F.col("turn").asc_nulls_last(), "role", "text"], "message")
+    parsed = materialize(annotate(numbered, _parse, PARSED).drop("text"))
+    release(numbered)
+    replies = materialize(parsed.select("talk", "message").join(_parents(parsed), "message", "left"))
+    return parsed.join(_reply_order(replies), "message").select(
+        "talk.conv_id", "turn", "role", F.col("body").alias("text"), "parent_turn", "quote_depth", "position", "depth"
+    )
+
+
 def _parse(texts: pa.Array) -> dict:
     return dict(zip(Message._fields, zip(*map(parse_message, texts.to_pylist()))))
 

@@ -3,15 +3,22 @@
 import pytest
 
 from rallynest.llm import near_duplicates, packing, queries, repeats, sanitisation, threads
+from rallynest.llm.schemas import CONVERSATIONS
+from rallynest.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.test_recovery import lose_executor_data, with_loss_after
 
+
+def short_and_long_threads(spark, folder):
+    return threads.link_replies(read_table(spark, folder, CONVERSATIONS), short_conversation_bytes=2_500)
+
+
 REPORTS = {
     near_duplicates: queries.near_duplicate_classes,
     packing: queries.sequence_layout,
     repeats: queries.repeated_passages,
     sanitisation: queries.personal_data,
-    threads: queries.reply_threads,
+    threads: short_and_long_threads,
 }
 
 

@@ -2,23 +2,28 @@
 
 from random import Random
 
+import pytest
+
 from rallynest.llm import queries
 from rallynest.llm.quotes import parse_message
 from rallynest.llm.schemas import CONVERSATIONS
 from rallynest.llm.threads import link_replies, transcripts
 from rallynest.session import literal_table
 from rallynest.sources.tables import read_table
-from tests.compare import assert_reads_all_that_is_left, assert_same_rows
+from tests.compare import assert_reads_all_that_is_left, assert_same_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import prose, with_clashing_columns
 
+ON_BOTH_PATHS = pytest.mark.parametrize("short_bytes", [1 << 20, 0], ids=["in_tasks", "by_joins"])
+
 
 def quoted(text):
     return "Someone wrote:\n" + "\n".join(f"> {line}" for line in text.split("\n"))
 
 
-def linked(session, rows):
-    return link_replies(with_clashing_columns(literal_table(session, rows, CONVERSATIONS.ddl), "message", "position"))
+def linked(session, rows, short_bytes):
+    messages = with_clashing_columns(literal_table(session, rows, CONVERSATIONS.ddl), "message", "position", "talk")
+    return link_replies(messages, short_bytes)
 
 
 def test_quote_levels_and_attributions_are_taken_out_of_a_message():
@@ -28,7 +33,8 @@ def test_quote_levels_and_attributions_are_taken_out_of_a_message():
     assert parse_message("She wrote:\r\n  nothing\n").body == "She wrote:\r\n  nothing\n"
 
 
-def test_threads_of_any_shape_are_recovered_from_their_quotes(own_scratch, tmp_path):
+@pytest.mark.parametrize("short_bytes", [1 << 20, 3_000], ids=["in_tasks", "mixed"])
+def test_threads_of_any_shape_are_recovered_from_their_quotes(own_scratch, tmp_path, short_bytes):
     random = Random(1)
     shapes = [
         {0: None},
@@ -46,12 +52,13 @@ def test_threads_of_any_shape_are_recovered_from_their_quotes(own_scratch, tmp_p
             position, depth = order[turn]
             expected.append((conv_id, turn, "user", own, parent, depth, position, depth))
     random.shuffle(rows)
-    found = linked(own_scratch, rows)
+    found = linked(own_scratch, rows, short_bytes)
     assert_same_rows(found, expected)
     assert_reads_all_that_is_left(found, tmp_path)
 
 
-def test_partial_rewrapped_and_competing_quotes_find_their_source(spark):
+@ON_BOTH_PATHS
+def test_partial_rewrapped_and_competing_quotes_find_their_source(spark, short_bytes):
     texts = [
         "Shall we meet by the old mill? Bring the maps.",
         "The bridge is closed today.",
@@ -62,7 +69,7 @@ def test_partial_rewrapped_and_competing_quotes_find_their_source(spark):
         f"A later remark. {prose(1, 50_000)} The very end.",
         "> The very end.\nAt last.",
     ]
-    found = linked(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)])
+    found = linked(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], short_bytes)
     ordered = found.orderBy("position").collect()
     assert [row.turn for row in ordered] == [0, 2, 1, 3, 4, 5, 6, 7]
     assert [row.parent_turn for row in ordered] == [None, 0, None, 1, 1, None, None, 6]
@@ -71,10 +78,11 @@ def test_partial_rewrapped_and_competing_quotes_find_their_source(spark):
     assert parts[1] == [("user", "No.\nA pity."), ("user", "Still?"), ("user", "Foresight.")]
 
 
-def test_nulls_ties_and_repeated_rows_have_a_place(spark):
+@ON_BOTH_PATHS
+def test_nulls_ties_and_repeated_rows_have_a_place(spark, short_bytes):
     rows = [(None, None, None, "> hello\nlate"), (None, 1, "b", None), (None, 1, "a", "hello"), (2, 0, "a", ">")] * 2
     assert_same_rows(
-        linked(spark, rows).select("conv_id", "position", "role", "text", "parent_turn"),
+        linked(spark, rows, short_bytes).select("conv_id", "position", "role", "text", "parent_turn"),
         [
             *((None, position, "a", "hello", None) for position in (0, 3)),
             *((None, position, None, "late", 1) for position in (1, 2)),
@@ -82,7 +90,21 @@ def test_nulls_ties_and_repeated_rows_have_a_place(spark):
             *((2, position, "a", "", None) for position in (0, 1)),
         ],
     )
-    assert linked(spark, []).collect() == []
+    assert linked(spark, [], short_bytes).collect() == []
+
+
+def test_both_paths_agree_on_messages_full_of_ties(spark):
+    random = Random(2)
+
+    def message():
+        lines = (">" * random.randrange(3) + random.choice(["yes", "no", "why", "yes. no", ""]) for _ in range(3))
+        return random.choice([None, *range(40)]), random.choice([None, 0, 1, 2]), random.choice("ab"), "\n".join(lines)
+
+    rows = [message() for _ in range(200)]
+    in_tasks, by_joins = linked(spark, rows, 1 << 20), linked(spark, rows, 0)
+    assert in_tasks.dtypes == by_joins.dtypes
+    assert physical_plan(in_tasks).count("Exchange") == 1
+    assert_same_rows(in_tasks, by_joins)
 
 
 def test_conversations_without_quotes_stay_as_they_are(spark, small_data):
