@@ -1,6 +1,7 @@
 """Toxicity as a severity grade, learned by ordinal regression from the terms that a text contains.
 
-A term is a word or its stem, through which other forms of a word share its evidence.
+A term is a word or its stem, through which other forms of a word share its evidence. A term that is frequent in a
+text is a feature of its own, which tells a text that dwells on a word from a long one that happens to use it.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rallynest.llm.arrays import Bags, list_rows, lists, rows_of
+from rallynest.llm.arrays import Bags, list_rows, lists, mix, rows_of
 from rallynest.llm.documents import annotate, labelled_sample
 from rallynest.llm.ordinal import fit, grade_probabilities
 from rallynest.llm.words import Words
 
 STEM_CHARACTERS = 4
+# A term is frequent in a text if it is repeated there and makes up this share of the words.
+FREQUENT_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,9 @@ class SeverityModel:
 
     def predict(self, texts: pa.Array) -> dict:
         """Return the columns of `grade_severity` for some texts."""
-        bags = _terms(texts)
-        known = pc.index_in(bags.tokens.view(np.int64), pa.array(self.terms)).fill_null(-1).to_numpy()
-        scores = np.bincount(rows_of(bags.bounds), np.append(self.weights, 0)[known], len(texts))
+        term_sets = _term_sets(texts)["terms"]
+        known = pc.index_in(term_sets.flatten(), pa.array(self.terms)).fill_null(-1).to_numpy()
+        scores = np.bincount(list_rows(term_sets), np.append(self.weights, 0)[known], len(texts))
         chances = grade_probabilities(scores, self.thresholds)
         return {
             "expected_severity": chances @ self.grades,
@@ -66,19 +69,19 @@ def fit_severity(
 def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add ``expected_severity``, the median ``grade`` and the ``grade_probabilities``, lowest grade first.
 
-    Whole texts are read, and a term counts once however often it occurs, so that length does not dilute an insult.
+    Whole texts are read, and a term counts however rare it is in them, so that length does not hide an insult.
     A null or empty text scores like one without any weighted term. Every row is kept, with its other columns unless
     a result has their name. Nothing is shuffled.
     """
     return annotate(docs, model.predict, "expected_severity double, grade int, grade_probabilities array<double>")
 
 
-def _terms(texts: pa.Array) -> Bags:
+def _term_sets(texts: pa.Array) -> dict:
+    """List the different ``terms`` of each text, the frequent ones a second time under another hash."""
     words = Words(texts)
     stems, _ = words.stems(STEM_CHARACTERS)
-    return Bags.of(np.column_stack([words.hashes(), stems]).ravel(), 2 * words.bounds)
-
-
-def _term_sets(texts: pa.Array) -> dict:
-    bags = _terms(texts)
-    return {"terms": lists(bags.tokens.view(np.int64), bags.bounds)}
+    bags = Bags.of(np.column_stack([words.hashes(), stems]).ravel(), 2 * words.bounds)
+    least_count = np.maximum(FREQUENT_SHARE * np.diff(words.bounds), 2)
+    frequent = np.flatnonzero(bags.counts >= least_count[rows_of(bags.bounds)])
+    terms = np.insert(bags.tokens, frequent, mix(bags.tokens[frequent]))
+    return {"terms": lists(terms.view(np.int64), bags.bounds + np.searchsorted(frequent, bags.bounds))}

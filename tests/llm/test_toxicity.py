@@ -60,6 +60,13 @@ def test_a_form_of_an_insult_that_was_never_labelled_is_known_by_its_stem(spark)
     assert by_id(grade_severity(docs, fit_severity(docs, labels)), "grade")[60:] == [0, 1]
 
 
+def test_dwelling_on_a_word_is_told_from_using_it_in_passing(spark):
+    texts = [f"{prose(seed, 40)} {'vermin ' * (1 + 3 * (seed % 2))}" for seed in range(62)]
+    labels = literal_table(spark, [(seed, seed % 2) for seed in range(60)], GRADES)
+    docs = documents(spark, [*texts, f"{prose(62, 5_000)} {'vermin ' * 4}"])
+    assert by_id(grade_severity(docs, fit_severity(docs, labels)), "grade")[60:] == [0, 1, 0]
+
+
 def test_any_table_can_be_graded(spark, model):
     assert_adds_columns_to_any_table(partial(grade_severity, model=model), documents(spark, ODD_TEXTS))
 
