@@ -16,6 +16,7 @@ RIDGE = 0.05
 MOST_STEPS = 300
 REMEMBERED_STEPS = 8
 LEAST_PROGRESS = 1e-7
+MOST_THINNED_COPIES = 16
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -30,23 +31,45 @@ def grade_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarra
     return np.diff(sigmoid(thresholds - scores[:, None]), axis=1, prepend=0, append=1)
 
 
-def fit(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, sparsity: float) -> tuple[np.ndarray, ...]:
+def fit(
+    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, sparsity: float, dropout: float = 0.0
+) -> tuple[np.ndarray, ...]:
     """Return the features that matter, their weights and the ordered thresholds.
 
     Row ``rows[i]`` has feature ``features[i]``. ``grades`` has one entry per row and uses every number from 0 to its
     largest, which is at least 1. A lasso selects the features: each must explain ``sparsity`` times the square root
     of its row count, which noise in the labels rarely does. Those selected are then fitted again without that penalty.
+
+    Features that mostly come together share their evidence, so that none would suffice alone. With ``dropout``, the
+    second fit sees copies of the rows that lack this share of their features, and each has to stand for itself.
     """
     frequency = np.bincount(features)
-    penalty = sparsity * np.sqrt(frequency)
     # A feature of a single row could only learn that row's label by heart.
     chosen = frequency > 1
-    for lasso in (penalty, np.zeros_like(penalty)):
-        present = chosen[features]
-        renumbered = (np.cumsum(chosen) - 1)[features[present]]
-        weights, thresholds = _fit_weights(rows[present], renumbered, grades, lasso[chosen])
-        chosen[chosen] = weights != 0
-    return np.flatnonzero(chosen), weights[weights != 0], thresholds
+    weights, _ = _fit_weights(*_entries_of(chosen, rows, features), grades, sparsity * np.sqrt(frequency[chosen]))
+    chosen[chosen] = weights != 0
+
+    examples = *_entries_of(chosen, rows, features), grades
+    if dropout and chosen.any():
+        # The copies together never have more entries than the input.
+        examples = _thinned(*examples, dropout, min(MOST_THINNED_COPIES, len(features) // frequency[chosen].sum()))
+    return np.flatnonzero(chosen), *_fit_weights(*examples, np.zeros(chosen.sum()))
+
+
+def _entries_of(chosen: np.ndarray, rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the entries of the ``chosen`` features, and number those anew from 0."""
+    present = chosen[features]
+    return rows[present], (np.cumsum(chosen) - 1)[features[present]]
+
+
+def _thinned(
+    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, dropout: float, copies: int
+) -> tuple[np.ndarray, ...]:
+    """Copy all rows and drop features at random, alike in every run. A row that would lose them all stays whole."""
+    rows = (rows + len(grades) * np.arange(copies)[:, None]).ravel()
+    kept = np.random.default_rng(0).random(len(rows)) >= dropout
+    kept |= np.bincount(rows, kept)[rows] == 0
+    return rows[kept], np.tile(features, copies)[kept], np.tile(grades, copies)
 
 
 def _fit_weights(

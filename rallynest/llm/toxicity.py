@@ -46,14 +46,24 @@ class SeverityModel:
 
 
 def fit_severity(
-    docs: DataFrame, labels: DataFrame, grade: str = "severity", most_examples: int = 10_000, sparsity: float = 0.5
+    docs: DataFrame,
+    labels: DataFrame,
+    grade: str = "severity",
+    most_examples: int = 10_000,
+    sparsity: float = 0.5,
+    dropout: float = 0.25,
 ) -> SeverityModel:
     """Learn the integer column ``grade`` of ``labels``, in which higher is worse, from the documents of its ``doc_id``.
 
     ``most_examples`` bounds the labelled documents whose sets of terms are collected for fitting, and with them the
     model. A higher ``sparsity`` keeps fewer terms. Null ids and grades are skipped, and a repeated id counts once
     with its worst grade. With only one grade the model always predicts it; with no labels it predicts 0.
+
+    ``dropout`` is the share of terms hidden in training, so that one insult is caught even if the examples all have
+    several. It makes the model lean towards higher grades; 0 gives the best calibrated probabilities.
     """
+    if not 0 <= dropout < 1:
+        raise ValueError(f"dropout must be at least 0 and below 1, not {dropout}")
     sample = annotate(labelled_sample(docs, labels, grade, most_examples), _term_sets, "terms array<bigint>")
     examples = sample.select("doc_id", "label", "terms").toArrow().sort_by("doc_id")
     grades, ranks = np.unique(examples["label"].to_numpy().astype(np.int32), return_inverse=True)
@@ -62,7 +72,7 @@ def fit_severity(
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), only_grade)
     term_sets = examples["terms"].combine_chunks()
     terms = term_sets.flatten().dictionary_encode()
-    chosen, weights, thresholds = fit(list_rows(term_sets), terms.indices.to_numpy(), ranks, sparsity)
+    chosen, weights, thresholds = fit(list_rows(term_sets), terms.indices.to_numpy(), ranks, sparsity, dropout)
     return SeverityModel(terms.dictionary.to_numpy()[chosen], weights, thresholds, grades)
 
 

@@ -38,6 +38,17 @@ def test_shared_weights_and_ordered_thresholds_are_recovered():
     assert [*found_weights, *found_thresholds] == pytest.approx([*weights[:3], *thresholds], abs=0.15)
 
 
+@pytest.mark.parametrize(("dropout", "caught"), [(0.0, False), (0.25, True)])
+def test_dropout_lets_one_sign_suffice_where_all_examples_have_three(dropout, caught):
+    random, grades = np.random.default_rng(0), np.repeat([1, 0], [200, 1_800])
+    signs = random.permuted(np.arange(8) < 3 * grades[:, None], axis=1)
+    noise = random.random((len(grades), 50)) < 0.2
+    chosen, weights, thresholds = ordinal.fit(*np.nonzero(np.hstack([signs, noise])), grades, 0.5, dropout)
+    assert chosen.tolist() == [*range(8)]
+    assert (weights > thresholds[0]).tolist() == [caught] * 8
+    assert ordinal.grade_probabilities(np.zeros(1), thresholds)[0, 0] > 0.99
+
+
 def test_held_out_texts_get_their_grade_and_its_expectation(spark, model):
     graded = grade_severity(documents(spark, insulting(range(1_000, 1_040))), model)
     rows = by_id(graded, "grade", "expected_severity", "grade_probabilities")
