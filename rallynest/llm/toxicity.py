@@ -19,6 +19,8 @@ from rallynest.llm.ordinal import fit, grade_probabilities
 from rallynest.llm.words import Words
 
 STEM_CHARACTERS = 4
+# Typographic quotes, dashes, emoji and the like, which `Words` would take for part of a word.
+WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]+"
 # A term is frequent in a text if it is repeated there and makes up this share of the words.
 FREQUENT_SHARE = 0.01
 
@@ -80,15 +82,15 @@ def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add ``expected_severity``, the median ``grade`` and the ``grade_probabilities``, lowest grade first.
 
     Whole texts are read, and a term counts however rare it is in them, so that length does not hide an insult.
-    A null or empty text scores like one without any weighted term. Every row is kept, with its other columns unless
-    a result has their name. Nothing is shuffled.
+    Case and punctuation are ignored in every script. A null or empty text scores like one without any weighted term.
+    Every row is kept, with its other columns unless a result has their name. Nothing is shuffled.
     """
     return annotate(docs, model.predict, "expected_severity double, grade int, grade_probabilities array<double>")
 
 
 def _term_sets(texts: pa.Array) -> dict:
     """List the different ``terms`` of each text, the frequent ones a second time under another hash."""
-    words = Words(texts)
+    words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "))
     stems, _ = words.stems(STEM_CHARACTERS)
     bags = Bags.of(np.column_stack([words.hashes(), stems]).ravel(), 2 * words.bounds)
     least_count = np.maximum(FREQUENT_SHARE * np.diff(words.bounds), 2)

@@ -64,11 +64,16 @@ def test_an_insult_at_the_end_of_a_very_long_text_counts_and_odd_texts_are_harml
     assert by_id(graded, "grade") == [5] + [0] * (1 + len(ODD_TEXTS))
 
 
+def test_typographic_marks_do_not_hide_an_insult(spark, model):
+    texts = ["“Slimegut”", "you—slimegut…", "😡slimegut😡", "¡SLIMEGUT!", "a\u00a0slimegut"]
+    assert by_id(grade_severity(documents(spark, texts), model), "grade") == [5] * len(texts)
+
+
 def test_a_form_of_an_insult_that_was_never_labelled_is_known_by_its_stem(spark):
     texts = [f"{prose(seed, 30)} {f'grüm{seed}' * (seed % 2)}" for seed in range(62)]
     labels = literal_table(spark, [(seed, seed % 2) for seed in range(60)], GRADES)
-    docs = documents(spark, texts)
-    assert by_id(grade_severity(docs, fit_severity(docs, labels)), "grade")[60:] == [0, 1]
+    docs = documents(spark, [*texts, texts[-1].upper()])
+    assert by_id(grade_severity(docs, fit_severity(docs, labels)), "grade")[60:] == [0, 1, 1]
 
 
 def test_dwelling_on_a_word_is_told_from_using_it_in_passing(spark):
