@@ -40,16 +40,20 @@ def cast_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def approximate_cutoffs(raw: DataFrame, share: float = CUTOFF_SHARE, rank_error: float = 0.0005) -> DataFrame:
+def approximate_cutoffs(
+    raw: DataFrame, share: float = CUTOFF_SHARE, rank_error: float = 0.0005, most_sketches: int = 10_000
+) -> DataFrame:
     """Estimate the price cutoff of each neighbourhood and, under a null name, of all together.
 
     This takes one pass and shuffles only sketches. Each estimate is a price that occurs, and its rank among n prices
-    is off by at most ``rank_error * n``.
+    is off by at most ``rank_error * n``. All rows are read by at most ``most_sketches`` tasks, which bounds the
+    sketches that one task has to merge for a neighbourhood, however many files there are.
     """
     prices = raw.where(has_categories()).select("neighbourhood", parse_money(F.col("price")).alias("price"))
     cutoff = F.percentile_approx("price", share, round(1 / rank_error))
     return (
-        prices.rollup("neighbourhood")
+        prices.coalesce(most_sketches)
+        .rollup("neighbourhood")
         .agg(F.count("price").alias("prices"), cutoff.alias("price_cutoff"))
         .where("prices > 0")
     )

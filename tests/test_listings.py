@@ -2,12 +2,14 @@
 
 import logging
 
-from rallynest.listings import cleaning, ingest, queries, sql
+import pytest
+
+from rallynest.listings import cleaning, ingest, queries, sql, statistics
 from rallynest.listings.snapshot import Snapshot
 from rallynest.sources.schemas import LISTINGS
 from rallynest.sources.store import StoredTable
 from rallynest.sources.tables import read_table
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 
 def test_a_folder_of_exports_becomes_a_table_and_a_quarantine(spark, tmp_path):
@@ -76,3 +78,10 @@ def test_later_updates_build_on_the_stored_snapshot(spark, tmp_path):
     snapshot.merge(listings((2, "ignored")).drop("price"))
     merged = snapshot.merge(listings((3, "35")))
     assert_same_rows(merged, [(1, "10", "kept"), (2, None, "updated"), (3, "35", "updated"), (4, "40", "inserted")])
+
+
+def test_cutoffs_merge_few_sketches_however_many_partitions_are_read(spark):
+    columns = ["'Uplands' AS neighbourhood", "'Loft' AS room_type", "concat('$', id + 1) AS price"]
+    found = statistics.approximate_cutoffs(spark.range(20_000, numPartitions=50).selectExpr(*columns), most_sketches=3)
+    assert "Coalesce 3" in physical_plan(found).split("partial_percentile_approx")[1]
+    assert [row[1:] for row in rows_of(found)] == [(20_000, pytest.approx(19_000, abs=10))] * 2
