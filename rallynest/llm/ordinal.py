@@ -17,6 +17,8 @@ MOST_STEPS = 300
 REMEMBERED_STEPS = 8
 LEAST_PROGRESS = 1e-7
 MOST_THINNED_COPIES = 16
+# Copies repeat the coincidences of rare features too, so their weights are held back more firmly.
+THINNED_RIDGE = 0.2
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -49,11 +51,11 @@ def fit(
     weights, _ = _fit_weights(*_entries_of(chosen, rows, features), grades, sparsity * np.sqrt(frequency[chosen]))
     chosen[chosen] = weights != 0
 
-    examples = *_entries_of(chosen, rows, features), grades
+    examples, ridge = (*_entries_of(chosen, rows, features), grades), THINNED_RIDGE if dropout else RIDGE
     if dropout and chosen.any():
         # The copies together never have more entries than the input.
         examples = _thinned(*examples, dropout, min(MOST_THINNED_COPIES, len(features) // frequency[chosen].sum()))
-    return np.flatnonzero(chosen), *_fit_weights(*examples, np.zeros(chosen.sum()))
+    return np.flatnonzero(chosen), *_fit_weights(*examples, np.zeros(chosen.sum()), ridge)
 
 
 def _entries_of(chosen: np.ndarray, rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +75,7 @@ def _thinned(
 
 
 def _fit_weights(
-    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, lasso: np.ndarray
+    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, lasso: np.ndarray, ridge: float = RIDGE
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise the penalised log loss. Thresholds stay ordered because the logarithms of their gaps are fitted."""
     width, levels = len(lasso), grades.max() + 1
@@ -92,10 +94,10 @@ def _fit_weights(
         loss = np.logaddexp(0, below) + np.logaddexp(0, -above) - np.log(-np.expm1(-gap))
         squeeze = np.exp(-gap) / -np.expm1(-gap)
         by_below, by_above = sigmoid(below) + squeeze, -sigmoid(-above) - squeeze
-        by_weight = np.bincount(features, -(by_below + by_above)[rows], width) + RIDGE * weights
+        by_weight = np.bincount(features, -(by_below + by_above)[rows], width) + ridge * weights
         by_threshold = np.bincount(grades, by_below, levels)[1:] + np.bincount(grades, by_above, levels)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], np.diff(thresholds)])
-        return loss.sum() + RIDGE / 2 * weights @ weights, np.concatenate([by_weight, by_gap]) * unit
+        return loss.sum() + ridge / 2 * weights @ weights, np.concatenate([by_weight, by_gap]) * unit
 
     at_most = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     start = np.log(at_most / (1 - at_most))
