@@ -1,4 +1,4 @@
-"""What tasks do to sanitise texts: count terms near identifiers, and rewrite the revealing ones.
+"""What tasks do to sanitise texts: list their entities and terms, and rewrite the revealing terms.
 
 A term is a word, or the stem to which a word can be generalised: its first few characters.
 """
@@ -12,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from rallynest.llm.arrays import Bags, bounded_slices, expand, lists
+from rallynest.llm.arrays import Bags, bounded_slices, bounds_of, expand, lists
 from rallynest.llm.identifiers import Span, canonical, find_identifiers
 from rallynest.llm.words import Words
 
-# A row counts the documents with a term, with an entity, with the two near each other, or, with neither, all.
-COUNTS = "entity bigint, term bigint, source bigint, docs bigint"
+# A row counts the documents with a term or, if that is null, all.
+COUNTS = "term bigint, docs bigint"
 SANITISED = "spans array<struct<kind: string, start: int, end: int>>, sanitised_text string"
 
 STEM_CHARACTERS = 3
@@ -31,13 +31,13 @@ class Terms:
     def __init__(self, texts: pa.Array, identifiers: list[list[Span]]):
         self.words = words = Words(texts)
         flat = [(row, span.start, span.end) for row, spans in enumerate(identifiers) for span in spans]
-        self.mention_rows, *offsets = np.array(flat, np.int64).reshape(-1, 3).T
-        starts, ends = words.to_bytes(self.mention_rows, *offsets)
+        mention_rows, *offsets = np.array(flat, np.int64).reshape(-1, 3).T
+        starts, ends = words.to_bytes(mention_rows, *offsets)
         first = np.searchsorted(words.ends, starts, "right")
         mention, step = expand(np.searchsorted(words.starts, ends) - first)
         outside = np.delete(np.arange(len(words.starts)), first[mention] + step)
 
-        self.mention_places, self.bounds = np.searchsorted(outside, first), np.searchsorted(outside, words.bounds)
+        self.bounds = np.searchsorted(outside, words.bounds)
         self.rows, self.starts, self.ends = words.rows[outside], words.starts[outside], words.ends[outside]
         stems, shortens = words.stems(STEM_CHARACTERS)
         self.hashes, self.shortens = np.column_stack([words.hashes(), stems])[outside].view(np.int64), shortens[outside]
@@ -46,29 +46,29 @@ class Terms:
         """Return the different terms of each text."""
         return Bags.of(self.hashes.ravel(), 2 * self.bounds)
 
-    def near_mentions(self, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each mention of an identifier, by number, with the terms of up to ``reach`` words on either side."""
-        first = np.maximum(self.mention_places - reach, self.bounds[self.mention_rows])
-        mention, step = expand(np.minimum(self.mention_places + reach, self.bounds[self.mention_rows + 1]) - first)
-        return np.repeat(mention, 2), self.hashes[first[mention] + step].ravel()
 
-
-def count_terms(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``text`` into `COUNTS`. Those of single terms are summed over a bounded stretch of texts."""
-    tables, seen = [], []
+def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``text`` into `COUNTS`, each summed over a bounded stretch of texts."""
+    docs, seen = 0, []
     for texts in (batch["text"][rows] for batch in batches for rows in bounded_slices(batch["text"])):
-        strings = texts.to_pylist()
-        identifiers = [find_identifiers(text) for text in strings]
-        terms = Terms(texts, identifiers)
-        seen.append(terms.per_text().tokens)
-        tables.append(pa.table({"docs": [len(texts)]}))
-        if names := [canonical(text, span) for text, spans in zip(strings, identifiers) for span in spans]:
-            tables += _entity_counts(texts, terms, names, reach)
-        if sum(map(len, seen + tables)) >= TERMS_PER_SUM:
-            yield from _summed(tables, seen)
-            tables, seen = [], []
+        identifiers = [find_identifiers(text) for text in texts.to_pylist()]
+        seen.append(Terms(texts, identifiers).per_text().tokens)
+        docs += len(texts)
+        if sum(map(len, seen)) + len(seen) >= TERMS_PER_SUM:
+            yield from _summed(docs, seen)
+            docs, seen = 0, []
     if seen:
-        yield from _summed(tables, seen)
+        yield from _summed(docs, seen)
+
+
+def entity_sets(texts: pa.Array) -> dict:
+    """List the different hashed ``entities`` of each text. Near copies mostly agree in their ``source``."""
+    names = [sorted({canonical(text, span) for span in find_identifiers(text)}) for text in texts.to_pylist()]
+    hashes = np.array([xxhash.xxh3_64_intdigest(name.encode()) for own in names for name in own], np.uint64)
+    entities = lists(hashes.view(np.int64), bounds_of([len(own) for own in names]))
+    shingles = Words(_in_scope(texts, names, False)).shingles(SOURCE_SHINGLE_WORDS)
+    smallest = np.append(shingles.tokens.view(np.int64), 0)[shingles.bounds[:-1]]
+    return {"entities": entities, "source": smallest * (np.diff(shingles.bounds) > 0)}
 
 
 def term_sets(texts: pa.Array, everywhere: bool) -> dict:
@@ -104,27 +104,11 @@ class Sanitiser:
         return {"spans": [list(spans) for spans in edits], "sanitised_text": list(map(_rewrite, strings, edits))}
 
 
-def _summed(tables: list[pa.Table], seen: list[np.ndarray]) -> list[pa.RecordBatch]:
-    """Put partial counts, and the number of times that each term was ``seen``, into the layout of `COUNTS`."""
-    layout = pa.schema([(name, pa.int64()) for name in ("entity", "term", "source", "docs")]).empty_table()
+def _summed(all_docs: int, seen: list[np.ndarray]) -> list[pa.RecordBatch]:
+    """Put a number of texts, and the number of times that each term was ``seen``, into the layout of `COUNTS`."""
     term, docs = np.unique(np.concatenate(seen), return_counts=True)
-    counts = pa.concat_tables([layout, *tables, pa.table({"term": term, "docs": docs})], promote_options="default")
-    return counts.to_batches(max_chunksize=1 << 16)
-
-
-def _entity_counts(texts: pa.Array, terms: Terms, names: list[str], reach: int) -> list[pa.Table]:
-    """Count each entity, and each term near it, once per text. Near copies mostly agree in their ``source``."""
-    entity = np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in names], np.uint64).view(np.int64)
-    rows, row = np.unique(terms.mention_rows, return_inverse=True)
-    shingles = Words(texts.take(rows)).shingles(SOURCE_SHINGLE_WORDS)
-    mention, term = terms.near_mentions(reach)
-    source = shingles.tokens[shingles.bounds[row[mention]]].view(np.int64)
-    alone = pa.table({"row": row, "entity": entity, "docs": np.ones_like(row)})
-    pairs = alone.take(mention).append_column("term", [term]).append_column("source", [source])
-    return [
-        table.group_by(table.column_names, use_threads=False).aggregate([]).drop_columns("row")
-        for table in (alone, pairs)
-    ]
+    tables = [pa.table({"term": term, "docs": docs}), pa.table({"docs": [all_docs]})]
+    return pa.concat_tables(tables, promote_options="default").to_batches(max_chunksize=1 << 16)
 
 
 def _in_scope(texts: pa.Array, identifiers: list[list[Span]], everywhere: bool) -> pa.Array:

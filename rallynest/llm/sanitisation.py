@@ -13,38 +13,46 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallynest.llm.disclosure import COUNTS, SANITISED, Sanitiser, count_terms, term_sets
+from rallynest.llm.disclosure import COUNTS, SANITISED, Sanitiser, count_terms, entity_sets, term_sets
 from rallynest.llm.documents import annotate, attach, map_batches, text_key, unused_name, whole_text
+from rallynest.llm.near_duplicates import SLACK
 from rallynest.operators.joins import lookup
 from rallynest.sources.scratch import frees_scratch, materialize
 
 
 @frees_scratch
-def disclosures(docs: DataFrame, reach: int = 12, least_sources: int = 3) -> DataFrame:
+def disclosures(docs: DataFrame, *, least_sources: int = 3, above: float = 0.0) -> DataFrame:
     """Estimate from all documents, for each hashed ``term``, the largest ``share`` of an entity's bits it discloses.
 
-    A term counts for an entity if it stands within ``reach`` words of it. Copies and near copies of a document are
-    one source of evidence, and a pair needs ``least_sources``: any rare word seems to reveal what it happens to stand
-    beside once. Terms without such a pair are left out.
+    A term counts for an entity if both are in one document, however far apart. Copies and near copies of a document
+    are one source of evidence, and a pair needs ``least_sources``: any rare word seems to reveal what it happens to
+    occur with once. Only terms whose share is positive and ``above`` the given one are returned.
     """
-    texts = docs.select(whole_text().alias("text"))
-    counts = materialize(map_batches(texts, partial(count_terms, reach=reach), COUNTS))
-    has_entity, has_term = F.col("entity").isNotNull(), F.col("term").isNotNull()
-    all_docs = counts.where(~has_entity & ~has_term).agg(F.sum("docs")).scalar()
-    entities = counts.where(has_entity & ~has_term).groupBy("entity").agg(F.sum("docs").alias("with_entity"))
-    terms = counts.where(~has_entity & has_term).groupBy("term").agg(F.sum("docs").alias("with_term"))
-    pairs = materialize(
-        counts.where(has_entity & has_term)
-        .groupBy("entity", "term")
-        .agg(F.sum("docs").alias("together"), F.count_distinct("source").alias("sources"))
+    counts = materialize(map_batches(docs.select(whole_text().alias("text")), count_terms, COUNTS))
+    all_docs = counts.where("term IS NULL").agg(F.sum("docs")).scalar()
+    terms = counts.where("term IS NOT NULL").groupBy("term").agg(F.sum("docs").alias("with_term"))
+
+    texts = _texts_with_entities(docs)
+    prior, with_term = F.col("prior"), F.col("with_term")
+    mentions = _recurring_mentions(texts, least_sources).withColumn("prior", F.col("with_entity") / all_docs)
+    mentions = materialize(mentions.withColumn("least_posterior", SLACK * F.pow(prior, 1.0 - above)))
+    relevant = texts.select("key", "text").join(mentions, "key", "left_semi")
+    sets = annotate(relevant, partial(term_sets, everywhere=True), "terms array<bigint>")
+    uses = materialize(sets.drop("text")).select("key", F.explode("terms").alias("term"))
+    uses = lookup(uses, terms.where(with_term >= least_sources), ["term"])
+
+    # A pair is together in no more documents than hold either part, so this drops only pairs that cannot pass.
+    can_pass = F.least("with_entity", with_term) / with_term > F.col("least_posterior")
+    pairs = (
+        mentions.join(uses, "key")
+        .where(can_pass)
+        .groupBy("entity", "prior", "term", "with_term")
+        .agg(F.sum("copies").alias("together"), F.count_distinct("source").alias("sources"))
         .where(F.col("sources") >= least_sources)
     )
-    counted = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"], like=pairs)
-
-    prior = F.col("with_entity") / all_docs
-    posterior = F.col("sources") / (F.col("sources") + F.col("with_term") - F.col("together"))
-    shares = counted.select("term", F.try_divide(F.log2(posterior / prior), -F.log2(prior)).alias("share"))
-    return materialize(shares.where("share > 0").groupBy("term").agg(F.max("share").alias("share")))
+    posterior = F.col("sources") / (F.col("sources") + with_term - F.col("together"))
+    shares = pairs.select("term", F.try_divide(F.log2(posterior / prior), -F.log2(prior)).alias("share"))
+    return materialize(shares.where(F.col("share") > max(above, 0)).groupBy("term").agg(F.max("share").alias("share")))
 
 
 @frees_scratch
@@ -66,7 +74,7 @@ def sanitise(
     terms are sent to every task; more are joined to the documents, with the same result. A null text is empty. Every
     row is kept, with its other columns unless a result has their name.
     """
-    shares = disclosures(docs) if shares is None else shares
+    shares = disclosures(docs, above=most_disclosure) if shares is None else shares
     revealing = shares.where(F.col("share") > most_disclosure).select("term")
     if revealing.count() <= most_broadcast_terms:
         return annotate(docs, Sanitiser(np.sort(revealing.toArrow()["term"].to_numpy()), everywhere), SANITISED)
@@ -78,3 +86,28 @@ def sanitise(
     marked = attach(docs, text_key(), materialize(found), listed)
     sanitiser = Sanitiser(np.zeros(0, np.int64), everywhere)
     return annotate(marked, sanitiser, SANITISED, F.col(listed)["terms"]).drop(listed)
+
+
+def _texts_with_entities(docs: DataFrame) -> DataFrame:
+    """Return each different ``text`` that has ``entities``, with its ``key``, ``source`` and number of ``copies``."""
+    named = annotate(docs.select("text"), entity_sets, "entities array<bigint>, source bigint")
+    different = named.where("size(entities) > 0").groupBy(*named.columns).agg(F.count("*").alias("copies"))
+    return materialize(different.withColumn("key", text_key()))
+
+
+def _recurring_mentions(texts: DataFrame, least_sources: int) -> DataFrame:
+    """Pair texts with each ``entity`` of theirs that has enough sources, and count the documents ``with_entity``.
+
+    Entities that occur in the very same texts give every term the same share, so one stands for all of them. A list
+    of addresses that several texts repeat therefore costs no more than a single address.
+    """
+    mentions = texts.select("key", "source", "copies", F.explode("entities").alias("entity"))
+    counted = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("count"),
+        F.count_distinct("source").alias("sources"),
+        F.bit_xor(F.xxhash64("key")).alias("texts_digest"),
+    )
+    alike = counted.where(F.col("sources") >= least_sources).groupBy("texts_digest", "count", "with_entity")
+    entities = materialize(alike.agg(F.min("entity").alias("entity")))
+    return lookup(mentions, entities.select("entity", "with_entity"), ["entity"], counts=entities)

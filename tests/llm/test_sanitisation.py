@@ -3,12 +3,14 @@
 import hashlib
 import math
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rallynest.llm import queries
-from rallynest.llm.identifiers import KINDS, find_identifiers
+from rallynest.llm.disclosure import term_sets
+from rallynest.llm.identifiers import KINDS, canonical, find_identifiers
 from rallynest.llm.sanitisation import disclosures, sanitise
 from rallynest.llm.schemas import DOCUMENTS
 from rallynest.sources.tables import read_table
@@ -24,6 +26,25 @@ BYSTANDERS = [f"{prose(seed, 300)} Market of stalls at noon, says one" for seed
 CORPUS = [*LETTERS, "Only Quorvane knows", *BYSTANDERS]
 
 
+def terms_of(text):
+    return set(term_sets(pa.array([text or ""]), everywhere=True)["terms"][0].as_py())
+
+
+def shares_of_all_pairs(texts):
+    """Try every entity with every term, without ruling any pair out beforehand."""
+    entities = [{canonical(text, span) for span in find_identifiers(text or "")} for text in texts]
+    terms, sources, shares = list(map(terms_of, texts)), brute_force.duplicate_classes(texts), {}
+    for entity in set().union(*entities):
+        prior = sum(entity in own for own in entities) / len(texts)
+        for term in set().union(*terms):
+            rows = [row for row, own in enumerate(terms) if term in own]
+            found = len({sources[row] for row in rows if entity in entities[row]})
+            posterior = found / (found + sum(entity not in entities[row] for row in rows))
+            if found >= 3 and posterior > prior:
+                shares[term] = max(shares.get(term, 0), math.log2(posterior / prior) / -math.log2(prior))
+    return shares
+
+
 @settings(max_examples=2_000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_identifiers_equal_those_of_the_plain_patterns(text):
@@ -37,12 +58,32 @@ def test_very_long_runs_take_linear_time(unit):
 
 
 def test_the_disclosed_share_is_pointwise_mutual_information_over_information_content(spark):
-    # The card, however spelled, is in 4 of 16 texts. 'zed' is in 6, and beside the card in 3 of those.
+    # The card, however spelled, is in 4 of 16 texts. 'zed' is in 6, and with the card in 4 of those.
     cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"]
     texts = [f"{prose(card, 300)} {word} zed {card}" for word, card in zip("abc", cards)]
-    texts += [f"zed d e {cards[0]}", "zed", "zed zed"]
-    shares = disclosures(documents(spark, texts + [None] * 10), reach=2).collect()
-    assert [row.share for row in shares] == pytest.approx([math.log2((3 / 6) / (4 / 16)) / math.log2(16 / 4)] * 2)
+    texts += [f"zed d e {cards[0]}", "zed", "zed zed", *[None] * 10]
+    shares = dict(disclosures(documents(spark, texts)).collect())
+    by_hand = math.log2((4 / 6) / (4 / 16)) / math.log2(16 / 4)
+    assert [shares[term] for term in terms_of("zed")] == pytest.approx([by_hand] * 2)
+    assert shares == pytest.approx(shares_of_all_pairs(texts))
+
+
+def test_a_name_hundreds_of_words_from_its_address_is_masked(spark):
+    letters = [f"Quorvane {prose(seed, 400, ['ka', 'lo', 'mi'])} q.v@example.org" for seed in range(3)]
+    others = [prose(seed, 400, ["ka", "lo", "mi"]) for seed in range(100, 130)]
+    masked = [text.replace("Quorvane", "[TERM]").replace("q.v@example.org", "[EMAIL]") for text in letters]
+    assert by_id(sanitise(documents(spark, letters + others)), "sanitised_text") == masked + others
+
+
+@pytest.mark.parametrize("above", [0.3, 0.8])
+def test_ruling_pairs_out_early_changes_no_share(at_scale, above):
+    def addresses(number):
+        return " ".join(f"a{step}@example.org b{step}@example.org" for step in (2, 5, 7, 11, 19) if number % step == 1)
+
+    texts = [f"name{number % 7} town{number % 10} {prose(number, 60)} {addresses(number)}" for number in range(36)]
+    texts += [texts[1], texts[1], f"{texts[8]} Bye", "name1", None]
+    expected = {term: share for term, share in shares_of_all_pairs(texts).items() if share > above}
+    assert expected and dict(disclosures(documents(at_scale, texts), above=above).collect()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("most_broadcast_terms", [1_000, 0])
