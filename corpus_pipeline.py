@@ -42,8 +42,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite the texts that hold personal data, and their ``n_chars``. Other rows, null texts too, are unchanged."""
-    found = sanitise(docs.select(F.struct("*").alias("row"), "text"))
+    """Rewrite the texts that hold personal data, and their ``n_chars``. Other rows, null texts too, are unchanged.
+
+    Near copies are gone after `keep_one_of_each`, so every different text counts as evidence of its own.
+    """
+    found = sanitise(docs.select(F.struct("*").alias("row"), "text"), deduplicated=True)
     masked = F.col("row").withField("text", F.col("sanitised_text"))
     if "n_chars" in docs.columns:
         masked = masked.withField("n_chars", F.length("sanitised_text").cast(docs.schema["n_chars"].dataType))

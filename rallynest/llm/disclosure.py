@@ -21,7 +21,6 @@ COUNTS = "term bigint, docs bigint"
 SANITISED = "spans array<struct<kind: string, start: int, end: int>>, sanitised_text string"
 
 STEM_CHARACTERS = 3
-SOURCE_SHINGLE_WORDS = 5
 TERMS_PER_SUM = 2_000_000
 
 
@@ -62,13 +61,10 @@ def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def entity_sets(texts: pa.Array) -> dict:
-    """List the different hashed ``entities`` of each text. Near copies mostly agree in their ``source``."""
+    """List the different hashed ``entities`` of each text."""
     names = [sorted({canonical(text, span) for span in find_identifiers(text)}) for text in texts.to_pylist()]
     hashes = np.array([xxhash.xxh3_64_intdigest(name.encode()) for own in names for name in own], np.uint64)
-    entities = lists(hashes.view(np.int64), bounds_of([len(own) for own in names]))
-    shingles = Words(_in_scope(texts, names, False)).shingles(SOURCE_SHINGLE_WORDS)
-    smallest = np.append(shingles.tokens.view(np.int64), 0)[shingles.bounds[:-1]]
-    return {"entities": entities, "source": smallest * (np.diff(shingles.bounds) > 0)}
+    return {"entities": lists(hashes.view(np.int64), bounds_of([len(own) for own in names]))}
 
 
 def term_sets(texts: pa.Array, everywhere: bool) -> dict:

@@ -15,26 +15,30 @@ from pyspark.sql import functions as F
 
 from rallynest.llm.disclosure import COUNTS, SANITISED, Sanitiser, count_terms, entity_sets, term_sets
 from rallynest.llm.documents import annotate, attach, map_batches, text_key, unused_name, whole_text
-from rallynest.llm.near_duplicates import SLACK
+from rallynest.llm.near_duplicates import SLACK, duplicate_classes
 from rallynest.operators.joins import lookup
 from rallynest.sources.scratch import frees_scratch, materialize
 
 
 @frees_scratch
-def disclosures(docs: DataFrame, *, least_sources: int = 3, above: float = 0.0) -> DataFrame:
+def disclosures(
+    docs: DataFrame, *, least_sources: int = 3, above: float = 0.0, deduplicated: bool = False
+) -> DataFrame:
     """Estimate from all documents, for each hashed ``term``, the largest ``share`` of an entity's bits it discloses.
 
-    A term counts for an entity if both are in one document, however far apart. Copies and near copies of a document
-    are one source of evidence, and a pair needs ``least_sources``: any rare word seems to reveal what it happens to
-    occur with once. Only terms whose share is positive and ``above`` the given one are returned.
+    A term counts for an entity if both are in one document, however far apart. A pair needs ``least_sources``: any
+    rare word seems to reveal what it happens to occur with once. A source is one of the `duplicate_classes` of the
+    documents that hold an identifier. If ``docs`` are ``deduplicated``, with no near copies left, each different text
+    is one. Only terms whose share is positive and ``above`` the given one are returned.
     """
     counts = materialize(map_batches(docs.select(whole_text().alias("text")), count_terms, COUNTS))
     all_docs = counts.where("term IS NULL").agg(F.sum("docs")).scalar()
     terms = counts.where("term IS NOT NULL").groupBy("term").agg(F.sum("docs").alias("with_term"))
 
     texts = _texts_with_entities(docs)
+    sourced = texts.withColumn("source", F.col("key")) if deduplicated else texts.join(_sources(texts), "key")
     prior, with_term = F.col("prior"), F.col("with_term")
-    mentions = _recurring_mentions(texts, least_sources).withColumn("prior", F.col("with_entity") / all_docs)
+    mentions = _recurring_mentions(sourced, least_sources).withColumn("prior", F.col("with_entity") / all_docs)
     mentions = materialize(mentions.withColumn("least_posterior", SLACK * F.pow(prior, 1.0 - above)))
     relevant = texts.select("key", "text").join(mentions, "key", "left_semi")
     sets = annotate(relevant, partial(term_sets, everywhere=True), "terms array<bigint>")
@@ -62,6 +66,7 @@ def sanitise(
     everywhere: bool = False,
     shares: DataFrame | None = None,
     most_broadcast_terms: int = 1_000_000,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Add the ``spans`` of personal data, as ``kind, start, end`` in code points, and the ``sanitised_text``.
 
@@ -70,11 +75,11 @@ def sanitise(
     to its first letters if those disclose no more than that, and otherwise replaced by ``[TERM]``. Words are changed
     only in documents that hold an identifier, unless ``everywhere`` is set.
 
-    ``shares`` is a result of `disclosures`, by default that of ``docs``. Up to ``most_broadcast_terms`` revealing
-    terms are sent to every task; more are joined to the documents, with the same result. A null text is empty. Every
-    row is kept, with its other columns unless a result has their name.
+    ``shares`` is a result of `disclosures`, by default that of ``docs``, with ``deduplicated`` as there. Up to
+    ``most_broadcast_terms`` revealing terms are sent to every task; more are joined to the documents, with the same
+    result. A null text is empty. Every row is kept, with its other columns unless a result has their name.
     """
-    shares = disclosures(docs, above=most_disclosure) if shares is None else shares
+    shares = disclosures(docs, above=most_disclosure, deduplicated=deduplicated) if shares is None else shares
     revealing = shares.where(F.col("share") > most_disclosure).select("term")
     if revealing.count() <= most_broadcast_terms:
         return annotate(docs, Sanitiser(np.sort(revealing.toArrow()["term"].to_numpy()), everywhere), SANITISED)
@@ -89,12 +94,18 @@ def sanitise(
 
 
 def _texts_with_entities(docs: DataFrame) -> DataFrame:
-    """Return each different ``text`` that has ``entities``, with its ``key``, ``source`` and number of ``copies``."""
-    named = annotate(docs.select("text"), entity_sets, "entities array<bigint>, source bigint")
+    """Return each different ``text`` that has ``entities``, with its ``key`` and number of ``copies``."""
+    named = annotate(docs.select("text"), entity_sets, "entities array<bigint>")
     different = named.where("size(entities) > 0").groupBy(*named.columns).agg(F.count("*").alias("copies"))
     return materialize(different.withColumn("key", text_key()))
 
 
+def _sources(texts: DataFrame) -> DataFrame:
+    """Name each text's class of near copies as its ``source``."""
+    classes = duplicate_classes(texts.selectExpr("key AS doc_id", "text"))
+    return classes.selectExpr("doc_id AS key", "class_id AS source")
+
+
 def _recurring_mentions(texts: DataFrame, least_sources: int) -> DataFrame:
     """Pair texts with each ``entity`` of theirs that has enough sources, and count the documents ``with_entity``.
 

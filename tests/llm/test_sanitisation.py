@@ -75,6 +75,21 @@ def test_a_name_hundreds_of_words_from_its_address_is_masked(spark):
     assert by_id(sanitise(documents(spark, letters + others)), "sanitised_text") == masked + others
 
 
+@pytest.mark.parametrize("deduplicated", [False, True])
+def test_different_letters_with_one_long_footer_are_separate_evidence(spark, deduplicated):
+    bodies = [f"{prose(seed, 150, ['ka', 'lo', 'mi'])} {prose('footer', 450)}" for seed in range(33)]
+    texts = [f"Quorvane q.v@example.org {body}" for body in bodies[:3]] + bodies[3:]
+    assert len(set(brute_force.duplicate_classes(texts[:3]))) == 3
+    found = by_id(sanitise(documents(spark, texts), deduplicated=deduplicated), "sanitised_text")
+    assert found == [f"[TERM] [EMAIL] {body}" for body in bodies[:3]] + bodies[3:]
+
+
+def test_near_copies_are_one_source_however_many_there_are(spark):
+    letters = [f"Quorvane q.v@example.org {prose(0, 90)} {prose(seed, 9)}" for seed in range(1, 100)]
+    assert len(set(brute_force.duplicate_classes(letters))) == 1
+    assert disclosures(documents(spark, [*letters, "Another text"])).collect() == []
+
+
 @pytest.mark.parametrize("above", [0.3, 0.8])
 def test_ruling_pairs_out_early_changes_no_share(at_scale, above):
     def addresses(number):
