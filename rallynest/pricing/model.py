@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallynest.listings.cleaning import CATEGORIES
+from rallynest.pricing.boosting import fit_together
 from rallynest.pricing.features import NUMERIC_FEATURES, FeatureSpace
 from rallynest.pricing.split import SEED
+from rallynest.session import run_together
 from rallynest.sources.scratch import materialize, shared_folder
 from rallynest.sources.store import VersionedFolder
 
@@ -21,6 +24,9 @@ MODEL_COLUMNS = ("listing_id", *CATEGORIES, "price", "log_price", *NUMERIC_FEATU
 
 FEWEST_ROWS_PER_TASK = 3_000
 MOST_ROWS_PER_TASK = 1_000_000
+# On fewer rows the time goes into starting jobs, which MLlib does faster. It also takes a very wide level in parts.
+FEWEST_ROWS_FOR_SHARED_PASSES = 100_000
+MOST_LEVELS_FOR_SHARED_PASSES = 12
 
 
 class TooFewListingsError(ValueError):
@@ -65,15 +71,22 @@ class TrainingSet:
     space: FeatureSpace
     vectors: DataFrame
 
-    def grow_trees(self, settings: TreeSettings, seed: int = SEED) -> GBTRegressionModel:
-        """Fit boosted trees with squared loss."""
-        return GBTRegressor(
-            labelCol="log_price",
-            maxIter=settings.max_iter,
-            maxDepth=settings.max_depth,
-            stepSize=settings.step_size,
-            seed=seed,
-        ).fit(self.vectors)
+    def grow_trees(self, candidates: Sequence[TreeSettings], seed: int = SEED) -> list[GBTRegressionModel]:
+        """Fit boosted trees with squared loss for each candidate. On many rows, the candidates share their passes."""
+        fits = [
+            GBTRegressor(
+                labelCol="log_price",
+                maxIter=settings.max_iter,
+                maxDepth=settings.max_depth,
+                stepSize=settings.step_size,
+                seed=seed,
+            )
+            for settings in candidates
+        ]
+        deepest = max(settings.max_depth for settings in candidates)
+        if self.space.labels.rows >= FEWEST_ROWS_FOR_SHARED_PASSES and deepest <= MOST_LEVELS_FOR_SHARED_PASSES:
+            return fit_together(self.vectors, self.space, fits)
+        return run_together(self.vectors.sparkSession, (partial(fit.fit, self.vectors) for fit in fits), at_once=4)
 
 
 @contextmanager
@@ -105,7 +118,7 @@ class PriceModel:
     def fit(cls, training: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> PriceModel:
         """Learn features and trees from clean listings."""
         with training_set(training) as prepared:
-            return cls(prepared.space, prepared.grow_trees(settings))
+            return cls(prepared.space, *prepared.grow_trees([settings]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceModel:

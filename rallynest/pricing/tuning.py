@@ -83,9 +83,8 @@ def tune(clean: DataFrame, grid: Sequence[TreeSettings] = GRID) -> TunedModel:
 
 def cross_validate(training: DataFrame, grid: Sequence[TreeSettings]) -> dict[TreeSettings, float]:
     """Return each candidate's log-scale RMSE, averaged over the held-out values of the column ``fold``."""
-    at_once = fits_at_once(training)
-    validations = (partial(_validate, training, fold, grid, at_once) for fold in occupied_folds(training))
-    errors = run_together(training.sparkSession, validations, at_once)
+    validations = (partial(_validate, training, fold, grid) for fold in occupied_folds(training))
+    errors = run_together(training.sparkSession, validations, fits_at_once(training))
     return {settings: fmean(fold[settings] for fold in errors) for settings in grid}
 
 
@@ -97,19 +96,18 @@ def occupied_folds(rows: DataFrame) -> list[int]:
     return folds
 
 
-def _validate(training: DataFrame, fold: int, grid: Sequence[TreeSettings], at_once: int) -> dict[TreeSettings, float]:
+def _validate(training: DataFrame, fold: int, grid: Sequence[TreeSettings]) -> dict[TreeSettings, float]:
     """Score all candidates on one fold, with features and trees learned from the other folds."""
 
     def longest(settings: TreeSettings) -> TreeSettings:
         return max(other for other in grid if replace(other, max_iter=settings.max_iter) == settings)
 
+    fits = sorted({longest(settings) for settings in grid})
     with training_set(training.where(F.col("fold") != fold)) as prepared:
-        held_out = prepared.space.vectors(training.where(F.col("fold") == fold))
-
-        def squared_errors(settings: TreeSettings) -> list[float]:
-            return prepared.grow_trees(settings).evaluateEachIteration(held_out, "squared")
-
-        fits = sorted({longest(settings) for settings in grid})
-        runs = (partial(squared_errors, settings) for settings in fits)
-        curves = dict(zip(fits, run_together(training.sparkSession, runs, at_once)))
+        grown = prepared.grow_trees(fits)
+    held_out = prepared.space.vectors(training.where(F.col("fold") == fold)).select("features", "log_price").persist()
+    try:
+        curves = {settings: trees.evaluateEachIteration(held_out, "squared") for settings, trees in zip(fits, grown)}
+    finally:
+        held_out.unpersist()
     return {settings: math.sqrt(curves[longest(settings)][settings.max_iter - 1]) for settings in grid}
