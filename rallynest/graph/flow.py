@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallynest.session import sibling_session, task_count
@@ -37,7 +37,7 @@ class RankFlow:
         self._caller = links.sparkSession
         session = sibling_session(self._caller, LOOP_SETTINGS)
         links = materialize(links.select(F.col("src").alias("node"), "dst", "weight"), reader=session)
-        link_count = links.count()
+        self.link_count = link_count = links.count()
         tasks = max(2, task_count(session, link_count, FEWEST_LINKS_PER_TASK, MOST_LINKS_PER_TASK))
         session.conf.set("spark.sql.shuffle.partitions", str(tasks))
 
@@ -58,27 +58,34 @@ class RankFlow:
     def __exit__(self, *error: object) -> None:
         self.routes.unpersist()
 
-    def plan_block(self, steps: int, threshold: float | None = None) -> DataFrame:
+    def plan_block(self, steps: int, threshold: float | None = None, hold: float | None = None) -> DataFrame:
         """Declare the next steps, in which only deltas above ``threshold`` are passed on, or all if there is none.
 
-        The result has the ``gain`` of each ``node`` over these steps, and its ``delta`` after them.
+        The others are dropped. With ``hold`` they stay where they are instead, and only the nodes whose delta is above
+        it start. The result has the ``gain`` over these steps of each ``node`` that takes part, and its ``delta`` after
+        them, without what it held back from the start.
         """
-        sends = F.lit(True) if threshold is None else F.col("delta") > threshold
-        is_home = F.col("share") == 0
+        sends, is_home = _sends(threshold), F.col("share") == 0
         travels, receiver = is_home | sends, F.col("dst").alias("node")
         carried, received = F.sum(F.when(is_home, F.col("gain")).otherwise(0.0)), F.sum(F.col("delta") * F.col("share"))
+        if hold:
+            # A node receives its held delta again, which is no gain.
+            carried = F.sum(F.when(is_home, F.col("gain") - _unsent(threshold)).otherwise(0.0))
+            received = F.sum(F.when(is_home, _unsent(threshold)).otherwise(F.col("delta") * F.col("share")))
         totals = [(carried + received).alias("gain"), received.alias("delta")]
-        state = self._deltas.where(sends).withColumn("gain", F.lit(0.0))
+        state = self._deltas.where(_sends(hold or threshold)).withColumn("gain", F.lit(0.0))
         for _ in range(steps):
             state = self._deliver(state, self.routes).where(travels).groupBy(receiver).agg(*totals)
         return state
 
-    def advance(self, steps: int, threshold: float | None = None, boost: float = 1.0) -> DataFrame:
+    def advance(
+        self, steps: int, threshold: float | None = None, boost: float = 1.0, hold: float | None = None
+    ) -> DataFrame:
         """Run `plan_block` and return each node's ``gain`` so far and its ``delta``, readable until the next call.
 
-        A ``boost``, which cannot go with a threshold, multiplies the block's effect.
+        A ``boost``, which cannot go with a threshold, multiplies the block's effect. The first block cannot ``hold``.
         """
-        state = self.plan_block(steps, threshold)
+        state = self.plan_block(steps, threshold, hold)
         if boost != 1:
             state = state.join(self._deltas.withColumnRenamed("delta", "before"), "node").select(
                 "node",
@@ -88,7 +95,8 @@ class RankFlow:
         if (earlier := self._totals) is None:
             self._totals = materialize(state)
         else:
-            both = state.unionByName(earlier.withColumn("delta", F.lit(0.0))).groupBy("node")
+            waiting = _unsent(hold) if hold else F.lit(0.0)
+            both = state.unionByName(earlier.withColumn("delta", waiting)).groupBy("node")
             self._totals = materialize(both.agg(F.sum("gain").alias("gain"), F.sum("delta").alias("delta")))
             release(earlier)
         self._deltas = self._totals.select("node", "delta")
@@ -127,6 +135,14 @@ class RankFlow:
         return ["node"] if self._hubs is None else ["node", "slice"]
 
 
+def _sends(threshold: float | None) -> Column:
+    return F.lit(True) if threshold is None else F.abs("delta") > threshold
+
+
+def _unsent(threshold: float | None) -> Column:
+    return F.when(_sends(threshold), 0.0).otherwise(F.col("delta"))
+
+
 def _find_hubs(nodes: DataFrame, links_per_slice: int) -> DataFrame | None:
     """Return the nodes that need several slices. A slice is half a partition, so there are at most two per task."""
     slices = F.ceil(F.col("out_links") / links_per_slice).cast("int")

@@ -9,8 +9,8 @@ end the ranks of each graph are scaled to sum to its number of vertices.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ HALF_OF_LAST_DECIMAL = 0.5e-12
 STEPS_PER_BLOCK = 12
 FEWEST_LINKS_PER_BUNDLE = 10_000
 MOST_LINKS_PER_BUNDLE = 500_000
+FEWEST_LINKS_TO_HOLD_BACK = 500_000
 
 
 class NotConvergedError(RuntimeError):
@@ -78,23 +79,46 @@ def converged_pagerank(
     is therefore extrapolated as a geometric series (Haveliwala et al., "Computing PageRank using power
     extrapolation", 2003), and what that gets wrong is carried on as a signed delta. The loop ends only when the
     deltas prove the bound, and raises `NotConvergedError` if they do not within ``max_steps``.
+
+    A large graph costs by the deltas that it shuffles rather than by its steps. After one extrapolation, its vertices
+    therefore hold back deltas that are harmless already. Those still count in the proof, and move on if they grow.
     """
     _check_settings(relative_error, reset)
     vertices, links = graph.numbered()
-    fading = (1 - reset) ** STEPS_PER_BLOCK
-    # Extrapolation is sure to shrink the deltas only if a block lets them fade to under a third.
-    boosts = cycle([1 / (1 - fading) if fading < 1 / 3 else 1.0, 1.0])
     with RankFlow(links, reset) as flow:
         block = flow.advance(STEPS_PER_BLOCK)
         limit = _harmless_delta(F.col("gain"), vertices.count(), relative_error, reset)
         limits = materialize(block.select("node", limit.alias("limit")))
+        blocks = _further_blocks(flow, limits, reset)
         while not block.join(limits, "node").where(F.abs("delta") > F.col("limit")).isEmpty():
             if flow.steps >= max_steps:
                 raise NotConvergedError(flow.steps)
-            block = flow.advance(STEPS_PER_BLOCK, boost=next(boosts))
+            block = next(blocks)
         return _scale(graph, vertices, flow.gains(), reset)
 
 
+def _further_blocks(flow: RankFlow, limits: DataFrame, reset: float) -> Iterator[DataFrame]:
+    """Advance a flow block by block after its first, as `converged_pagerank` describes."""
+
+    def extrapolate(steps: int) -> DataFrame:
+        # Extrapolation is sure to shrink the deltas only if a block lets them fade to under a third.
+        fading = (1 - reset) ** steps
+        return flow.advance(steps, boost=1 / (1 - fading) if fading < 1 / 3 else 1.0)
+
+    while flow.link_count < FEWEST_LINKS_TO_HOLD_BACK:
+        yield extrapolate(STEPS_PER_BLOCK)
+        yield flow.advance(STEPS_PER_BLOCK)
+    # An even number of steps also catches the rank that two vertices pass back and forth.
+    yield extrapolate(min(STEPS_PER_BLOCK, 2 * math.ceil(math.log(1 / 3, 1 - reset) / 2)))
+    # Each block may add to a held delta half the room that is left, so a settled vertex never has to start again.
+    harmless = limits.agg(F.min("limit")).first()[0]
+    held = harmless / 3
+    while True:
+        added = (harmless - held) / 2
+        yield flow.advance(STEPS_PER_BLOCK, added, hold=held)
+        held += added
+
+
 def _harmless_delta(least_rank: Column, vertices: int, relative_error: float, reset: float) -> Column:
     """Say how large a delta each vertex may keep if no rank is to be off by more than ``relative_error``.
 
