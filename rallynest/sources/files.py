@@ -29,6 +29,11 @@ class Folder:
         """Tell whether the path names a single file."""
         return self._storage.isFile(self._location)
 
+    def mounted_path(self) -> str | None:
+        """Return the folder's path in the operating system, or None if it lies on HDFS or in an object store."""
+        location = self._storage.makeQualified(self._location).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def find(self, pattern: str) -> list[str]:
         """List what matches a glob pattern, in order and relative to this folder."""
         found = self._storage.globStatus(self._as_path(f"{escape_glob(self.path)}/{pattern}")) or []
