@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from rallynest.sources.scratch import input_bytes, is_small
 PROBE_BYTES_PER_PARTITION = 1 << 20
 LEAST_PROBE_SHARE = 1e-4
 SALT = "_salt"
+# Stored rows are compressed and take about ten times their size in a task's memory.
+STORED_BYTES_PER_TASK = 8 << 20
+MOST_TASKS = 100_000
 
 
 def salted(rows: DataFrame) -> DataFrame:
@@ -30,6 +34,7 @@ def lookup(
     how: str = "inner",
     like: DataFrame | None = None,
     counts: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Give the rows of ``facts.join(table, on, how)`` without letting one key of ``facts`` fill one task.
 
@@ -40,6 +45,9 @@ def lookup(
     ``like`` is a table with the keys of ``facts`` in similar proportions, used to find the hot ones. Pass it when
     ``facts`` is costly to compute twice. If a stored table already has the ``count`` of each key, pass that as
     ``counts`` instead, and nothing has to be counted.
+
+    Set ``hashed`` if ``table`` has only a few short rows per key. The number of tasks then follows the size of the
+    input, and each streams its facts past a hash table instead of holding and sorting them.
     """
     on = list(on)
     like = facts if like is None else like
@@ -52,8 +60,9 @@ def lookup(
         hot = _hot_keys(counts.select(key_hash.alias("_key_hash"), "count"))
     else:
         hot = None if is_small(like) else _hot_keys(_sampled_counts(like, key_hash))
+    tasks = tasks_for(like, table) if hashed else None
     if hot is None:
-        return facts.join(table, on, how)
+        return _hash_join(facts, table, on, how, tasks)
 
     def sliced(rows: DataFrame, slice_number: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
@@ -64,7 +73,25 @@ def lookup(
     slices = F.coalesce("_slices", F.lit(1))
     spread = sliced(facts, F.pmod(origin, slices).cast("int"))
     copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(copied, [*on, "_slice"], how).drop("_slice")
+    return _hash_join(spread, copied, [*on, "_slice"], how, tasks).drop("_slice")
+
+
+def tasks_for(*tables: DataFrame) -> int | None:
+    """Choose a number of shuffle partitions, at least the session's, that bounds each one's share of every table.
+
+    Returns None if no number would, as when a size is unknown.
+    """
+    needed = math.ceil(max(map(input_bytes, tables)) / STORED_BYTES_PER_TASK)
+    return max(needed, _shuffle_partitions(tables[0])) if needed <= MOST_TASKS else None
+
+
+def _hash_join(facts: DataFrame, table: DataFrame, on: list[str], how: str, tasks: int | None) -> DataFrame:
+    """Join in ``tasks`` partitions. A hash table cannot spill, so without that bound the choice is left to Spark."""
+    if tasks is None:
+        return facts.join(table, on, how)
+    if tasks > _shuffle_partitions(facts):
+        facts = facts.repartition(tasks, *on)
+    return facts.join(table.hint("shuffle_hash"), on, how)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

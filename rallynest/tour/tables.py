@@ -80,9 +80,10 @@ def attach_editions(
 ) -> DataFrame:
     """Add the columns of ``editions`` to prepared matches. ``how`` and ``like`` are as in `lookup`."""
     if not by_season:
-        return lookup(matches, editions, ["tourn_id"], how, like)
+        return lookup(matches, editions, ["tourn_id"], how, like, hashed=True)
     require_columns(matches.columns, ["season"], "matches linked by season")
-    return lookup(matches, editions.withColumn("season", F.col("year")), ["tourn_id", "season"], how, like)
+    seasons = editions.withColumn("season", F.col("year"))
+    return lookup(matches, seasons, ["tourn_id", "season"], how, like, hashed=True)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from rallynest.operators import joins
 from rallynest.operators.filters import filter_or_all
 from rallynest.operators.joins import lookup, salted
 from rallynest.operators.profiling import census, profile
@@ -43,6 +44,15 @@ def test_lookup_spreads_salted_copies_that_lie_in_one_partition(uncoalesced):
     assert_same_rows(joined, facts)
 
 
+def test_lookup_takes_more_tasks_for_more_facts_and_sorts_none(at_scale, monkeypatch):
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_TASK", 8 * 500)
+    table = at_scale.range(1_000).toDF("key")
+    for rows in (6_000, 12_000):
+        joined = lookup(at_scale.range(rows).selectExpr("id % 1000 AS key"), table, ["key"], "left", hashed=True)
+        assert "Sort" not in physical_plan(joined)
+        assert joined.rdd.getNumPartitions() == rows // 500 and joined.count() == rows
+
+
 def test_lookup_broadcasts_a_small_table_without_reading_the_facts(spark):
     joined = lookup(spark.range(10**12).selectExpr("id % 9 AS key"), spark.range(9).toDF("key"), ["key"])
     assert "BroadcastHashJoin" in physical_plan(joined) and "hashpartitioning" not in physical_plan(joined)
