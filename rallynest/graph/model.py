@@ -50,16 +50,18 @@ class Graph:
         """Turn every edge round, so that it points from loser to winner."""
         return replace(self, edges=self.edges.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
 
-    def triplets(self, *attributes: str, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+    def triplets(
+        self, *attributes: str, how: str = "inner", like: DataFrame | None = None, hashed: bool = False
+    ) -> DataFrame:
         """Return the edges with vertex attributes of both ends, as ``src_NAME`` and ``dst_NAME``.
 
-        Edges with an unknown end drop out, unless ``how`` is 'left'. ``like`` is as in `lookup`.
+        Edges with an unknown end drop out, unless ``how`` is 'left'. ``like`` and ``hashed`` are as in `lookup`.
         """
         rows = self.edges
         for end in ENDS:
             renamed = (F.col(name).alias(f"{end}_{name}") for name in attributes)
             side = self.vertices.select(*self.scope, F.col("id").alias(end), *renamed)
-            rows = lookup(rows, side, [*self.scope, end], how, like=self.edges if like is None else like)
+            rows = lookup(rows, side, [*self.scope, end], how, like=self.edges if like is None else like, hashed=hashed)
         return rows
 
     def records(self) -> DataFrame:

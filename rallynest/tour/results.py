@@ -23,7 +23,7 @@ ARCHIVE_SCHEMA = (
 
 def with_names(matches: DataFrame, players: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
     """Add the names of ``winner`` and ``loser``. ``how`` and ``like`` are as in `Graph.triplets`."""
-    named = Graph(players, matches).triplets("name", how=how, like=like)
+    named = Graph(players, matches).triplets("name", how=how, like=like, hashed=True)
     return named.withColumnsRenamed({"src_name": "winner", "dst_name": "loser"})
 
 
