@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallynest.graph import Graph
+from rallynest.operators.joins import tasks_for
 from rallynest.operators.ranking import first_per_key, sort_rows
 from rallynest.sources.schemas import MATCH_SCORES, TOURNAMENTS, require_columns
-from rallynest.sources.scratch import reusable
+from rallynest.sources.scratch import is_small, reusable
 from rallynest.sources.store import YearlyTable
 from rallynest.tour.tables import Tour, attach_editions
 
 FINAL_ROUND = "Finals"
+ARCHIVE_ORDER = ("year", "tourn_id", "round_order")
 ARCHIVE_SCHEMA = (
     "tourn_id bigint, year int, tournament string, match_id bigint, round string, round_order int, "
     "winner string, loser string, score string"
@@ -81,7 +83,31 @@ def refresh_archive(tour: Tour, path: str, years: Sequence[int] | None = None) -
     large for a file continues in the next.
     """
     matches = tour.matches if years is None else tour.matches.where(F.col("season").isin(list(years)))
-    named = attach_editions(with_names(matches, tour.players), tour.editions, by_season=True, like=matches)
     archive = results_archive(tour.spark, path)
-    archive.replace(sort_rows(named.select(*archive.schema.names), ["year", "tourn_id", "round_order"]), years)
+    rows = _gather_editions(tour, matches, archive.schema.names)
+    archive.replace(rows.sortWithinPartitions(*ARCHIVE_ORDER), years)
     return archive.read()
+
+
+def _gather_editions(tour: Tour, matches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Name the matches and put each edition into one partition, or a large one into consecutive ones by round.
+
+    The shuffle that joins an edition to its matches gathers them as well, so only the editions that would more than
+    fill a task are shuffled again. Those are fewer than the tasks, which bounds what is collected and broadcast.
+    """
+
+    def in_ranges(some: DataFrame) -> DataFrame:
+        named = attach_editions(with_names(some, tour.players), tour.editions, by_season=True, like=some)
+        return sort_rows(named.select(*columns), ARCHIVE_ORDER)
+
+    keys, tasks = ["tourn_id", "season"], tasks_for(matches, tour.editions)
+    if tasks is None or is_small(tour.editions):
+        return in_ranges(matches)
+    require_columns(matches.columns, ["season"], "matches linked by season")
+    matches = matches.dropna(subset=keys)
+    oversized = matches.groupBy(*keys).count().where(F.col("count") > matches.count() / tasks).select(*keys).toArrow()
+    large = F.broadcast(tour.spark.createDataFrame(oversized))
+    usual = with_names(matches.join(large, keys, "left_anti"), tour.players).repartition(tasks, *keys)
+    editions = tour.editions.withColumn("season", F.col("year")).hint("shuffle_hash")
+    gathered = usual.join(editions, keys).select(*columns)
+    return gathered.unionByName(in_ranges(matches.join(large, keys, "left_semi"))) if oversized.num_rows else gathered
