@@ -41,15 +41,21 @@ def import_results(spark: SparkSession, export: str, output_dir: str) -> DataFra
 
 
 def check_ends(scores: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``winner_state`` and ``loser_state`` to raw results: 'ok', 'missing' for a null id, or 'unknown'."""
+    """Add ``winner_state`` and ``loser_state`` to raw results: 'ok', 'missing' for a null id, or 'unknown'.
+
+    Only the different ids are compared with the profiles. The results themselves are shuffled only if the unknown
+    ids among those are too many to broadcast.
+    """
     require_columns(scores.columns, ["winner_id", "loser_id"], MATCH_SCORES.name)
     require_columns(profiles.columns, ["player_id"], PLAYER_OVERVIEWS.name)
+    ids = scores.select(F.explode(F.array("winner_id", "loser_id")).alias("player_id")).dropna().distinct()
+    unknown = reusable(ids.join(profiles.select("player_id"), "player_id", "left_anti"))
     checked = scores
     for end in ("winner", "loser"):
         key, state = f"{end}_id", f"{end}_state"
-        known = profiles.select(F.col("player_id").alias(key), F.lit("ok").alias(state))
-        fault = F.when(F.col(key).isNull(), "missing").otherwise("unknown")
-        checked = lookup(checked, known, [key], "left", like=scores).withColumn(state, F.coalesce(state, fault))
+        faults = unknown.select(F.col("player_id").alias(key), F.lit("unknown").alias(state))
+        otherwise = F.when(F.col(key).isNull(), "missing").otherwise("ok")
+        checked = lookup(checked, faults, [key], "left", like=scores).withColumn(state, F.coalesce(state, otherwise))
     return checked.select(*scores.columns, "winner_state", "loser_state")
 
 
