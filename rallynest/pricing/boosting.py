@@ -30,7 +30,8 @@ from rallynest.sources.scratch import scratch_folder
 MOST_BINS = 32
 ROWS_FOR_SPLIT_POINTS = 10_000
 
-FEWEST_ROWS_PER_TASK = 250_000
+# A pass over fewer rows takes less time than starting its task.
+FEWEST_ROWS_PER_TASK = 750_000
 MOST_ROWS_PER_TASK = 2_000_000
 MOST_TALLIES_TO_COLLECT = 64
 TREES_PER_CHECKPOINT = 25
@@ -136,11 +137,12 @@ def fit_together(vectors: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegr
         partial(histograms.bin_rows, borders=splits.borders, sizes=splits.sizes), "block binary"
     )
     tasks = task_count(spark, space.labels.rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    blocks = packed.coalesce(tasks).rdd.mapPartitions(partial(histograms.open_blocks, fits=len(fits)))
+    # The shuffle evens out the tasks, and keeps the plan that made the rows from being sent along with every pass.
+    blocks = packed.repartition(tasks).rdd.mapPartitions(partial(histograms.open_blocks, fits=len(fits)))
     nodes, cached = [[] for _ in fits], []
     try:
         for number in range(max(fit.getMaxIter() for fit in fits)):
-            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if number and number % TREES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             trees = {at: Tree(splits, fit.getMaxDepth()) for at, fit in enumerate(fits) if number < fit.getMaxIter()}

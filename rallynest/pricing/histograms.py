@@ -6,6 +6,7 @@ The module imports nothing from the library and is pickled by value, so executor
 
 from __future__ import annotations
 
+import math
 import pickle
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -18,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Block = tuple[np.ndarray, np.ndarray]
 ROWS_PER_BLOCK = 50_000
+# A joint histogram of several features has to stay in the processor's cache to be worth it.
+MOST_JOINT_CELLS = 1 << 15
+MOST_JOINT_CELLS_PER_NODE = 1 << 12
 
 
 def bin_rows(
@@ -60,20 +64,26 @@ def open_blocks(packed: Iterable[Sequence[bytes]], fits: int) -> Iterator[Block]
 def tally(
     blocks: Iterable[Block], levels: Mapping[int, tuple[np.ndarray, np.ndarray]], depth: int, widths: Sequence[int]
 ) -> Iterator[dict[int, np.ndarray]]:
-    """Count rows and sum residuals by node and bin. ``levels`` holds each fit's rules and the nodes that it wants."""
-    totals = {fit: np.zeros((2, len(nodes), sum(widths))) for fit, (_, nodes) in levels.items()}
+    """Count rows and sum residuals by node and bin. ``levels`` holds each fit's rules and the nodes that it wants.
+
+    Features are tallied in bundles, so that one visit of a row serves several. Their own totals are the margins.
+    """
+    most_nodes = max(len(nodes) for _, nodes in levels.values())
+    bundles = _bundles(widths, min(MOST_JOINT_CELLS_PER_NODE, MOST_JOINT_CELLS // most_nodes))
+    shapes = [[widths[feature] for feature in bundle] for bundle in bundles]
+    joint = {fit: [np.zeros((2, len(nodes), *shape)) for shape in shapes] for fit, (_, nodes) in levels.items()}
     for bins, residuals in blocks:
+        codes, answers = [_joint_bins(bins[bundle], shape) for bundle, shape in zip(bundles, shapes)], {}
         for fit, (rules, nodes) in levels.items():
-            places = np.full(2 << depth, -1)
-            places[nodes] = np.arange(len(nodes))
-            place = places.take(_descend(bins, rules, depth))
-            rows = np.flatnonzero(place >= 0)
-            place, weights = place.take(rows), residuals[fit].take(rows)
-            for feature, (width, end) in enumerate(zip(widths, np.cumsum(widths))):
-                cell = place * width + bins[feature].take(rows)
-                for total, weight in zip(totals[fit], (None, weights)):
-                    total[:, end - width : end] += np.bincount(cell, weight, len(nodes) * width).reshape(-1, width)
-    yield totals
+            rows, place = _rows_of(nodes, *_descend(bins, rules, depth, answers)) if depth else (slice(None), 0)
+            weights = residuals[fit][rows]
+            for code, totals in zip(codes, joint[fit]):
+                cell = (code.take(rows) if depth else code).astype(np.intp)
+                if len(nodes) > 1:
+                    cell += place * totals[0, 0].size
+                for total, weight in zip(totals.reshape(2, -1), (None, weights)):
+                    total += np.bincount(cell, weight, len(total))
+    yield {fit: _margins(totals, bundles) for fit, totals in joint.items()}
 
 
 def add_tallies(some: Mapping[int, np.ndarray], others: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
@@ -83,23 +93,73 @@ def add_tallies(some: Mapping[int, np.ndarray], others: Mapping[int, np.ndarray]
 
 def subtract_trees(block: Block, trees: Mapping[int, tuple[np.ndarray, int, np.ndarray]]) -> Block:
     """Take each fit's new tree, given as its rules, its depth and its weighted estimates, off that fit's residuals."""
-    bins, residuals = block[0], block[1].copy()
+    bins, residuals, answers = block[0], block[1].copy(), {}
     for fit, (rules, depth, estimates) in trees.items():
-        residuals[fit] -= estimates.take(_descend(bins, rules, depth))
+        residuals[fit] -= estimates.take(_descend(bins, rules, depth, answers)[0])
     return bins, residuals
 
 
-def _descend(bins: np.ndarray, rules: np.ndarray, depth: int) -> np.ndarray:
-    """Return each row's node at ``depth``. The root is 1, and node n has the children 2n and 2n + 1.
-
-    A node's rule is a feature with the first and the number of its bins that go right. Below a leaf all rows go left.
+def _bundles(widths: Sequence[int], most_cells: int) -> list[list[int]]:
+    """Group the features, widest first, so that the bins of a group have at most ``most_cells`` combinations."""
+    bundles = []
+    for feature in sorted(range(len(widths)), key=widths.__getitem__, reverse=True):
+        for bundle in bundles:
+            if math.prod(widths[other] for other in bundle) * widths[feature] <= most_cells:
+                bundle.append(feature)
+                break
+        else:
+            bundles.append([feature])
+    return bundles
+
+
+def _joint_bins(bins: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    """Number each row's combination of bins."""
+    code = bins[0].astype(np.promote_types(bins.dtype, np.min_scalar_type(math.prod(widths))))
+    for more, width in zip(bins[1:], widths[1:]):
+        code *= width
+        code += more
+    return code
+
+
+def _margins(joint: Sequence[np.ndarray], bundles: Sequence[Sequence[int]]) -> np.ndarray:
+    """Sum the joint histograms down to those of single features, and lay these end to end in the features' order."""
+    single = {}
+    for totals, bundle in zip(joint, bundles):
+        for axis, feature in enumerate(bundle, 2):
+            single[feature] = totals.sum(tuple(other for other in range(2, totals.ndim) if other != axis))
+    return np.concatenate([single[feature] for feature in sorted(single)], axis=2)
+
+
+def _descend(
+    bins: np.ndarray, rules: np.ndarray, depth: int, answers: dict[tuple, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return each row's node at ``depth``, and the rows of each of those nodes as a bit set.
+
+    The root is 1, and node n has the children 2n and 2n + 1. A node's rule is a feature with the first and the number
+    of its bins that go right. Below a leaf all rows go left. ``answers`` keeps the rows that each rule sends right, so
+    that all nodes and trees that use a rule on these ``bins`` test it once.
     """
-    rows = np.arange(bins.shape[1])
-    start, (first, length) = rules[:, 0] * len(rows), rules[:, 1:].T.astype(bins.dtype, order="C")
-    node = np.ones(len(rows), np.intp)
-    for _ in range(depth):
+    rows, rules = bins.shape[1], list(map(tuple, rules.tolist()))
+    for feature, first, length in set(rules[1 : 1 << depth]) - answers.keys():
         # Bins are unsigned, so one below the first wraps round to a large number.
-        goes_right = bins.take(start.take(node) + rows) - first.take(node) < length.take(node)
+        answers[feature, first, length] = np.packbits(bins[feature] - first < length)
+    node, members = np.ones(rows, np.min_scalar_type((2 << depth) - 1)), np.packbits(np.ones(rows, bool))[None]
+    for level in range(depth):
+        right = members & np.array([answers[rule] for rule in rules[1 << level : 2 << level]])
+        members = np.concatenate([members ^ right, right], axis=1).reshape(2 << level, -1)
         node += node
-        node += goes_right
-    return node
+        node += _in_any(right, rows).view(np.uint8)
+    return node, members
+
+
+def _rows_of(nodes: np.ndarray, node: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray | int]:
+    """Pick the rows of ``nodes`` from the result of `_descend`, and give each the place of its node among them."""
+    rows = np.flatnonzero(_in_any(members[nodes - len(members)], len(node)))
+    places = np.zeros(2 * len(members), np.intp)
+    places[nodes] = np.arange(len(nodes))
+    return rows, places.take(node.take(rows)) if len(nodes) > 1 else 0
+
+
+def _in_any(sets: np.ndarray, rows: int) -> np.ndarray:
+    """Tell for each row whether one of the bit sets holds it."""
+    return np.unpackbits(np.bitwise_or.reduce(sets), count=rows).view(bool)
