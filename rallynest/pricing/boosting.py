@@ -18,10 +18,10 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rallynest.listings.cleaning import CATEGORIES
 from rallynest.pricing import histograms
-from rallynest.pricing.features import FeatureSpace
+from rallynest.pricing.features import NUMERIC_FEATURES, FeatureSpace
 from rallynest.session import literal_table, task_count
 from rallynest.sources.files import Folder
 from rallynest.sources.scratch import scratch_folder
@@ -49,11 +49,11 @@ NODE_SCHEMA = (
 class Splits:
     """The possible splits, each as a ``slot, threshold`` test of a vector and as a rule on a row's bins."""
 
-    def __init__(self, vectors: DataFrame, space: FeatureSpace, seed: int):
+    def __init__(self, cells: DataFrame, space: FeatureSpace, seed: int):
         numbers, self.sizes = len(space.numbers), list(space.labels.sizes.values())
         self.slots = numbers + sum(self.sizes)
         share = min(1.0, ROWS_FOR_SPLIT_POINTS / space.labels.rows)
-        seen = _sampled_values(vectors, share, seed)
+        seen = _sampled_values(cells, share, seed)
         points = [_split_points(seen[slot], share * space.labels.rows) for slot in range(self.slots)]
         self.borders = [np.array(thresholds) for thresholds in points[:numbers]]
         self.widths = [bins + 1 for bins in (*map(len, self.borders), *self.sizes)]
@@ -65,6 +65,11 @@ class Splits:
         # The last rule sends no row right, so that there is one even if no feature varies.
         self.rules = np.array([*rules, (0, 0, 0)])
 
+    def pack(self, cells: DataFrame) -> DataFrame:
+        """Turn rows into the blocks of `histograms.bin_rows`."""
+        rows = cells.select(*NUMERIC_FEATURES, *(f"{name}_slot" for name in CATEGORIES), "log_price")
+        return rows.mapInArrow(partial(histograms.bin_rows, borders=self.borders, sizes=self.sizes), "block binary")
+
     def sides(self, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turn counts and sums by node and bin into those on the left and on the right of each split."""
         running = np.pad(tallies, ((0, 0), (0, 0), (1, 0))).cumsum(axis=2)
@@ -129,16 +134,12 @@ class Tree:
                 yield (*summary, gain, ids[2 * node], ids[2 * node + 1], (slot, [threshold], -1))
 
 
-def fit_together(vectors: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegressor]) -> list[GBTRegressionModel]:
-    """Fit estimators that differ only in their number of trees, depth and step size to ``features, log_price``."""
-    spark, splits = vectors.sparkSession, Splits(vectors, space, fits[0].getSeed())
-    entries = vectors.select(F.unwrap_udt("features").alias("x"), "log_price")
-    packed = entries.select("x.indices", "x.values", "log_price").mapInArrow(
-        partial(histograms.bin_rows, borders=splits.borders, sizes=splits.sizes), "block binary"
-    )
+def fit_together(cells: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegressor]) -> list[GBTRegressionModel]:
+    """Fit estimators that differ only in number of trees, depth and step size to `FeatureSpace.cells` and log price."""
+    spark, splits = cells.sparkSession, Splits(cells, space, fits[0].getSeed())
     tasks = task_count(spark, space.labels.rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     # The shuffle evens out the tasks, and keeps the plan that made the rows from being sent along with every pass.
-    blocks = packed.repartition(tasks).rdd.mapPartitions(partial(histograms.open_blocks, fits=len(fits)))
+    blocks = splits.pack(cells).repartition(tasks).rdd.mapPartitions(partial(histograms.open_blocks, fits=len(fits)))
     nodes, cached = [[] for _ in fits], []
     try:
         for number in range(max(fit.getMaxIter() for fit in fits)):
@@ -173,17 +174,18 @@ def _grow(blocks: RDD, trees: dict[int, Tree], widths: Sequence[int]) -> None:
         depth += 1
 
 
-def _sampled_values(vectors: DataFrame, share: float, seed: int) -> dict[int, Counter[float]]:
+def _sampled_values(cells: DataFrame, share: float, seed: int) -> dict[int, Counter[float]]:
     """Count each slot's non-zero values in the very sample that `GBTRegressor` draws, which takes the JVM's sampler."""
-    spark = vectors.sparkSession
+    spark = cells.sparkSession
     if share < 1:
         lot = getattr(spark._jvm, "org.apache.spark.util.random.XORShiftRandom")(seed).nextInt()
-        drawn = vectors._jdf.javaRDD().sample(False, share, lot)
-        vectors = DataFrame(spark._jsparkSession.createDataFrame(drawn, vectors._jdf.schema()), spark)
+        drawn = cells._jdf.javaRDD().sample(False, share, lot)
+        cells = DataFrame(spark._jsparkSession.createDataFrame(drawn, cells._jdf.schema()), spark)
     seen = defaultdict(Counter)
-    for (vector,) in vectors.select(F.unwrap_udt("features")).collect():
-        for slot, value in zip(vector["indices"], vector["values"]):
-            seen[slot][value] += 1
+    for row in cells.collect():
+        for slot, name in (*enumerate(NUMERIC_FEATURES), *((row[f"{name}_slot"], name) for name in CATEGORIES)):
+            if value := row[name]:
+                seen[slot][value] += 1
     return seen
 
 

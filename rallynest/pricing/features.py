@@ -172,28 +172,39 @@ class FeatureSpace:
 
     def scaled_entries(self, listings: DataFrame) -> DataFrame:
         """Return the non-zero entries of converted listings' vectors as ``listing_id, slot, value``."""
-        coded, entries = self._entries(listings)
-        return coded.select("listing_id", F.inline(entries)).where("value <> 0")
+        return self.with_labels(listings).select("listing_id", F.inline(self.entries())).where("value <> 0")
 
     def vectors(self, listings: DataFrame) -> DataFrame:
         """Add the `scaled_entries` of converted listings as one sparse MLlib vector each, ``features``."""
-        coded, entries = self._entries(listings)
-        filled = F.filter(entries, lambda entry: entry["value"] != 0)
+        return self.with_labels(listings).select(*listings.columns, self.sparse_vector().alias("features"))
+
+    def with_labels(self, listings: DataFrame) -> DataFrame:
+        """Add the ``slot, value`` of each category's label as ``NAME_entry``. A null or unseen label has none."""
+        entry = _entry(F.col("slot"), F.try_divide(F.lit(1.0), self.labels.stddev()))
+        return self.labels.attach(listings, entry, "entry")
+
+    def entries(self) -> Column:
+        """An array with one ``slot, value`` for each feature, in slot order, as an expression over `with_labels`."""
+        scaled = (F.coalesce(number.feature, F.lit(number.fill)) * number.scale for number in self.numbers)
+        numeric = (_entry(F.lit(slot), value) for slot, value in enumerate(scaled))
+        return F.array(*numeric, *(f"{feature}_entry" for feature in CATEGORIES))
+
+    def cells(self) -> list[Column]:
+        """The `entries` as plain columns: each feature's value, 0 if none, then each category's slot, -1 if none."""
+        array = self.entries()
+        entries = {name: array[at] for at, name in enumerate((*NUMERIC_FEATURES, *CATEGORIES))}
+        values = (F.coalesce(entry["value"], F.lit(0.0)).alias(name) for name, entry in entries.items())
+        return [*values, *(F.coalesce(entries[name]["slot"], F.lit(-1)).alias(f"{name}_slot") for name in CATEGORIES)]
+
+    def sparse_vector(self) -> Column:
+        """The non-zero `entries` as an MLlib vector."""
+        filled = F.filter(self.entries(), lambda entry: entry["value"] != 0)
         size = len(self.numbers) + sum(self.labels.sizes.values())
         fields = {"type": F.lit(0), "size": F.lit(size), "indices": filled["slot"], "values": filled["value"]}
         sparse = F.struct(*(field.alias(name) for name, field in fields.items())).alias("features")
         # SQL has no cast to a vector, but its JSON reader builds one, without a round trip through Python.
-        parsed = F.from_json(F.to_json(F.struct(sparse)), StructType().add("features", VectorUDT()))
-        return coded.select(*listings.columns, parsed["features"].alias("features"))
+        return F.from_json(F.to_json(F.struct(sparse)), StructType().add("features", VectorUDT()))["features"]
 
-    def _entries(self, listings: DataFrame) -> tuple[DataFrame, Column]:
-        """Join the labels' entries to listings, and return them with an array of all ``slot, value`` in slot order."""
 
-        def entry(slot: Column, value: Column) -> Column:
-            return F.struct(slot.alias("slot"), value.alias("value"))
-
-        label_entry = entry(F.col("slot"), F.try_divide(F.lit(1.0), self.labels.stddev()))
-        scaled = (F.coalesce(number.feature, F.lit(number.fill)) * number.scale for number in self.numbers)
-        numeric = (entry(F.lit(slot), value) for slot, value in enumerate(scaled))
-        entries = F.array(*numeric, *(f"{feature}_entry" for feature in CATEGORIES))
-        return self.labels.attach(listings, label_entry, "entry"), entries
+def _entry(slot: Column, value: Column) -> Column:
+    return F.struct(slot.alias("slot"), value.alias("value"))

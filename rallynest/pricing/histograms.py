@@ -27,21 +27,18 @@ MOST_JOINT_CELLS_PER_NODE = 1 << 12
 def bin_rows(
     batches: Iterable[pa.RecordBatch], borders: Sequence[np.ndarray], sizes: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack sparse ``indices, values, log_price`` rows into one ``block`` per batch.
+    """Pack rows of scaled numbers, label slots and ``log_price`` into one ``block`` per batch.
 
-    A numeric feature is binned by its ``borders``. A category's bin is its label's code, or its size if no slot is set.
+    A numeric feature is binned by its ``borders``. A category's bin is its label's code, or its size if it has no slot.
     """
-    first_slots = np.cumsum([0, *[1] * len(borders), *sizes])
+    first_slots = np.cumsum([len(borders), *sizes])
     bin_type = np.min_scalar_type(max(*map(len, borders), *sizes))
     for batch in batches:
-        slots, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
-        rows = np.repeat(np.arange(len(batch)), batch["indices"].value_lengths().to_numpy())
-        features = np.searchsorted(first_slots, slots, "right") - 1
-        cells = np.repeat(np.array([*[0.0] * len(borders), *sizes])[:, None], len(batch), axis=1)
-        cells[features, rows] = np.where(features < len(borders), values, slots - first_slots[features])
-        for feature, thresholds in enumerate(borders):
-            cells[feature] = np.searchsorted(thresholds, cells[feature])
-        yield pa.record_batch({"block": [pickle.dumps((cells.astype(bin_type), batch["log_price"].to_numpy()))]})
+        *cells, labels = (column.to_numpy() for column in batch.columns)
+        bins = [np.searchsorted(thresholds, values) for thresholds, values in zip(borders, cells)]
+        for slots, first, size in zip(cells[len(borders) :], first_slots, sizes):
+            bins.append(np.where(slots < 0, size, slots - first))
+        yield pa.record_batch({"block": [pickle.dumps((np.array(bins, bin_type), labels))]})
 
 
 def open_blocks(packed: Iterable[Sequence[bytes]], fits: int) -> Iterator[Block]:

@@ -66,10 +66,14 @@ def training_tasks(rows: int) -> int:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows as cached vectors, with the feature preparation that was learned from them alone."""
+    """Training rows, with the feature preparation that was learned from them alone.
+
+    MLlib reads them as ``vectors``, shared passes as plain ``cells``. Only a form that is read is built and cached.
+    """
 
     space: FeatureSpace
     vectors: DataFrame
+    cells: DataFrame
 
     def grow_trees(self, candidates: Sequence[TreeSettings], seed: int = SEED) -> list[GBTRegressionModel]:
         """Fit boosted trees with squared loss for each candidate. On many rows, the candidates share their passes."""
@@ -85,7 +89,7 @@ class TrainingSet:
         ]
         deepest = max(settings.max_depth for settings in candidates)
         if self.space.labels.rows >= FEWEST_ROWS_FOR_SHARED_PASSES and deepest <= MOST_LEVELS_FOR_SHARED_PASSES:
-            return fit_together(self.vectors, self.space, fits)
+            return fit_together(self.cells, self.space, fits)
         return run_together(self.vectors.sparkSession, (partial(fit.fit, self.vectors) for fit in fits), at_once=4)
 
 
@@ -99,12 +103,15 @@ def training_set(training: DataFrame) -> Iterator[TrainingSet]:
         raise TooFewListingsError("there are no clean listings to train on")
     # Boosting pairs rows with their errors by position. A partition that is computed again after its
     # executor was lost must therefore come back in the same order, which also makes training repeatable.
-    dealt = space.vectors(training).repartition(training_tasks(space.labels.rows), "listing_id")
-    vectors = dealt.sortWithinPartitions(*MODEL_COLUMNS).select("features", "log_price").persist()
+    dealt = space.with_labels(training).repartition(training_tasks(space.labels.rows), "listing_id")
+    ordered = dealt.sortWithinPartitions(*MODEL_COLUMNS)
+    vectors = ordered.select(space.sparse_vector().alias("features"), "log_price").persist()
+    cells = ordered.select(*space.cells(), "log_price").persist()
     try:
-        yield TrainingSet(space, vectors)
+        yield TrainingSet(space, vectors, cells)
     finally:
         vectors.unpersist()
+        cells.unpersist()
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from rallynest.listings import cleaning
 from rallynest.pricing import boosting, model, tuning
@@ -73,3 +74,14 @@ def test_shared_passes_take_one_label_or_hundreds_and_stop_at_pure_nodes(spark,
     clean = modelling_rows(cleaning.clean(raw, cutoff=1_000))
     scored = PriceModel.fit(clean, TreeSettings(2, 3)).score(clean)
     assert_same_rows(scored.select("listing_id", "predicted_price"), clean.select("listing_id", "price"))
+
+
+def forbid_json(monkeypatch):
+    """Make every job fail that writes a row as JSON."""
+    monkeypatch.setattr(F, "to_json", lambda _: F.raise_error("a row went through JSON").cast("string"))
+
+
+def test_shared_passes_build_no_vectors(listings, monkeypatch):
+    share_passes(monkeypatch)
+    forbid_json(monkeypatch)
+    assert PriceModel.fit(listings, TreeSettings(1, 2)).trees.totalNumNodes == 7
