@@ -136,11 +136,29 @@ class Tree:
 
 def fit_together(cells: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegressor]) -> list[GBTRegressionModel]:
     """Fit estimators that differ only in number of trees, depth and step size to `FeatureSpace.cells` and log price."""
+    splits, nodes, _ = _boost(cells, space, fits)
+    return [_as_model(cells.sparkSession, fit, grown, splits.slots) for fit, grown in zip(fits, nodes)]
+
+
+def validate_together(
+    cells: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegressor], held_out: DataFrame
+) -> list[list[float]]:
+    """Fit like `fit_together`, and give each fit's mean squared error on ``held_out`` after each tree, in one pass."""
+    splits, _, rounds = _boost(cells, space, fits)
+    blocks = splits.pack(held_out).rdd.mapPartitions(partial(histograms.open_blocks, fits=len(fits)))
+    totals = blocks.map(partial(histograms.squared_errors, rounds=rounds)).reduce(np.add)
+    return [(total[1 : fit.getMaxIter() + 1] / total[0]).tolist() for fit, total in zip(fits, totals)]
+
+
+def _boost(
+    cells: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegressor]
+) -> tuple[Splits, list[list[tuple]], list[histograms.Round]]:
+    """Grow all trees. Returns the splits, each fit's nodes for MLlib, and each round's trees as rules on bins."""
     spark, splits = cells.sparkSession, Splits(cells, space, fits[0].getSeed())
     tasks = task_count(spark, space.labels.rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     # The shuffle evens out the tasks, and keeps the plan that made the rows from being sent along with every pass.
     blocks = splits.pack(cells).repartition(tasks).rdd.mapPartitions(partial(histograms.open_blocks, fits=len(fits)))
-    nodes, cached = [[] for _ in fits], []
+    nodes, rounds, cached = [[] for _ in fits], [], []
     try:
         for number in range(max(fit.getMaxIter() for fit in fits)):
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
@@ -156,11 +174,12 @@ def fit_together(cells: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegres
                 scale, weight = (2.0, fits[at].getStepSize()) if number else (1.0, 1.0)
                 nodes[at] += ((number, node) for node in tree.nodes(scale))
                 steps[at] = tree.rules, tree.depth, weight * scale * tree.mean
+            rounds.append(steps)
             blocks = blocks.map(partial(histograms.subtract_trees, trees=steps))
     finally:
         for held in cached:
             held.unpersist()
-    return [_as_model(spark, fit, grown, splits.slots) for fit, grown in zip(fits, nodes)]
+    return splits, nodes, rounds
 
 
 def _grow(blocks: RDD, trees: dict[int, Tree], widths: Sequence[int]) -> None:

@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Block = tuple[np.ndarray, np.ndarray]
+Round = Mapping[int, tuple[np.ndarray, int, np.ndarray]]
 ROWS_PER_BLOCK = 50_000
 # A joint histogram of several features has to stay in the processor's cache to be worth it.
 MOST_JOINT_CELLS = 1 << 15
@@ -88,7 +89,7 @@ def add_tallies(some: Mapping[int, np.ndarray], others: Mapping[int, np.ndarray]
     return {fit: total + others[fit] for fit, total in some.items()}
 
 
-def subtract_trees(block: Block, trees: Mapping[int, tuple[np.ndarray, int, np.ndarray]]) -> Block:
+def subtract_trees(block: Block, trees: Round) -> Block:
     """Take each fit's new tree, given as its rules, its depth and its weighted estimates, off that fit's residuals."""
     bins, residuals, answers = block[0], block[1].copy(), {}
     for fit, (rules, depth, estimates) in trees.items():
@@ -96,6 +97,15 @@ def subtract_trees(block: Block, trees: Mapping[int, tuple[np.ndarray, int, np.n
     return bins, residuals
 
 
+def squared_errors(block: Block, rounds: Sequence[Round]) -> np.ndarray:
+    """Give for each fit the number of rows, and then their summed squared residuals after each round of trees."""
+    totals = [np.full(len(block[1]), block[1].shape[1])]
+    for trees in rounds:
+        block = subtract_trees(block, trees)
+        totals.append(np.einsum("ij,ij->i", block[1], block[1]))
+    return np.stack(totals, axis=1)
+
+
 def _bundles(widths: Sequence[int], most_cells: int) -> list[list[int]]:
     """Group the features, widest first, so that the bins of a group have at most ``most_cells`` combinations."""
     bundles = []

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallynest.listings.cleaning import CATEGORIES
-from rallynest.pricing.boosting import fit_together
+from rallynest.pricing.boosting import fit_together, validate_together
 from rallynest.pricing.features import NUMERIC_FEATURES, FeatureSpace
 from rallynest.pricing.split import SEED
 from rallynest.session import run_together
@@ -41,6 +41,12 @@ class TreeSettings:
     max_depth: int = 5
     step_size: float = 0.1
 
+    def estimator(self, seed: int = SEED) -> GBTRegressor:
+        """Set up boosted trees with squared loss on the log price."""
+        return GBTRegressor(
+            labelCol="log_price", maxIter=self.max_iter, maxDepth=self.max_depth, stepSize=self.step_size, seed=seed
+        )
+
 
 DEFAULT_SETTINGS = TreeSettings()
 
@@ -77,21 +83,27 @@ class TrainingSet:
 
     def grow_trees(self, candidates: Sequence[TreeSettings], seed: int = SEED) -> list[GBTRegressionModel]:
         """Fit boosted trees with squared loss for each candidate. On many rows, the candidates share their passes."""
-        fits = [
-            GBTRegressor(
-                labelCol="log_price",
-                maxIter=settings.max_iter,
-                maxDepth=settings.max_depth,
-                stepSize=settings.step_size,
-                seed=seed,
-            )
-            for settings in candidates
-        ]
-        deepest = max(settings.max_depth for settings in candidates)
-        if self.space.labels.rows >= FEWEST_ROWS_FOR_SHARED_PASSES and deepest <= MOST_LEVELS_FOR_SHARED_PASSES:
+        fits = [settings.estimator(seed) for settings in candidates]
+        if self._shares_passes(candidates):
             return fit_together(self.cells, self.space, fits)
         return run_together(self.vectors.sparkSession, (partial(fit.fit, self.vectors) for fit in fits), at_once=4)
 
+    def validate(self, candidates: Sequence[TreeSettings], held_out: DataFrame) -> list[list[float]]:
+        """Fit each candidate, and give its mean squared error on the clean listings ``held_out`` after each tree."""
+        if self._shares_passes(candidates):
+            cells = self.space.with_labels(held_out).select(*self.space.cells(), "log_price")
+            return validate_together(self.cells, self.space, [settings.estimator() for settings in candidates], cells)
+        grown = self.grow_trees(candidates)
+        vectors = self.space.vectors(held_out).select("features", "log_price").persist()
+        try:
+            return [trees.evaluateEachIteration(vectors, "squared") for trees in grown]
+        finally:
+            vectors.unpersist()
+
+    def _shares_passes(self, candidates: Sequence[TreeSettings]) -> bool:
+        deepest = max(settings.max_depth for settings in candidates)
+        return self.space.labels.rows >= FEWEST_ROWS_FOR_SHARED_PASSES and deepest <= MOST_LEVELS_FOR_SHARED_PASSES
+
 
 @contextmanager
 def training_set(training: DataFrame) -> Iterator[TrainingSet]:

@@ -104,10 +104,5 @@ def _validate(training: DataFrame, fold: int, grid: Sequence[TreeSettings]) -> d
 
     fits = sorted({longest(settings) for settings in grid})
     with training_set(training.where(F.col("fold") != fold)) as prepared:
-        grown = prepared.grow_trees(fits)
-    held_out = prepared.space.vectors(training.where(F.col("fold") == fold)).select("features", "log_price").persist()
-    try:
-        curves = {settings: trees.evaluateEachIteration(held_out, "squared") for settings, trees in zip(fits, grown)}
-    finally:
-        held_out.unpersist()
+        curves = dict(zip(fits, prepared.validate(fits, training.where(F.col("fold") == fold))))
     return {settings: math.sqrt(curves[longest(settings)][settings.max_iter - 1]) for settings in grid}

@@ -1,7 +1,7 @@
 """Trees from shared passes against those of stock MLlib. All listings are made up."""
 
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from rallynest.listings import cleaning
@@ -85,3 +85,13 @@ def test_shared_passes_build_no_vectors(listings, monkeypatch):
     share_passes(monkeypatch)
     forbid_json(monkeypatch)
     assert PriceModel.fit(listings, TreeSettings(1, 2)).trees.totalNumNodes == 7
+
+
+def test_shared_passes_validate_all_candidates_at_once_also_on_unseen_labels(listings, monkeypatch):
+    held_out = F.expr("listing_id % 5 = 0 OR neighbourhood = '4'")
+    with training_set(listings.where(~held_out)) as prepared:
+        expected = prepared.validate(CANDIDATES, listings.where(held_out))
+        share_passes(monkeypatch)
+        monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", None)
+        for ours, theirs in zip(prepared.validate(CANDIDATES, listings.where(held_out)), expected, strict=True):
+            assert ours == pytest.approx(theirs, rel=1e-9)
