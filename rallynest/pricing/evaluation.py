@@ -71,8 +71,10 @@ def score_out_of_fold(clean: DataFrame, settings: TreeSettings = DEFAULT_SETTING
 
 def underpriced(scored: DataFrame, k: int = 10) -> DataFrame:
     """List the ``k`` listings of each neighbourhood whose price lies furthest, in money, below their estimate."""
-    below = scored.withColumn("price_gap", F.col("predicted_price") - F.col("price")).where("price_gap > 0")
-    return top_k(below, [F.desc("price_gap"), "listing_id"], k, per=["neighbourhood"]).select(
+    gaps = scored.withColumn("price_gap", F.col("predicted_price") - F.col("price"))
+    ranked = top_k(gaps, [F.desc("price_gap"), "listing_id"], k, per=["neighbourhood"])
+    # Before the ranking, Spark would push this filter below the model and so score the listings twice.
+    return ranked.where("price_gap > 0").select(
         "neighbourhood", "place", "listing_id", "room_type", "price", "predicted_price", "price_gap"
     )
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ NUMERIC_FEATURES = (
 )
 
 SUMMARY_FILE = "summary.json"
+# A short vector is quicker to build and to read with its zeros written out.
+MOST_DENSE_SLOTS = 256
 
 
 @dataclass(frozen=True)
@@ -110,13 +113,7 @@ class LabelCodes:
 
     def one_hot(self, listings: DataFrame) -> DataFrame:
         """Add each category as a 0/1 array ``NAME_vec``. A null or unseen label gives all zeros."""
-
-        def block(code: Column, size: int) -> Column:
-            zero, one = F.lit(0.0), F.lit([1.0])
-            marked = F.concat(F.array_repeat(zero, code), one, F.array_repeat(zero, size - 1 - code))
-            return F.when(code < size, marked).otherwise(F.array_repeat(zero, size))
-
-        blocks = {f"{name}_vec": block(F.col(f"{name}_idx"), size) for name, size in self.sizes.items()}
+        blocks = {f"{name}_vec": _block(F.col(f"{name}_idx"), F.lit(1.0), size) for name, size in self.sizes.items()}
         return self.index(listings).withColumns(blocks)
 
     def attach(self, listings: DataFrame, value: Column, suffix: str) -> DataFrame:
@@ -157,6 +154,11 @@ class FeatureSpace:
         labels = LabelCodes(spark.read.parquet(f"{escape_glob(path)}/labels"), summary["sizes"], summary["rows"])
         return cls([NumericSlot(**slot) for slot in summary["numbers"]], labels)
 
+    @property
+    def size(self) -> int:
+        """The number of slots."""
+        return len(self.numbers) + sum(self.labels.sizes.values())
+
     def save(self, path: str) -> None:
         """Write a new folder with the labels as a table and the few other values as JSON."""
         self.labels.table.write.parquet(f"{path}/labels")
@@ -175,8 +177,9 @@ class FeatureSpace:
         return self.with_labels(listings).select("listing_id", F.inline(self.entries())).where("value <> 0")
 
     def vectors(self, listings: DataFrame) -> DataFrame:
-        """Add the `scaled_entries` of converted listings as one sparse MLlib vector each, ``features``."""
-        return self.with_labels(listings).select(*listings.columns, self.sparse_vector().alias("features"))
+        """Add the `scaled_entries` of converted listings as one MLlib vector each, ``features``, sparse if long."""
+        vector = self.dense_vector() if self.size <= MOST_DENSE_SLOTS else self.sparse_vector()
+        return self.with_labels(listings).select(*listings.columns, vector.alias("features"))
 
     def with_labels(self, listings: DataFrame) -> DataFrame:
         """Add the ``slot, value`` of each category's label as ``NAME_entry``. A null or unseen label has none."""
@@ -196,11 +199,19 @@ class FeatureSpace:
         values = (F.coalesce(entry["value"], F.lit(0.0)).alias(name) for name, entry in entries.items())
         return [*values, *(F.coalesce(entries[name]["slot"], F.lit(-1)).alias(f"{name}_slot") for name in CATEGORIES)]
 
+    def dense_vector(self) -> Column:
+        """The `entries` as an MLlib vector with all its slots."""
+        values, first = self.cells(), len(self.numbers)
+        parts = [F.array(*values[:first])]
+        for name, value in zip(CATEGORIES, values[first:]):
+            parts.append(_block(F.col(f"{name}_entry.slot") - first, value, self.labels.sizes[name]))
+            first += self.labels.sizes[name]
+        return array_to_vector(F.concat(*parts))
+
     def sparse_vector(self) -> Column:
         """The non-zero `entries` as an MLlib vector."""
         filled = F.filter(self.entries(), lambda entry: entry["value"] != 0)
-        size = len(self.numbers) + sum(self.labels.sizes.values())
-        fields = {"type": F.lit(0), "size": F.lit(size), "indices": filled["slot"], "values": filled["value"]}
+        fields = {"type": F.lit(0), "size": F.lit(self.size), "indices": filled["slot"], "values": filled["value"]}
         sparse = F.struct(*(field.alias(name) for name, field in fields.items())).alias("features")
         # SQL has no cast to a vector, but its JSON reader builds one, without a round trip through Python.
         return F.from_json(F.to_json(F.struct(sparse)), StructType().add("features", VectorUDT()))["features"]
@@ -208,3 +219,10 @@ class FeatureSpace:
 
 def _entry(slot: Column, value: Column) -> Column:
     return F.struct(slot.alias("slot"), value.alias("value"))
+
+
+def _block(code: Column, value: Column, size: int) -> Column:
+    """An array of ``size`` zeros with ``value`` at ``code``, unless that is null or beyond the end."""
+    zero = F.lit(0.0)
+    marked = F.concat(F.array_repeat(zero, code), F.array(value), F.array_repeat(zero, size - 1 - code))
+    return F.when(code < size, marked).otherwise(F.array_repeat(zero, size))

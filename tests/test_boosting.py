@@ -5,7 +5,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from rallynest.listings import cleaning
-from rallynest.pricing import boosting, model, tuning
+from rallynest.pricing import boosting, features, model, tuning
 from rallynest.pricing.model import PriceModel, TreeSettings, modelling_rows, training_set
 from rallynest.pricing.split import fold_number
 from tests.compare import assert_same_rows
@@ -95,3 +95,13 @@ def test_shared_passes_validate_all_candidates_at_once_also_on_unseen_labels(lis
         monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", None)
         for ours, theirs in zip(prepared.validate(CANDIDATES, listings.where(held_out)), expected, strict=True):
             assert ours == pytest.approx(theirs, rel=1e-9)
+
+
+def test_short_vectors_are_scored_without_json_and_like_sparse_ones(listings, monkeypatch):
+    fitted = PriceModel.fit(listings.where("neighbourhood <> '4'"), CANDIDATES[0])
+    rows = listings.where("listing_id < 500").withColumn("room_type", F.nullif("room_type", F.lit("1")))
+    with monkeypatch.context() as patch:
+        forbid_json(patch)
+        dense = fitted.score(rows).collect()
+    monkeypatch.setattr(features, "MOST_DENSE_SLOTS", 0)
+    assert sorted(dense) == sorted(fitted.score(rows).collect())

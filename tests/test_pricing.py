@@ -173,6 +173,12 @@ def test_underpriced_listings_are_ranked_by_their_gap_in_money(spark):
     assert_same_rows(cheapest, [(1, 2, 50.0), (2, 1, 20.0)])
 
 
+def test_underpriced_listings_are_not_scored_again_by_a_filter(clean, capsys):
+    evaluation.underpriced(PriceModel.fit(clean, QUICK).score(clean)).explain()
+    scoring = [step for step in capsys.readouterr().out.splitlines() if "UDF(" in step]
+    assert len(scoring) == 1 and "Project" in scoring[0]
+
+
 def test_a_saved_model_prices_every_dirty_row_whatever_its_own_price(spark, awkward_data, awkward_clean, tmp_path):
     with pytest.raises(FileNotFoundError):
         PriceModel.load(spark, str(tmp_path))
