@@ -8,6 +8,8 @@ from rallynest.listings import cleaning
 from rallynest.pricing import boosting, features, model, tuning
 from rallynest.pricing.model import PriceModel, TreeSettings, modelling_rows, training_set
 from rallynest.pricing.split import fold_number
+from rallynest.streaming.listings import live_prices
+from rallynest.streaming.live import Feed
 from tests.compare import assert_same_rows
 from tests.test_pricing import made_up_listings
 from tests.test_recovery import with_loss_after
@@ -105,3 +107,15 @@ def test_short_vectors_are_scored_without_json_and_like_sparse_ones(listings, mo
         dense = fitted.score(rows).collect()
     monkeypatch.setattr(features, "MOST_DENSE_SLOTS", 0)
     assert sorted(dense) == sorted(fitted.score(rows).collect())
+
+
+def test_a_stream_gets_mllibs_prices_without_any_row_going_through_json(spark, monkeypatch, tmp_path):
+    raw = varied_listings(spark)
+    updates = raw.where("id < 500")
+    updates.write.parquet(f"{tmp_path}/feed")
+    stock = PriceModel.fit(modelling_rows(cleaning.clean_snapshot(raw)), CANDIDATES[0])
+    expected = stock.score(cleaning.convert(updates)).select("listing_id", "predicted_price")
+    share_passes(monkeypatch)
+    forbid_json(monkeypatch)
+    streamed = live_prices(spark, Feed(f"{tmp_path}/feed"), raw, f"{tmp_path}/out", CANDIDATES[0]).catch_up()
+    assert_same_rows(streamed, expected)
