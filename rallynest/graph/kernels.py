@@ -5,8 +5,9 @@ The module imports nothing from the library and is pickled by value, so executor
 
 from __future__ import annotations
 
+import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,69 @@ def spread_rank(links: pa.Table, reset: float, threshold: float, max_steps: int)
     return pa.table({"node": nodes, "gain": gain, "delta": delta})
 
 
+def pack_links(links: pa.Table, hubs: Mapping[int, int], parts: int, reset: float) -> pa.Table:
+    """Pack one ``part`` of the links for `relay_rank`. It has all links of its senders, except those of the ``hubs``.
+
+    ``hubs`` gives their outgoing weight. Receivers are ordered by the part that they belong to, with the hubs last.
+    """
+    senders, src = np.unique(links["src"].to_numpy(), return_inverse=True)
+    receivers, dst = np.unique(links["dst"].to_numpy(), return_inverse=True)
+    weight = links["weight"].to_numpy()
+    out_weight, is_hub = np.bincount(src, weight), np.isin(senders, list(hubs))
+    out_weight[is_hub] = [hubs[hub] for hub in senders[is_hub]]
+    home = np.where(np.isin(receivers, list(hubs)), parts, receivers % parts)
+    order = np.argsort(home, kind="stable")
+    borders = np.searchsorted(home[order], np.arange(parts), "right")
+    ends = src.astype(np.int32), np.argsort(order).astype(np.int32)[dst]
+    packed = senders, receivers[order], borders, *ends, (1 - reset) * weight / out_weight[src]
+    return pa.table({"part": links["part"][:1], "links": [pickle.dumps(packed)]})
+
+
+def relay_rank(part: int, mail: Iterable[tuple], reset: float, threshold: float) -> Iterator[tuple]:
+    """Take one step of PageRank in one part, from its mail to the mail for the next step.
+
+    Mail is ``part, (kind, content)``: the part's packed links, its own totals of ``nodes, gain, largest delta``, and
+    the deltas that were sent to it. A part without totals is at the start, where every sender has ``reset``.
+    """
+    letters = {"links": [], "totals": [], "deltas": []}
+    for _, (kind, content) in mail:
+        letters[kind].append(content)
+    nodes, gain, _ = letters["totals"][0] if letters["totals"] else (np.zeros(0, np.int64), None, None)
+    if not len(nodes):
+        # The first step uses every link, so it reaches all nodes that will ever receive anything.
+        nodes = np.unique(np.concatenate([nodes, *(reached for reached, _ in letters["deltas"])]))
+        gain = np.zeros(len(nodes))
+    delta = np.zeros(len(nodes))
+    for reached, amounts in letters["deltas"]:
+        delta[np.searchsorted(nodes, reached)] += amounts
+    yield part, ("totals", (nodes, gain + delta, float(delta.max(initial=0.0))))
+
+    for senders, receivers, borders, src, dst, share in map(pickle.loads, letters["links"]):
+        sent = np.full(len(senders), 0.0 if letters["totals"] else reset)
+        _, sender, node = np.intersect1d(senders, nodes, assume_unique=True, return_indices=True)
+        sent[sender] = delta[node]
+        sums = np.bincount(dst, np.where(sent > threshold, sent, 0.0).take(src) * share)
+        reached = np.flatnonzero(sums)
+        *by_part, hubs = np.split(reached, np.searchsorted(reached, borders))
+        for other, own in enumerate(by_part):
+            if len(places := np.append(own, hubs)):
+                yield other, ("deltas", (receivers[places], sums[places]))
+
+
+def pack_gains(part: int, totals: Iterable[tuple], parts: int) -> Iterator[tuple[bytes]]:
+    """Pack the gains among the totals of `relay_rank`. Every part has those of the hubs, and only one reports them."""
+    for nodes, gain, _ in totals:
+        own = nodes % parts == part
+        yield (pickle.dumps({"node": nodes[own], "gain": gain[own]}),)
+
+
+def unpack_gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the output of `pack_gains` into ``node, gain`` rows."""
+    for batch in batches:
+        for packed in batch.column(0):
+            yield pa.record_batch(pickle.loads(packed.as_py()))
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
     """Regroup batches into tables of at most ``most_rows`` rows, which bounds the task's memory."""
     held = None

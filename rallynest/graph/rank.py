@@ -9,7 +9,7 @@ end the ranks of each graph are scaled to sum to its number of vertices.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from rallynest.functions.numbers import zero_if_null
 from rallynest.graph import kernels
 from rallynest.graph.flow import RankFlow
 from rallynest.graph.model import Graph
+from rallynest.graph.packed_flow import PackedFlow
 from rallynest.operators.joins import lookup
 from rallynest.session import task_count
 from rallynest.sources.scratch import frees_scratch, materialize, reusable
@@ -29,6 +30,8 @@ STEPS_PER_BLOCK = 12
 FEWEST_LINKS_PER_BUNDLE = 10_000
 MOST_LINKS_PER_BUNDLE = 500_000
 FEWEST_LINKS_TO_HOLD_BACK = 500_000
+# With fewer links, joining them takes less time than starting the Python tasks of a step.
+FEWEST_LINKS_TO_PACK = 500_000
 
 
 class NotConvergedError(RuntimeError):
@@ -139,16 +142,23 @@ def _check_settings(accuracy: float, reset: float) -> None:
 @frees_scratch
 def _gains_above(links: DataFrame, threshold: float, reset: float, max_steps: int) -> DataFrame:
     """Pass on deltas above ``threshold`` across the cluster and return each node's ``gain``."""
-    largest = reset
-    with RankFlow(links, reset) as flow:
+
+    def settle(flow: RankFlow | PackedFlow, largest_delta_after: Callable[[int], float]) -> DataFrame:
+        largest = reset
         while largest > threshold:
             if flow.steps >= max_steps:
                 raise NotConvergedError(flow.steps)
             likely_left = math.ceil(math.log(threshold / largest, 1 - reset)) + 1
-            block = flow.advance(min(STEPS_PER_BLOCK, likely_left, max_steps - flow.steps), threshold)
-            largest = block.agg(zero_if_null(F.max("delta"))).first()[0]
+            largest = largest_delta_after(min(STEPS_PER_BLOCK, likely_left, max_steps - flow.steps))
         return flow.gains()
 
+    links = materialize(links.select("src", "dst", "weight"))
+    if links.count() >= FEWEST_LINKS_TO_PACK:
+        with PackedFlow(links, reset, threshold) as packed:
+            return settle(packed, packed.largest_delta_after)
+    with RankFlow(links, reset) as rows:
+        return settle(rows, lambda steps: rows.advance(steps, threshold).agg(zero_if_null(F.max("delta"))).first()[0])
+
 
 def _gains_in_tasks(links: DataFrame, threshold: float, reset: float, max_steps: int) -> DataFrame:
     """Solve each ``bundle`` of whole small graphs in one go and return each node's ``gain``."""

@@ -65,22 +65,24 @@ def tally(
     """Count rows and sum residuals by node and bin. ``levels`` holds each fit's rules and the nodes that it wants.
 
     Features are tallied in bundles, so that one visit of a row serves several. Their own totals are the margins.
+    A total is one complex number, count and sum, so that the same visit adds to both.
     """
     most_nodes = max(len(nodes) for _, nodes in levels.values())
     bundles = _bundles(widths, min(MOST_JOINT_CELLS_PER_NODE, MOST_JOINT_CELLS // most_nodes))
     shapes = [[widths[feature] for feature in bundle] for bundle in bundles]
-    joint = {fit: [np.zeros((2, len(nodes), *shape)) for shape in shapes] for fit, (_, nodes) in levels.items()}
+    joint = {fit: [np.zeros((len(nodes), *shape), complex) for shape in shapes] for fit, (_, nodes) in levels.items()}
     for bins, residuals in blocks:
         codes, answers = [_joint_bins(bins[bundle], shape) for bundle, shape in zip(bundles, shapes)], {}
+        if not depth:
+            _tally_roots(joint, codes, residuals)
+            continue
         for fit, (rules, nodes) in levels.items():
-            rows, place = _rows_of(nodes, *_descend(bins, rules, depth, answers)) if depth else (slice(None), 0)
-            weights = residuals[fit][rows]
+            rows, place = _rows_of(nodes, *_descend(bins, rules, depth, answers))
+            amounts = np.ones(len(rows), complex)
+            amounts.imag = residuals[fit].take(rows)
             for code, totals in zip(codes, joint[fit]):
-                cell = (code.take(rows) if depth else code).astype(np.intp)
-                if len(nodes) > 1:
-                    cell += place * totals[0, 0].size
-                for total, weight in zip(totals.reshape(2, -1), (None, weights)):
-                    total += np.bincount(cell, weight, len(total))
+                first = place * np.min_scalar_type(totals.size).type(totals[0].size)
+                np.add.at(totals.reshape(-1), (first + code.take(rows)).astype(np.intp), amounts)
     yield {fit: _margins(totals, bundles) for fit, totals in joint.items()}
 
 
@@ -106,6 +108,15 @@ def squared_errors(block: Block, rounds: Sequence[Round]) -> np.ndarray:
     return np.stack(totals, axis=1)
 
 
+def _tally_roots(joint: Mapping[int, Sequence[np.ndarray]], codes: Sequence[np.ndarray], residuals: np.ndarray) -> None:
+    """Add a block to each fit's joint histograms of its root. All roots hold the same rows, which are counted once."""
+    for bundle, code in enumerate(codes):
+        cell = code.astype(np.intp)
+        counts = np.bincount(cell)
+        for fit, totals in joint.items():
+            totals[bundle].reshape(-1)[: len(counts)] += counts + 1j * np.bincount(cell, residuals[fit])
+
+
 def _bundles(widths: Sequence[int], most_cells: int) -> list[list[int]]:
     """Group the features, widest first, so that the bins of a group have at most ``most_cells`` combinations."""
     bundles = []
@@ -132,9 +143,11 @@ def _margins(joint: Sequence[np.ndarray], bundles: Sequence[Sequence[int]]) -> n
     """Sum the joint histograms down to those of single features, and lay these end to end in the features' order."""
     single = {}
     for totals, bundle in zip(joint, bundles):
-        for axis, feature in enumerate(bundle, 2):
-            single[feature] = totals.sum(tuple(other for other in range(2, totals.ndim) if other != axis))
-    return np.concatenate([single[feature] for feature in sorted(single)], axis=2)
+        for feature in bundle:
+            single[feature] = totals.reshape(*totals.shape[:2], -1).sum(axis=2)
+            totals = totals.sum(axis=1)
+    margins = np.concatenate([single[feature] for feature in sorted(single)], axis=1)
+    return np.stack([margins.real, margins.imag])
 
 
 def _descend(
@@ -159,12 +172,12 @@ def _descend(
     return node, members
 
 
-def _rows_of(nodes: np.ndarray, node: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray | int]:
+def _rows_of(nodes: np.ndarray, node: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pick the rows of ``nodes`` from the result of `_descend`, and give each the place of its node among them."""
     rows = np.flatnonzero(_in_any(members[nodes - len(members)], len(node)))
-    places = np.zeros(2 * len(members), np.intp)
+    places = np.zeros(2 * len(members), node.dtype)
     places[nodes] = np.arange(len(nodes))
-    return rows, places.take(node.take(rows)) if len(nodes) > 1 else 0
+    return rows, places.take(node.take(rows)) if len(nodes) > 1 else places[:1]
 
 
 def _in_any(sets: np.ndarray, rows: int) -> np.ndarray:

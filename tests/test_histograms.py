@@ -51,3 +51,15 @@ def test_one_visit_of_a_row_serves_several_features(monkeypatch):
     monkeypatch.setattr(np, "bincount", lambda cells, *more: visits.append(len(cells)) or bincount(cells, *more))
     list(histograms.tally([block], {0: (rules, np.array([1]))}, 0, widths))
     assert 0 < sum(visits) <= len(widths) * ROWS
+
+
+def test_the_rows_of_the_root_are_counted_once_for_all_fits(monkeypatch):
+    widths, visits, bincount = [32, 32], [], np.bincount
+    (bins, residuals), rules = random_level(widths, 0)
+    residuals = residuals * np.arange(4)[:, None]
+    monkeypatch.setattr(np, "bincount", lambda cells, *more: visits.append(len(cells)) or bincount(cells, *more))
+    (found,) = histograms.tally([(bins, residuals)], dict.fromkeys(range(4), (rules, np.array([1]))), 0, widths)
+    assert sum(visits) == (1 + 4) * ROWS
+    for fit, own in enumerate(residuals):
+        expected = [bincount(bins[0], weights, 32) for weights in (None, own)]
+        np.testing.assert_allclose(found[fit][:, 0, :32], expected, rtol=0, atol=1e-12)
