@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -24,7 +24,7 @@ from rallynest.pricing import histograms
 from rallynest.pricing.features import NUMERIC_FEATURES, FeatureSpace
 from rallynest.session import literal_table, task_count
 from rallynest.sources.files import Folder
-from rallynest.sources.scratch import scratch_folder
+from rallynest.sources.scratch import materialize, release, scratch_folder
 
 # The defaults of `GBTRegressor`. Only the split points come from a sample; every row is trained on.
 MOST_BINS = 32
@@ -47,14 +47,16 @@ NODE_SCHEMA = (
 
 
 class Splits:
-    """The possible splits, each as a ``slot, threshold`` test of a vector and as a rule on a row's bins."""
+    """The possible splits, each as a ``slot, threshold`` test of a vector and as a rule on a row's bins.
 
-    def __init__(self, cells: DataFrame, space: FeatureSpace, seed: int):
-        numbers, self.sizes = len(space.numbers), list(space.labels.sizes.values())
+    ``sample`` holds the `FeatureSpace.cells` of the training rows that `draw_sample` picks.
+    """
+
+    def __init__(self, sample: Iterable[Mapping[str, float]], space: FeatureSpace):
+        numbers, self.sizes, self.rows = len(space.numbers), list(space.labels.sizes.values()), space.labels.rows
         self.slots = numbers + sum(self.sizes)
-        share = min(1.0, ROWS_FOR_SPLIT_POINTS / space.labels.rows)
-        seen = _sampled_values(cells, share, seed)
-        points = [_split_points(seen[slot], share * space.labels.rows) for slot in range(self.slots)]
+        seen = _count_values(sample)
+        points = [_split_points(seen[slot], _sample_share(self.rows) * self.rows) for slot in range(self.slots)]
         self.borders = [np.array(thresholds) for thresholds in points[:numbers]]
         self.widths = [bins + 1 for bins in (*map(len, self.borders), *self.sizes)]
         self.tests = [(slot, threshold) for slot, thresholds in enumerate(points) for threshold in thresholds]
@@ -134,30 +136,44 @@ class Tree:
                 yield (*summary, gain, ids[2 * node], ids[2 * node + 1], (slot, [threshold], -1))
 
 
-def fit_together(cells: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegressor]) -> list[GBTRegressionModel]:
+def draw_sample(training: DataFrame, rows: int, seed: int) -> DataFrame:
+    """Draw the very sample that `GBTRegressor` draws from so many ``rows``, which takes the JVM's sampler.
+
+    A row is picked by its partition and its position there, whatever its columns are.
+    """
+    spark = training.sparkSession
+    if (share := _sample_share(rows)) == 1:
+        return training
+    lot = getattr(spark._jvm, "org.apache.spark.util.random.XORShiftRandom")(seed).nextInt()
+    drawn = training._jdf.javaRDD().sample(False, share, lot)
+    return DataFrame(spark._jsparkSession.createDataFrame(drawn, training._jdf.schema()), spark)
+
+
+def fit_together(cells: DataFrame, splits: Splits, fits: Sequence[GBTRegressor]) -> list[GBTRegressionModel]:
     """Fit estimators that differ only in number of trees, depth and step size to `FeatureSpace.cells` and log price."""
-    splits, nodes, _ = _boost(cells, space, fits)
+    nodes, _ = _boost(cells, splits, fits)
     return [_as_model(cells.sparkSession, fit, grown, splits.slots) for fit, grown in zip(fits, nodes)]
 
 
 def validate_together(
-    cells: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegressor], held_out: DataFrame
+    cells: DataFrame, splits: Splits, fits: Sequence[GBTRegressor], held_out: DataFrame
 ) -> list[list[float]]:
     """Fit like `fit_together`, and give each fit's mean squared error on ``held_out`` after each tree, in one pass."""
-    splits, _, rounds = _boost(cells, space, fits)
+    _, rounds = _boost(cells, splits, fits)
     blocks = splits.pack(held_out).rdd.mapPartitions(partial(histograms.open_blocks, fits=len(fits)))
     totals = blocks.map(partial(histograms.squared_errors, rounds=rounds)).reduce(np.add)
     return [(total[1 : fit.getMaxIter() + 1] / total[0]).tolist() for fit, total in zip(fits, totals)]
 
 
 def _boost(
-    cells: DataFrame, space: FeatureSpace, fits: Sequence[GBTRegressor]
-) -> tuple[Splits, list[list[tuple]], list[histograms.Round]]:
-    """Grow all trees. Returns the splits, each fit's nodes for MLlib, and each round's trees as rules on bins."""
-    spark, splits = cells.sparkSession, Splits(cells, space, fits[0].getSeed())
-    tasks = task_count(spark, space.labels.rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    # The shuffle evens out the tasks, and keeps the plan that made the rows from being sent along with every pass.
-    blocks = splits.pack(cells).repartition(tasks).rdd.mapPartitions(partial(histograms.open_blocks, fits=len(fits)))
+    cells: DataFrame, splits: Splits, fits: Sequence[GBTRegressor]
+) -> tuple[list[list[tuple]], list[histograms.Round]]:
+    """Grow all trees. Returns each fit's nodes for MLlib, and each round's trees as rules on bins."""
+    tasks = task_count(cells.sparkSession, splits.rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    # Rows come in no fixed order. Storing their blocks makes sure that a retried shuffle deals the same ones again.
+    packed = materialize(splits.pack(cells))
+    # The shuffle evens out the tasks, and keeps the plan that read the rows from being sent along with every pass.
+    blocks = packed.repartition(tasks).rdd.mapPartitions(partial(histograms.open_blocks, fits=len(fits)))
     nodes, rounds, cached = [[] for _ in fits], [], []
     try:
         for number in range(max(fit.getMaxIter() for fit in fits)):
@@ -179,7 +195,8 @@ def _boost(
     finally:
         for held in cached:
             held.unpersist()
-    return splits, nodes, rounds
+        release(packed)
+    return nodes, rounds
 
 
 def _grow(blocks: RDD, trees: dict[int, Tree], widths: Sequence[int]) -> None:
@@ -193,15 +210,14 @@ def _grow(blocks: RDD, trees: dict[int, Tree], widths: Sequence[int]) -> None:
         depth += 1
 
 
-def _sampled_values(cells: DataFrame, share: float, seed: int) -> dict[int, Counter[float]]:
-    """Count each slot's non-zero values in the very sample that `GBTRegressor` draws, which takes the JVM's sampler."""
-    spark = cells.sparkSession
-    if share < 1:
-        lot = getattr(spark._jvm, "org.apache.spark.util.random.XORShiftRandom")(seed).nextInt()
-        drawn = cells._jdf.javaRDD().sample(False, share, lot)
-        cells = DataFrame(spark._jsparkSession.createDataFrame(drawn, cells._jdf.schema()), spark)
+def _sample_share(rows: int) -> float:
+    return min(1.0, ROWS_FOR_SPLIT_POINTS / rows)
+
+
+def _count_values(sample: Iterable[Mapping[str, float]]) -> dict[int, Counter[float]]:
+    """Count each slot's non-zero values."""
     seen = defaultdict(Counter)
-    for row in cells.collect():
+    for row in sample:
         for slot, name in (*enumerate(NUMERIC_FEATURES), *((row[f"{name}_slot"], name) for name in CATEGORIES)):
             if value := row[name]:
                 seen[slot][value] += 1

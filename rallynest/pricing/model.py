@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallynest.listings.cleaning import CATEGORIES
-from rallynest.pricing.boosting import fit_together, validate_together
+from rallynest.pricing.boosting import Splits, draw_sample, fit_together, validate_together
 from rallynest.pricing.features import NUMERIC_FEATURES, FeatureSpace
 from rallynest.pricing.split import SEED
 from rallynest.session import run_together
@@ -74,25 +75,25 @@ def training_tasks(rows: int) -> int:
 class TrainingSet:
     """Training rows, with the feature preparation that was learned from them alone.
 
-    MLlib reads them as ``vectors``, shared passes as plain ``cells``. Only a form that is read is built and cached.
+    MLlib reads them as ``vectors``, which are built, sorted and cached only then. Shared passes read the ``rows``.
     """
 
     space: FeatureSpace
     vectors: DataFrame
-    cells: DataFrame
+    rows: DataFrame
 
     def grow_trees(self, candidates: Sequence[TreeSettings], seed: int = SEED) -> list[GBTRegressionModel]:
         """Fit boosted trees with squared loss for each candidate. On many rows, the candidates share their passes."""
         fits = [settings.estimator(seed) for settings in candidates]
         if self._shares_passes(candidates):
-            return fit_together(self.cells, self.space, fits)
+            return fit_together(self._cells(self.rows), self._splits(seed), fits)
         return run_together(self.vectors.sparkSession, (partial(fit.fit, self.vectors) for fit in fits), at_once=4)
 
     def validate(self, candidates: Sequence[TreeSettings], held_out: DataFrame) -> list[list[float]]:
         """Fit each candidate, and give its mean squared error on the clean listings ``held_out`` after each tree."""
         if self._shares_passes(candidates):
-            cells = self.space.with_labels(held_out).select(*self.space.cells(), "log_price")
-            return validate_together(self.cells, self.space, [settings.estimator() for settings in candidates], cells)
+            fits = [settings.estimator() for settings in candidates]
+            return validate_together(self._cells(self.rows), self._splits(SEED), fits, self._cells(held_out))
         grown = self.grow_trees(candidates)
         vectors = self.space.vectors(held_out).select("features", "log_price").persist()
         try:
@@ -100,6 +101,21 @@ class TrainingSet:
         finally:
             vectors.unpersist()
 
+    def _cells(self, listings: DataFrame) -> DataFrame:
+        return self.space.with_labels(listings).select("listing_id", *self.space.cells(), "log_price")
+
+    def _splits(self, seed: int) -> Splits:
+        """Find the split points in the sample that MLlib would draw from ``vectors``, sorting only ids if possible."""
+        count = self.space.labels.rows
+        ids = draw_sample(_in_training_order(self.rows.select("listing_id"), count), count, seed).toArrow()
+        drawn = self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(ids)), "listing_id", "left_semi")
+        sample = self._cells(drawn).limit(len(ids) + 1).toArrow()
+        if Counter(sample["listing_id"].to_pylist()) != Counter(ids["listing_id"].to_pylist()):
+            # A null or repeated id does not tell which row was drawn.
+            ordered = _in_training_order(self.space.with_labels(self.rows), count)
+            sample = draw_sample(ordered.select(*self.space.cells()), count, seed).toArrow()
+        return Splits(sample.to_pylist(), self.space)
+
     def _shares_passes(self, candidates: Sequence[TreeSettings]) -> bool:
         deepest = max(settings.max_depth for settings in candidates)
         return self.space.labels.rows >= FEWEST_ROWS_FOR_SHARED_PASSES and deepest <= MOST_LEVELS_FOR_SHARED_PASSES
@@ -113,17 +129,23 @@ def training_set(training: DataFrame) -> Iterator[TrainingSet]:
     space = FeatureSpace.learn(training)
     if not space.labels.rows:
         raise TooFewListingsError("there are no clean listings to train on")
-    # Boosting pairs rows with their errors by position. A partition that is computed again after its
-    # executor was lost must therefore come back in the same order, which also makes training repeatable.
-    dealt = space.with_labels(training).repartition(training_tasks(space.labels.rows), "listing_id")
-    ordered = dealt.sortWithinPartitions(*MODEL_COLUMNS)
+    ordered = _in_training_order(space.with_labels(training), space.labels.rows)
     vectors = ordered.select(space.sparse_vector().alias("features"), "log_price").persist()
-    cells = ordered.select(*space.cells(), "log_price").persist()
     try:
-        yield TrainingSet(space, vectors, cells)
+        yield TrainingSet(space, vectors, training)
     finally:
         vectors.unpersist()
-        cells.unpersist()
+
+
+def _in_training_order(rows: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` rows to tasks and sort them, first of all by id.
+
+    MLlib pairs rows with their errors by position. A partition that is computed again after its executor was lost must
+    therefore come back in the same order, which also makes training repeatable.
+    """
+    present = rows.columns
+    dealt = rows.repartition(training_tasks(count), "listing_id")
+    return dealt.sortWithinPartitions(*(name for name in MODEL_COLUMNS if name in present))
 
 
 @dataclass(frozen=True)

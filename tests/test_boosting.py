@@ -119,3 +119,22 @@ def test_a_stream_gets_mllibs_prices_without_any_row_going_through_json(spark, m
     forbid_json(monkeypatch)
     streamed = live_prices(spark, Feed(f"{tmp_path}/feed"), raw, f"{tmp_path}/out", CANDIDATES[0]).catch_up()
     assert_same_rows(streamed, expected)
+
+
+def test_shared_passes_shuffle_only_ids_and_packed_blocks(listings, monkeypatch):
+    share_passes(monkeypatch)
+    frame, dealt = type(listings), []
+    deal = frame.repartition
+    with training_set(listings) as prepared:
+        monkeypatch.setattr(frame, "repartition", lambda rows, *by: dealt.append(rows.columns) or deal(rows, *by))
+        prepared.grow_trees([TreeSettings(1, 2)])
+    assert dealt == [["listing_id"], ["block"]]
+
+
+@pytest.mark.parametrize("listing_id", ["listing_id DIV 2", "if(listing_id % 9 = 0, NULL, listing_id)"])
+def test_shared_passes_grow_mllibs_trees_if_ids_repeat_or_are_null(listings, monkeypatch, listing_id):
+    with training_set(listings.withColumn("listing_id", F.expr(listing_id))) as prepared:
+        grown = prepared.grow_trees([TreeSettings(1, 4)])
+        share_passes(monkeypatch)
+        grown += prepared.grow_trees([TreeSettings(1, 4)])
+        assert_same_rows(*(trees.transform(prepared.vectors).select("prediction") for trees in grown))
